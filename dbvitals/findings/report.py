@@ -1,7 +1,7 @@
 """The diagnostic report: seven sections of text for every instance.
 
 A section is a frame of paragraphs: `instance_id`, `section`, a `place` that orders the paragraphs
-within their section, and their `lines`. Every stored line starts with [<instance>/<section>], so
+within their section, and their `text`. Every stored line starts with [<instance>/<section>], so
 one instance's report can be picked out of the fleet's with a text search.
 """
 
@@ -17,7 +17,7 @@ from dbvitals.functions.times import utc_text
 from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.sets import union_all
 from dbvitals.plans.flags import has_failed, plan_flags, remarks
-from dbvitals.sources.reports import read_report, write_report
+from dbvitals.sources.reports import paragraph, read_report, write_report
 from dbvitals.telemetry.indexes import most_used_indexes
 
 REPORT_KIND = "diagnostic"
@@ -45,99 +45,94 @@ _MARKED_LINE = r"(?s)^\[(-?\d+)/(\d+)\] (.*)"
 Inputs = Mapping[str, DataFrame]
 
 
-def _paragraphs(
-    rows: DataFrame, section: int, place: Sequence[Column | str | int], lines: Column
+def _placed(
+    rows: DataFrame, section: int, place: Sequence[Column | str | int], text: Column
 ) -> DataFrame:
     steps = (F.lit(step) if isinstance(step, int) else step for step in place)
     return rows.select(
         "instance_id",
         F.lit(section).alias("section"),
         F.array(*steps).cast("array<bigint>").alias("place"),
-        lines.alias("lines"),
+        text.alias("text"),
     )
 
 
-def _lines(*templates: str, **values: Column) -> Column:
-    return F.array(*(message(template, **values) for template in templates))
+def _prefixed(text: Column, prefix: Column) -> Column:
+    """`text` with `prefix` before each of its lines."""
+    return F.concat(prefix, F.replace(text, F.lit("\n"), F.concat(F.lit("\n"), prefix)))
 
 
 def slow_query_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
     """Each slow statement's figures, and then their number or a note that there are none."""
-    details = _lines(
+    details = paragraph(
         "Statement {rank} [{severity}]: {query_preview}",
         "  {calls} calls, {avg_ms} ms on average, {total_ms} ms in all",
         "  {avg_rows} rows on average, cache hit {hit}%",
         hit=F.coalesce(F.col("cache_hit_pct").cast("string"), F.lit("0")),
     )
     counts = instances.join(results.groupBy("instance_id").count(), "instance_id", "left")
-    tally = F.when(F.col("count").isNull(), _lines("No slow statements found.")).otherwise(
-        _lines("Slow statements logged: {count}")
+    tally = F.when(F.col("count").isNull(), paragraph("No slow statements found.")).otherwise(
+        paragraph("Slow statements logged: {count}")
     )
-    return _paragraphs(results, SLOW_QUERIES, [0, "rank"], details).unionByName(
-        _paragraphs(counts, SLOW_QUERIES, [1], tally)
+    return _placed(results, SLOW_QUERIES, [0, "rank"], details).unionByName(
+        _placed(counts, SLOW_QUERIES, [1], tally)
     )
 
 
 def index_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
     """The unused indexes, the scan-heavy tables and the most scanned indexes."""
     place = ["priority.kind", "priority.weight", "priority.id"]
-    problem = _lines("  [{severity}] {finding} (schema {schemaname}, size {size})")
-    usage = _lines("  {indexname} on {tablename}: {idx_scan} scans, {size}")
-    return _paragraphs(results, INDEX_HEALTH, place, problem).unionByName(
-        _paragraphs(most_used_indexes(inputs["index_stats"]), INDEX_HEALTH, [3, "rank"], usage)
+    problem = paragraph("  [{severity}] {finding} (schema {schemaname}, size {size})")
+    usage = paragraph("  {indexname} on {tablename}: {idx_scan} scans, {size}")
+    return _placed(results, INDEX_HEALTH, place, problem).unionByName(
+        _placed(most_used_indexes(inputs["index_stats"]), INDEX_HEALTH, [3, "rank"], usage)
     )
 
 
 def cache_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
     """The table, index and overall hit ratios."""
-    ratios = _lines(
+    ratios = paragraph(
         "Table hit ratio: {table_hit_pct}%",
         "Index hit ratio: {index_hit_pct}%",
         "Overall: {overall_pct}% [{severity}], against a target of {target}% or more",
         target=F.lit(CACHE_WARN_PCT),
     )
-    return _paragraphs(results, CACHE, [0, 0], ratios)
+    return _placed(results, CACHE, [0, 0], ratios)
 
 
 def bloat_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
     """The tables with most dead rows, whether or not they gave a finding."""
-    table = _lines(
+    table = paragraph(
         "{table_name}: {live_rows} live and {dead_rows} dead rows, {bloat_pct}% bloat, "
         "size {total_size}, last vacuum: {vacuumed}",
         vacuumed=F.coalesce(utc_text(F.col("vacuumed_at")), F.lit("Never")),
     )
-    return _paragraphs(results, BLOAT, [0, "rank"], table)
+    return _placed(results, BLOAT, [0, "rank"], table)
 
 
 def plan_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
     """Each capture's statement with its whole plan and the remarks on it, or why it failed."""
-    captures = inputs["query_plans"].select(
-        "instance_id",
-        "plan_id",
-        F.substring("query_text", 1, PLAN_QUERY_LENGTH).alias("statement"),
-        "plan_text",
-        "error_text",
-    )
-    plan_lines = F.coalesce(F.split("plan_text", r"\r?\n"), F.array())
-    explained = F.concat(
-        F.transform(plan_lines, lambda line: message("    {line}", line=line)),
-        F.transform(
-            remarks(), lambda r: message("  [{level}] {text}", level=r["level"], text=r["message"])
-        ),
-    )
-    body = F.when(has_failed(), _lines("  Capture failed: {error_text}")).otherwise(explained)
-    lines = F.concat(_lines("Plan {plan_id}: {statement}"), body)
-    return _paragraphs(plan_flags(captures).distinct(), PLANS, [0, "plan_id"], lines)
+
+    def remark_line(remark: Column) -> Column:
+        return message("  [{level}] {text}", level=remark["level"], text=remark["message"])
+
+    unix_lines = F.replace("plan_text", F.lit("\r\n"), F.lit("\n"))
+    plan = _prefixed(F.replace(unix_lines, F.lit("\r"), F.lit(" ")), F.lit("    "))
+    explained = F.concat_ws("\n", plan, F.transform(remarks(), remark_line))
+    body = F.when(has_failed(), paragraph("  Capture failed: {error_text}")).otherwise(explained)
+    statement = F.substring("query_text", 1, PLAN_QUERY_LENGTH)
+    text = F.concat_ws("\n", paragraph("Plan {plan_id}: {statement}", statement=statement), body)
+    return _placed(plan_flags(inputs["query_plans"]), PLANS, [0, "plan_id"], text).distinct()
 
 
 def log_sections(diagnostic_log: DataFrame) -> dict[int, DataFrame]:
     """The two closing sections, which cover all runs in the log."""
-    count = _lines("{severity} | {finding_count}")
-    finding = _lines("{check_name} | {severity} | {finding} | {recommendation}")
+    count = paragraph("{severity} | {finding_count}")
+    finding = paragraph("{check_name} | {severity} | {finding} | {recommendation}")
     summary, actionable = severity_summary(diagnostic_log), actionable_findings(diagnostic_log)
     return {
-        SUMMARY: _paragraphs(summary, SUMMARY, [0, "position"], count),
-        ACTIONABLE: _paragraphs(actionable, ACTIONABLE, [0, "rank"], finding),
+        SUMMARY: _placed(summary, SUMMARY, [0, "position"], count),
+        ACTIONABLE: _placed(actionable, ACTIONABLE, [0, "rank"], finding),
     }
 
 
@@ -147,15 +142,15 @@ def write_sections(sections: Mapping[int, DataFrame], instances: DataFrame, path
         F.struct(
             F.lit(section).alias("section"),
             F.lit([number]).cast("array<bigint>").alias("place"),
-            F.lit([heading]).alias("lines"),
+            F.lit(heading).alias("text"),
         )
         for section in sections
         for number, heading in enumerate(HEADINGS[section])
     )
     outline = instances.select("instance_id", F.inline(F.array(*headings)))
     paragraphs = union_all([outline, *sections.values()])
-    marked = F.transform("lines", lambda line: message("[{instance_id}/{section}] {x}", x=line))
-    write_report(paragraphs.withColumn("lines", marked), ["instance_id", "section", "place"], path)
+    marked = _prefixed(F.col("text"), message("[{instance_id}/{section}] "))
+    write_report(paragraphs.withColumn("text", marked), ["instance_id", "section", "place"], path)
 
 
 def report_lines(spark: SparkSession, path: str) -> DataFrame:

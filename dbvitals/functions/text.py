@@ -1,7 +1,8 @@
-"""Text expressions: statement fingerprints, phrase search and message templates."""
+"""Text expressions: statement fingerprints, searches and message templates."""
 
-import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 from string import Formatter
 
 from pyspark.sql import Column
@@ -10,8 +11,15 @@ from pyspark.sql import functions as F
 # A doubled quote reads as two adjoining quoted pieces. The possessive quantifiers keep the match
 # iterative, so a literal of any length is safe.
 _QUOTED_LITERAL = r"(?:'[^']*+'?)++"
-_BARE_NUMBER = r"[0-9](?<![A-Za-z0-9_$][0-9])[0-9]*(?:\.[0-9]+)?"
-_IRREGULAR_SPACE = r"\s(?:\s+|(?<! ))"
+_BARE_NUMBER = r"(?<![A-Za-z0-9_$])[0-9]+(?:\.[0-9]+)?"
+# The lookahead rules out most positions before either alternative is tried.
+_VALUE = rf"(?=['0123456789])(?:{_QUOTED_LITERAL}|{_BARE_NUMBER})"
+_IRREGULAR_SPACING = ("  ", "\n", "\t", "\r", "\f", "\v")
+
+
+def contains_any(text: Column, phrases: Iterable[str]) -> Column:
+    """Whether `text` contains one of the phrases; several times faster than a pattern."""
+    return reduce(or_, (text.contains(phrase) for phrase in phrases))
 
 
 def fingerprint(statement: Column) -> Column:
@@ -20,20 +28,14 @@ def fingerprint(statement: Column) -> Column:
     Executions that differ only in their values get the same fingerprint. Digits that belong to
     a name (region_2) or to a placeholder ($1) stay.
     """
-    masked = F.regexp_replace(statement, _QUOTED_LITERAL, "?")
-    masked = F.regexp_replace(masked, _BARE_NUMBER, "?")
-    return F.trim(F.regexp_replace(masked, _IRREGULAR_SPACE, " "))
-
-
-def mentions(text: Column, phrases: Iterable[str]) -> Column:
-    """Whether `text` contains one of the phrases, ignoring ASCII case. Null text contains none."""
-    pattern = "(?i)" + "|".join(map(re.escape, phrases))
-    return F.coalesce(text.rlike(pattern), F.lit(False))
+    is_irregular = contains_any(statement, _IRREGULAR_SPACING)
+    spaced = F.when(is_irregular, F.regexp_replace(statement, r"\s+", " ")).otherwise(statement)
+    return F.trim(F.regexp_replace(spaced, _VALUE, "?"))
 
 
 def first_match(text: Column, pattern: str, group: int = 1) -> Column:
     """One group of the first match of `pattern`, or null where there is none."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def single_line(text: Column) -> Column:

@@ -17,25 +17,22 @@ from dbvitals.functions.times import instant
 from dbvitals.plans.flags import readable_plans
 from dbvitals.plans.history import BEFORE, STATEMENT, before_and_after, speedup
 from dbvitals.plans.metrics import execution_ms
-from dbvitals.plans.nodes import Node, node_texts
+from dbvitals.plans.nodes import Node, node_lines, node_texts
 from dbvitals.plans.scans import is_full_scan
 from dbvitals.sources.scratch import materialize
 
 DEFAULT_TEST_FROM = datetime(2025, 6, 27, tzinfo=UTC)
 
 # Kinds of node whose share of a plan's cost changes what one unit of cost takes in time.
-_NODE_KINDS = ("Seq Scan", "Parallel", "Index", "Bitmap", "Sort", "Hash", "Loop", "Aggregate")
+_NODE_KINDS = ("seq scan", "parallel", "index", "bitmap", "sort", "hash", "loop", "aggregate")
 # Values of ln(1 + cost) at which the slope of time over cost may change.
 _COST_KNOTS = (0, 2, 3, 4, 5, 6, 8, 10)
 # Scores are cut to this many places, below which the order of floating-point sums would show.
 _PLACES = 6
 
 
-def _with_nodes(plans: DataFrame, *fields: str) -> DataFrame:
-    texts = node_texts(F.col("plan_text"))
-    return plans.withColumn(
-        "nodes", F.transform(texts, lambda text: F.struct(*Node(text).fields(*fields)))
-    )
+def _parsed(texts: Column, *fields: str) -> Column:
+    return F.transform(texts, lambda text: F.struct(*Node(text).fields(*fields)))
 
 
 def _greatest(value: Callable[[Column], Column]) -> Column:
@@ -69,11 +66,12 @@ def _scored(examples: DataFrame, model: GeneralizedLinearRegression) -> DataFram
 def _estimate_features() -> Column:
     """What the planner knew before the statement ran: nothing measured goes in."""
     top = F.get("nodes", 0)
-    cost = _greatest(lambda node: node["total_cost"])
 
     def cost_share(kind: str) -> Column:
-        of_kind = _greatest(lambda n: F.when(n["node_type"].rlike(f"(?i){kind}"), n["total_cost"]))
-        return _share(of_kind, cost)
+        def cost_if_of_kind(node: Column) -> Column:
+            return F.when(F.lower(node["node_type"]).contains(kind), node["total_cost"])
+
+        return _share(_greatest(cost_if_of_kind), top["total_cost"])
 
     return _feature_array(
         *(F.greatest(F.log1p(top["total_cost"]) - knot, F.lit(0.0)) for knot in _COST_KNOTS),
@@ -90,7 +88,8 @@ def learn_plan_runtime(
     query_plans: DataFrame, test_from: datetime = DEFAULT_TEST_FROM
 ) -> DataFrame:
     """Each measured plan's `predicted_ms`, from a ridge regression on ln(1 + ms)."""
-    plans = _with_nodes(readable_plans(query_plans), "node_type", "total_cost", "est_rows", "width")
+    nodes = _parsed(node_lines(F.col("plan_text")), "node_type", "total_cost", "est_rows", "width")
+    plans = readable_plans(query_plans).withColumn("nodes", nodes)
     examples = plans.select(
         "plan_id",
         (F.col("captured_at") >= instant(test_from)).alias("is_test"),
@@ -139,9 +138,10 @@ def learn_index_benefit(
 
     A logistic regression estimates it from the earlier capture alone.
     """
-    plans = _with_nodes(query_plans, "node_type", "actual_ms", "actual_rows", "rows_removed")
-    features = F.when(F.col("phase") == BEFORE, _waste_features())
-    pairs = before_and_after(plans, ms=execution_ms(), features=features)
+    texts = node_texts(F.when(F.col("phase") == BEFORE, F.col("plan_text")))
+    nodes = _parsed(texts, "node_type", "actual_ms", "actual_rows", "rows_removed")
+    plans = query_plans.withColumn("nodes", nodes)
+    pairs = before_and_after(plans, ms=execution_ms(), features=_waste_features())
     pairs = pairs.withColumns({"before_ms": F.col("before.ms"), "after_ms": F.col("after.ms")})
     examples = pairs.where(speedup().isNotNull()).select(
         *STATEMENT,

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dbvitals.session import concurrently
 from dbvitals.sources.scratch import materialize
 
 TRAITS = ("write_share", "log_ms", "miss_share")
@@ -12,7 +13,6 @@ TRAITS = ("write_share", "log_ms", "miss_share")
 _WRITES = r"(?i)^\s*(?:INSERT|UPDATE|DELETE)"
 # Traits are compared at this many places, so that the noise of floating-point sums is no distance.
 _PLACES = 11
-_MAX_ATTEMPTS = 20
 
 
 def workload_traits(query_log: DataFrame) -> DataFrame:
@@ -46,22 +46,21 @@ def _standardised(traits: DataFrame) -> Column:
 
 
 def _tightest_k_means(points: DataFrame, groups: int, restarts: int) -> KMeansModel:
-    """The best of `restarts` fits. A fit that leaves a group empty is not counted."""
-    fits = []
-    for seed in range(_MAX_ATTEMPTS):
-        model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01).fit(points)
-        sizes = model.summary.clusterSizes
-        if len(sizes) == groups and all(sizes):
-            fits.append(model)
-        if len(fits) == restarts:
-            break
-    if not fits:
-        raise RuntimeError(f"no fit with {groups} non-empty groups in {_MAX_ATTEMPTS} attempts")
-    return min(fits, key=lambda model: model.summary.trainingCost)
+    """The best fit from several starts: first by its non-empty groups, then by its cost."""
+
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        # One seeding step per group finds enough distinct centres even among many equal points.
+        k_means = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-3)
+        model = k_means.fit(points)
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        return groups - filled, model.summary.trainingCost, model
+
+    fits = concurrently(points.sparkSession, fit, range(restarts))
+    return min(fits, key=lambda scored: scored[:2])[2]
 
 
 def cluster_instance_workloads(
-    query_log: DataFrame, groups: int = 4, restarts: int = 3
+    query_log: DataFrame, groups: int = 4, restarts: int = 5
 ) -> DataFrame:
     """Each instance's traits and `cluster_id`, by k-means on the standardised traits.
 

@@ -24,12 +24,13 @@ def with_median_and_mad(rows: DataFrame, by: Sequence[str], value: str) -> DataF
         return add_median(centred, by, F.abs(F.col(value) - F.col("median")), "mad")
 
     is_hot = hot_key_test(rows, by)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    described = describe(ordinary.repartition(*by).distinct(), _median_by_sorting)
     if is_hot is None:
-        return described
-    hot = materialize(rows.where(is_hot).distinct())
-    return described.unionByName(describe(hot, _median_by_counting))
+        return describe(rows.repartition(*by).distinct(), _median_by_sorting)
+    stored = materialize(rows.withColumn("_is_hot", is_hot))
+    ordinary = stored.where("NOT _is_hot").repartition(*by).distinct()
+    hot = materialize(stored.where("_is_hot").distinct())
+    described = describe(ordinary, _median_by_sorting)
+    return described.unionByName(describe(hot, _median_by_counting)).drop("_is_hot")
 
 
 def _middle() -> Column:

@@ -68,7 +68,8 @@ def rank_with_running_total(rows: DataFrame, order: Order, amount: str) -> DataF
     """Add each row's `rank` in `order`, the `running_total` of `amount`, and its `grand_total`."""
     sliced = _sorted_slices(rows, order)
     rows_before, amount_before = _sums_before_slice(sliced, F.lit(1), F.col(amount))
-    amount_so_far = F.sum(amount).over(Window.partitionBy(_SLICE).orderBy(_PLACE))
+    so_far = Window.partitionBy(_SLICE).orderBy(_PLACE)
+    amount_so_far = F.coalesce(F.sum(amount).over(so_far), F.lit(0))
     return sliced.select(
         *rows.columns,
         (rows_before + F.col(_PLACE)).alias("rank"),

@@ -85,7 +85,7 @@ def composite_index_advice(
 
 
 def _last_plans(query_plans: DataFrame, slow: DataFrame) -> DataFrame:
-    """The text of each slow statement's last plan, found by id so that no other text is shuffled."""
+    """Each slow statement's last plan, found by its id so that no other plan text is shuffled."""
     plans = readable_plans(query_plans)
     captures = join_summary(plans.select(*STATEMENT, "captured_at", "plan_id"), slow, STATEMENT)
     last = captures.groupBy(*STATEMENT, "total_exec_time").agg(

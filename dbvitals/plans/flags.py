@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.grading import CRITICAL, OK, WARN, finding_columns
-from dbvitals.functions.text import mentions, message
+from dbvitals.functions.text import contains_any, message
 
 INFO = "INFO"
 
@@ -48,27 +48,30 @@ def readable_plans(query_plans: DataFrame) -> DataFrame:
     return query_plans.where(~has_failed() & F.col("plan_text").isNotNull())
 
 
-def _flag(name: str) -> Column:
-    return mentions(F.col("plan_text"), FLAG_PHRASES[name])
+def plan_flags(query_plans: DataFrame) -> DataFrame:
+    """Add the five flags to each capture, ignoring ASCII case; null where the capture failed.
+
+    Beyond ASCII only the Kelvin sign and the dotted capital I have ASCII letters in their lower
+    case, and neither can complete one of the phrases.
+    """
+    folded = F.when(~has_failed(), F.lower(F.coalesce("plan_text", F.lit(""))))
+    flags = {
+        name: contains_any(F.col("folded"), map(str.lower, phrases))
+        for name, phrases in FLAG_PHRASES.items()
+    }
+    return query_plans.withColumn("folded", folded).withColumns(flags).drop("folded")
 
 
 def access_path() -> Column:
-    """The costliest way in which a plan reads a table: 'seq', 'bitmap', 'index' or 'other'."""
+    """The costliest way in which a flagged plan reads a table: seq, bitmap, index or other."""
     return (
-        F.when(_flag("has_seqscan"), "seq")
-        .when(_flag("has_bitmap"), "bitmap")
-        .when(_flag("has_index"), "index")
+        F.when(F.col("has_seqscan"), "seq")
+        .when(F.col("has_bitmap"), "bitmap")
+        .when(F.col("has_index"), "index")
         .otherwise("other")
     )
 
 
-def plan_flags(query_plans: DataFrame) -> DataFrame:
-    """Add the five flags to each capture; they are null where the capture failed."""
-    return query_plans.withColumns(
-        {name: F.when(~has_failed(), _flag(name)) for name in FLAG_PHRASES}
-    )
-
-
 def plan_findings(flagged: DataFrame) -> DataFrame:
     """Add a finding to each failed capture and each plan with a full scan; nulls to the rest."""
     failed = has_failed()

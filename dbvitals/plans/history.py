@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dbvitals.operators.ordering import with_previous
 from dbvitals.operators.skew import join_lookup, measured
 from dbvitals.operators.snapshots import latest_snapshot
-from dbvitals.plans.flags import access_path, readable_plans
+from dbvitals.plans.flags import access_path, plan_flags, readable_plans
 from dbvitals.plans.metrics import execution_ms
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS, is_slow, mean_ms
 
@@ -15,7 +15,7 @@ BEFORE, AFTER = "before", "after"
 
 
 def newest_capture(*columns: Column | str, where: Column | None = None) -> Column:
-    """An aggregate: `captured_at`, `plan_id` and `columns` of a group's last capture, as a struct."""
+    """An aggregate: a struct of `captured_at`, `plan_id` and `columns` of the last capture."""
     capture = F.struct("captured_at", "plan_id", *columns)
     return F.max(capture if where is None else F.when(where, capture))
 
@@ -38,7 +38,7 @@ def before_and_after(query_plans: DataFrame, **columns: Column) -> DataFrame:
 
 def compare_plans(query_plans: DataFrame) -> DataFrame:
     """Each statement's access path and time before and after an index was added."""
-    pairs = before_and_after(query_plans, path=access_path(), ms=execution_ms())
+    pairs = before_and_after(plan_flags(query_plans), path=access_path(), ms=execution_ms())
     sides = (
         F.col(phase)[field].alias(f"{phase}_{field}")
         for field in ("plan_id", "path", "ms")
@@ -49,7 +49,7 @@ def compare_plans(query_plans: DataFrame) -> DataFrame:
 
 def plan_access_changes(query_plans: DataFrame) -> DataFrame:
     """The captures whose access path differs from that of the statement's capture before."""
-    captures = readable_plans(query_plans).select(
+    captures = plan_flags(readable_plans(query_plans)).select(
         "plan_id", *STATEMENT, "captured_at", access_path().alias("path")
     )
     steps = with_previous(captures, STATEMENT, ["captured_at", "plan_id"], ["plan_id", "path"])
@@ -73,7 +73,7 @@ def slow_queries_with_plans(
     """Every slow statement with the last plan captured up to the time of its snapshot, if any."""
     columns = ["query_id", mean_ms().alias("avg_ms"), F.col("captured_at").alias("snapshot_at")]
     slow = measured(latest_snapshot(statement_stats, columns, is_slow(min_calls, min_avg_ms)))
-    captures = readable_plans(query_plans).select(
+    captures = plan_flags(readable_plans(query_plans)).select(
         *STATEMENT, "captured_at", "plan_id", access_path().alias("access_path")
     )
     earlier = join_lookup(captures, slow, STATEMENT).where("captured_at <= snapshot_at")

@@ -31,14 +31,20 @@ NODE_COLUMNS = (
 )
 
 
+def node_lines(plan_text: Column) -> Column:
+    """The lines of a plan that are nodes."""
+    lines = F.split(plan_text, "\n")
+    return F.filter(lines, lambda line: line.contains("(cost=") & line.rlike(_ESTIMATES))
+
+
 def node_texts(plan_text: Column) -> Column:
-    """A plan cut into one text per node: the node's own line, followed by its details."""
+    """Each node's line followed by its details, which costs four times as much as `node_lines`."""
     pieces = F.split(plan_text, rf"\n(?=[^\n]*?{_ESTIMATES})")
     return F.filter(pieces, lambda piece, index: (index > 0) | piece.rlike(_ESTIMATES))
 
 
 def _finite(number: Column) -> Column:
-    return F.nullif(number.cast("double"), F.lit(float("inf")))
+    return F.get(F.array_remove(F.array(number.cast("double")), float("inf")), 0)
 
 
 class Node:
@@ -157,7 +163,8 @@ def node_rows(query_plans: DataFrame, keep: Sequence[str], fields: Sequence[str]
     A capture that was sent twice still has its nodes twice: callers first drop the nodes that they
     have no use for, and then the repeats.
     """
-    texts = F.posexplode(node_texts(F.col("plan_text"))).alias("index", "text")
+    split = node_texts if "rows_removed" in fields else node_lines
+    texts = F.posexplode(split(F.col("plan_text"))).alias("index", "text")
     nodes = readable_plans(query_plans).select("plan_id", *keep, texts)
     number = (F.col("index") + 1).alias("node_no")
     return nodes.select("plan_id", number, *keep, *Node(F.col("text")).fields(*fields))
@@ -166,7 +173,7 @@ def node_rows(query_plans: DataFrame, keep: Sequence[str], fields: Sequence[str]
 def plan_nodes(query_plans: DataFrame) -> DataFrame:
     """One row per node of every plan, with its parent, estimates and measurements."""
     plans = readable_plans(query_plans).select("plan_id", "plan_text").distinct()
-    trees = plans.withColumn("text", node_texts(F.col("plan_text")))
+    trees = plans.withColumn("text", node_lines(F.col("plan_text")))
     trees = trees.withColumn("parent_no", parent_numbers(F.col("text")))
     nodes = trees.select(
         "plan_id", F.posexplode(F.arrays_zip("text", "parent_no")).alias("index", "node")
@@ -207,7 +214,7 @@ def plan_critical_path(query_plans: DataFrame) -> DataFrame:
         return F.when(is_next, F.array_append(way, node)).otherwise(way)
 
     texts, nodes = F.col("texts"), F.col("nodes")
-    plans = readable_plans(query_plans).withColumn("texts", node_texts(F.col("plan_text")))
+    plans = readable_plans(query_plans).withColumn("texts", node_lines(F.col("plan_text")))
     linked = F.zip_with(F.transform(texts, describe), parent_numbers(texts), sortable)
     plans = plans.withColumn("nodes", F.sort_array(linked))
     # Exploding the one way keeps Spark from working it out a second time for the filter below.

@@ -9,7 +9,7 @@ from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.skew import join_summary, measured
 from dbvitals.operators.snapshots import INSTANCE
 from dbvitals.plans.flags import readable_plans
-from dbvitals.plans.nodes import Node, node_rows, node_texts
+from dbvitals.plans.nodes import Node, node_lines, node_rows
 from dbvitals.telemetry.indexes import scan_heavy_tables
 
 _TABLE = ("instance_id", "relation")
@@ -85,7 +85,7 @@ def table_join_groups(query_plans: DataFrame) -> DataFrame:
         node = Node(text)
         return F.when(scans_table(node.node_type), node.relation)
 
-    tables = F.array_compact(F.transform(node_texts(F.col("plan_text")), scanned_table))
+    tables = F.array_compact(F.transform(node_lines(F.col("plan_text")), scanned_table))
     plans = readable_plans(query_plans).select("instance_id", tables.alias("tables"))
     edges = plans.withColumn("neighbour", F.array_min("tables")).select(
         "instance_id", "neighbour", F.explode_outer("tables").alias("node")

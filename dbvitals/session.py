@@ -1,10 +1,13 @@
-"""A Spark session with the settings that suit these jobs.
+"""A Spark session with the settings that suit these jobs, and concurrent work on a session.
 
 Every job also runs on a session built elsewhere: no result depends on these settings.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +25,15 @@ def build_session(
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("dbvitals").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """`work` on each of a few independent items, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
+        return [future.result() for future in started]

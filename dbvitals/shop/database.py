@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.operators.inserts import as_stored, insert_rows
 from dbvitals.operators.sets import union_all
+from dbvitals.session import concurrently
 from dbvitals.shop.statistics import PROFILE, null_figures, profile_table, row_per_column
 from dbvitals.sources.folders import make_folder
 from dbvitals.sources.schemas import CUSTOMERS, DIAGNOSTIC_LOG, ORDERS, PRODUCTS, TableSpec
@@ -71,8 +72,7 @@ class ShopDatabase:
 
     def analyze_tables(self) -> DataFrame:
         """Refresh the statistics of all tables, and store their exact profile beside them."""
-        for spec in SHOP_TABLES:
-            self.analyze(spec)
+        concurrently(self.spark, self.analyze, SHOP_TABLES)
         profiles = (profile_table(spec.name, self.table(spec).read()) for spec in SHOP_TABLES)
         stored = StoredTable(self.spark, f"{self.folder}/column_statistics", PROFILE)
         stored.replace(union_all(profiles))
@@ -87,8 +87,7 @@ class ShopDatabase:
             if not table.labels():
                 insert_rows(table, spec, inputs[spec.name], parents=loaded, label=FIRST_WRITE)
             loaded[spec.name] = table.read()
-        for spec in SHOP_TABLES:
-            self.analyze(spec)
+        concurrently(self.spark, self.analyze, SHOP_TABLES)
 
     def describe(self) -> DataFrame:
         """One row for each column of the declared tables, as the catalog and the data have it."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import DEFAULT_AS_OF
+from dbvitals.session import concurrently
 from dbvitals.shop import layout, loading, optimisation, orders, staging, statistics
 from dbvitals.shop.database import SHOP_TABLES, ShopDatabase
 from dbvitals.shop.orders import LOOKUP_CUSTOMER, LOOKUP_DAYS, LOOKUP_STATUS
@@ -318,8 +319,7 @@ def analyze_tables(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """Refresh and store the statistics of the four tables. Returns each column's exact profile."""
     inputs = read_tables(spark, data_dir, *(spec.name for spec in SHOP_TABLES))
     database = _database(spark, out_dir)
-    for spec in SHOP_TABLES:
-        database.adopt(spec, inputs[spec.name])
+    concurrently(spark, lambda spec: database.adopt(spec, inputs[spec.name]), SHOP_TABLES)
     return database.analyze_tables()
 
 

@@ -8,12 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbvitals.functions.text import message
 from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.shop import orders
 from dbvitals.shop.database import ShopDatabase
 from dbvitals.shop.layout import active_orders_copy, clustered_orders_copy
-from dbvitals.sources.reports import report_path, write_report
+from dbvitals.sources.reports import paragraph, report_path, write_report
 from dbvitals.sources.schemas import ORDERS
 from dbvitals.sources.scratch import checkpoint, materialize
 from dbvitals.telemetry import indexes
@@ -64,9 +63,9 @@ def _write_trial_report(
         f"{before.rows_read - after.rows_read} fewer orders read",
         title,
     ]
-    head = index_rows.sparkSession.range(1, numPartitions=1).select(F.lit(opening).alias("lines"))
-    line = message("  instance {instance_id}, {indexname}: " + details)
-    listing = index_rows.select("instance_id", "indexrelid", F.array(line).alias("lines"))
+    head = index_rows.sparkSession.sql("SELECT ? AS text", ["\n".join(opening)])
+    line = paragraph("  instance {instance_id}, {indexname}: " + details)
+    listing = index_rows.select("instance_id", "indexrelid", line.alias("text"))
     # The opening has no instance, and so sorts first.
     paragraphs = head.unionByName(listing, allowMissingColumns=True)
     write_report(paragraphs, ["instance_id", "indexrelid"], path)

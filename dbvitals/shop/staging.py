@@ -11,6 +11,7 @@ from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.operators import constraints
 from dbvitals.operators.inserts import defaulted_columns, with_next_ids
 from dbvitals.operators.sets import union_all
+from dbvitals.session import concurrently
 from dbvitals.sources.schemas import (
     CUSTOMERS,
     DIAGNOSTIC_LOG,
@@ -141,4 +142,4 @@ def assign_ids(staged_rows: DataFrame, stored: Tables) -> DataFrame:
         numbered = with_next_ids(rows, spec.id_column, ["row_id"], [stored[spec.name]])
         return numbered.withColumnRenamed(spec.id_column, "assigned_id")
 
-    return union_all(map(assigned, INSERT_TARGETS))
+    return union_all(concurrently(staged_rows.sparkSession, assigned, INSERT_TARGETS))

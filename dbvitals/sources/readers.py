@@ -6,6 +6,7 @@ A table lies at <folder>/<name>.parquet, as one file or as a folder of files.
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from dbvitals.session import concurrently
 from dbvitals.sources.schemas import TABLES, TableSpec
 
 # Delivered types that the Parquet reader turns into the declared one without loss.
@@ -45,7 +46,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Several input tables by name. Transforms call their arguments by the same names."""
-    return {name: read_table(spark, folder, name) for name in names}
+    tables = concurrently(spark, lambda name: read_table(spark, folder, name), names)
+    return dict(zip(names, tables))
 
 
 def read_stream(

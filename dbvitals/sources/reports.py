@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbvitals.functions.text import single_line
+from dbvitals.functions.text import message, single_line
 from dbvitals.functions.times import run_stamp
 from dbvitals.sources.folders import exists, publishing
 
@@ -16,8 +16,13 @@ def report_path(folder: str, kind: str, as_of: datetime) -> str:
     return f"{folder}/reports/{kind}_{run_stamp(as_of)}"
 
 
+def paragraph(*templates: str, **values: Column) -> Column:
+    """A text with one line for each `message` template. Line breaks in values become spaces."""
+    return F.concat_ws("\n", *(single_line(message(template, **values)) for template in templates))
+
+
 def write_report(paragraphs: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the `lines` array of each row as UTF-8 text, the rows sorted by `order`.
+    """Write the `text` of each row, of one line or several, in UTF-8 and sorted by `order`.
 
     A report is the record of one run, so one that is already at `path` is left as it is.
     """
@@ -25,9 +30,8 @@ def write_report(paragraphs: DataFrame, order: Sequence[str], path: str) -> None
     if exists(spark, path):
         return
     ordered = paragraphs.repartitionByRange(*order).sortWithinPartitions(*order)
-    lines = ordered.select(F.explode("lines").alias("line")).select(single_line(F.col("line")))
     with publishing(spark, path) as draft:
-        lines.write.mode("append").text(draft)
+        ordered.select("text").write.mode("append").text(draft)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from dbvitals.operators import constraints
 from dbvitals.operators.sets import union_all
 from dbvitals.operators.skew import join_summary
 from dbvitals.operators.snapshots import INSTANCE, latest_times
+from dbvitals.session import concurrently
 from dbvitals.sources.schemas import TABLES, TableSpec
 from dbvitals.sources.scratch import materialize, scratch_scope
 from dbvitals.sources.stored import StoredTable
@@ -16,28 +17,26 @@ from dbvitals.sources.stored import StoredTable
 EXPORTS = ("statement_stats", "table_stats", "index_stats", "table_catalog")
 
 
-def ingest_exports(exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def ingest_exports(spark: SparkSession, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Store each export in a table of its name, and report what every instance delivered.
 
     Nothing is stored if any export has a null in a required column, which is also how a single
     file without that column shows.
     """
-    violations = []
-    for name, export in exports.items():
-        breaches = constraints.row_breaches(export, TABLES[name].columns)
-        found = constraints.list_violations(export, breaches, keep=())
-        violations.append(
-            found.withColumn("column_name", F.concat(F.lit(f"{name}."), "column_name"))
-        )
-    constraints.refuse_violations(violations, folder)
-
-    reports = []
-    for name, export in exports.items():
-        table = StoredTable.of(export.sparkSession, folder, TABLES[name])
-        with scratch_scope(table.spark):
-            _store(table, TABLES[name], export)
-        reports.append(_delivery_report(name, export, table.read()))
-    return union_all(reports)
+
+    def validate(name: str) -> None:
+        breaches = constraints.row_breaches(exports[name], TABLES[name].columns)
+        violations = constraints.list_violations(exports[name], breaches, keep=())
+        constraints.refuse_violations([violations], name)
+
+    def ingest(name: str) -> DataFrame:
+        table = StoredTable.of(spark, folder, TABLES[name])
+        with scratch_scope(spark):
+            _store(table, TABLES[name], exports[name])
+        return _delivery_report(name, exports[name], table.read())
+
+    concurrently(spark, validate, exports)
+    return union_all(concurrently(spark, ingest, exports))
 
 
 def _store(table: StoredTable, spec: TableSpec, export: DataFrame) -> None:

@@ -15,7 +15,7 @@ def ingest_telemetry_exports(
 ) -> DataFrame:
     """Store the four statistics exports without repeats, and report what each instance sent."""
     exports = read_tables(spark, data_dir, *ingest.EXPORTS)
-    return ingest.ingest_exports(exports, output_folder(spark, out_dir))
+    return ingest.ingest_exports(spark, exports, output_folder(spark, out_dir))
 
 
 def merge_current_table_stats(
