@@ -194,8 +194,9 @@ def write_findings_report(
     """Write each instance's severity summary and newest actionable findings as a text report."""
     log = read_table(spark, data_dir, "diagnostic_log")
     path = report_path(output_folder(spark, out_dir), report.REPORT_KIND, as_of)
-    report.write_sections(report.log_sections(log), log.select(*INSTANCE).distinct(), path)
-    return report.report_lines(spark, path)
+    sections = report.log_sections(log)
+    report.write_sections(sections, log.select(*INSTANCE).distinct(), path)
+    return report.report_lines(spark, path).where(F.col("section").isin(*sections))
 
 
 def findings_history(spark: SparkSession, data_dir: str) -> DataFrame:

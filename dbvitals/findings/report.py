@@ -18,6 +18,7 @@ from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.sets import union_all
 from dbvitals.plans.flags import has_failed, plan_flags, remarks
 from dbvitals.sources.reports import paragraph, read_report, write_report
+from dbvitals.sources.schemas import Tables
 from dbvitals.telemetry.indexes import most_used_indexes
 
 REPORT_KIND = "diagnostic"
@@ -42,8 +43,6 @@ PLAN_QUERY_LENGTH = 200
 
 _MARKED_LINE = r"(?s)^\[(-?\d+)/(\d+)\] (.*)"
 
-Inputs = Mapping[str, DataFrame]
-
 
 def _placed(
     rows: DataFrame, section: int, place: Sequence[Column | str | int], text: Column
@@ -62,7 +61,7 @@ def _prefixed(text: Column, prefix: Column) -> Column:
     return F.concat(prefix, F.replace(text, F.lit("\n"), F.concat(F.lit("\n"), prefix)))
 
 
-def slow_query_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
+def slow_query_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
     """Each slow statement's figures, and then their number or a note that there are none."""
     details = paragraph(
         "Statement {rank} [{severity}]: {query_preview}",
@@ -79,7 +78,7 @@ def slow_query_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFra
     )
 
 
-def index_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
+def index_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
     """The unused indexes, the scan-heavy tables and the most scanned indexes."""
     place = ["priority.kind", "priority.weight", "priority.id"]
     problem = paragraph("  [{severity}] {finding} (schema {schemaname}, size {size})")
@@ -89,7 +88,7 @@ def index_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -
     )
 
 
-def cache_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
+def cache_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
     """The table, index and overall hit ratios."""
     ratios = paragraph(
         "Table hit ratio: {table_hit_pct}%",
@@ -100,7 +99,7 @@ def cache_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -
     return _placed(results, CACHE, [0, 0], ratios)
 
 
-def bloat_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
+def bloat_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
     """The tables with most dead rows, whether or not they gave a finding."""
     table = paragraph(
         "{table_name}: {live_rows} live and {dead_rows} dead rows, {bloat_pct}% bloat, "
@@ -110,7 +109,7 @@ def bloat_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -
     return _placed(results, BLOAT, [0, "rank"], table)
 
 
-def plan_paragraphs(results: DataFrame, inputs: Inputs, instances: DataFrame) -> DataFrame:
+def plan_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
     """Each capture's statement with its whole plan and the remarks on it, or why it failed."""
 
     def remark_line(remark: Column) -> Column:

@@ -5,7 +5,7 @@ columns that the caller keeps to identify the row. Rows may have an `omitted` ar
 columns that their sender left to the table's defaults.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.operators.sets import union_all
 from dbvitals.operators.skew import join_lookup, measured
-from dbvitals.sources.schemas import ColumnSpec, TableSpec
+from dbvitals.sources.schemas import ColumnSpec, Tables, TableSpec
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -85,6 +85,11 @@ def list_violations(rows: DataFrame, breaches: Sequence[Breach], keep: Sequence[
     return offenders.select(*keep, F.inline(F.array_compact(F.array(*found))))
 
 
+def broken_rules() -> Column:
+    """An aggregate over violations: the names of their rules, in order and joined by commas."""
+    return F.concat_ws(",", *(F.when(F.bool_or(F.col("rule") == rule), rule) for rule in RULES))
+
+
 def key_collisions(
     rows: DataFrame, stored: DataFrame, column: str, *aggregates: Column
 ) -> DataFrame:
@@ -103,7 +108,7 @@ def key_collisions(
 
 
 def foreign_key_violations(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], keep: Sequence[str]
+    rows: DataFrame, spec: TableSpec, parents: Tables, keep: Sequence[str]
 ) -> list[DataFrame]:
     """For each foreign key of a table, the rows whose non-null value its parent table lacks."""
     found = []

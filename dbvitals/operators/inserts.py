@@ -1,6 +1,6 @@
 """Insert rows the way a database does: fill in defaults and ids, check the rules, then write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from dbvitals.functions.times import DEFAULT_AS_OF, instant
 from dbvitals.operators import constraints
 from dbvitals.operators.ordering import Order, number_rows
 from dbvitals.operators.sets import union_all
-from dbvitals.sources.schemas import ColumnSpec, Generated, TableSpec
+from dbvitals.sources.schemas import ColumnSpec, Generated, Tables, TableSpec
 from dbvitals.sources.scratch import scratch_scope
 from dbvitals.sources.stored import StoredTable
 
@@ -55,7 +55,7 @@ def insert_rows(
     rows: DataFrame,
     *,
     order: Order = (),
-    parents: Mapping[str, DataFrame] | None = None,
+    parents: Tables | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     label: str | None = None,
 ) -> None:

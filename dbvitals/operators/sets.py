@@ -1,9 +1,10 @@
-"""Combine any number of frames."""
+"""Combine frames, and reduce them to one row per key."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,3 +15,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def distinct_values(frames: Iterable[DataFrame], column: str) -> DataFrame:
     """Every value that `column` takes in any of the frames."""
     return union_all(frame.select(column) for frame in frames).distinct()
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the greatest `order`, chosen by an aggregate that starts in the scan."""
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    last = rows.groupBy(*key).agg(F.max_by(values, order).alias("_last"))
+    return last.select(*key, "_last.*").select(rows.columns)

@@ -2,7 +2,7 @@
 
 A proposal's key starts with the columns tested for equality. Then come those of the sort above
 the scan, so that the index returns rows in order, and last one column tested for a range. A
-condition that never varies stays out of the key and makes the index a filtered one.
+test for null, which is the same in every execution, makes the index a filtered one instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -172,6 +172,8 @@ def _fold_prefixes(wishes: DataFrame) -> DataFrame:
     """Replace each key by the longest wished key that begins with it, as that index serves both."""
     keys = F.col("keys")
     prefixes = F.transform(keys, lambda _, index: F.slice(keys, 1, index + 1))
+    # An index can be read backwards, so its first column serves in either direction.
+    prefixes = F.array_append(prefixes, F.array(_without_direction(keys[0])))
     offers = wishes.select(
         *_TABLE, "predicate", keys.alias("longer"), F.explode(prefixes).alias("keys")
     )

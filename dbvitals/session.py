@@ -6,10 +6,14 @@ Every job also runs on a session built elsewhere: no result depends on these set
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,7 +31,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[Item, Result](
+def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """`work` on each of a few independent items, so that their Spark jobs share the cluster."""

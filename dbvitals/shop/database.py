@@ -1,7 +1,6 @@
 """The shop database: four stored tables in one folder, declared in Spark's catalog."""
 
 import hashlib
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from dbvitals.operators.sets import union_all
 from dbvitals.session import concurrently
 from dbvitals.shop.statistics import PROFILE, null_figures, profile_table, row_per_column
 from dbvitals.sources.folders import make_folder
-from dbvitals.sources.schemas import CUSTOMERS, DIAGNOSTIC_LOG, ORDERS, PRODUCTS, TableSpec
+from dbvitals.sources.schemas import CUSTOMERS, DIAGNOSTIC_LOG, ORDERS, PRODUCTS, Tables, TableSpec
 from dbvitals.sources.stored import FIRST_WRITE, StoredTable
 
 # Parents come before the tables that refer to them.
@@ -70,15 +69,19 @@ class ShopDatabase:
         self.spark.sql("ANALYZE TABLE IDENTIFIER(?) COMPUTE STATISTICS FOR ALL COLUMNS", [table])
         return table
 
+    def refresh_statistics(self) -> None:
+        """`analyze` all four tables."""
+        concurrently(self.spark, self.analyze, SHOP_TABLES)
+
     def analyze_tables(self) -> DataFrame:
         """Refresh the statistics of all tables, and store their exact profile beside them."""
-        concurrently(self.spark, self.analyze, SHOP_TABLES)
+        self.refresh_statistics()
         profiles = (profile_table(spec.name, self.table(spec).read()) for spec in SHOP_TABLES)
         stored = StoredTable(self.spark, f"{self.folder}/column_statistics", PROFILE)
         stored.replace(union_all(profiles))
         return stored.read()
 
-    def bootstrap(self, inputs: Mapping[str, DataFrame]) -> None:
+    def bootstrap(self, inputs: Tables) -> None:
         """Declare the tables, check and load those never written to, and refresh all statistics."""
         self.create_tables()
         loaded: dict[str, DataFrame] = {}
@@ -87,7 +90,7 @@ class ShopDatabase:
             if not table.labels():
                 insert_rows(table, spec, inputs[spec.name], parents=loaded, label=FIRST_WRITE)
             loaded[spec.name] = table.read()
-        concurrently(self.spark, self.analyze, SHOP_TABLES)
+        self.refresh_statistics()
 
     def describe(self) -> DataFrame:
         """One row for each column of the declared tables, as the catalog and the data have it."""

@@ -1,7 +1,8 @@
 """Shop jobs. Each reads its tables from `data_dir` and returns its result.
 
 Jobs that write keep the shop database in `out_dir`. A table that is new there starts as a copy
-of the input's; the input itself is never changed.
+of the input's; the input itself is never changed. Lookups read the sorted copies in `copy_dir`
+instead of the orders, if it names the `out_dir` to which those were written.
 """
 
 from datetime import datetime
@@ -20,6 +21,7 @@ from dbvitals.shop.seed import (
     generate_customers,
     generate_orders,
     generate_products,
+    seed_database,
 )
 from dbvitals.sources.folders import output_folder
 from dbvitals.sources.readers import read_table, read_tables
@@ -32,6 +34,15 @@ def _database(spark: SparkSession, out_dir: str | None) -> ShopDatabase:
     return ShopDatabase(spark, output_folder(spark, out_dir))
 
 
+def _orders_of(
+    spark: SparkSession, data_dir: str, customer_id: int, copy_dir: str | None
+) -> DataFrame:
+    """Orders that include a customer's: from the sorted copy in `copy_dir`, if that is given."""
+    if copy_dir:
+        return layout.clustered_orders_copy(spark, copy_dir).of_customer(customer_id)
+    return read_table(spark, data_dir, ORDERS.name)
+
+
 def customer_order_history(
     spark: SparkSession,
     data_dir: str,
@@ -40,12 +51,17 @@ def customer_order_history(
     status: str = LOOKUP_STATUS,
     days: int = LOOKUP_DAYS,
     as_of: datetime = DEFAULT_AS_OF,
+    copy_dir: str | None = None,
 ) -> DataFrame:
     """Look up a customer's recent orders in one status, with names, from the newest."""
-    tables = read_tables(spark, data_dir, *_SHOP)
-    return orders.customer_order_history(
-        **tables, customer_id=customer_id, status=status, days=days, as_of=as_of
-    )
+
+    def source(name: str) -> DataFrame:
+        if name == ORDERS.name:
+            return _orders_of(spark, data_dir, customer_id, copy_dir)
+        return read_table(spark, data_dir, name)
+
+    tables = concurrently(spark, source, _SHOP)
+    return orders.customer_order_history(*tables, customer_id, status, days, as_of)
 
 
 def all_customer_order_histories(
@@ -61,9 +77,12 @@ def all_customer_order_histories(
     return orders.all_customer_order_histories(**tables, status=status, days=days, as_of=as_of)
 
 
-def orders_by_customer(spark: SparkSession, data_dir: str, *, customer_id: int = 100) -> DataFrame:
+def orders_by_customer(
+    spark: SparkSession, data_dir: str, *, customer_id: int = 100, copy_dir: str | None = None
+) -> DataFrame:
     """Fetch all orders of one customer."""
-    return orders.orders_by_customer(read_table(spark, data_dir, ORDERS.name), customer_id)
+    shop_orders = _orders_of(spark, data_dir, customer_id, copy_dir)
+    return orders.orders_by_customer(shop_orders, customer_id)
 
 
 def orders_by_status(
@@ -72,9 +91,11 @@ def orders_by_status(
     *,
     customer_id: int = LOOKUP_CUSTOMER,
     status: str = LOOKUP_STATUS,
+    copy_dir: str | None = None,
 ) -> DataFrame:
     """Fetch one customer's orders in one status."""
-    return orders.orders_by_status(read_table(spark, data_dir, ORDERS.name), customer_id, status)
+    shop_orders = _orders_of(spark, data_dir, customer_id, copy_dir)
+    return orders.orders_by_status(shop_orders, customer_id, status)
 
 
 def recent_orders_by_status(
@@ -83,15 +104,22 @@ def recent_orders_by_status(
     *,
     customer_id: int = LOOKUP_CUSTOMER,
     status: str = LOOKUP_STATUS,
+    copy_dir: str | None = None,
 ) -> DataFrame:
     """Fetch one customer's orders in one status, numbered from the newest."""
-    shop_orders = read_table(spark, data_dir, ORDERS.name)
+    shop_orders = _orders_of(spark, data_dir, customer_id, copy_dir)
     return orders.recent_orders_by_status(shop_orders, customer_id, status)
 
 
-def active_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_order_backlog(
+    spark: SparkSession, data_dir: str, *, copy_dir: str | None = None
+) -> DataFrame:
     """Sum up every customer's open orders."""
-    return orders.active_order_backlog(**read_tables(spark, data_dir, ORDERS.name, CUSTOMERS.name))
+    if copy_dir:
+        shop_orders = layout.active_orders_copy(spark, copy_dir).read()
+    else:
+        shop_orders = read_table(spark, data_dir, ORDERS.name)
+    return orders.active_order_backlog(shop_orders, read_table(spark, data_dir, CUSTOMERS.name))
 
 
 def bootstrap_shop_database(
@@ -150,6 +178,31 @@ def seed_orders(
     return stored
 
 
+def seed_shop_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_count: int | None = None,
+    product_count: int | None = None,
+    order_count: int | None = None,
+    seed: int = DEFAULT_SEED,
+    as_of: datetime = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Set up a whole shop of benchmark rows, and describe what is stored.
+
+    A table whose count is not given gets as many rows as the real shop's.
+    """
+
+    def size(spec: TableSpec, count: int | None) -> int:
+        return read_table(spark, data_dir, spec.name).count() if count is None else count
+
+    counts = map(size, (CUSTOMERS, PRODUCTS, ORDERS), (customer_count, product_count, order_count))
+    database = _database(spark, out_dir)
+    seed_database(database, *counts, seed, as_of)
+    return database.describe()
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged values that are missing from required columns."""
     return staging.check_not_null(read_table(spark, data_dir, "staged_rows"))
@@ -178,6 +231,12 @@ def check_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.check_bounds(read_table(spark, data_dir, "staged_rows"))
 
 
+def rejected_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the loads: list the staged batches that they would reject, and why."""
+    stored = read_tables(spark, data_dir, *_SHOP)
+    return staging.rejected_staged_batches(read_table(spark, data_dir, "staged_rows"), stored)
+
+
 def apply_defaults(
     spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -334,5 +393,5 @@ def approx_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate equal-depth histograms of order dates and amounts, to judge range lookups by."""
+    """Estimate equal-depth histograms of order dates and amounts, to size up range lookups."""
     return statistics.approx_order_histogram(read_table(spark, data_dir, ORDERS.name))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.operators import constraints
 from dbvitals.operators.inserts import as_stored, defaulted_columns, with_next_ids
-from dbvitals.operators.sets import union_all
 from dbvitals.operators.skew import join_lookup, join_summary, measured
 from dbvitals.shop.database import ShopDatabase
 from dbvitals.shop.layout import active_orders_copy
-from dbvitals.shop.staging import STATUS_TARGET, Tables, is_for, rows_for, staged_collisions
-from dbvitals.sources.schemas import ORDER_STATUS, ORDERS, ColumnSpec, TableSpec
+from dbvitals.shop.staging import STAGED_ROW, STATUS_TARGET, batch_violations, is_for, rows_for
+from dbvitals.sources.schemas import ORDER_STATUS, ORDERS, ColumnSpec, Tables, TableSpec
 from dbvitals.sources.scratch import materialize, scratch_scope
 from dbvitals.sources.stored import StoredTable
 
@@ -21,24 +20,6 @@ VIOLATIONS = "batch_id bigint, row_id bigint, rule string, column_name string, v
 
 # Stored beside each loaded row, unseen by readers of the table, so that no row is loaded twice.
 _STAGED_ROW_ID = ColumnSpec("row_id", "bigint", nullable=True)
-_ROW = ("batch_id", "row_id")
-
-
-def batch_violations(
-    rows: DataFrame, spec: TableSpec, stored: DataFrame, parents: Tables
-) -> DataFrame:
-    """Every rule that the distinct staged `rows` of one table break.
-
-    Of staged rows that share a unique value, all but the first break the rule, and the first does
-    too if the value is stored.
-    """
-    found = [constraints.list_violations(rows, constraints.row_breaches(rows, spec.columns), _ROW)]
-    found += constraints.foreign_key_violations(rows, spec, parents, _ROW)
-    for column in (column.name for column in spec.columns if column.unique):
-        colliding = join_summary(rows, staged_collisions(rows, stored, column), [column])
-        late = colliding.where("stored_count > 0 OR row_id > first_row_id")
-        found.append(late.select(*_ROW, *constraints.violation(constraints.UNIQUE, column)))
-    return union_all(found)
 
 
 def rejections(database: ShopDatabase, target: str) -> StoredTable:
@@ -80,7 +61,7 @@ def load_staged(
 def _judged_status_changes(staged_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct status change, with `is_known` true if its order exists and else null."""
     changes = staged_rows.where(is_for(STATUS_TARGET))
-    changes = measured(changes.select(*_ROW, "sent_at", "order_id", "status").distinct())
+    changes = measured(changes.select(*STAGED_ROW, "sent_at", "order_id", "status").distinct())
     known = orders.select("order_id", F.lit(True).alias("is_known"))
     return materialize(join_lookup(changes, known, ["order_id"], "left"))
 
@@ -97,7 +78,7 @@ def merge_order_status(database: ShopDatabase, staged_rows: DataFrame) -> DataFr
     changes = _judged_status_changes(staged_rows, orders)
     breaches = constraints.row_breaches(changes, [ORDER_STATUS], [constraints.DOMAIN])
     breaches.append(constraints.Breach(constraints.FOREIGN_KEY, "order_id", F.isnull("is_known")))
-    invalid = constraints.list_violations(changes, breaches, _ROW)
+    invalid = constraints.list_violations(changes, breaches, STAGED_ROW)
     rejections(database, STATUS_TARGET).replace(invalid)
 
     valid = changes.where(~constraints.breaks_any(breaches).eqNullSafe(True)).groupBy("order_id")

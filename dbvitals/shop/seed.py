@@ -15,6 +15,7 @@ from dbvitals.functions.text import message
 from dbvitals.functions.times import DEFAULT_AS_OF, SECONDS_PER_DAY, instant
 from dbvitals.operators.inserts import as_stored
 from dbvitals.operators.ordering import number_rows
+from dbvitals.shop.database import ShopDatabase
 from dbvitals.sources.schemas import CUSTOMERS, MONEY, ORDER_STATUSES, ORDERS, PRODUCTS
 from dbvitals.sources.stored import StoredTable
 
@@ -140,3 +141,20 @@ def fill_empty(table: StoredTable, rows: DataFrame) -> DataFrame:
         raise ValueError(f"cannot seed {table.location}: the table already has rows")
     table.append(rows)
     return table.read()
+
+
+def seed_database(
+    database: ShopDatabase,
+    customer_count: int,
+    product_count: int,
+    order_count: int,
+    seed: int = DEFAULT_SEED,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> None:
+    """Fill a new shop with customers, products and orders of those, and gather its statistics."""
+    customers = generate_customers(database.spark, customer_count, seed, as_of)
+    products = generate_products(database.spark, product_count, seed, as_of)
+    orders = generate_orders(customers, products, order_count, seed, as_of)
+    for spec, rows in ((CUSTOMERS, customers), (PRODUCTS, products), (ORDERS, orders)):
+        fill_empty(database.table(spec), rows)
+    database.refresh_statistics()

@@ -176,23 +176,38 @@ ASSIGN_IDS = _UNION_ALL.join(
 )
 
 
+def _faults(target: str) -> str:
+    """The staged rows of one target with each rule that they break."""
+    key = _IDS[target]
+    return f"""(
+        SELECT batch_id, row_id, rule_no FROM {staged(target)} JOIN (
+            SELECT row_id, 1 AS rule_no FROM ({CHECK_NOT_NULL})
+            UNION SELECT row_id, 2
+            FROM (SELECT row_id, target_table, unnest(['{key}', 'email']) AS column_name,
+                         unnest([{key}::VARCHAR, email]) AS key_value FROM {staged(target)})
+            JOIN ({CHECK_UNIQUE}) USING (target_table, column_name, key_value)
+            WHERE stored_count > 0 OR row_id > first_row_id
+            UNION SELECT row_key, 3 FROM ({CHECK_DOMAIN}) WHERE source = 'staged_rows'
+            UNION SELECT row_id, 4 FROM ({CHECK_FOREIGN_KEYS})
+            UNION SELECT row_id, 5 FROM ({CHECK_BOUNDS})) USING (row_id))"""
+
+
+REJECTED_STAGED_BATCHES = _UNION_ALL.join(
+    f"""SELECT '{target}' AS target_table, batch_id,
+        (SELECT count(*) FROM {staged(target)} s WHERE s.batch_id = f.batch_id) AS batch_rows,
+        count(DISTINCT row_id) AS bad_rows, min(row_id) AS first_bad_row_id,
+        array_to_string(list_select(['not_null', 'unique', 'domain', 'foreign_key', 'bounds'],
+                                    list_sort(list(DISTINCT rule_no))), ',') AS reasons
+    FROM {_faults(target)} f GROUP BY batch_id"""
+    for target in _IDS
+)
+
+
 def _loaded(target: str, values: str) -> str:
     """A table after its load. `values` lists the new rows' columns after the id."""
     key = _IDS[target]
     return f"""
-    WITH sent AS {staged(target)},
-    bad AS (
-        SELECT row_id FROM ({CHECK_NOT_NULL})
-        UNION SELECT row_id FROM ({CHECK_BOUNDS})
-        UNION SELECT row_id FROM ({CHECK_FOREIGN_KEYS})
-        UNION SELECT row_key FROM ({CHECK_DOMAIN}) WHERE source = 'staged_rows'
-        UNION SELECT row_id
-        FROM (SELECT row_id, target_table, unnest(['{key}', 'email']) AS column_name,
-                     unnest([{key}::VARCHAR, email]) AS key_value FROM sent)
-        JOIN ({CHECK_UNIQUE}) USING (target_table, column_name, key_value)
-        WHERE stored_count > 0 OR row_id > first_row_id),
-    accepted AS (
-        FROM sent WHERE batch_id NOT IN (SELECT batch_id FROM sent JOIN bad USING (row_id))),
+    WITH accepted AS (FROM {staged(target)} ANTI JOIN {_faults(target)} USING (batch_id)),
     taken AS (SELECT {key} AS id FROM shop_{target} UNION ALL SELECT {key} FROM accepted)
     FROM shop_{target}
     UNION ALL

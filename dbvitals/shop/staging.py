@@ -1,6 +1,5 @@
 """Inspect the staged rows before a load: which break a rule, and what each would be given."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -11,6 +10,7 @@ from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.operators import constraints
 from dbvitals.operators.inserts import defaulted_columns, with_next_ids
 from dbvitals.operators.sets import union_all
+from dbvitals.operators.skew import join_summary, measured
 from dbvitals.session import concurrently
 from dbvitals.sources.schemas import (
     CUSTOMERS,
@@ -19,6 +19,7 @@ from dbvitals.sources.schemas import (
     ORDERS,
     PRODUCTS,
     STAGED_MONEY,
+    Tables,
     TableSpec,
 )
 
@@ -26,7 +27,7 @@ from dbvitals.sources.schemas import (
 INSERT_TARGETS = (CUSTOMERS, PRODUCTS, ORDERS)
 STATUS_TARGET = "order_status"
 
-Tables = Mapping[str, DataFrame]
+STAGED_ROW = ("batch_id", "row_id")
 
 
 def is_for(target: str) -> Column:
@@ -89,7 +90,7 @@ def check_domain(staged_rows: DataFrame, stored: Tables) -> DataFrame:
     )
 
 
-def staged_collisions(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+def _collisions(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The colliding values of one unique column, each with the `first_row_id` that holds it."""
     first_row = F.min("row_id").alias("first_row_id")
     return constraints.key_collisions(rows, stored, column, first_row)
@@ -100,7 +101,7 @@ def check_unique(staged_rows: DataFrame, stored: Tables) -> DataFrame:
 
     def collisions(spec: TableSpec, column: str) -> DataFrame:
         rows = rows_for(staged_rows, spec).select("row_id", column).distinct()
-        return staged_collisions(rows, stored[spec.name], column).select(
+        return _collisions(rows, stored[spec.name], column).select(
             F.lit(spec.stored_name).alias("target_table"),
             F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("key_value"),
@@ -122,6 +123,42 @@ def check_foreign_keys(staged_rows: DataFrame, stored: Tables) -> DataFrame:
     return union_all(found).select(*keep, "column_name", missing_id).distinct()
 
 
+def batch_violations(
+    rows: DataFrame, spec: TableSpec, stored: DataFrame, parents: Tables
+) -> DataFrame:
+    """Every rule that the distinct staged `rows` of one table break.
+
+    Of staged rows that share a unique value, all but the first break the rule, and the first does
+    too if the value is stored.
+    """
+    breaches = constraints.row_breaches(rows, spec.columns)
+    found = [constraints.list_violations(rows, breaches, STAGED_ROW)]
+    found += constraints.foreign_key_violations(rows, spec, parents, STAGED_ROW)
+    for column in (column.name for column in spec.columns if column.unique):
+        colliding = join_summary(rows, _collisions(rows, stored, column), [column])
+        late = colliding.where("stored_count > 0 OR row_id > first_row_id")
+        found.append(late.select(*STAGED_ROW, *constraints.violation(constraints.UNIQUE, column)))
+    return union_all(found)
+
+
+def rejected_staged_batches(staged_rows: DataFrame, stored: Tables) -> DataFrame:
+    """The batches that a load would turn away: their size, their bad rows and the rules broken."""
+
+    def rejected(spec: TableSpec) -> DataFrame:
+        rows = measured(rows_for(staged_rows, spec).distinct())
+        violations = batch_violations(rows, spec, stored[spec.name], stored)
+        faults = violations.groupBy("batch_id").agg(
+            F.count_distinct("row_id").alias("bad_rows"),
+            F.min("row_id").alias("first_bad_row_id"),
+            constraints.broken_rules().alias("reasons"),
+        )
+        sizes = rows.groupBy("batch_id").agg(F.count("*").alias("batch_rows"))
+        target = F.lit(spec.stored_name).alias("target_table")
+        return sizes.join(faults, "batch_id").select(target, "*")
+
+    return union_all(map(rejected, INSERT_TARGETS))
+
+
 def apply_defaults(staged_rows: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each staged insert's columns that have a default, filled in where the sender omitted them."""
     by_column: dict[str, list[Column]] = {}

@@ -1,14 +1,14 @@
 """Column statistics of the shop's tables: an exact profile, and cheap estimates for planning."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import utc_text
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.sketches import estimate_distinct, frequent_values
-from dbvitals.sources.schemas import MONEY
+from dbvitals.operators.sketches import estimate_distinct, for_one_summary, frequent_values
+from dbvitals.sources.schemas import MONEY, Tables
 
 PROFILE = (
     "table_name string, column_name string, row_count bigint, null_count bigint, "
@@ -69,14 +69,15 @@ def profile_table(table_name: str, rows: DataFrame) -> DataFrame:
     return row_per_column(table_name, values, rows.columns, figures)
 
 
-def approx_column_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
+def approx_column_distinct(tables: Tables) -> DataFrame:
     """Each column's nulls and estimated number of distinct values, from one scan per table."""
 
     def figures(column: str) -> dict[str, Column]:
         return {**null_figures(column), "est_distinct": estimate_distinct(column)}
 
     return union_all(
-        row_per_column(name, rows, rows.columns, figures) for name, rows in tables.items()
+        row_per_column(name, for_one_summary(rows), rows.columns, figures)
+        for name, rows in tables.items()
     )
 
 
@@ -99,7 +100,7 @@ def approx_order_histogram(
         inner = F.percentile_approx(values, shares, accuracy)
         return F.concat(F.array(F.min(values)), inner, F.array(F.max(values)))
 
-    summary = shop_orders.agg(
+    summary = for_one_summary(shop_orders).agg(
         bounds(F.col("order_date")).alias("dates"),
         bounds((F.col("total_amount") * 100).cast("bigint")).alias("cents"),
     )

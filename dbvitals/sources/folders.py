@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing `path` is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is absent, and return its absolute address."""
     file_system, location = locate(spark, path)

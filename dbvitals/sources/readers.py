@@ -1,13 +1,16 @@
 """Read the input tables of a folder, as batches or streams, with their declared schemas.
 
-A table lies at <folder>/<name>.parquet, as one file or as a folder of files.
+A delivered table lies at <folder>/<name>.parquet, as one file or as a folder of files. Failing
+that, the table that jobs have stored in the folder is read, so one job's output is another's input.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dbvitals.session import concurrently
+from dbvitals.sources.folders import exists, is_folder
 from dbvitals.sources.schemas import TABLES, TableSpec
+from dbvitals.sources.stored import StoredTable
 
 # Delivered types that the Parquet reader turns into the declared one without loss.
 _READABLE_AS = {
@@ -22,32 +25,42 @@ class SourceError(ValueError):
     """An input table is missing, or does not have its declared columns."""
 
 
-def _checked_path(spark: SparkSession, folder: str, spec: TableSpec) -> str:
-    """Where a table lies. Spark would read a missing column as nulls, so that is ruled out here."""
-    path = f"{folder}/{spec.name}.parquet"
+def _checked_source(spark: SparkSession, folder: str, spec: TableSpec) -> tuple[str, bool]:
+    """Where a table lies, and whether it is a stored one, whose files are in nested folders.
+
+    Spark would read a missing column as nulls, so that is ruled out here.
+    """
+    delivery = f"{folder}/{spec.name}.parquet"
+    is_stored = not exists(spark, delivery)
+    path = StoredTable.of(spark, folder, spec).location if is_stored else delivery
+    missing = SourceError(f"source {spec.name} is missing: no Parquet data at {delivery}")
+    if is_stored and not exists(spark, path):
+        raise missing
     try:
-        delivered = dict(spark.read.parquet(path).dtypes)
+        delivered = dict(spark.read.parquet(path, recursiveFileLookup=is_stored).dtypes)
     except AnalysisException as error:
-        raise SourceError(f"source {spec.name} is missing: no Parquet data at {path}") from error
+        raise missing from error
     for column in spec.columns:
         found = delivered.get(column.name)
         if found is None:
             raise SourceError(f"source {spec.name} lacks the column {column.name}")
         if found != column.type and found not in _READABLE_AS.get(column.type, ()):
             raise SourceError(f"{spec.name}.{column.name} is {found} instead of {column.type}")
-    return path
+    return path, is_stored
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Columns beyond the declared ones are ignored."""
     spec = TABLES[name]
-    return spark.read.schema(spec.schema).parquet(_checked_path(spark, folder, spec))
+    path, is_stored = _checked_source(spark, folder, spec)
+    rows = spark.read.schema(spec.schema).parquet(path, recursiveFileLookup=is_stored)
+    return _as_declared(rows, spec)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Several input tables by name. Transforms call their arguments by the same names."""
     tables = concurrently(spark, lambda name: read_table(spark, folder, name), names)
-    return dict(zip(names, tables))
+    return dict(zip(names, tables, strict=True))
 
 
 def read_stream(
@@ -55,9 +68,16 @@ def read_stream(
 ) -> DataFrame:
     """One input table as a stream that takes up files as they arrive."""
     spec = TABLES[name]
-    _checked_path(spark, folder, spec)
+    path, is_stored = _checked_source(spark, folder, spec)
     reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
     # The file source skips files that are a week older than the newest; a late export must count.
     reader = reader.option("maxFileAge", "36500d")
-    # It refuses the path of a single file, but takes a pattern that matches a file or a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    if not is_folder(spark, path):
+        # It refuses the path of a single file, but takes a pattern that matches just that file.
+        path = f"{folder}/{{{name}.parquet}}"
+    return _as_declared(reader.parquet(path, recursiveFileLookup=is_stored), spec)
+
+
+def _as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Spark puts the columns of partition folders last, whether or not they are declared."""
+    return rows if rows.columns == spec.column_names else rows.select(spec.column_names)

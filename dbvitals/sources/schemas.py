@@ -1,11 +1,17 @@
 """The tables that the jobs read and write: their columns, keys, rules and defaults."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from typing import Self
 
+from pyspark.sql import DataFrame
+
 from dbvitals.functions.grading import SEVERITIES
 
+# The rows of several declared tables, by their names.
+Tables = Mapping[str, DataFrame]
+
 ORDER_STATUSES = ("PENDING", "PROCESSING", "SHIPPED", "DELIVERED", "CANCELLED")
 ACTIVE_STATUSES = ("PENDING", "PROCESSING")
 

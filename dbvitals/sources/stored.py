@@ -9,7 +9,6 @@ from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dbvitals.sources.folders import VersionedFolder, entries, exists, publishing
 from dbvitals.sources.schemas import TableSpec
@@ -76,41 +75,3 @@ class StoredTable:
         """Make `rows`, which may be computed from this very table, its whole content."""
         with publishing(self.spark, self._versions.next()) as draft:
             rows.write.parquet(f"{draft}/{FIRST_WRITE}")
-
-
-class KeyedTable:
-    """A table with one row per key, upserted by the numbered batches of a stream.
-
-    An upsert writes only the changed rows, and reading takes each key's newest. The table is
-    rewritten once in `compact_every` batches, to keep reading cheap.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        compact_every: int = 32,
-    ):
-        self._changes = StoredTable(spark, path, f"{schema}, batch_no bigint")
-        self._key = list(key)
-        self._compact_every = compact_every
-
-    def _newest(self) -> DataFrame:
-        changes = self._changes.read()
-        values = F.struct(*(name for name in changes.columns if name not in self._key))
-        newest = changes.groupBy(*self._key).agg(F.max_by(values, "batch_no").alias("newest"))
-        return newest.select(*self._key, "newest.*").select(*changes.columns)
-
-    def read(self) -> DataFrame:
-        """The present row of every key."""
-        return self._newest().drop("batch_no")
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert or overwrite rows by key. A batch that was already applied is skipped."""
-        self._changes.append(
-            rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), f"batch-{batch_no}"
-        )
-        if len(self._changes.labels()) > self._compact_every:
-            self._changes.replace(self._newest())

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from dbvitals.functions.grading import OK, grade_bloat
 from dbvitals.operators.ordering import with_previous
+from dbvitals.operators.sets import last_per_key
 from dbvitals.operators.skew import join_summary
-from dbvitals.sources.stored import KeyedTable, StoredTable
+from dbvitals.sources.scratch import materialize
+from dbvitals.sources.stored import StoredTable
 from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.upserts import KeyedTable
 from dbvitals.telemetry.bloat import MIN_LIVE_ROWS, bloat_percent
 
-_TABLE = ("instance_id", "relid")
-_SNAPSHOT = (*_TABLE, "captured_at")
+_TABLE = ["instance_id", "relid"]
+_SNAPSHOT = [*_TABLE, "captured_at"]
 _READING = (
     "instance_id bigint, relid bigint, captured_at timestamp, relname string, "
     "bloat_pct decimal(38,2)"
@@ -22,41 +25,47 @@ _IS_ALERT = "severity != previous_severity"
 class BloatAlerts(StreamJob):
     """One alert for each snapshot in which a table's grade differs from the one before.
 
-    A late snapshot changes what the following one is compared with. That one's row is then
-    overwritten, and a row whose two grades are equal stands for an alert withdrawn.
+    A snapshot that comes in order is compared with its table's newest grade. Only for a late one
+    is the table's history read, because it changes what the following snapshot is compared with.
+    That one's row is then overwritten; a row with two equal grades stands for an alert withdrawn.
     """
 
     name = "bloat_alerts"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._grades = StoredTable(
-            spark, f"{self.path}/grades", f"{_READING}, severity string, batch_no bigint"
-        )
-        self._alerts = KeyedTable(
-            spark,
-            f"{self.path}/alerts",
-            f"{_READING}, previous_severity string, severity string",
-            key=_SNAPSHOT,
-        )
+        grade = f"{_READING}, severity string"
+        alert = f"{_READING}, previous_severity string, severity string"
+        self._history = StoredTable(spark, f"{self.path}/history", grade)
+        self._newest = KeyedTable(spark, f"{self.path}/newest", grade, key=_TABLE)
+        self._alerts = KeyedTable(spark, f"{self.path}/alerts", alert, key=_SNAPSHOT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = stream.where(F.col("n_live_tup") > MIN_LIVE_ROWS)
         readings = judged.select(*_SNAPSHOT, "relname", bloat_percent().alias("bloat_pct"))
-        unseen = readings.dropDuplicates(list(_SNAPSHOT))
+        unseen = readings.dropDuplicates(_SNAPSHOT)
         return unseen.withColumn("severity", grade_bloat(F.col("bloat_pct")))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        this_batch = F.lit(batch_no).cast("bigint")
-        self._grades.append(batch.withColumn("batch_no", this_batch), self.label(batch_no))
-
-        touched = batch.select(*_TABLE).distinct()
-        history = join_summary(self._grades.read(), touched, _TABLE, "left_semi")
-        steps = with_previous(history, _TABLE, ["captured_at"], ["severity", "batch_no"])
+        # The alerts are written first, while the other two tables still hold earlier batches only.
+        earlier = self._earlier_grades(batch).withColumn("is_new", F.lit(False))
+        grades = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        steps = with_previous(grades, _TABLE, ["captured_at"], ["severity", "is_new"])
         steps = steps.withColumn("previous_severity", F.coalesce("previous.severity", F.lit(OK)))
-        follows_new = F.col("previous.batch_no") == this_batch
-        to_write = F.when(F.col("batch_no") == this_batch, F.expr(_IS_ALERT)).otherwise(follows_new)
-        self._alerts.upsert(steps.where(to_write).drop("previous", "batch_no"), batch_no)
+        changed = steps.where(f"if(is_new, {_IS_ALERT}, previous.is_new)")
+        self._alerts.upsert(changed.drop("previous", "is_new"), batch_no)
+        self._history.append(batch, self.label(batch_no))
+        self._newest.upsert(last_per_key(grades.drop("is_new"), _TABLE, "captured_at"), batch_no)
+
+    def _earlier_grades(self, batch: DataFrame) -> DataFrame:
+        """The stored grades that may lie next to one of the batch's."""
+        arrivals = batch.groupBy(_TABLE).agg(F.min("captured_at").alias("first_arrival"))
+        known = materialize(self._newest.read().join(arrivals, _TABLE))
+        newest = known.select(batch.columns)
+        overtaken = known.where("first_arrival < captured_at").select(_TABLE)
+        if overtaken.isEmpty():
+            return newest
+        return newest.unionByName(join_summary(self._history.read(), overtaken, _TABLE))
 
     def result(self) -> DataFrame:
         return self._alerts.read().where(_IS_ALERT)

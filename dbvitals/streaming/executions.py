@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dbvitals.functions.grading import grade_latency
 from dbvitals.functions.numbers import quotient
 from dbvitals.functions.times import utc_hour
-from dbvitals.sources.stored import KeyedTable
 from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.upserts import KeyedTable
 from dbvitals.telemetry import executions
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS
 

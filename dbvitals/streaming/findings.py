@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import utc_date
-from dbvitals.operators.skew import join_summary
-from dbvitals.sources.stored import KeyedTable
 from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.upserts import KeyedTable
 
 _GROUP = ("run_day", "severity")
 
@@ -40,10 +39,8 @@ class SeverityCounts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._tallies.upsert(batch, batch_no)
-        # Joined as a struct, a null day or severity matches itself.
-        group = F.struct(*_GROUP).alias("group")
-        touched = batch.select(group).distinct()
-        tallies = join_summary(self._tallies.read().select("*", group), touched, ["group"])
+        days = [row.run_day for row in batch.select("run_day").dropna().distinct().collect()]
+        tallies = self._tallies.read().where(F.col("run_day").isin(days) | F.isnull("run_day"))
         counts = tallies.groupBy(*_GROUP).agg(
             F.sum("findings").alias("finding_count"), F.count("*").alias("instances")
         )

@@ -67,7 +67,7 @@ def stream_severity_counts(
 def stream_order_intake(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge staged orders as they arrive: pass on the good, and set the rest aside with reasons."""
+    """Check staged orders as they arrive: pass on the good, and set the rest aside with reasons."""
     staged_rows = read_stream(spark, data_dir, "staged_rows")
     shop = read_tables(spark, data_dir, "shop_orders", "shop_customers", "shop_products")
     return OrderIntake(spark, output_folder(spark, out_dir), shop).catch_up(staged_rows)

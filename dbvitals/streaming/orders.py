@@ -1,4 +1,4 @@
-"""Order intake: judge each staged order as it arrives."""
+"""Order intake: check each staged order as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dbvitals.operators import constraints
 from dbvitals.operators.sets import union_all
 from dbvitals.operators.skew import join_lookup
-from dbvitals.shop.staging import Tables, rows_for
-from dbvitals.sources.schemas import ORDERS, STAGED_ROWS
+from dbvitals.shop.staging import rows_for
+from dbvitals.sources.schemas import ORDERS, STAGED_ROWS, Tables
 from dbvitals.sources.scratch import materialize
 from dbvitals.sources.stored import StoredTable
 from dbvitals.streaming.base import StreamJob
@@ -55,8 +55,7 @@ class OrderIntake(StreamJob):
             taken.select(*_ROW, *constraints.violation(constraints.UNIQUE, "order_id")),
             *constraints.foreign_key_violations(batch, ORDERS, self._shop, _ROW),
         ]
-        broken = (F.when(F.bool_or(F.col("rule") == rule), rule) for rule in constraints.RULES)
-        return union_all(violations).groupBy(*_ROW).agg(F.concat_ws(",", *broken).alias("reasons"))
+        return union_all(violations).groupBy(*_ROW).agg(constraints.broken_rules().alias("reasons"))
 
     def result(self) -> DataFrame:
         verdicts = self.rejected.read().unionByName(self.accepted.read(), allowMissingColumns=True)

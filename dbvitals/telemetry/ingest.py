@@ -1,7 +1,5 @@
 """Bring exported statistics into stored tables, however late or often an export is delivered."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,14 @@ from dbvitals.operators.sets import union_all
 from dbvitals.operators.skew import join_summary
 from dbvitals.operators.snapshots import INSTANCE, latest_times
 from dbvitals.session import concurrently
-from dbvitals.sources.schemas import TABLES, TableSpec
+from dbvitals.sources.schemas import TABLES, Tables, TableSpec
 from dbvitals.sources.scratch import materialize, scratch_scope
 from dbvitals.sources.stored import StoredTable
 
 EXPORTS = ("statement_stats", "table_stats", "index_stats", "table_catalog")
 
 
-def ingest_exports(spark: SparkSession, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def ingest_exports(spark: SparkSession, exports: Tables, folder: str) -> DataFrame:
     """Store each export in a table of its name, and report what every instance delivered.
 
     Nothing is stored if any export has a null in a required column, which is also how a single

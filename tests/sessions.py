@@ -1,9 +1,10 @@
-"""Temporary session settings for tests."""
+"""Temporary session settings for tests, and a look at how Spark plans a query."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Nothing counts as small and no partitions are merged, so slices and salts really come into play.
 # The time zone is one whose hours and days do not line up with UTC's.
@@ -25,3 +26,10 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints for a query."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

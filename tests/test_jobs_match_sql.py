@@ -1,14 +1,22 @@
 """Every job whose result SQL can state gives exactly the rows that the SQL gives."""
 
 import inspect
+import re
 
 import pytest
 
 from dbvitals.cli import all_jobs
 from tests.comparison import assert_same_rows, run_sql, sql_for
+from tests.sessions import physical_plan
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_for(job)]
+ROWS_WITHOUT_INPUT = {
+    "approx_column_distinct": 20,
+    "approx_order_histogram": 101,
+    "seed_shop_database": 27,
+}
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
 
 
 def _thorough_if_it_writes(name):
@@ -20,7 +28,9 @@ def _thorough_if_it_writes(name):
 def test_on_the_sample_tables(spark, data_dir, name):
     expected = run_sql(sql_for(JOBS[name]), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    result = JOBS[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search(UNSCALABLE, physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [_thorough_if_it_writes(name) for name in STATED])
@@ -37,5 +47,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATED:
         assert_same_rows(result, run_sql(sql_for(JOBS[name]), empty_dir))
     else:
-        fixed_rows = {"approx_column_distinct": 20, "approx_order_histogram": 101}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -15,6 +15,7 @@ from dbvitals.operators.medians import with_median_and_mad
 from dbvitals.operators.skew import hot_key_test, join_lookup
 from dbvitals.sources.scratch import materialize
 from tests.rows import values
+from tests.sessions import physical_plan
 
 
 def frame(spark, rows, *columns):
@@ -120,7 +121,7 @@ def test_a_few_rows_narrow_a_large_lookup_instead_of_shuffling_it(spark):
     rows = materialize(spark.range(-2, 3).toDF("k"))
     lookup = spark.range(3_000_000).selectExpr("id AS k", "id * 2 AS doubled")
     joined = join_lookup(rows, lookup, ["k"], "left")
-    assert "LeftSemi" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in physical_plan(joined)
     assert values(joined, "doubled", by="k") == [None, None, 0, 2, 4]
 
 

@@ -89,3 +89,13 @@ def test_a_table_with_rows_is_not_seeded(spark, data_dir, tmp_path):
     jobs.seed_products(spark, data_dir, out_dir=str(tmp_path))
     with pytest.raises(ValueError, match="already has rows"):
         jobs.seed_products(spark, data_dir, out_dir=str(tmp_path))
+
+
+def test_a_seeded_shop_needs_no_input_and_serves_as_one(spark, tmp_path):
+    shop = str(tmp_path / "shop")
+    counts = {"customer_count": 4, "product_count": 3, "order_count": 200}
+    described = jobs.seed_shop_database(spark, str(tmp_path), **counts, out_dir=shop)
+    sizes = dict(described.select("table_name", "row_count").collect())
+    assert sizes == {"customers": 4, "products": 3, "orders": 200, "diagnostic_log": 0}
+    history = jobs.customer_order_history(spark, shop, customer_id=2).collect()
+    assert history and {row.email for row in history} == {"customer2@example.com"}

@@ -12,7 +12,7 @@ from dbvitals.shop import jobs, loading, optimisation, orders
 from dbvitals.shop.database import SHOP_TABLES, ShopDatabase
 from dbvitals.shop.layout import active_orders_copy, clustered_orders_copy
 from dbvitals.sources.schemas import CUSTOMERS, ORDERS
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, sql_for
 from tests.rows import NOW, ago, table, values
 
 
@@ -121,6 +121,14 @@ def test_a_sorted_copy_holds_its_orders_in_order_across_files(cluster, odd_dir,
     assert len({row.file_name for row in stored if row.customer_id == 500}) > 2
 
 
+def test_lookups_give_the_same_rows_on_the_sorted_copies(cluster, odd_dir, tmp_path):
+    jobs.write_clustered_orders(cluster, odd_dir, out_dir=str(tmp_path))
+    jobs.write_active_orders(cluster, odd_dir, out_dir=str(tmp_path))
+    for lookup in (jobs.customer_order_history, jobs.orders_by_customer, jobs.active_order_backlog):
+        on_the_copy = lookup(cluster, odd_dir, copy_dir=str(tmp_path))
+        assert_same_rows(on_the_copy, run_sql(sql_for(lookup), odd_dir))
+
+
 def test_a_copy_is_created_once_and_rebuilt_or_dropped_on_request(spark, tmp_path):
     first, second = (table(spark, "shop_orders", [{"customer_id": n}]) for n in (1, 2))
     copy = clustered_orders_copy(spark, str(tmp_path))

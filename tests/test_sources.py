@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from dbvitals.operators.constraints import ConstraintError
 from dbvitals.sources.folders import publishing, shared_folder
-from dbvitals.sources.readers import SourceError, read_table
+from dbvitals.sources.readers import SourceError, read_stream, read_table
 from dbvitals.sources.scratch import materialize, scratch_scope
-from dbvitals.sources.stored import KeyedTable, StoredTable
+from dbvitals.sources.stored import StoredTable
+from dbvitals.streaming.upserts import KeyedTable
 from dbvitals.telemetry.ingest import CurrentTableStats, ingest_exports
 from tests.rows import ago, arrow_table, deliver, table, values
 
@@ -40,6 +42,14 @@ def test_extra_columns_are_ignored_and_narrow_numbers_widened(spark, tmp_path):
     assert (read.dtypes[0], values(read, "instance_id")) == (("instance_id", "bigint"), [9])
 
 
+def test_partitioned_deliveries_are_read_as_declared(spark, tmp_path):
+    rows = table(spark, "table_catalog", [{"instance_id": 3}]).withColumn("site", F.lit("north"))
+    rows.write.partitionBy("site", "instance_id").parquet(f"{tmp_path}/table_catalog.parquet")
+    read = read_table(spark, str(tmp_path), "table_catalog")
+    assert read.collect() == rows.drop("site").collect()
+    assert read_stream(spark, str(tmp_path), "table_catalog").dtypes == rows.drop("site").dtypes
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dbvitals.findings.log import FindingsLog, findings_of
 from dbvitals.sources.readers import read_stream
 from dbvitals.streaming import jobs
 from dbvitals.streaming.base import StreamJob
 from dbvitals.streaming.executions import SlowQueryWindows
 from tests.comparison import assert_same_rows, run_sql, sql_for
-from tests.rows import deliver, values
+from tests.rows import NOW, deliver, table, values
 
 STREAMED_TABLES = {
     jobs.stream_statement_stats: "query_log",
@@ -69,3 +70,12 @@ def test_a_running_stream_withdraws_an_hour_that_late_rows_make_fast(spark, tmp_
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_dashboard_follows_the_stored_log(spark, tmp_path):
+    log = FindingsLog(spark, str(tmp_path))
+    for instance_id in (1, 2):
+        finding = table(spark, "diagnostic_log", [{"instance_id": instance_id, "severity": "OK"}])
+        log.append(findings_of(finding), ["instance_id"], NOW)
+        counts = jobs.stream_severity_counts(spark, str(tmp_path), out_dir=str(tmp_path))
+        assert values(counts, *counts.columns) == [(NOW.date(), "OK", instance_id, instance_id)]
