@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.skew import join_lookup, measured
+from dbvitals.operators.skew import is_small, join_lookup, measured
 from dbvitals.sources.schemas import ColumnSpec, Tables, TableSpec
 
 NOT_NULL = "not_null"
@@ -99,10 +99,13 @@ def key_collisions(
     that value. Nulls never collide. Both sides of the joins have each value once, so no value is
     hot, and a stored table is scanned without a shuffle as long as the new values are few.
     """
-    values = rows.where(F.col(column).isNotNull()).groupBy(column)
-    values = measured(values.agg(F.count("*").alias("new_count"), *aggregates))
-    taken = stored.join(values, column, "left_semi")
-    taken = taken.groupBy(column).agg(F.count("*").alias("stored_count"))
+    given = rows.where(F.col(column).isNotNull())
+    values = given.groupBy(column).agg(F.count("*").alias("new_count"), *aggregates)
+    candidates = stored.select(column)
+    if not is_small(candidates):
+        values = measured(values)
+        candidates = candidates.join(values, column, "left_semi")
+    taken = candidates.groupBy(column).agg(F.count("*").alias("stored_count"))
     counted = values.join(taken, column, "left").fillna({"stored_count": 0})
     return counted.where("new_count + stored_count > 1")
 

@@ -5,13 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbvitals.operators.skew import hot_key_test, join_lookup
+from dbvitals.operators.skew import by_group_size, join_lookup
 from dbvitals.sources.scratch import materialize
 
 _AddMedian = Callable[[DataFrame, Sequence[str], Column, str], DataFrame]
 
 
-def with_median_and_mad(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def with_median_and_mad(
+    rows: DataFrame, by: Sequence[str], value: str, costly_key: bool = False
+) -> DataFrame:
     """Add the `group_size`, `median` and `mad` (median absolute deviation) of each row's group.
 
     Equal rows count once, and `value` is neither null nor negative. The median of n values is
@@ -23,14 +25,13 @@ def with_median_and_mad(rows: DataFrame, by: Sequence[str], value: str) -> DataF
         centred = add_median(part, by, F.col(value), "median").drop("group_size")
         return add_median(centred, by, F.abs(F.col(value) - F.col("median")), "mad")
 
-    is_hot = hot_key_test(rows, by)
-    if is_hot is None:
-        return describe(rows.repartition(*by).distinct(), _median_by_sorting)
-    stored = materialize(rows.withColumn("_is_hot", is_hot))
-    ordinary = stored.where("NOT _is_hot").repartition(*by).distinct()
-    hot = materialize(stored.where("_is_hot").distinct())
-    described = describe(ordinary, _median_by_sorting)
-    return described.unionByName(describe(hot, _median_by_counting)).drop("_is_hot")
+    return by_group_size(
+        rows,
+        by,
+        ordinary=lambda groups: describe(groups, _median_by_sorting),
+        hot=lambda groups: describe(materialize(groups), _median_by_counting),
+        costly_key=costly_key,
+    )
 
 
 def _middle() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dbvitals.operators.skew import hot_key_test, measured
+from dbvitals.operators.skew import by_group_size, measured
 from dbvitals.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -96,22 +96,26 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`, a struct of `columns` from the row before in the group; null for the first.
 
-    Equal rows count once. Without a hot group, one shuffle serves both that and the window.
+    Equal rows count once.
     """
     values = F.struct(*columns)
-    if hot_key_test(rows, by) is None:
+
+    def in_one_window(groups: DataFrame) -> DataFrame:
         previous = F.lag(values).over(Window.partitionBy(*by).orderBy(*order))
-        return rows.repartition(*by).distinct().withColumn("previous", previous)
-
-    sliced = _sorted_slices(rows.distinct(), [*by, *order])
-    ends = sliced.groupBy(*by, _SLICE).agg(F.max_by(values, _PLACE).alias("_end"))
-    end_before = F.lag("_end").over(Window.partitionBy(*by).orderBy(_SLICE))
-    # Only the first group of a slice can have begun earlier, so this has one row per slice at most.
-    handed_on = ends.withColumn("_end", end_before).where(F.col("_end").isNotNull())
-    within_slice = F.lag(values).over(Window.partitionBy(*by, _SLICE).orderBy(_PLACE))
-    return sliced.join(F.broadcast(handed_on), [*by, _SLICE], "left").select(
-        *rows.columns, F.coalesce(within_slice, "_end").alias("previous")
-    )
+        return groups.withColumn("previous", previous)
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        sliced = _sorted_slices(groups, [*by, *order])
+        ends = sliced.groupBy(*by, _SLICE).agg(F.max_by(values, _PLACE).alias("_end"))
+        end_before = F.lag("_end").over(Window.partitionBy(*by).orderBy(_SLICE))
+        # Only a slice's first group can have begun earlier, so this has one row per slice at most.
+        handed_on = ends.withColumn("_end", end_before).where(F.col("_end").isNotNull())
+        within_slice = F.lag(values).over(Window.partitionBy(*by, _SLICE).orderBy(_PLACE))
+        return sliced.join(F.broadcast(handed_on), [*by, _SLICE], "left").select(
+            *rows.columns, F.coalesce(within_slice, "_end").alias("previous")
+        )
+
+    return by_group_size(rows, by, ordinary=in_one_window, hot=in_slices)
 
 
 def collapse_runs(
@@ -133,11 +137,14 @@ def collapse_runs(
         runs = marked.withColumn("_run", F.sum("_starts").over(window))
         return runs.groupBy(*group, "_run", value).agg(F.min(order).alias(order), *aggregates)
 
-    if hot_key_test(rows, by) is None:
-        return collapse(rows.repartition(*by).distinct(), by).drop("_run")
+    def in_one_window(groups: DataFrame) -> DataFrame:
+        return collapse(groups, by).drop("_run")
+
+    def in_slices(groups: DataFrame) -> DataFrame:
+        local = collapse(_sorted_slices(groups, [*by, order]), [*by, _SLICE])
+        last_run = F.max("_run").over(Window.partitionBy(*by, _SLICE))
+        local = materialize(local.withColumn("_at_edge", F.col("_run").isin(F.lit(1), last_run)))
+        joined = collapse(local.where("_at_edge"), by, across_slices=True).drop("_run")
+        return joined.unionByName(local.where("NOT _at_edge").select(*joined.columns))
 
-    local = collapse(_sorted_slices(rows.distinct(), [*by, order]), [*by, _SLICE])
-    last_run = F.max("_run").over(Window.partitionBy(*by, _SLICE))
-    local = local.withColumn("_at_edge", (F.col("_run") == 1) | (F.col("_run") == last_run))
-    joined = collapse(local.where("_at_edge"), by, across_slices=True).drop("_run")
-    return joined.unionByName(local.where("NOT _at_edge").select(*joined.columns))
+    return by_group_size(rows, by, ordinary=in_one_window, hot=in_slices)

@@ -1,6 +1,6 @@
 """Find the keys that hold too many rows for one task, and join without piling them up."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,28 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
+def by_group_size(
+    rows: DataFrame,
+    by: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+    costly_key: bool = False,
+) -> DataFrame:
+    """Apply one of two ways to the same result to each group's distinct rows.
+
+    `ordinary` gets its groups whole, after the one shuffle that also removed the repeats, and may
+    use windows over them. `hot` gets the groups that are too large for that, if there are any.
+    Splitting reads the keys twice, so rows with a `costly_key` are stored for it.
+    """
+    is_hot = hot_key_test(rows, by)
+    if is_hot is None:
+        return ordinary(rows.repartition(*by).distinct())
+    if costly_key:
+        rows = materialize(rows)
+    result = ordinary(rows.where(~is_hot).repartition(*by).distinct())
+    return result.unionByName(hot(rows.where(is_hot).distinct()))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,22 +1,23 @@
 """Propose indexes from the filters and sorts with which slow statements scan whole tables.
 
 A proposal's key starts with the columns tested for equality. Then come those of the sort above
-the scan, so that the index returns rows in order, and last one column tested for a range. A
-test for null, which is the same in every execution, makes the index a filtered one instead.
+the scan, so that the index returns rows in order, and last one column tested for a range.
+
+Tests that are the same in every execution make the index a filtered one instead. These are tests
+for null, and comparisons with a text, such as a status, that all of a statement's captures share.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.numbers import rounded
-from dbvitals.functions.text import first_match, message
+from dbvitals.functions.text import message
 from dbvitals.operators.ordering import number_rows
-from dbvitals.operators.skew import join_lookup, join_summary, measured
+from dbvitals.operators.skew import join_summary
 from dbvitals.operators.snapshots import INSTANCE, latest_snapshot
+from dbvitals.plans.filters import filtered_full_scans
 from dbvitals.plans.flags import readable_plans
 from dbvitals.plans.history import STATEMENT, newest_capture
-from dbvitals.plans.nodes import Node, node_texts
-from dbvitals.plans.scans import is_full_scan
 from dbvitals.sources.scratch import materialize
 from dbvitals.telemetry.indexes import APPLICATION_SCHEMA
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS, is_slow
@@ -24,19 +25,12 @@ from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS, is_slow
 # A full scan is as good as an index on a table this small, or when it keeps more than this share.
 MIN_TABLE_ROWS = 1000
 MAX_KEPT_SHARE = 0.5
+# In fewer captures than this, a text may be the same by chance.
+MIN_CAPTURES_FOR_CONSTANT = 3
 
 _TABLE = ("instance_id", "tablename")
 _PROPOSAL = (*_TABLE, "predicate", "keys")
 
-# A column as plans print it, perhaps after a table's alias. Group 1 is its name.
-_COLUMN = r'(?:\w+\.)?([\p{L}_][\p{L}\w$]*|"[^"]+")'
-# The start of a test on a plain column, such as "(a.status " or "((status)::text ".
-_TESTED = rf"(?i)(?<![\w(])\(+{_COLUMN}(?:\)::[a-z ]+?)? "
-_EQUALITY = _TESTED + "= "
-_RANGE = _TESTED + "[<>]=? "
-_NULL_TEST = rf"(?i)(?<![\w(])\(+(?:\w+\.)?((?:[\p{{L}}\w$]+|\"[^\"]+\") IS (?:NOT )?NULL)\)"
-_SORT_KEY = rf"(?i)^{_COLUMN}( DESC)?\z"
-
 
 def composite_index_advice(
     query_plans: DataFrame,
@@ -56,9 +50,13 @@ def composite_index_advice(
     slow = latest_snapshot(
         statement_stats, ["query_id", "total_exec_time"], is_slow(min_calls, min_avg_ms)
     )
-    wishes = materialize(_wished_indexes(_last_plans(query_plans, slow)))
-    proposals = _fold_prefixes(wishes).groupBy(*_PROPOSAL)
-    proposals = proposals.agg(
+    plans = readable_plans(query_plans).select(*STATEMENT, "captured_at", "plan_id", "plan_text")
+    slow_plans = join_summary(plans, slow, STATEMENT)
+    scans = materialize(filtered_full_scans(slow_plans, [*STATEMENT, "total_exec_time"]))
+    wishes = materialize(_wished_indexes(_scans_of_last_plans(scans, plans)))
+
+    served = _fold_prefixes(wishes)
+    proposals = served.groupBy(*_PROPOSAL).agg(
         F.count_distinct("query_id").alias("statements"),
         F.sum("saving_ms").alias("est_saving_ms"),
     )
@@ -84,88 +82,52 @@ def composite_index_advice(
     )
 
 
-def _last_plans(query_plans: DataFrame, slow: DataFrame) -> DataFrame:
-    """Each slow statement's last plan, found by its id so that no other plan text is shuffled."""
-    plans = readable_plans(query_plans)
-    captures = join_summary(plans.select(*STATEMENT, "captured_at", "plan_id"), slow, STATEMENT)
-    last = captures.groupBy(*STATEMENT, "total_exec_time").agg(
-        newest_capture()["plan_id"].alias("plan_id")
-    )
-    return join_summary(plans.select("plan_id", "plan_text"), last, ["plan_id"]).distinct()
-
+def _is_text_equality(test: Column) -> Column:
+    return (test["operator"] == "=") & (test["text"] != "")
 
-def _detail(node: Node, label: str) -> Column:
-    return first_match(node.details, rf"(?i)\n *{label}: ([^\r\n]*)")
-
-
-def _sort_above(scan_index: Column) -> Column:
-    """The plain columns by which a scan's own output is sorted, as in 'created_at DESC'.
-
-    A sort has one child, so it is the node just before the scan, or before the scan's Gather.
-    """
-    above, further_above = (Node(F.get("texts", scan_index - steps)) for steps in (1, 2))
-    sort = F.when(above.node_type.ilike("Gather"), further_above.text).otherwise(above.text)
-    keys = F.split(_detail(Node(sort), "Sort Key"), ", ")
 
-    def plain(key: Column) -> Column:
-        direction = F.upper(F.regexp_extract(key, _SORT_KEY, 2))
-        return F.concat(F.regexp_extract(key, _SORT_KEY, 1), direction)
-
-    all_plain = F.forall(keys, lambda key: key.rlike(_SORT_KEY))
-    return F.when(all_plain, F.transform(keys, plain)).otherwise(F.array())
+def _scans_of_last_plans(scans: DataFrame, plans: DataFrame) -> DataFrame:
+    """The scans of each statement's last plan, and whether all its captures use `fixed_texts`."""
+    scanned = [*STATEMENT, "tablename"]
+    compared = scans.withColumn("texts", F.filter("tests", _is_text_equality))
+    is_fixed = F.min("texts") == F.max("texts")
+    is_fixed &= F.count_distinct("plan_id") >= MIN_CAPTURES_FOR_CONSTANT
+    habits = compared.groupBy(scanned).agg(is_fixed.alias("fixed_texts"))
+    last = plans.groupBy(*STATEMENT).agg(newest_capture()["plan_id"].alias("plan_id"))
+    return scans.join(last.select("plan_id"), "plan_id", "left_semi").join(habits, scanned)
 
 
 def _without_direction(key: Column) -> Column:
     return F.regexp_replace(key, " DESC$", "")
 
 
-def _wished_indexes(plans: DataFrame) -> DataFrame:
+def _wished_indexes(scans: DataFrame) -> DataFrame:
     """For each selective full scan, the `keys` and `predicate` of the index that would serve it."""
-    trees = plans.withColumn("texts", node_texts(F.col("plan_text")))
-    nodes = trees.select("*", F.posexplode("texts").alias("index", "text"))
-    scan, top = Node(F.col("text")), Node(F.get("texts", 0))
-    # Quoted values are emptied, so that nothing inside them can be taken for a condition.
-    condition = F.regexp_replace(_detail(scan, "Filter"), "'[^']*'", "''")
-    rows_read = scan.actual_rows.cast("double") + scan.rows_removed
-    scans = nodes.where(is_full_scan(scan.node_type)).select(
-        *STATEMENT,
-        "total_exec_time",
-        scan.relation.alias("tablename"),
-        condition.alias("condition"),
-        _sort_above(F.col("index")).alias("sorted_by"),
-        F.try_divide(scan.actual_rows, rows_read).alias("kept_share"),
-        F.least(F.try_divide(scan.total_cost, top.total_cost), F.lit(1.0)).alias("cost_share"),
-    )
-    # No single index serves the branches of an OR.
-    scans = materialize(scans).where(
-        (F.col("kept_share") <= MAX_KEPT_SHARE) & ~F.col("condition").rlike(r"(?i) OR |NOT \(")
-    )
 
-    def tested(pattern: str) -> Column:
-        return F.sort_array(F.array_distinct(F.regexp_extract_all("condition", F.lit(pattern))))
+    def is_fixed(test: Column) -> Column:
+        return test["operator"].ilike("IS %") | (F.col("fixed_texts") & _is_text_equality(test))
+
+    def tested_with(*operators: str) -> Column:
+        tests = F.filter("tests", lambda test: ~is_fixed(test) & test["operator"].isin(*operators))
+        return F.array_distinct(tests["name"])
 
-    equal = tested(_EQUALITY)
+    def spelt_out(test: Column) -> Column:
+        return F.rtrim(F.concat_ws(" ", test["name"], F.upper(test["operator"]), test["text"]))
+
+    selective = scans.where((F.col("kept_share") <= MAX_KEPT_SHARE) & (F.size("tests") > 0))
+    equal = tested_with("=")
     ordered = F.filter("sorted_by", lambda key: ~F.array_contains(equal, _without_direction(key)))
     placed = F.concat(equal, ordered)
-    ranged = F.array_except(tested(_RANGE), F.transform(placed, _without_direction))
-    null_tests = F.transform(tested(_NULL_TEST), _upper_case_test)
-    saving_ms = F.expr("total_exec_time * cost_share * (1 - kept_share)")
-    wishes = scans.select(
-        *STATEMENT,
-        "tablename",
-        F.concat(placed, F.slice(ranged, 1, 1)).alias("keys"),
-        F.array_join(null_tests, " AND ").alias("predicate"),
-        rounded(saving_ms, 2).alias("saving_ms"),
-    )
-    # A filter with nothing but null tests still needs a key, and its first column will do.
-    fallback = F.array(F.substring_index("predicate", " IS ", 1))
-    keyed = wishes.where((F.size("keys") > 0) | (F.col("predicate") != ""))
-    return keyed.withColumn("keys", F.when(F.size("keys") > 0, F.col("keys")).otherwise(fallback))
-
+    ranges = tested_with("<", "<=", ">", ">=")
+    unplaced_ranges = F.array_except(ranges, F.transform(placed, _without_direction))
+    keyed = selective.withColumn("keys", F.concat(placed, F.slice(unplaced_ranges, 1, 1)))
 
-def _upper_case_test(null_test: Column) -> Column:
-    spelt_out = F.regexp_replace(null_test, "(?i) IS NOT NULL$", " IS NOT NULL")
-    return F.regexp_replace(spelt_out, "(?i) IS NULL$", " IS NULL")
+    # A filter with nothing but fixed tests still needs a key, and its first column will do.
+    keys = F.when(F.size("keys") > 0, F.col("keys")).otherwise(F.slice("tests.name", 1, 1))
+    predicate = F.array_join(F.transform(F.filter("tests", is_fixed), spelt_out), " AND ")
+    saving_ms = rounded(F.expr("total_exec_time * cost_share * (1 - kept_share)"), 2)
+    wishes = keyed.withColumns({"keys": keys, "predicate": predicate, "saving_ms": saving_ms})
+    return wishes.select("query_id", *_PROPOSAL, "saving_ms")
 
 
 def _fold_prefixes(wishes: DataFrame) -> DataFrame:
@@ -205,8 +167,7 @@ def _similar_indexes(proposals: DataFrame, index_stats: DataFrame) -> DataFrame:
     so each run of words from there on is a guess at its first column.
     """
     existing = latest_snapshot(index_stats, [F.col("relname").alias("tablename"), "indexrelname"])
-    advised = measured(proposals.select(*_TABLE).distinct())
-    existing = join_lookup(existing, advised, _TABLE, "left_semi")
+    existing = join_summary(existing, proposals.select(*_TABLE).distinct(), _TABLE, "left_semi")
     after_table = F.split_part(
         F.lower("indexrelname"), F.concat(F.lower("tablename"), F.lit("_")), F.lit(-1)
     )

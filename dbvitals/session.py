@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike Spark's default form of timestamps, this one lets scans skip pages by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression dominates a short lookup.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -137,7 +137,7 @@ def latency_anomalies(query_log: DataFrame, min_calls: int = 20, deviations: int
     Unlike a mean and a standard deviation, these two are not dragged up by the outliers.
     """
     executions = timed_executions(query_log, "instance_id").withColumn("exec_ms", exact_ms())
-    described = with_median_and_mad(executions, STATEMENT, "exec_ms")
+    described = with_median_and_mad(executions, STATEMENT, "exec_ms", costly_key=True)
     median, mad = F.col("median"), F.col("mad")
     is_judged = (F.col("group_size") >= min_calls) & (mad > 0)
     return described.where(is_judged & (F.col("exec_ms") > median + mad * deviations)).select(

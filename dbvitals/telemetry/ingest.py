@@ -43,7 +43,9 @@ def _store(table: StoredTable, spec: TableSpec, export: DataFrame) -> None:
     if not table.labels():
         table.start_with(delivered)
     elif "captured_at" in spec.key:
-        unseen = materialize(delivered.join(table.read(), list(spec.key), "left_anti"))
+        since = export.agg(F.min("captured_at")).scalar()
+        overlap = table.read().where(F.col("captured_at") >= since)
+        unseen = materialize(delivered.join(overlap, list(spec.key), "left_anti"))
         if not unseen.isEmpty():
             table.append(unseen.select(spec.column_names))
     else:

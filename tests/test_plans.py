@@ -88,6 +88,21 @@ def test_advice_orders_equality_then_sort_then_range_and_folds_prefixes(spark):
     )
 
 
+def test_a_text_that_never_varies_makes_a_filtered_index(spark):
+    def captures(query_id, column, statuses):
+        tests = (f"(({column} = {n}) AND (status = '{s}'::text))" for n, s in enumerate(statuses))
+        return [{"query_id": query_id, "plan_text": scan("t", text)} for text in tests]
+
+    fixed = captures(1, "a", ["NEW OR OPEN"] * 3)
+    varying = captures(2, "b", ["OPEN", "DONE", "OPEN"])
+    rare = captures(3, "c", ["OPEN"] * 2)
+    assert values(advise(spark, fixed + varying + rare), "key_columns", "predicate") == [
+        ("a", "status = 'NEW OR OPEN'"),
+        ("b, status", None),
+        ("c, status", None),
+    ]
+
+
 def test_no_advice_where_an_index_would_not_help(spark):
     captures = [
         {"plan_text": scan("t", "(a = 1)", removed=5)},
@@ -101,6 +116,15 @@ def test_no_advice_where_an_index_would_not_help(spark):
     assert advise(spark, captures).isEmpty()
 
 
+def test_advice_from_damaged_and_repeated_captures(cluster):
+    whole = scan("t", "((a = 1) AND (b > 2))")
+    texts = [whole.lower(), whole.replace("\n", "\r\n"), whole[:-45], whole[:20], "", None]
+    captures = [{"plan_id": n, "query_id": n, "plan_text": t} for n, t in enumerate(texts, start=1)]
+    assert values(advise(cluster, captures * 2), "key_columns", "statements", "est_saving_ms") == [
+        ("a, b", 2, Decimal(1980))
+    ]
+
+
 def test_advice_on_the_sample_tables_is_ranked_by_saving(spark, data_dir):
     advice = jobs.composite_index_advice(spark, data_dir).toPandas()
     assert advice.key_columns.str.contains(",").any() and advice.predicate.notna().any()
