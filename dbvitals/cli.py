@@ -7,6 +7,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -54,7 +55,8 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     elif option.annotation is bool:
         parser.add_argument(flag, action="store_true")
     else:
-        parse = moment if option.annotation is datetime else option.annotation
+        kind, *_ = get_args(option.annotation) or [option.annotation]
+        parse = moment if kind is datetime else kind
         parser.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
 
 

@@ -62,9 +62,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared space that is removed when the application ends."""
+    path = f"{shared_folder(spark)}/dbvitals-{purpose}-{uuid4().hex}"
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """`out_dir`, or a new folder in the shared space for a job that was given none."""
-    return str(out_dir) if out_dir else f"{shared_folder(spark)}/dbvitals-output-{uuid4().hex}"
+    """`out_dir`, or a `temporary_folder` for a job whose caller only wants the returned rows."""
+    return out_dir or temporary_folder(spark, "output")
 
 
 @contextmanager

@@ -11,26 +11,20 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbvitals.sources.folders import locate, shared_folder
+from dbvitals.sources.folders import locate, shared_folder, temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _new_path(spark: SparkSession) -> str:
-    return f"{_scope.get() or shared_folder(spark)}/dbvitals-scratch-{uuid4().hex}"
-
-
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and return the stored result, read through `spark` if that is given.
 
     The files last until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = spark or rows.sparkSession
-    path = _new_path(spark)
+    folder = _scope.get() or temporary_folder(spark, "scratch")
+    path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)
-    if _scope.get() is None:
-        file_system, location = locate(spark, path)
-        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -46,11 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized in the block when it ends, for work that stores its own result."""
-    path = _new_path(spark)
-    token = _scope.set(path)
+    own_folder = temporary_folder(spark, "scratch")
+    token = _scope.set(own_folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        file_system, location = locate(spark, path)
+        file_system, location = locate(spark, own_folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
