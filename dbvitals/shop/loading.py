@@ -73,7 +73,8 @@ def merge_order_status(database: ShopDatabase, staged_rows: DataFrame) -> DataFr
     the changes that won. The active copy is derived from the merged table, so merging again
     changes nothing and mends a run that stopped between the two writes.
     """
-    table = database.table(ORDERS)
+    traced = ORDERS.with_column(_STAGED_ROW_ID)
+    table = database.table(traced)
     orders = table.read()
     changes = _judged_status_changes(staged_rows, orders)
     breaches = constraints.row_breaches(changes, [ORDER_STATUS], [constraints.DOMAIN])
@@ -88,6 +89,6 @@ def merge_order_status(database: ShopDatabase, staged_rows: DataFrame) -> DataFr
     )
     status = F.when(F.isnull("change_row_id"), F.col("status")).otherwise(F.col("new_status"))
     merged = orders.join(winners, "order_id", "left").withColumn("status", status)
-    table.replace(as_stored(merged, ORDERS))
+    table.replace(as_stored(merged, traced))
     active_orders_copy(database.spark, database.folder).rebuild(table.read())
     return winners

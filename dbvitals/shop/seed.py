@@ -16,8 +16,15 @@ from dbvitals.functions.times import DEFAULT_AS_OF, SECONDS_PER_DAY, instant
 from dbvitals.operators.inserts import as_stored
 from dbvitals.operators.ordering import number_rows
 from dbvitals.shop.database import ShopDatabase
-from dbvitals.sources.schemas import CUSTOMERS, MONEY, ORDER_STATUSES, ORDERS, PRODUCTS
-from dbvitals.sources.stored import StoredTable
+from dbvitals.sources.schemas import (
+    CUSTOMERS,
+    DIAGNOSTIC_LOG,
+    MONEY,
+    ORDER_STATUSES,
+    ORDERS,
+    PRODUCTS,
+)
+from dbvitals.sources.stored import StoredTable, no_rows
 
 DEFAULT_SEED = 42
 
@@ -157,4 +164,5 @@ def seed_database(
     orders = generate_orders(customers, products, order_count, seed, as_of)
     for spec, rows in ((CUSTOMERS, customers), (PRODUCTS, products), (ORDERS, orders)):
         fill_empty(database.table(spec), rows)
+    database.adopt(DIAGNOSTIC_LOG, no_rows(database.spark, DIAGNOSTIC_LOG.schema))
     database.refresh_statistics()

@@ -29,14 +29,16 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def _newest(self) -> DataFrame:
-        return last_per_key(self._changes.read(), self._key, "batch_no")
+        changes = self._changes.read()
+        may_overlap = len(self._changes.labels()) > 1
+        return last_per_key(changes, self._key, "batch_no") if may_overlap else changes
 
     def read(self) -> DataFrame:
         """The present row of every key."""
         return self._newest().drop("batch_no")
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Insert or overwrite rows by key. A batch that was already applied is skipped."""
+        """Insert or overwrite rows, one per key. A batch that was already applied is skipped."""
         self._changes.append(
             rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), f"batch-{batch_no}"
         )

@@ -97,5 +97,6 @@ def test_a_seeded_shop_needs_no_input_and_serves_as_one(spark, tmp_path):
     described = jobs.seed_shop_database(spark, str(tmp_path), **counts, out_dir=shop)
     sizes = dict(described.select("table_name", "row_count").collect())
     assert sizes == {"customers": 4, "products": 3, "orders": 200, "diagnostic_log": 0}
+    assert read_table(spark, shop, "diagnostic_log").isEmpty()
     history = jobs.customer_order_history(spark, shop, customer_id=2).collect()
     assert history and {row.email for row in history} == {"customer2@example.com"}

@@ -100,6 +100,20 @@ def test_merging_statuses_twice_changes_nothing_more(spark, database):
     assert values(invalid, "row_id", "rule") == [(4, "domain"), (5, "foreign_key")]
 
 
+def test_a_merge_does_not_make_loaded_orders_load_again(spark, database):
+    order = {"quantity": 1, "unit_price": Decimal(2), "total_amount": Decimal(2)}
+    rows = [
+        {"target_table": "orders", "omitted": ["order_id"], **order},
+        {"target_table": "order_status", "order_id": 1, "status": "SHIPPED"},
+    ]
+    staged = table(spark, "staged_rows", rows)
+    parents = {name: table(spark, name) for name in ("shop_customers", "shop_products")}
+    loading.load_staged(database, ORDERS, staged, parents)
+    loading.merge_order_status(database, staged)
+    loading.load_staged(database, ORDERS, staged, parents)
+    assert values(database.table(ORDERS).read(), "order_id", "status") == [(1, "SHIPPED")]
+
+
 @pytest.mark.parametrize(
     ("job", "condition"),
     [

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dbvitals.findings import checks, report
+from dbvitals.findings import checks, jobs, report
 from dbvitals.findings.suite import DiagnosticRun
 from dbvitals.operators.constraints import ConstraintError
+from tests.comparison import assert_same_rows, run_sql
 from tests.rows import NOW, ago, table, values
 
 REPORT = """\
@@ -108,3 +109,20 @@ def test_a_single_check_reports_only_its_own_section(spark, inputs, tmp_path):
     assert report_text(tmp_path / "reports" / "slow_query_20250701_000000") == (
         "[1/1] 1. SLOW QUERY ANALYSIS\n[1/1] No slow statements found.\n"
     )
+
+
+def test_the_fleet_report_has_every_section_and_every_line_of_every_plan(spark, odd_dir):
+    lines = jobs.diagnostic_report_text(spark, odd_dir)
+    tables = [*checks.sources_of(checks.SUITE), "diagnostic_log"]
+    instances = " UNION ".join(f"SELECT instance_id FROM {name}" for name in tables)
+    headings = lines.where("ordinal = 0").selectExpr("instance_id", "left(line, 2) AS number")
+    expected = f"SELECT instance_id, unnest(range(1, 8)) || '.' AS number FROM ({instances})"
+    assert_same_rows(headings, run_sql(expected, odd_dir))
+
+    printed = lines.where("section = 5 AND line LIKE '    %'").select("instance_id", "line")
+    captured = r"""
+        SELECT instance_id,
+               '    ' || replace(unnest(regexp_split_to_array(plan_text, '\r?\n')), chr(13), ' ')
+                   AS line
+        FROM (SELECT DISTINCT * FROM query_plans WHERE error_text IS NULL)"""
+    assert_same_rows(printed, run_sql(captured, odd_dir))
