@@ -1,6 +1,5 @@
 """Every job whose result SQL can state gives exactly the rows that the SQL gives."""
 
-import inspect
 import re
 
 import pytest
@@ -18,10 +17,28 @@ ROWS_WITHOUT_INPUT = {
 }
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
 
-
-def _thorough_if_it_writes(name):
-    writes = "out_dir" in inspect.signature(JOBS[name]).parameters
-    return pytest.param(name, marks=[pytest.mark.thorough] if writes else [])
+# The jobs most exposed to ties, damaged text and hot keys. The rest wait for --thorough.
+ALWAYS_ON_ODD_TABLES = (
+    "all_customer_order_histories",
+    "check_bounds",
+    "check_not_null",
+    "customer_order_history",
+    "finding_streaks",
+    "fleet_statement_ranking",
+    "latency_anomalies",
+    "partition_tree_bloat",
+    "plan_access_changes",
+    "plan_critical_path",
+    "plan_metrics",
+    "plan_nodes",
+    "plan_sort_spills",
+    "repeated_statement_bursts",
+    "run_diagnostics",
+)
+ON_ODD_TABLES = [
+    pytest.param(name, marks=() if name in ALWAYS_ON_ODD_TABLES else pytest.mark.thorough)
+    for name in STATED
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -33,7 +50,7 @@ def test_on_the_sample_tables(spark, data_dir, name):
     assert not re.search(UNSCALABLE, physical_plan(result))
 
 
-@pytest.mark.parametrize("name", [_thorough_if_it_writes(name) for name in STATED])
+@pytest.mark.parametrize("name", ON_ODD_TABLES)
 def test_on_odd_tables_treated_as_large(cluster, odd_dir, name):
     expected = run_sql(sql_for(JOBS[name]), odd_dir)
     assert expected.num_rows > 0
