@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbvitals.functions.grading import grade_latency
-from dbvitals.functions.numbers import quotient
+from dbvitals.functions.numbers import quotient, rounded
 from dbvitals.functions.times import utc_hour
 from dbvitals.streaming.base import StreamJob
 from dbvitals.streaming.upserts import KeyedTable
@@ -80,7 +80,7 @@ class SlowQueryWindows(StreamJob):
         return hours.agg(
             F.count("*").alias("calls"),
             F.sum(executions.exact_ms()).alias("total_ms"),
-            F.max(executions.exact_ms()).alias("max_ms"),
+            rounded(F.max("exec_ms"), 3).alias("max_ms"),
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -136,13 +136,15 @@ def latency_anomalies(query_log: DataFrame, min_calls: int = 20, deviations: int
 
     Unlike a mean and a standard deviation, these two are not dragged up by the outliers.
     """
-    executions = timed_executions(query_log, "instance_id").withColumn("exec_ms", exact_ms())
-    described = with_median_and_mad(executions, STATEMENT, "exec_ms", costly_key=True)
-    median, mad = F.col("median"), F.col("mad")
-    is_judged = (F.col("group_size") >= min_calls) & (mad > 0)
-    return described.where(is_judged & (F.col("exec_ms") > median + mad * deviations)).select(
-        "exec_id", *STATEMENT, "exec_ms", median.alias("median_ms"), mad.alias("mad_ms")
-    )
+    # Doubles hold whole microseconds exactly for centuries, and sort faster than wide decimals.
+    micros = (exact_ms() * 1000).cast("double")
+    executions = timed_executions(query_log, "instance_id", micros.alias("micros")).drop("exec_ms")
+    described = with_median_and_mad(executions, STATEMENT, "micros", costly_key=True)
+    has_spread = (F.col("group_size") >= min_calls) & (F.col("mad") > 0)
+    is_outlier = F.col("micros") > F.col("median") + F.col("mad") * deviations
+    figures = {"exec_ms": "micros", "median_ms": "median", "mad_ms": "mad"}
+    in_ms = (rounded(F.col(source) / 1000, 3).alias(name) for name, source in figures.items())
+    return described.where(has_spread & is_outlier).select("exec_id", *STATEMENT, *in_ms)
 
 
 def repeated_statement_bursts(query_log: DataFrame, min_calls: int = 10) -> DataFrame:
