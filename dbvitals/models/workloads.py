@@ -68,9 +68,10 @@ def cluster_instance_workloads(
     """
     traits = materialize(workload_traits(query_log))
     points = traits.withColumn("point", _standardised(traits))
-    some = sorted(row.point for row in points.select("point").distinct().take(groups + 1))
-    if len(some) <= groups:
-        cluster = F.array_position(F.lit(some).cast("array<array<double>>"), F.col("point")) - 1
+    first_points = points.select("point").distinct().take(groups + 1)
+    if len(first_points) <= groups:
+        centres = F.lit(sorted(row.point for row in first_points)).cast("array<array<double>>")
+        cluster = F.array_position(centres, F.col("point")) - 1
     else:
         points = points.withColumn("features", array_to_vector(F.col("point")))
         points = _tightest_k_means(points, groups, restarts).transform(points)

@@ -126,11 +126,11 @@ def foreign_key_violations(
 
 def refuse_violations(violations: Sequence[DataFrame], table: str) -> None:
     """Raise a ConstraintError that sums up the violations by rule and column, if there are any."""
-    summary = union_all(violations).groupBy("rule", "column_name")
-    summary = summary.agg(F.count("*").alias("cases"), F.min("value").alias("example"))
+    found = union_all(violations)
+    summary = found.groupBy("column_name", "rule").agg(F.count("*"), F.min("value"))
     problems = [
-        f"{row.column_name} breaks {row.rule} {row.cases} time(s), such as {row.example!r:.80}"
-        for row in summary.collect()
+        f"{column} breaks {rule} {cases} time(s)" + (f", such as {value!r:.80}" if value else "")
+        for column, rule, cases, value in summary.collect()
     ]
     if problems:
         raise ConstraintError(f"nothing written to {table}: {'; '.join(sorted(problems))}")

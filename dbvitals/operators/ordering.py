@@ -33,17 +33,14 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
 
-def _sums_before_slice(sliced: DataFrame, *amounts: Column) -> list[Column]:
-    """Each amount summed over all slices before a row's own. Collects one row per slice."""
-    sums = sliced.groupBy(_SLICE).agg(*map(F.sum, amounts))
-    by_slice = {row[0]: row for row in sums.collect()}
-    slices = range(max(by_slice, default=0))
-    columns = []
-    for index, field in enumerate(sums.schema.fields[1:], start=1):
-        steps = ((by_slice[n][index] or 0) if n in by_slice else 0 for n in slices)
-        offsets = F.split(F.lit(",".join(map(str, accumulate(steps, initial=0)))), ",")
-        columns.append(F.get(offsets.cast(ArrayType(field.dataType)), _SLICE))
-    return columns
+def _sum_before_slice(sliced: DataFrame, amount: Column) -> Column:
+    """`amount` summed over all slices before a row's own. Collects one number per slice."""
+    sums = sliced.groupBy(_SLICE).agg(F.sum(amount).alias("total"))
+    totals = dict(sums.collect())
+    offsets = accumulate((totals.get(n) or 0 for n in range(max(totals, default=0))), initial=0)
+    # One text that Spark folds into an array is far quicker to build than thousands of literals.
+    listed = F.split(F.lit(",".join(map(str, offsets))), ",")
+    return F.get(listed.cast(ArrayType(sums.schema["total"].dataType)), _SLICE)
 
 
 def number_rows(
@@ -52,9 +49,10 @@ def number_rows(
     """Number all rows from 1 in `order`, without gaps and anew for each group of `by`."""
     sliced = _sorted_slices(rows, [*by, *order])
     if not by:
-        (rows_before,) = _sums_before_slice(sliced, F.lit(1))
-        return sliced.withColumn(name, rows_before + F.col(_PLACE)).drop(_SLICE, _PLACE)
+        position = _sum_before_slice(sliced, F.lit(1)) + F.col(_PLACE)
+        return sliced.select(*rows.columns, position.alias(name))
 
+    # A piece is one group's rows in one slice. Its last row's number is the group's rows so far.
     pieces = sliced.groupBy(*by, _SLICE).agg(
         F.count("*").alias("_size"), F.max(_PLACE).alias("_last")
     )
@@ -67,7 +65,8 @@ def number_rows(
 def rank_with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Add each row's `rank` in `order`, the `running_total` of `amount`, and its `grand_total`."""
     sliced = _sorted_slices(rows, order)
-    rows_before, amount_before = _sums_before_slice(sliced, F.lit(1), F.col(amount))
+    rows_before = _sum_before_slice(sliced, F.lit(1))
+    amount_before = _sum_before_slice(sliced, F.col(amount))
     so_far = Window.partitionBy(_SLICE).orderBy(_PLACE)
     amount_so_far = F.coalesce(F.sum(amount).over(so_far), F.lit(0))
     return sliced.select(
@@ -132,6 +131,7 @@ def collapse_runs(
         window = Window.partitionBy(*group).orderBy(order)
         continues = F.lag(value).over(window) == F.col(value)
         if across_slices:
+            # A slice's first and last run are never one, though nothing lies between them here.
             continues &= F.lag(_SLICE).over(window) != F.col(_SLICE)
         marked = pieces.withColumn("_starts", F.when(continues, 0).otherwise(1))
         runs = marked.withColumn("_run", F.sum("_starts").over(window))

@@ -31,10 +31,10 @@ def plan_row_misestimates(query_plans: DataFrame, min_factor: int = 10) -> DataF
     scans = nodes.where(scans_table(F.col("node_type"))).drop("node_type").dropna().distinct()
     greater = F.greatest("est_rows", "actual_rows", F.lit(1))
     lesser = F.greatest(F.least("est_rows", "actual_rows"), F.lit(1))
-    judged = scans.withColumns(
+    compared = scans.withColumns(
         {"factor": greater / lesser, "misjudged": greater >= wide(lesser) * min_factor}
     )
-    tables = judged.groupBy(*_TABLE).agg(
+    tables = compared.groupBy(*_TABLE).agg(
         F.count("*").alias("scan_nodes"),
         F.count_if("misjudged").alias("misjudged_nodes"),
         F.count_if(F.expr("misjudged AND actual_rows > est_rows")).alias("underestimated_nodes"),

@@ -136,7 +136,7 @@ FROM way QUALIFY path_length = max(path_length) OVER (PARTITION BY plan_id)
 """
 
 PLAN_ROW_MISESTIMATES = f"""
-WITH judged AS (
+WITH compared AS (
     SELECT *, greatest(est_rows, actual_rows, 1) / greatest(least(est_rows, actual_rows), 1)
         AS factor
     FROM {_TABLE_SCANS} WHERE est_rows IS NOT NULL AND actual_rows IS NOT NULL)
@@ -144,7 +144,7 @@ SELECT instance_id, relation, count(*) AS scan_nodes,
        count(*) FILTER (factor >= 10) AS misjudged_nodes,
        count(*) FILTER (factor >= 10 AND actual_rows > est_rows) AS underestimated_nodes,
        max(factor) AS worst_factor, first(plan_id ORDER BY factor DESC, plan_id) AS worst_plan_id
-FROM judged GROUP BY instance_id, relation HAVING max(factor) >= 10
+FROM compared GROUP BY instance_id, relation HAVING max(factor) >= 10
 """
 
 MISSING_INDEX_CANDIDATES = f"""

@@ -58,7 +58,7 @@ def load_staged(
         table.append(as_stored(accepted.where(~wants_id).unionByName(numbered), traced))
 
 
-def _judged_status_changes(staged_rows: DataFrame, orders: DataFrame) -> DataFrame:
+def _checked_status_changes(staged_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct status change, with `is_known` true if its order exists and else null."""
     changes = staged_rows.where(is_for(STATUS_TARGET))
     changes = measured(changes.select(*STAGED_ROW, "sent_at", "order_id", "status").distinct())
@@ -76,7 +76,7 @@ def merge_order_status(database: ShopDatabase, staged_rows: DataFrame) -> DataFr
     traced = ORDERS.with_column(_STAGED_ROW_ID)
     table = database.table(traced)
     orders = table.read()
-    changes = _judged_status_changes(staged_rows, orders)
+    changes = _checked_status_changes(staged_rows, orders)
     breaches = constraints.row_breaches(changes, [ORDER_STATUS], [constraints.DOMAIN])
     breaches.append(constraints.Breach(constraints.FOREIGN_KEY, "order_id", F.isnull("is_known")))
     invalid = constraints.list_violations(changes, breaches, STAGED_ROW)

@@ -41,8 +41,8 @@ class BloatAlerts(StreamJob):
         self._alerts = KeyedTable(spark, f"{self.path}/alerts", alert, key=_SNAPSHOT)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        judged = stream.where(F.col("n_live_tup") > MIN_LIVE_ROWS)
-        readings = judged.select(*_SNAPSHOT, "relname", bloat_percent().alias("bloat_pct"))
+        sizeable = stream.where(F.col("n_live_tup") > MIN_LIVE_ROWS)
+        readings = sizeable.select(*_SNAPSHOT, "relname", bloat_percent().alias("bloat_pct"))
         unseen = readings.dropDuplicates(_SNAPSHOT)
         return unseen.withColumn("severity", grade_bloat(F.col("bloat_pct")))
 

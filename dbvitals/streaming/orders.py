@@ -23,7 +23,7 @@ _STAGED_ORDER = ", ".join(
 class OrderIntake(StreamJob):
     """Passes valid staged orders on to `accepted`, and the rest with their reasons to `rejected`.
 
-    Each order is judged alone, against the orders, customers and products in `shop`.
+    Each order is checked alone, against the orders, customers and products in `shop`.
     """
 
     name = "order_intake"

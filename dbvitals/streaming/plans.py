@@ -30,8 +30,8 @@ class PlanFindings(StreamJob):
             self._log.start_with(earlier_log)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        judged = flags.plan_findings(flags.plan_flags(stream))
-        dated = judged.withColumnRenamed("captured_at", "checked_at")
+        graded = flags.plan_findings(flags.plan_flags(stream))
+        dated = graded.withColumnRenamed("captured_at", "checked_at")
         return findings_of(dated, "plan_id", "checked_at").dropDuplicates(["plan_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:

@@ -65,7 +65,7 @@ FROM diagnostic_log GROUP BY ALL
 """
 
 STREAM_ORDER_INTAKE = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT row_id, nullif(concat_ws(',',
         if(quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL
            OR order_id IS NULL AND NOT {omits("order_id")}, 'not_null', NULL),
@@ -75,5 +75,5 @@ WITH judged AS (
         if(length(status) > 20 OR abs(unit_price) >= {TOO_LARGE}
            OR abs(total_amount) >= {TOO_LARGE}, 'bounds', NULL)), '') AS reasons
     FROM {staged("orders")})
-SELECT row_id, reasons IS NULL AS accepted, reasons FROM judged
+SELECT row_id, reasons IS NULL AS accepted, reasons FROM checked
 """

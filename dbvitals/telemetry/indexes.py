@@ -12,7 +12,7 @@ from dbvitals.operators.snapshots import INSTANCE, latest_snapshot, latest_times
 
 # Primary keys are known by name alone. In this LIKE pattern the underscore is any one character.
 PRIMARY_KEY_NAMES = "%_pkey"
-# A table is judged once it has more full scans than the first; above the second it is critical.
+# A table is graded once it has more full scans than the first; above the second it is critical.
 MIN_SEQ_SCANS, CRITICAL_SEQ_SCANS = 10, 1000
 APPLICATION_SCHEMA = "public"
 
