@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.shop.orders import is_active, orders_by_customer
 from dbvitals.sources.folders import VersionedFolder, exists, make_folder, publishing
+from dbvitals.sources.readers import SourceError
 from dbvitals.sources.schemas import ORDERS
 from dbvitals.sources.stored import no_rows
 
@@ -63,12 +64,17 @@ class ClusteredOrders:
         if self.exists():
             make_folder(self.spark, self._versions.next())
 
+    def _built_version(self) -> str:
+        if not self.exists():
+            raise SourceError(f"no sorted copy of the orders at {self._versions.path}")
+        return self._versions.current()
+
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(ORDERS.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
         """The whole copy."""
-        return self._read(self.location)
+        return self._read(f"{self._built_version()}/rows")
 
     def read_with_places(self) -> DataFrame:
         """The whole copy, with the `file_name` and `row_in_file` at which each order is stored."""
@@ -78,7 +84,7 @@ class ClusteredOrders:
 
     def of_customer(self, customer_id: int) -> DataFrame:
         """One customer's orders, read from just the files that can hold them."""
-        version = self._versions.current()
+        version = self._built_version()
         ranges = self.spark.read.schema(_RANGES).parquet(f"{version}/ranges")
         covers = F.lit(customer_id).between(F.col("first_customer"), F.col("last_customer"))
         files = [f"{version}/rows/{row.file_name}" for row in ranges.where(covers).collect()]

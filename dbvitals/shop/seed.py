@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.functions.text import message
 from dbvitals.functions.times import DEFAULT_AS_OF, SECONDS_PER_DAY, instant
+from dbvitals.operators.constraints import ConstraintError
 from dbvitals.operators.inserts import as_stored
 from dbvitals.operators.ordering import number_rows
 from dbvitals.shop.database import ShopDatabase
@@ -145,7 +146,7 @@ def generate_orders(
 def fill_empty(table: StoredTable, rows: DataFrame) -> DataFrame:
     """Write generated rows to a table and return it. Refuses to mix them with existing rows."""
     if table.labels() and not table.read().isEmpty():
-        raise ValueError(f"cannot seed {table.location}: the table already has rows")
+        raise ConstraintError(f"cannot seed {table.location}: the table already has rows")
     table.append(rows)
     return table.read()
 

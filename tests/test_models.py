@@ -153,3 +153,10 @@ def test_equal_workloads_share_a_group_however_many_executions_they_have(spark):
     rows.append({"instance_id": 4, "query_text": "\n delete", "exec_ms": 0.1})
     clustered = workloads.cluster_instance_workloads(table(spark, "query_log", rows))
     assert values(clustered, "cluster_id", by="instance_id") == [0, 0, 0, 1]
+
+
+def test_no_group_stays_empty_when_nearly_all_instances_are_alike(spark):
+    times = [1.0] * 300 + [2.0, 3.0, 50.0, 9000.0]
+    rows = [{"instance_id": n, "query_text": "SELECT", "exec_ms": ms} for n, ms in enumerate(times)]
+    clustered = workloads.cluster_instance_workloads(table(spark, "query_log", rows))
+    assert set(values(clustered, "cluster_id")) == {0, 1, 2, 3}

@@ -11,6 +11,7 @@ from dbvitals.operators.inserts import insert_rows
 from dbvitals.shop import jobs, loading, optimisation, orders
 from dbvitals.shop.database import SHOP_TABLES, ShopDatabase
 from dbvitals.shop.layout import active_orders_copy, clustered_orders_copy
+from dbvitals.sources.readers import SourceError
 from dbvitals.sources.schemas import CUSTOMERS, ORDERS
 from tests.comparison import assert_same_rows, run_sql, sql_for
 from tests.rows import NOW, ago, table, values
@@ -153,6 +154,8 @@ def test_a_copy_is_created_once_and_rebuilt_or_dropped_on_request(spark, tmp_pat
     assert values(copy.of_customer(2), "customer_id") == [2] and copy.of_customer(1).isEmpty()
     copy.drop()
     assert not copy.exists()
+    with pytest.raises(SourceError, match="no sorted copy"):
+        copy.of_customer(2)
 
 
 def test_the_lookup_trial_reports_far_fewer_orders_read(spark, data_root, tmp_path):
