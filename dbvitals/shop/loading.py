@@ -27,6 +27,13 @@ def rejections(database: ShopDatabase, target: str) -> StoredTable:
     return StoredTable(database.spark, f"{database.folder}/rejected_{target}", VIOLATIONS)
 
 
+def _not_yet_loaded(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct staged rows that are not in the table. Loads older than them are not read."""
+    oldest = rows.agg(F.min("row_id")).scalar()
+    loaded = stored.select("row_id").where(F.col("row_id") >= oldest)
+    return rows.distinct().join(loaded, "row_id", "left_anti")
+
+
 def load_staged(
     database: ShopDatabase,
     spec: TableSpec,
@@ -44,9 +51,8 @@ def load_staged(
     rejected = rejections(database, spec.stored_name)
     with scratch_scope(database.spark):
         stored = table.read()
-        rows = rows_for(staged_rows, spec).distinct()
-        rows = rows.join(stored.select("row_id").dropna(), "row_id", "left_anti")
-        rows = materialize(rows.withColumns(defaulted_columns(rows, spec, as_of)))
+        waiting = _not_yet_loaded(rows_for(staged_rows, spec), stored)
+        rows = materialize(waiting.withColumns(defaulted_columns(waiting, spec, as_of)))
         rejected.replace(batch_violations(rows, spec, stored, parents or {}))
 
         bad_batches = rejected.read().select("batch_id").distinct()

@@ -35,6 +35,8 @@ class PlanFindings(StreamJob):
         return findings_of(dated, "plan_id", "checked_at").dropDuplicates(["plan_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        if batch.isEmpty():
+            return
         insert_rows(self._log, _TRACED_LOG, batch, order=["plan_id"], label=self.label(batch_no))
 
     def result(self) -> DataFrame:
