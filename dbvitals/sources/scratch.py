@@ -4,7 +4,7 @@ Unlike a cache, a written result outlives the executors that made it. It also cu
 iterative jobs, and shows Spark's planner how large it really is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -22,8 +22,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The files last until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = spark or rows.sparkSession
-    folder = _scope.get() or temporary_folder(spark, "scratch")
-    path = f"{folder}/{uuid4().hex}"
+    return _store(rows, spark, _new_path(spark))
+
+
+def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and free everything else that it stored on the way."""
+    path = _new_path(spark)
+    with scratch_scope(spark):
+        return _store(compute(), spark, path)
+
+
+def _new_path(spark: SparkSession) -> str:
+    return f"{_scope.get() or temporary_folder(spark, 'scratch')}/{uuid4().hex}"
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
