@@ -16,13 +16,16 @@ from dbvitals.sources.folders import locate, shared_folder, temporary_folder
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None
+) -> DataFrame:
     """Compute `rows` now and return the stored result, read through `spark` if that is given.
 
     The files last until the enclosing `scratch_scope` ends, or else until the application does.
+    Each value of the column `split_by` gets files of its own, so that it can be read alone.
     """
     spark = spark or rows.sparkSession
-    return _store(rows, spark, _new_path(spark))
+    return _store(rows, spark, _new_path(spark), split_by)
 
 
 def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -36,8 +39,10 @@ def _new_path(spark: SparkSession) -> str:
     return f"{_scope.get() or temporary_folder(spark, 'scratch')}/{uuid4().hex}"
 
 
-def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(
+    rows: DataFrame, spark: SparkSession, path: str, split_by: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
