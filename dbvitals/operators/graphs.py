@@ -1,7 +1,7 @@
 """Follow chains and find connected groups, in a number of passes logarithmic in their length.
 
-Every pass is stored, so a lost executor costs one pass at most. Nodes are compared within the
-scope columns `by` only.
+Every pass is stored, so a lost executor costs one pass at most, and all but the result are freed
+at the end. Nodes are compared within the scope columns `by` only.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.skew import join_lookup, join_summary
-from dbvitals.sources.scratch import materialize
+from dbvitals.operators.skew import join_lookup
+from dbvitals.sources.scratch import keep_result, materialize
 
 
 def follow_links(links: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -24,6 +24,10 @@ def follow_links(links: DataFrame, by: Sequence[str]) -> DataFrame:
     their length. The shortest path that has an end always finishes, so once a pass finishes
     nothing, only cycles are left.
     """
+    return keep_result(links.sparkSession, lambda: _double_paths(links, by))
+
+
+def _double_paths(links: DataFrame, by: Sequence[str]) -> DataFrame:
     unfinished = materialize(
         links.withColumns({"hops": F.lit(1).cast("bigint"), "finished": F.lit(False)})
     )
@@ -59,6 +63,10 @@ def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). It rewires edges, never adding any, until each component is a star on its least node.
     """
+    return keep_result(edges.sparkSession, lambda: _form_stars(edges, by))
+
+
+def _form_stars(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     oriented = materialize(
         edges.selectExpr(
             *by, "greatest(node, neighbour) AS high", "least(node, neighbour) AS low"
@@ -84,11 +92,11 @@ def _rewire(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
     below = least_neighbours(edges).withColumnRenamed("high", "low")
     shortened = materialize(
-        join_summary(edges, below, [*by, "low"], "left").selectExpr(
+        join_lookup(edges, below, [*by, "low"], "left").selectExpr(
             *by, "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
         )
     )
-    gathered = join_summary(shortened, least_neighbours(shortened), [*by, "high"]).selectExpr(
+    gathered = join_lookup(shortened, least_neighbours(shortened), [*by, "high"]).selectExpr(
         *by, "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
     return gathered.groupBy(*by, "high", "low").agg(F.max("moved").alias("moved"))
