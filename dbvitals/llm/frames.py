@@ -53,10 +53,27 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def batched_column(
+    work: Callable[[pa.RecordBatch], Columns], schema: str, text: Column, **more: Column
+) -> Column:
+    """A struct column that `work` computes from batches of `text`, never null, and `more`."""
+    result = StructType.fromDDL(schema)
+    fields, names = to_arrow_schema(result), ["text", *more]
+
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = _even_slices(pa.record_batch(list(columns), names), ["text"], BATCH_BYTES)
+        done = [pa.RecordBatch.from_pydict(dict(work(part)), fields) for part in parts]
+        return pa.Table.from_batches(done, fields).to_struct_array().combine_chunks()
+
+    return F.arrow_udf(run, result)(F.coalesce(text.cast("string"), F.lit("")), *more.values())
+
+
 def _even_slices(
     batch: pa.RecordBatch, columns: Sequence[str], most_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns) + 1
+    sizes = np.ones(len(batch), np.int64)
+    for name in columns:
+        sizes += pc.binary_length(batch[name]).fill_null(0).to_numpy()
     total = max(int(sizes.sum()), 1)
     numbers = (np.cumsum(sizes) - sizes) * -(-total // most_bytes) // total
     firsts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()

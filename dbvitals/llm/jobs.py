@@ -5,8 +5,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbvitals.llm import neighbours, packing, sharding
-
+from dbvitals.llm import (
+    decontamination,
+    extraction,
+    language_model,
+    licenses,
+    neighbours,
+    packing,
+    sharding,
+    surrogates,
+    toxicity,
+)
+from dbvitals.llm.near_duplicates import near_duplicate_classes
+
+SURROGATE_KEY_SETTING = "spark.dbvitals.surrogates.secret"
+TRIAL_KEY = "for trials only"
+TOXIC_FROM = 0.3
 SEQUENCE_LENGTH = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
@@ -22,6 +36,73 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, with the places of their notices."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity, learnt without the `held_out` fifth."""
+    scores = language_model.score_documents(read(spark, data_dir, "documents"), ~in_fold(1, 5))
+    return scores.withColumn("learnt", ~F.col("learnt")).withColumnRenamed("learnt", "held_out")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is `contaminated`, with the benchmark items and passages that leak."""
+    docs = read(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    passage = F.struct("item_id", "start", "end", "score", "similarity")
+    listed = leaks.groupBy("doc_id").agg(
+        F.max("similarity").alias("similarity"),
+        F.array_sort(F.collect_list(passage)).alias("passages"),
+    )
+    ids = docs.select("doc_id").dropna()
+    return ids.join(listed, "doc_id", "left").select(
+        "doc_id",
+        F.col("passages").isNotNull().alias("contaminated"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.coalesce("passages", F.array()).alias("passages"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its least id."""
+    return near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, a public key is used, which hides nothing."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = surrogates.replace_entities(docs, surrogate_key(spark))
+    return replaced.withColumn("n_entities", F.size("entities"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = extraction.extract_main_text(pages).drop("html")
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, learnt without the `held_out` quarter."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    judged = docs.select("doc_id", toxicity.toxicity_of(F.col("text"), model).alias("verdict"))
+    return judged.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "verdict.passages",
+    )
+
+
 def mixture_shards(
     spark: SparkSession, data_dir: str, *, shards: int = 24, seed: int = 0
 ) -> DataFrame:
