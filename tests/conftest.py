@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from dbvitals.session import build_session
+from dbvitals.session import build_session, configured
 from dbvitals.sources.schemas import TABLES
 from tests.odd_tables import write_odd_tables
 from tests.rows import deliver
-from tests.sessions import LIKE_A_CLUSTER, configured
+from tests.sessions import LIKE_A_CLUSTER
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -1,8 +1,8 @@
-"""Temporary session settings for tests, and a look at how Spark plans a query."""
+"""Session settings for tests, and a look at how Spark plans a query and what it stores."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +15,9 @@ LIKE_A_CLUSTER = {
 }
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the duration of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    """The stored intermediate results that are in the shared folder now."""
+    return {mark.parent for mark in Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/_SUCCESS")}
 
 
 def physical_plan(rows: DataFrame) -> str:
