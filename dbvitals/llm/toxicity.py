@@ -134,9 +134,9 @@ class ChanceLaw(NamedTuple):
         return self.decay * scores - np.log(self.rate * words)
 
     def evidence(self, scores: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """For each text, the summed surprise of its unexpected segments, on a log scale."""
+        """For each text, the summed surprise of its unexpected segments."""
         surprise = np.maximum(self.surprise(scores, words[text]), 0)
-        return np.log1p(np.bincount(text, surprise, len(words)))
+        return np.bincount(text, surprise, len(words))
 
 
 @dataclass(frozen=True)
