@@ -95,7 +95,7 @@ class _Scale:
 
 
 def _shortest_cover(window: list[int], wanted: set[int]) -> np.ndarray:
-    """The first and last place of the shortest stretch that has every wanted shingle."""
+    """The first and last place of the shortest stretch with every wanted shingle, to its end."""
     latest: dict[int, int] = {}
     best = 0, len(window)
     for place, shingle in enumerate(window):
@@ -105,7 +105,10 @@ def _shortest_cover(window: list[int], wanted: set[int]) -> np.ndarray:
             first = next(iter(latest.values()))
             if len(latest) == len(wanted) and place - first < best[1] - best[0]:
                 best = first, place
-    return np.array(best)
+    first, last = best
+    while last + 1 < len(window) and window[last + 1] in wanted:
+        last += 1
+    return np.array([first, last])
 
 
 def _build_scales(templates: Sequence[Template], least: float, miss_rate: float) -> list[_Scale]:

@@ -7,6 +7,7 @@ elements above it. Equal markup in a menu and in an article thus makes different
 import html
 import re
 from collections import Counter
+from itertools import pairwise
 from typing import NamedTuple
 
 import xxhash
@@ -38,11 +39,13 @@ _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th
 _ENDS |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), **dict.fromkeys(HEADINGS, HEADINGS)}
 # Words in the names of elements that hold something else than the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu nav navbar navigation "
-    "newsletter notice popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup "
+    "promo related share sidebar social sponsor sponsored subscribe widget".split()
 )
+_DISCUSSION_WORDS = frozenset("comment comments replies reply".split())
+# After one of these, such a word says what the element has or is about, and not what it is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
 
 
 def _token(content: str, seed: int) -> int:
@@ -67,13 +70,13 @@ class Role:
             return
         self.token, self.depth = _token(f"<{tag} {label}>", parent.token), parent.depth + 1
         self.box = parent.box if tag in _FLOW else self
-        words = label.split()
+        words = {word for before, word in pairwise(["", *label.split()]) if before not in _QUALIFIERS}
         declared = tag == "article" or "article body" in label
         self.article = self if declared else parent.article
         # The headline in an article's own header belongs to the article.
         is_headline = tag == "h1" and parent.tag == "header" and parent.article is not None
         above = parent.parent if is_headline else parent
-        certain = tag in _FURNITURE or "hidden" in words
+        certain = tag in _FURNITURE or "hidden" in words or not _DISCUSSION_WORDS.isdisjoint(words)
         likely = certain or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
         self.furniture = self if likely else above.furniture
         self.ruled_out = certain or above.ruled_out

@@ -129,6 +129,16 @@ class ChanceLaw(NamedTuple):
     rate: float
     decay: float
 
+    @classmethod
+    def fit(cls, scores: np.ndarray, words: int, min_odds: float) -> "ChanceLaw":
+        """From the excesses of clean segments over the least score that a segment can have.
+
+        Independent words with true log-odds have a decay of 1, and real text no steeper one.
+        """
+        least = math.log(min_odds)
+        decay = min((len(scores) + 1) / ((scores - least).sum() + 1), 1.0)
+        return cls((len(scores) + 1) / (words + 1) * math.exp(decay * least), decay)
+
     def surprise(self, scores: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Minus the log of the number of such segments to expect in clean texts of these lengths."""
         return self.decay * scores - np.log(self.rate * words)
@@ -183,11 +193,7 @@ def fit_toxicity(
     toxic, words = trials["toxic"].to_numpy(), trials["words"].to_numpy()
     scores = trials["scores"].combine_chunks()
     text, scores = owners(scores.value_lengths().to_numpy()), scores.flatten().to_numpy()
-    by_chance = scores[toxic[text] == 0]
-    law = ChanceLaw(
-        rate=(len(by_chance) + 1) / (words[toxic == 0].sum() + 1),
-        decay=(len(by_chance) + 1) / (by_chance.sum() + 1),
-    )
+    law = ChanceLaw.fit(scores[toxic[text] == 0], words[toxic == 0].sum(), settings.min_odds)
     return ToxicityModel(lexicons[FOLDS], law, *_calibrate(law.evidence(scores, text, words), toxic))
 
 
