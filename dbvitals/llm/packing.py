@@ -137,20 +137,19 @@ def plan_bins(available: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
 def fullest_combination(available: Mapping[int, int], room: int) -> Counter:
     """The pieces whose lengths come closest to `room` without exceeding it.
 
-    Bit n of `sums` tells whether some of the pieces tried so far add up to n. Long pieces are
-    tried first, which saves the short ones for the gaps of later bins.
+    Bit n of `sums` tells whether some of the pieces tried so far, from the shortest, add up to n.
+    Going back, each piece is taken if shorter ones can make up the rest. So of equally full
+    combinations the one with the longest pieces wins, which saves short ones for later gaps.
     """
     sums, within_room = 1, (2 << room) - 1
     tried: list[tuple[int, int]] = []
-    for length in sorted(available, reverse=True):
+    for length in sorted(available):
         for _ in range(min(available[length], room // length)):
             tried.append((length, sums))
             sums |= (sums << length) & within_room
-        if sums >> room:
-            break
     missing, chosen = sums.bit_length() - 1, Counter()
-    for length, sums_without in reversed(tried):
-        if not sums_without >> missing & 1:
+    for length, shorter_sums in reversed(tried):
+        if length <= missing and shorter_sums >> (missing - length) & 1:
             chosen[length] += 1
             missing -= length
     return chosen
