@@ -5,6 +5,7 @@ a text can be cut there, and each distinct word needs encoding only once.
 """
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -25,6 +26,8 @@ class TextEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
 
     def __init__(self, definition: str):
+        # Spark already uses every core, and the library's own threads each keep a growing cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
