@@ -3,28 +3,24 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dbvitals.operators.skew import shuffle_partitions
-
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _DISTINCT_REGISTER_BITS = 14
 # The tasks' sketches are merged in this many groups first, so that no one task merges them all.
 _MERGE_GROUPS = 256
 
 
-def for_one_summary(rows: DataFrame) -> DataFrame:
-    """`rows` read by no more tasks than a shuffle has, as one task merges all their sketches."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(shuffle_partitions(rows), cores))
+def in_merge_groups(rows: DataFrame) -> GroupedData:
+    """`rows` grouped by the task that reads them, to be sketched there and merged in two levels."""
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
 
 
-def estimate_distinct(column: str) -> Column:
-    """An aggregate that estimates a column's distinct non-null values, never above their count."""
+def distinct_sketch(column: str) -> Column:
+    """An aggregate that sketches a column's distinct non-null values."""
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_REGISTER_BITS))
-    return F.least(estimate, F.count(column))
+    return F.hll_sketch_agg(hashed, _DISTINCT_REGISTER_BITS)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

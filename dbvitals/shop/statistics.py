@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.functions.times import utc_text
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.sketches import estimate_distinct, for_one_summary, frequent_values
+from dbvitals.operators.sketches import distinct_sketch, frequent_values, in_merge_groups
 from dbvitals.sources.schemas import MONEY, Tables
 
 PROFILE = (
@@ -72,12 +72,23 @@ def profile_table(table_name: str, rows: DataFrame) -> DataFrame:
 def approx_column_distinct(tables: Tables) -> DataFrame:
     """Each column's nulls and estimated number of distinct values, from one scan per table."""
 
-    def figures(column: str) -> dict[str, Column]:
-        return {**null_figures(column), "est_distinct": estimate_distinct(column)}
+    def sketched(rows: DataFrame) -> DataFrame:
+        def summary(column: str) -> Column:
+            figures = {**null_figures(column), "sketch": distinct_sketch(column)}
+            return F.struct(*(each.alias(name) for name, each in figures.items())).alias(column)
+
+        return in_merge_groups(rows).agg(*map(summary, rows.columns))
+
+    def merged(column: str) -> dict[str, Column]:
+        row_count, null_count = (
+            F.coalesce(F.sum(F.col(column)[name]), F.lit(0)) for name in ("row_count", "null_count")
+        )
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(F.col(column)["sketch"]))
+        distinct = F.least(estimate, row_count - null_count)
+        return {"row_count": row_count, "null_count": null_count, "est_distinct": distinct}
 
     return union_all(
-        row_per_column(name, for_one_summary(rows), rows.columns, figures)
-        for name, rows in tables.items()
+        row_per_column(name, sketched(rows), rows.columns, merged) for name, rows in tables.items()
     )
 
 
@@ -88,25 +99,33 @@ def approx_common_values(shop_orders: DataFrame, min_share: float = 0.005) -> Da
 
 
 def approx_order_histogram(
-    shop_orders: DataFrame, buckets: int = 100, accuracy: int = 5000
+    shop_orders: DataFrame, buckets: int = 100, sketch_size: int = 8192
 ) -> DataFrame:
     """The bounds that cut order dates, and amounts, into `buckets` of about equally many orders.
 
-    The outer bounds are exact, and the others are off by at most 1 / `accuracy` in rank.
+    The outer bounds are exact. The others come from mergeable quantile sketches, and are off by
+    less than 3 / `sketch_size` in rank 99 times in 100.
     """
     shares = F.expr(f"array({', '.join(f'{n} / {buckets}' for n in range(1, buckets))})")
 
-    def bounds(values: Column) -> Column:
-        inner = F.percentile_approx(values, shares, accuracy)
-        return F.concat(F.array(F.min(values)), inner, F.array(F.max(values)))
+    def sketch(values: Column) -> Column:
+        sketched = F.kll_sketch_agg_bigint(values, sketch_size).alias("sketch")
+        return F.struct(F.min(values).alias("least"), F.max(values).alias("greatest"), sketched)
+
+    def bounds(name: str) -> Column:
+        least, greatest = F.min(f"{name}.least"), F.max(f"{name}.greatest")
+        merged = F.kll_merge_agg_bigint(f"{name}.sketch", sketch_size)
+        inner = F.when(least.isNotNull(), F.kll_sketch_get_quantile_bigint(merged, shares))
+        return F.concat(F.array(least), inner, F.array(greatest)).alias(name)
 
-    summary = for_one_summary(shop_orders).agg(
-        bounds(F.col("order_date")).alias("dates"),
-        bounds((F.col("total_amount") * 100).cast("bigint")).alias("cents"),
+    sketches = in_merge_groups(shop_orders).agg(
+        sketch(F.unix_micros("order_date")).alias("micros"),
+        sketch((F.col("total_amount") * 100).cast("bigint")).alias("cents"),
     )
+    summary = sketches.agg(bounds("micros"), bounds("cents"))
     rows = summary.withColumn("bound_no", F.explode(F.sequence(F.lit(0), F.lit(buckets))))
     return rows.select(
         "bound_no",
-        F.get("dates", "bound_no").alias("date_bound"),
+        F.timestamp_micros(F.get("micros", "bound_no")).alias("date_bound"),
         (F.get("cents", "bound_no").cast("decimal(12,0)") / 100).cast(MONEY).alias("amount_bound"),
     )
