@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dbvitals.functions.grading import OK, grade_bloat
 from dbvitals.operators.ordering import with_previous
 from dbvitals.operators.sets import last_per_key
-from dbvitals.operators.skew import join_summary
+from dbvitals.operators.skew import join_lookup
 from dbvitals.sources.scratch import materialize
 from dbvitals.sources.stored import StoredTable
 from dbvitals.streaming.base import StreamJob
@@ -65,7 +65,7 @@ class BloatAlerts(StreamJob):
         overtaken = known.where("first_arrival < captured_at").select(_TABLE)
         if overtaken.isEmpty():
             return newest
-        return newest.unionByName(join_summary(self._history.read(), overtaken, _TABLE))
+        return newest.unionByName(join_lookup(self._history.read(), overtaken, _TABLE))
 
     def result(self) -> DataFrame:
         return self._alerts.read().where(_IS_ALERT)

@@ -1,58 +1,105 @@
 """Running figures over the stream of executions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbvitals.functions.grading import grade_latency
 from dbvitals.functions.numbers import quotient, rounded
 from dbvitals.functions.times import utc_hour
+from dbvitals.sources.scratch import materialize
 from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.seen import SeenIds
 from dbvitals.streaming.upserts import KeyedTable
 from dbvitals.telemetry import executions
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS
 
 
-class StatementStats(StreamJob):
-    """The counters of each statement on each instance, kept current from the query log."""
+class ExecutionTotals(StreamJob):
+    """Sums and maxima by `key`, in which each execution counts once however late it is repeated.
 
-    name = "statement_counters"
-    output_mode = "update"
+    All state lies in stored tables. A batch's totals are published before its ids are marked as
+    seen, so a batch that is offered again either finds its ids unseen or its totals done.
+    """
+
+    key: tuple[str, ...]
+    schema: str
+    sums: tuple[str, ...]
+    maxima: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counters = KeyedTable(
-            spark,
-            f"{self.path}/counters",
-            "instance_id bigint, fingerprint string, calls bigint, total_exec_time double, "
-            "max_ms double, row_count bigint, shared_blks_hit bigint, shared_blks_read bigint, "
-            "last_started_at timestamp",
-            key=executions.STATEMENT,
+        self._totals = KeyedTable(spark, f"{self.path}/totals", self.schema, self.key)
+        self._seen = SeenIds(spark, f"{self.path}/seen", "exec_id")
+
+    @abstractmethod
+    def figures(self) -> list[Column]:
+        """The aggregates that turn executions into the `sums` and `maxima`."""
+
+    def graded(self, totals: DataFrame) -> DataFrame:
+        """The totals with whatever else is stored about them."""
+        return totals
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        added = materialize(self._seen.unseen(batch).groupBy(*self.key).agg(*self.figures()))
+        stored = self._totals.read()
+        earlier = stored.select(added.columns).join(added, list(self.key), "left_semi")
+        types = dict(stored.dtypes)
+        totals = (
+            earlier.unionByName(added)
+            .groupBy(*self.key)
+            .agg(
+                *(F.sum(name).cast(types[name]).alias(name) for name in self.sums),
+                *(F.max(name).cast(types[name]).alias(name) for name in self.maxima),
+            )
         )
+        self._totals.upsert(self.graded(totals), batch_no)
+        self._seen.add(batch, self.label(batch_no))
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
+
+class StatementStats(ExecutionTotals):
+    """The counters of each statement on each instance, kept current from the query log."""
+
+    name = "statement_counters"
+    key = executions.STATEMENT
+    schema = (
+        "instance_id bigint, fingerprint string, calls bigint, total_exec_time double, "
+        "max_ms double, row_count bigint, shared_blks_hit bigint, shared_blks_read bigint, "
+        "last_started_at timestamp"
+    )
+    sums = ("calls", "total_exec_time", *executions.WORK_COUNTERS)
+    maxima = ("max_ms", "last_started_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         columns = ("instance_id", "started_at", *executions.WORK_COUNTERS)
-        unseen = executions.timed_executions(stream, *columns).dropDuplicates(["exec_id"])
-        return unseen.groupBy(*executions.STATEMENT).agg(
+        return executions.timed_executions(stream, *columns)
+
+    def figures(self) -> list[Column]:
+        return [
             *executions.statement_counters(),
             F.max("exec_ms").alias("max_ms"),
             F.max("started_at").alias("last_started_at"),
-        )
+        ]
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._counters.upsert(batch, batch_no)
 
-    def result(self) -> DataFrame:
-        return self._counters.read()
-
-
-class SlowQueryWindows(StreamJob):
+class SlowQueryWindows(ExecutionTotals):
     """The hours in which an instance's executions were slow on average.
 
     Every hour is stored with whether it `is_slow`, so a late row can withdraw it again.
     """
 
     name = "slow_query_windows"
-    output_mode = "update"
+    key = ("instance_id", "window_start")
+    schema = (
+        "instance_id bigint, window_start timestamp, calls bigint, avg_ms decimal(38,2), "
+        "max_ms decimal(38,3), severity string, total_ms decimal(38,3), is_slow boolean"
+    )
+    sums = ("calls", "total_ms")
+    maxima = ("max_ms",)
 
     def __init__(
         self,
@@ -64,35 +111,28 @@ class SlowQueryWindows(StreamJob):
         super().__init__(spark, folder)
         self._min_calls = min_calls
         self._min_avg_ms = min_avg_ms
-        self._windows = KeyedTable(
-            spark,
-            f"{self.path}/windows",
-            "instance_id bigint, window_start timestamp, calls bigint, avg_ms decimal(38,2), "
-            "max_ms decimal(38,3), severity string, is_slow boolean",
-            key=["instance_id", "window_start"],
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where(F.col("exec_ms").isNotNull()).select(
+        return stream.where(F.col("exec_ms").isNotNull()).select(
             "exec_id", "instance_id", utc_hour(F.col("started_at")).alias("window_start"), "exec_ms"
         )
-        hours = timed.dropDuplicates(["exec_id"]).groupBy("instance_id", "window_start")
-        return hours.agg(
+
+    def figures(self) -> list[Column]:
+        return [
             F.count("*").alias("calls"),
             F.sum(executions.exact_ms()).alias("total_ms"),
             rounded(F.max("exec_ms"), 3).alias("max_ms"),
-        )
+        ]
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
+    def graded(self, totals: DataFrame) -> DataFrame:
         calls, total_ms = F.col("calls"), F.col("total_ms")
         is_busy = calls >= self._min_calls
-        graded = batch.withColumn("avg_ms", quotient(total_ms, calls, 2)).withColumns(
+        return totals.withColumn("avg_ms", quotient(total_ms, calls, 2)).withColumns(
             {
                 "severity": grade_latency(F.col("avg_ms")),
                 "is_slow": is_busy & executions.reaches_mean(total_ms, calls, self._min_avg_ms),
             }
         )
-        self._windows.upsert(graded.drop("total_ms"), batch_no)
 
     def result(self) -> DataFrame:
-        return self._windows.read().where("is_slow").drop("is_slow")
+        return super().result().where("is_slow").drop("total_ms", "is_slow")

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from dbvitals.findings.log import findings_of
 from dbvitals.functions.times import MICROS_PER_DAY
 from dbvitals.operators.inserts import insert_rows
-from dbvitals.operators.skew import join_lookup, shuffle_partitions
+from dbvitals.operators.skew import shuffle_partitions
 from dbvitals.plans import flags
 from dbvitals.plans.history import AFTER, BEFORE, STATEMENT, speedup
 from dbvitals.plans.metrics import execution_ms
 from dbvitals.sources.schemas import DIAGNOSTIC_LOG, ColumnSpec
+from dbvitals.sources.scratch import materialize
 from dbvitals.sources.stored import StoredTable
 from dbvitals.streaming.base import StreamJob
 
 # The findings log with the plan behind each streamed finding, a column that other readers ignore.
 _TRACED_LOG = DIAGNOSTIC_LOG.with_column(ColumnSpec("plan_id", "bigint", nullable=True))
+_MEETING = [*STATEMENT, "phase", "day"]
 
 
 class PlanFindings(StreamJob):
@@ -53,8 +55,9 @@ class PlanSpeedups(StreamJob):
 
     name = "plan_speedups"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, pairs_per_task: int = 100_000):
         super().__init__(spark, folder)
+        self._pairs_per_task = pairs_per_task
         self._captures = StoredTable(
             spark,
             f"{self.path}/captures",
@@ -83,18 +86,36 @@ class PlanSpeedups(StreamJob):
         in_reach = F.col("micros").between(first - MICROS_PER_DAY, last + MICROS_PER_DAY)
         # Two new captures would find each other twice; the 'after' one is left to do the finding.
         findable = (F.col("batch_no") < batch_no) | (F.col("phase") == BEFORE)
-        pairs = _pairs_within_a_day(new, self._captures.read().where(in_reach & findable))
+        known = self._captures.read().where(in_reach & findable)
+        pairs = _pairs_within_a_day(new, known, self._pairs_per_task)
         self._pairs.append(pairs, self.label(batch_no))
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
 
-def _pairs_within_a_day(new: DataFrame, known: DataFrame) -> DataFrame:
+def _join_by_work(sought: DataFrame, seekers: DataFrame, pairs_per_task: int) -> DataFrame:
+    """Join, with each key salted by the number of pairs that it will make rather than by its rows."""
+    counts = [side.groupBy(_MEETING).count() for side in (sought, seekers)]
+    sizes = counts[0].toDF(*_MEETING, "sought").join(counts[1].toDF(*_MEETING, "seekers"), _MEETING)
+    tasks = F.ceil(F.col("sought").cast("double") * F.col("seekers") / pairs_per_task)
+    salts = F.least(tasks, F.col("sought"), F.lit(4 * shuffle_partitions(sought))).alias("salts")
+    heavy = materialize(sizes.select(*_MEETING, salts).where("salts > 1"))
+
+    sought, seekers = (
+        side.join(heavy, _MEETING, "left").fillna({"salts": 1}) for side in (sought, seekers)
+    )
+    spread = sought.withColumn("salt", F.pmod(F.xxhash64("found.plan_id"), F.col("salts")))
+    copied = seekers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    # A stated number of partitions keeps Spark from merging the salts again for their few bytes.
+    key = [*_MEETING, "salt"]
+    return spread.repartition(shuffle_partitions(spread), *key).join(copied.hint("merge"), key)
+
+
+def _pairs_within_a_day(new: DataFrame, known: DataFrame, pairs_per_task: int) -> DataFrame:
     """Pair new captures with known ones of the other phase, joining on statement and day.
 
-    A capture looks at its own day and one neighbouring day only. The known captures are spread by
-    id first, so that the pairs of a much-captured statement are made by many tasks.
+    A capture looks at its own day and one neighbouring day only.
     """
     day = F.floor(F.col("micros") / MICROS_PER_DAY)
     capture = F.struct("plan_id", "micros", "ms")
@@ -105,9 +126,8 @@ def _pairs_within_a_day(new: DataFrame, known: DataFrame) -> DataFrame:
         F.explode(F.array(day, day + F.when(is_before, 1).otherwise(-1))).alias("day"),
         capture.alias("seeker"),
     )
-    spread = known.repartition(shuffle_partitions(known), "plan_id")
-    sought = spread.select(*STATEMENT, "phase", day.alias("day"), capture.alias("found"))
-    met = join_lookup(sought, seekers, [*STATEMENT, "phase", "day"]).select(
+    sought = known.select(*STATEMENT, "phase", day.alias("day"), capture.alias("found"))
+    met = _join_by_work(sought, seekers, pairs_per_task).select(
         *STATEMENT,
         F.when(is_before, F.col("found")).otherwise(F.col("seeker")).alias(BEFORE),
         F.when(is_before, F.col("seeker")).otherwise(F.col("found")).alias(AFTER),

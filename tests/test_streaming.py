@@ -11,8 +11,11 @@ from dbvitals.sources.readers import read_stream
 from dbvitals.streaming import jobs
 from dbvitals.streaming.base import StreamJob
 from dbvitals.streaming.executions import SlowQueryWindows
+from dbvitals.streaming.plans import PlanSpeedups
+from dbvitals.streaming.seen import SeenIds
 from tests.comparison import assert_same_rows, run_sql, sql_for
 from tests.rows import NOW, deliver, table, values
+from tests.sessions import physical_plan
 
 STREAMED_TABLES = {
     jobs.stream_statement_stats: "query_log",
@@ -66,9 +69,16 @@ def test_a_running_stream_withdraws_an_hour_that_late_rows_make_fast(spark, tmp_
         deliver(tmp_path, "query_log", [{"exec_id": 6, "exec_ms": 99.999}])
         query.processAllAvailable()
         assert job.result().isEmpty()
-        assert "rocksdb" in str(query.recentProgress[0]).lower()
     finally:
         query.stop()
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    deliver(tmp_path, "query_plans", [{}])
+    job = PlanSpeedups(spark, str(tmp_path / "out"))
+    query = job.start(read_stream(spark, str(tmp_path), "query_plans"))
+    query.awaitTermination()
+    assert "rocksdb" in str(query.recentProgress[0]).lower()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -79,3 +89,23 @@ def test_the_dashboard_follows_the_stored_log(spark, tmp_path):
         log.append(findings_of(finding), ["instance_id"], NOW)
         counts = jobs.stream_severity_counts(spark, str(tmp_path), out_dir=str(tmp_path))
         assert values(counts, *counts.columns) == [(NOW.date(), "OK", instance_id, instance_id)]
+
+
+def test_seen_ids_are_compact_and_read_only_where_a_batch_has_ids(spark, tmp_path):
+    seen = SeenIds(spark, str(tmp_path), "id", compact_every=2)
+    for number in (-1, 0, 1, 1):
+        seen.add(spark.range(number * 64_000, (number + 1) * 64_000, 2), f"batch{number}")
+    assert spark.read.parquet(str(tmp_path / "v000002" / "base")).count() == 3000
+    ids = [-64_000, -63_999, 127_998, 127_999, 127_999, 128_000]
+    unseen = seen.unseen(spark.sql("SELECT bigint(col) AS id FROM explode(?)", [ids]))
+    assert values(unseen, "id") == [-63_999, 127_999, 128_000]
+    assert "LessThanOrEqual(block,-1000)" in physical_plan(unseen)
+
+
+def test_one_statements_pairs_are_made_by_many_tasks(cluster, tmp_path):
+    captures = [{"phase": x, "plan_text": "Execution Time: 1 ms"} for x in ("before", "after") * 60]
+    deliver(tmp_path, "query_plans", captures)
+    job = PlanSpeedups(cluster, str(tmp_path / "out"), pairs_per_task=100)
+    pairs = job.catch_up(read_stream(cluster, str(tmp_path), "query_plans"))
+    by_task = values(pairs.groupBy("_metadata.file_name").count(), "count")
+    assert sum(by_task) == 3600 and max(by_task) < 1500
