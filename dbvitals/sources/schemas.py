@@ -301,6 +301,48 @@ QUERY_PLANS = TableSpec(
     ),
 )
 
+SLOW_PLANS = TableSpec(
+    "slow_plans",
+    "One plan that an instance logged by itself, because the execution passed its time limit.",
+    key=("plan_id",),
+    columns=(
+        ColumnSpec("plan_id", "bigint"),
+        ColumnSpec("instance_id", "bigint"),
+        ColumnSpec("captured_at", "timestamp"),
+        ColumnSpec("query_text", "string"),
+        ColumnSpec("plan_text", "string", nullable=True),
+    ),
+)
+
+PLAN_SCHEMAS = TableSpec(
+    "plan_schemas",
+    "The schema of the table that one scan node of a plan reads.",
+    key=("node_no", "plan_id"),
+    columns=(
+        ColumnSpec("plan_id", "bigint"),
+        ColumnSpec("node_no", "int"),
+        ColumnSpec("schemaname", "string"),
+    ),
+)
+
+INDEX_DEFINITIONS = TableSpec(
+    "index_definitions",
+    "One index as an instance's catalog defines it: its keys in order, and its filter.",
+    key=("instance_id", "indexrelid"),
+    columns=(
+        ColumnSpec("instance_id", "bigint"),
+        ColumnSpec("indexrelid", "bigint"),
+        ColumnSpec("schemaname", "string"),
+        ColumnSpec("relname", "string"),
+        ColumnSpec("indexrelname", "string"),
+        ColumnSpec("key_columns", "array<string>"),
+        ColumnSpec("is_unique", "boolean"),
+        ColumnSpec("is_valid", "boolean"),
+        ColumnSpec("filter_column", "string", nullable=True),
+        ColumnSpec("filter_values", "array<string>", nullable=True),
+    ),
+)
+
 TABLES = {
     spec.name: spec
     for spec in (
@@ -316,5 +358,8 @@ TABLES = {
         TABLE_CATALOG,
         RELATION_FILES,
         QUERY_PLANS,
+        SLOW_PLANS,
+        PLAN_SCHEMAS,
+        INDEX_DEFINITIONS,
     )
 }

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.sources.folders import output_folder
 from dbvitals.sources.readers import read_table, read_tables
-from dbvitals.telemetry import bloat, cache, executions, indexes, ingest, locks, sizes, statements
+from dbvitals.telemetry import (
+    bloat,
+    cache,
+    coverage,
+    executions,
+    indexes,
+    ingest,
+    locks,
+    sizes,
+    statements,
+)
 
 
 def ingest_telemetry_exports(
@@ -124,6 +134,12 @@ def fleet_droppable_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.fleet_droppable_indexes(read_table(spark, data_dir, "index_stats"))
 
 
+def redundant_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the indexes that duplicate another or that a wider one covers, and their size."""
+    tables = read_tables(spark, data_dir, "index_definitions", "index_stats")
+    return coverage.redundant_indexes(**tables)
+
+
 def relation_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the files of every index, and of every table together with its indexes."""
     return sizes.relation_sizes(read_table(spark, data_dir, "relation_files"))

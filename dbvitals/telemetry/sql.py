@@ -214,6 +214,34 @@ FROM history WHERE {_NOT_PRIMARY_KEY}
 GROUP BY schemaname, relname, indexrelname HAVING bool_and(idx_scan = 0) AND bool_or(is_current)
 """
 
+_REVERSED_KEYS = "[if(k LIKE '% DESC', k[:-6], k || ' DESC') FOR k IN b.key_columns]"
+
+REDUNDANT_INDEXES = f"""
+WITH defined AS (SELECT DISTINCT * FROM index_definitions),
+covers AS (
+    SELECT instance_id, a.indexrelid AS wider, b.indexrelid, a.is_unique AS by_unique, b.is_unique
+    FROM defined a JOIN defined b USING (instance_id, schemaname, relname)
+    WHERE a.is_valid AND a.indexrelid != b.indexrelid
+      AND a.key_columns[:len(b.key_columns)] IN (b.key_columns, {_REVERSED_KEYS})
+      AND a.filter_column IS NOT DISTINCT FROM b.filter_column
+      AND (a.filter_column IS NULL
+           OR list_has_all(coalesce(a.filter_values, []), coalesce(b.filter_values, [])))),
+compared AS (
+    SELECT c.*, back.wider IS NOT NULL AS mutual FROM covers c LEFT JOIN covers back
+    ON (back.instance_id, back.wider, back.indexrelid) = (c.instance_id, c.indexrelid, c.wider)),
+redundant AS (
+    SELECT DISTINCT instance_id, indexrelid FROM compared
+    WHERE NOT is_unique AND (NOT mutual OR by_unique OR wider < indexrelid)),
+kept AS (
+    SELECT instance_id, indexrelid, min(wider) AS kept_indexrelid, arg_min(mutual, wider) AS mutual
+    FROM compared SEMI JOIN redundant USING (instance_id, indexrelid)
+    ANTI JOIN redundant r(instance_id, wider) USING (instance_id, wider) GROUP BY ALL)
+SELECT instance_id, indexrelid, d.schemaname, d.relname, d.indexrelname,
+       if(mutual, 'duplicate', 'covered') AS kind, kept_indexrelid, index_bytes, idx_scan
+FROM kept JOIN defined d USING (instance_id, indexrelid)
+LEFT JOIN {latest("index_stats")} USING (instance_id, indexrelid)
+"""
+
 RELATION_SIZES = f"""
 WITH files AS (SELECT DISTINCT * FROM relation_files),
 sizes AS (

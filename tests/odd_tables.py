@@ -192,6 +192,35 @@ def _query_plans(random: Random) -> Iterator[dict]:
         }
 
 
+def _slow_plans(random: Random) -> Iterator[dict]:
+    for number in range(200):
+        ids = {"plan_id": number * 3 + 1, "instance_id": random.choice(INSTANCES)}
+        yield ids | {"plan_text": _plan_text(random)}
+
+
+def _plan_schemas(random: Random) -> Iterator[dict]:
+    for plan_id in random.sample(range(5000), 2000):
+        for node_no in (1, 2, 4):
+            yield {"plan_id": plan_id, "node_no": node_no, "schemaname": random.choice(SCHEMAS)}
+
+
+def _index_definitions(random: Random) -> Iterator[dict]:
+    for number in range(600):
+        keys = random.sample(("a", "b", "lower(a)"), random.choice((1, 1, 2, 3)))
+        statuses = random.choices(ORDER_STATUSES[:3], k=random.randrange(4))
+        yield {
+            "instance_id": random.choice(INSTANCES),
+            "indexrelid": number,
+            "schemaname": random.choice(SCHEMAS),
+            "relname": random.choice(TABLE_NAMES[:3]),
+            "key_columns": [key + random.choice(("", " DESC")) for key in keys],
+            "is_unique": random.random() < 0.15,
+            "is_valid": random.random() < 0.85,
+            "filter_column": random.choice((None, None, "status", "status", "")),
+            "filter_values": random.choice((None, statuses, statuses)),
+        }
+
+
 def _diagnostic_log(random: Random) -> Iterator[dict]:
     for log_id in random.sample(range(-50, 1000), 250):
         moment = ago(days=random.choice((10, 11, 12, 15, 16)), microseconds=random.choice((0, 1)))
@@ -292,6 +321,9 @@ _RESENT_TABLES = (
     _table_catalog,
     _relation_files,
     _query_plans,
+    _slow_plans,
+    _plan_schemas,
+    _index_definitions,
     _staged_rows,
 )
 
