@@ -64,3 +64,16 @@ def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
     found = rows.orderBy(by or list(columns)).select(*columns).toArrow()
     lists = [column.to_pylist() for column in found.columns]
     return lists[0] if len(columns) == 1 else list(zip(*lists))
+
+
+def report_text(folder: Path, kind: str, stamp: str = "20250701_000000") -> str:
+    """The newest version of a report in an output folder."""
+    newest = max((folder / "reports" / f"{kind}_{stamp}").glob("v*"))
+    return "".join(part.read_text("utf-8") for part in sorted(newest.rglob("part-*")))
+
+
+def node(depth: int, label: str, ms: str | None = "1.0", loops: int = 1, rows: int = 10) -> str:
+    """The line of a plan's node for which the planner expected three rows."""
+    arrow = " " * (6 * depth - 4) + "->  " if depth else ""
+    measured = f"(actual time=0.0..{ms} rows={rows} loops={loops})" if ms else "(never executed)"
+    return f"{arrow}{label}  (cost=0.00..50.00 rows=3 width=8) {measured}"
