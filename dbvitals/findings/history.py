@@ -13,7 +13,7 @@ from dbvitals.functions.grading import (
 )
 from dbvitals.functions.times import utc_date
 from dbvitals.operators.ordering import number_rows, top_k
-from dbvitals.operators.skew import join_summary
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import INSTANCE
 
 _CHECK = ("instance_id", "check_name")
@@ -85,7 +85,7 @@ def findings_run_diff(diagnostic_log: DataFrame) -> DataFrame:
     """How each check's worst severity changed between an instance's last two run days."""
     graded = _by_day(diagnostic_log).where(F.col("severity").isNotNull())
     last_two = _run_days(graded).where("age <= 1 AND previous_day IS NOT NULL")
-    outcomes = join_summary(_daily_outcomes(graded), last_two, _RUN_DAY)
+    outcomes = join_lookup(_daily_outcomes(graded), last_two, _RUN_DAY)
 
     def worst_at(age: int) -> Column:
         return severity_name(F.max(F.when(F.col("age") == age, F.col("level"))))
@@ -108,7 +108,7 @@ def finding_streaks(diagnostic_log: DataFrame) -> DataFrame:
     """The unbroken stretches of an instance's run days on which a check called for action."""
     dated = _by_day(diagnostic_log)
     warned = _daily_outcomes(dated.where(needs_action(F.col("severity"))))
-    days = join_summary(warned, _run_days(dated).select(*_RUN_DAY, "age"), _RUN_DAY)
+    days = join_lookup(warned, _run_days(dated).select(*_RUN_DAY, "age"), _RUN_DAY)
     # Along a streak a day's age falls by one as its place among the check's days rises by one.
     place = F.row_number().over(Window.partitionBy(*_CHECK).orderBy("day"))
     streaks = days.withColumn("streak", F.col("age") + place).groupBy(*_CHECK, "streak")

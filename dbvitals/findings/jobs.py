@@ -1,7 +1,8 @@
 """Diagnostic jobs. Each reads its tables from `data_dir` and returns its result.
 
 Jobs that log keep the log and their reports in `out_dir`. A log that is new there starts as a
-copy of the input's. A run is known by `as_of`, so repeating it logs nothing twice.
+copy of the input's. A run is known by `as_of`, so repeating it logs nothing twice, and repeating it
+on other data is refused.
 """
 
 from collections.abc import Sequence
@@ -20,9 +21,10 @@ from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.sets import union_all
 from dbvitals.operators.snapshots import INSTANCE
 from dbvitals.plans.flags import has_failed
+from dbvitals.session import concurrently
 from dbvitals.sources.folders import output_folder
 from dbvitals.sources.readers import read_table, read_tables
-from dbvitals.sources.reports import report_path
+from dbvitals.sources.reports import Report
 from dbvitals.sources.scratch import materialize, scratch_scope
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS
 
@@ -49,7 +51,7 @@ def analyse_slow_queries(
 ) -> DataFrame:
     """Grade and log each instance's slowest statements, and report how many it has."""
     check = checks.slow_query_check(min_calls, min_avg_ms)
-    return _open_run(spark, data_dir, [check], out_dir, as_of).commit_and_report(check)
+    return _open_run(spark, data_dir, [check], out_dir, as_of).run_alone(check)
 
 
 def check_index_health(
@@ -61,7 +63,7 @@ def check_index_health(
 ) -> DataFrame:
     """Log unused indexes and scan-heavy tables, and report the most scanned indexes."""
     check = checks.INDEX_CHECK
-    findings = _open_run(spark, data_dir, [check], out_dir, as_of).commit_and_report(check)
+    findings = _open_run(spark, data_dir, [check], out_dir, as_of).run_alone(check)
     numbered = number_rows(findings, check.order, INSTANCE)
     return numbered.select("instance_id", "object_id", "position", *FINDING_COLUMNS)
 
@@ -75,7 +77,7 @@ def check_cache_hit_ratio(
 ) -> DataFrame:
     """Grade and log how much of each instance's block traffic is served from memory."""
     check = checks.CACHE_CHECK
-    return _open_run(spark, data_dir, [check], out_dir, as_of).commit(check)
+    return _open_run(spark, data_dir, [check], out_dir, as_of).run_alone(check)
 
 
 def detect_table_bloat(
@@ -87,7 +89,7 @@ def detect_table_bloat(
 ) -> DataFrame:
     """List each instance's ten tables with most dead rows, and log those that need a vacuum."""
     check = checks.BLOAT_CHECK
-    return _open_run(spark, data_dir, [check], out_dir, as_of).commit(check)
+    return _open_run(spark, data_dir, [check], out_dir, as_of).run_alone(check)
 
 
 def analyse_query_plans(
@@ -99,7 +101,23 @@ def analyse_query_plans(
 ) -> DataFrame:
     """Flag the scans, joins and sorts of every plan, and log full scans and failed captures."""
     check = checks.PLAN_CHECK
-    return _open_run(spark, data_dir, [check], out_dir, as_of).commit(check)
+    return _open_run(spark, data_dir, [check], out_dir, as_of).run_alone(check)
+
+
+def single_check_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the cache, bloat and plan checks each on its own, and return their reports' lines."""
+    folder, reports = output_folder(spark, out_dir), []
+    for check in (checks.CACHE_CHECK, checks.BLOAT_CHECK, checks.PLAN_CHECK):
+        run = _open_run(spark, data_dir, [check], folder, as_of)
+        run.run_alone(check)
+        reports.append(run.report_of(check))
+    return union_all(concurrently(spark, report.report_lines, reports))
 
 
 def full_diagnostic_run(
@@ -124,7 +142,7 @@ def diagnostic_report_text(
 ) -> DataFrame:
     """Return a run's report line by line, first doing whatever of the run is still missing."""
     run = _open_run(spark, data_dir, checks.SUITE, out_dir, as_of)
-    return report.report_lines(spark, run.run_suite())
+    return report.report_lines(run.run_suite())
 
 
 def resume_diagnostic_run(
@@ -193,10 +211,9 @@ def write_findings_report(
 ) -> DataFrame:
     """Write each instance's severity summary and newest actionable findings as a text report."""
     log = read_table(spark, data_dir, "diagnostic_log")
-    path = report_path(output_folder(spark, out_dir), report.REPORT_KIND, as_of)
-    sections = report.log_sections(log)
-    report.write_sections(sections, log.select(*INSTANCE).distinct(), path)
-    return report.report_lines(spark, path).where(F.col("section").isin(*sections))
+    target = Report(spark, output_folder(spark, out_dir), report.REPORT_KIND, as_of)
+    report.write_sections(report.log_sections(log), log.select(*INSTANCE).distinct(), target)
+    return report.report_lines(target)
 
 
 def findings_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,18 @@ one instance's report can be picked out of the fleet's with a text search.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbvitals.findings.history import actionable_findings, severity_summary
 from dbvitals.functions.grading import CACHE_WARN_PCT
 from dbvitals.functions.text import message
 from dbvitals.functions.times import utc_text
-from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.sets import union_all
-from dbvitals.plans.flags import has_failed, plan_flags, remarks
-from dbvitals.sources.reports import paragraph, read_report, write_report
+from dbvitals.plans.flags import has_failed, remarks
+from dbvitals.sources.reports import Report, paragraph
 from dbvitals.sources.schemas import Tables
+from dbvitals.sources.scratch import materialize
 from dbvitals.telemetry.indexes import most_used_indexes
 
 REPORT_KIND = "diagnostic"
@@ -35,7 +35,7 @@ HEADINGS = {
     ),
     CACHE: ("3. CACHE HIT RATIO",),
     BLOAT: ("4. TABLE BLOAT",),
-    PLANS: ("5. QUERY PLANS",),
+    PLANS: ("5. QUERY PLAN - BEFORE INDEX",),
     SUMMARY: ("6. DIAGNOSTIC SUMMARY",),
     ACTIONABLE: ("7. CRITICAL AND WARN FINDINGS",),
 }
@@ -89,11 +89,14 @@ def index_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -
 
 
 def cache_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
-    """The table, index and overall hit ratios."""
+    """The table, index and overall hit ratios, printed as the finding has them."""
     ratios = paragraph(
-        "Table hit ratio: {table_hit_pct}%",
-        "Index hit ratio: {index_hit_pct}%",
-        "Overall: {overall_pct}% [{severity}], against a target of {target}% or more",
+        "Table  Cache Hit Ratio : {table}%",
+        "Index  Cache Hit Ratio : {index}%",
+        "Overall Cache Hit      : {overall_pct}% - Status: {severity}",
+        "Target: >= {target}%",
+        table=F.regexp_extract("finding", "Table hit: ([0-9.]+)", 1),
+        index=F.regexp_extract("finding", "Index hit: ([0-9.]+)", 1),
         target=F.lit(CACHE_WARN_PCT),
     )
     return _placed(results, CACHE, [0, 0], ratios)
@@ -102,26 +105,31 @@ def cache_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -
 def bloat_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
     """The tables with most dead rows, whether or not they gave a finding."""
     table = paragraph(
-        "{table_name}: {live_rows} live and {dead_rows} dead rows, {bloat_pct}% bloat, "
-        "size {total_size}, last vacuum: {vacuumed}",
-        vacuumed=F.coalesce(utc_text(F.col("vacuumed_at")), F.lit("Never")),
+        "Table: {table_name}  Live: {live_rows}  Dead: {dead_rows}  Bloat: {bloat_pct}%  "
+        "Last Vacuum: {vacuumed}",
+        vacuumed=F.coalesce(F.concat(utc_text(F.col("vacuumed_at")), F.lit("+00")), F.lit("Never")),
     )
     return _placed(results, BLOAT, [0, "rank"], table)
 
 
 def plan_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) -> DataFrame:
-    """Each capture's statement with its whole plan and the remarks on it, or why it failed."""
+    """Each capture's statement with its whole plan and the remarks on it, or why it failed.
+
+    Plans come straight from the input and remarks from the stored flags. They meet only in the
+    report's one sort, which also drops the captures that were sent twice.
+    """
+    lines = F.array_join(F.array_remove(F.split("plan_text", r"\r?\n"), ""), "\n")
+    plan = F.when(~has_failed(), F.nullif(F.replace(lines, F.lit("\r"), F.lit(" ")), F.lit("")))
+    statement = F.substring("query_text", 1, PLAN_QUERY_LENGTH)
+    opening = paragraph("Query: {statement}", "--- EXECUTION PLAN ---", statement=statement)
+    plans = _placed(inputs["query_plans"], PLANS, [0, "plan_id"], F.concat_ws("\n", opening, plan))
 
     def remark_line(remark: Column) -> Column:
-        return message("  [{level}] {text}", level=remark["level"], text=remark["message"])
+        return message("[{level}] {text}", level=remark["level"], text=remark["message"])
 
-    unix_lines = F.replace("plan_text", F.lit("\r\n"), F.lit("\n"))
-    plan = _prefixed(F.replace(unix_lines, F.lit("\r"), F.lit(" ")), F.lit("    "))
-    explained = F.concat_ws("\n", plan, F.transform(remarks(), remark_line))
-    body = F.when(has_failed(), paragraph("  Capture failed: {error_text}")).otherwise(explained)
-    statement = F.substring("query_text", 1, PLAN_QUERY_LENGTH)
-    text = F.concat_ws("\n", paragraph("Plan {plan_id}: {statement}", statement=statement), body)
-    return _placed(plan_flags(inputs["query_plans"]), PLANS, [0, "plan_id"], text).distinct()
+    remarked = F.concat_ws("\n", F.lit("--- INTERPRETATION ---"), F.transform(remarks(), remark_line))
+    verdict = F.when(F.isnull("has_seqscan"), paragraph("{finding}")).otherwise(remarked)
+    return plans.unionByName(_placed(results, PLANS, [0, "plan_id", 0], verdict))
 
 
 def log_sections(diagnostic_log: DataFrame) -> dict[int, DataFrame]:
@@ -135,7 +143,9 @@ def log_sections(diagnostic_log: DataFrame) -> dict[int, DataFrame]:
     }
 
 
-def write_sections(sections: Mapping[int, DataFrame], instances: DataFrame, path: str) -> None:
+def write_sections(
+    sections: Mapping[int, DataFrame], instances: DataFrame, report: Report, origin: str = ""
+) -> None:
     """Write a report in which each of `instances` has all of `sections`, under their headings."""
     headings = (
         F.struct(
@@ -149,16 +159,26 @@ def write_sections(sections: Mapping[int, DataFrame], instances: DataFrame, path
     outline = instances.select("instance_id", F.inline(F.array(*headings)))
     paragraphs = union_all([outline, *sections.values()])
     marked = _prefixed(F.col("text"), message("[{instance_id}/{section}] "))
-    write_report(paragraphs.withColumn("text", marked), ["instance_id", "section", "place"], path)
+    report.write(paragraphs.withColumn("text", marked), ["instance_id", "section", "place"], origin)
 
 
-def report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A stored report as `instance_id`, `section`, `ordinal` (from 0 in each) and `line`."""
-    lines = read_report(spark, path).select(
+def report_lines(report: Report) -> DataFrame:
+    """A stored report as `instance_id`, `section`, `ordinal` (from 0 in each) and `line`.
+
+    The files are in order already, so lines are not sorted again. A line's ordinal is its serial in
+    its block of a file, shifted by where its section starts there and what earlier blocks hold.
+    """
+    lines = report.read().select(
         F.regexp_extract("line", _MARKED_LINE, 1).cast("bigint").alias("instance_id"),
         F.regexp_extract("line", _MARKED_LINE, 2).cast("int").alias("section"),
         F.regexp_extract("line", _MARKED_LINE, 3).alias("line"),
-        "place",
+        "block",
+        "serial",
+    )
+    piece = ["instance_id", "section", "block"]
+    pieces = lines.groupBy(piece).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
+    so_far = F.sum("size").over(Window.partitionBy("instance_id", "section").orderBy("block"))
+    shifts = materialize(pieces.select(*piece, (so_far - F.col("last") - 1).alias("shift")))
+    return lines.join(shifts, piece).selectExpr(
+        "instance_id", "section", "int(serial + shift) AS ordinal", "line"
     )
-    numbered = number_rows(lines, ["place"], ["instance_id", "section"])
-    return numbered.selectExpr("instance_id", "section", "int(position - 1) AS ordinal", "line")

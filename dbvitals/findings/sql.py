@@ -12,7 +12,7 @@ from dbvitals.functions.sql import (
     rounded,
     size_label,
 )
-from dbvitals.plans.sql import CAPTURES
+from dbvitals.plans.sql import CAPTURES, PLAN_INTERPRETATION
 from dbvitals.telemetry.sql import SEQ_SCAN_TABLES, UNUSED_INDEXES
 
 _FINDING = "check_name, severity, finding, recommendation"
@@ -201,6 +201,39 @@ UNION ALL SELECT instance_id, 7, rank, regexp_replace(
 FROM ({ACTIONABLE_FINDINGS})
 """
 
+SINGLE_CHECK_REPORTS = rf"""
+WITH remarks AS (
+    SELECT plan_id, list('[' || level || '] ' || message ORDER BY position) AS remarks
+    FROM ({PLAN_INTERPRETATION}) GROUP BY plan_id),
+paragraphs AS (
+    SELECT instance_id, 3 AS section, 0 AS place, [
+        'Table  Cache Hit Ratio : ' || split_part(finding, ' ', 3),
+        'Index  Cache Hit Ratio : ' || split_part(finding, ' ', 7),
+        concat('Overall Cache Hit      : ', overall_pct, '% - Status: ', severity),
+        'Target: >= 99%'] AS lines
+    FROM ({CHECK_CACHE_HIT_RATIO})
+    UNION ALL SELECT instance_id, 4, rank, [concat(
+        'Table: ', table_name, '  Live: ', live_rows, '  Dead: ', dead_rows, '  Bloat: ', bloat_pct,
+        '%  Last Vacuum: ',
+        coalesce(strftime({in_utc("vacuumed_at")}, '%Y-%m-%d %H:%M:%S+00'), 'Never'))]
+    FROM ({DETECT_TABLE_BLOAT})
+    UNION ALL SELECT instance_id, 5, plan_id,
+        ['Query: ' || left(query_text, 200), '--- EXECUTION PLAN ---'] || if(
+            error_text IS NOT NULL, [finding],
+            [x FOR x IN regexp_split_to_array(coalesce(plan_text, ''), '\r?\n') IF x != '']
+                || ['--- INTERPRETATION ---'] || remarks)
+    FROM (SELECT DISTINCT * FROM query_plans)
+    JOIN (SELECT plan_id, finding FROM ({ANALYSE_QUERY_PLANS})) USING (plan_id)
+    LEFT JOIN remarks USING (plan_id))
+SELECT DISTINCT instance_id, section, 0 AS ordinal,
+       ['3. CACHE HIT RATIO', '4. TABLE BLOAT', '5. QUERY PLAN - BEFORE INDEX'][section - 2] AS line
+FROM paragraphs
+UNION ALL SELECT instance_id, section,
+       row_number() OVER (PARTITION BY instance_id, section ORDER BY place, number)::INT,
+       regexp_replace(line, '[\r\n]', ' ', 'g')
+FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM paragraphs)
+"""
+
 _DATED_LOG = f"""(
     SELECT *, {in_utc("checked_at")}::DATE AS run_day FROM diagnostic_log
     WHERE checked_at IS NOT NULL)"""

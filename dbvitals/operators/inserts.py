@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.functions.times import DEFAULT_AS_OF, instant
 from dbvitals.operators import constraints
-from dbvitals.operators.ordering import Order, number_rows
+from dbvitals.operators.ordering import Order, number_and_count
 from dbvitals.operators.sets import union_all
 from dbvitals.sources.schemas import ColumnSpec, Generated, Tables, TableSpec
 from dbvitals.sources.scratch import scratch_scope
@@ -35,13 +35,21 @@ def defaulted_columns(rows: DataFrame, spec: TableSpec, as_of: datetime) -> dict
     }
 
 
+def _greatest(frames: Sequence[DataFrame], column: str) -> int:
+    return union_all(frame.select(column) for frame in frames).agg(F.max(column)).first()[0] or 0
+
+
+def _with_ids_after(rows: DataFrame, column: str, order: Order, last: int) -> tuple[DataFrame, int]:
+    """The rows with consecutive ids after `last`, and the id that is then the last."""
+    numbered, count = number_and_count(rows.drop(column), order, column)
+    return numbered.withColumn(column, F.col(column) + last), last + count
+
+
 def with_next_ids(
     rows: DataFrame, column: str, order: Order, after: Sequence[DataFrame]
 ) -> DataFrame:
     """Set `column` to consecutive ids in `order`, following its greatest value in `after`."""
-    greatest = union_all(frame.select(column) for frame in after).agg(F.max(column)).first()[0]
-    numbered = number_rows(rows.drop(column), order, name=column)
-    return numbered.withColumn(column, F.col(column) + (greatest or 0))
+    return _with_ids_after(rows, column, order, _greatest(after, column))[0]
 
 
 def as_stored(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -63,21 +71,25 @@ def insert_rows(
 
     Columns that `rows` lack take their defaults, and missing ids are given in `order`. `parents`
     holds the tables that foreign keys point to. An insert whose `label` was used before is skipped.
+    The last id given is put on record, so the next insert need not read the table to find it.
     """
     if label and table.has(label):
         return
     with scratch_scope(table.spark):
-        stored = table.read()
         given_keys = [c.name for c in spec.columns if c.unique and c.name in rows.columns]
         complete = rows.withColumns(defaulted_columns(rows, spec, as_of))
+        last = None
         if spec.id_column not in rows.columns:
-            complete = with_next_ids(complete, spec.id_column, order or rows.columns, [stored])
+            last = table.recorded_greatest_id()
+            if last is None:
+                last = _greatest([table.read()], spec.id_column)
+            complete, last = _with_ids_after(complete, spec.id_column, order or rows.columns, last)
 
         breaches = constraints.row_breaches(complete, spec.columns)
         violations = [constraints.list_violations(complete, breaches, keep=())]
         violations += constraints.foreign_key_violations(complete, spec, parents or {}, keep=())
         for key in given_keys:
-            collisions = constraints.key_collisions(complete, stored, key)
+            collisions = constraints.key_collisions(complete, table.read(), key)
             violations.append(collisions.select(*constraints.violation(constraints.UNIQUE, key)))
         constraints.refuse_violations(violations, spec.stored_name)
-        table.append(as_stored(complete, spec), label)
+        table.append(as_stored(complete, spec), label, greatest_id=last)

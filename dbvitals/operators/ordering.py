@@ -1,18 +1,21 @@
 """Ranks, running totals, predecessors and runs over ordered rows.
 
-A window function sends a whole group to one task. These operators instead cut the sorted rows
-into slices of even size, work within each slice, and then hand one value from each slice to the
-next. A group may span any number of slices. Group keys must not be null.
+A window function sends a whole group to one task, which is fine for ordinary groups. For hot ones,
+and for whole tables, these operators cut the sorted rows into slices of even size, work within each
+slice, and then hand one value from each slice to the next. Group keys must not be null.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dbvitals.operators.skew import by_group_size, measured
+from dbvitals.operators.sets import union_all
+from dbvitals.operators.skew import by_group_size, hot_key_test
+from dbvitals.sources.folders import require_shared_folder
 from dbvitals.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -33,40 +36,69 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(ranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: place}))
 
 
-def _sum_before_slice(sliced: DataFrame, amount: Column) -> Column:
-    """`amount` summed over all slices before a row's own. Collects one number per slice."""
+def _sums_before_slices(sliced: DataFrame, amount: Column) -> tuple[Column, int | Decimal]:
+    """`amount` summed over all slices before a row's own, and over all. Collects a sum per slice."""
     sums = sliced.groupBy(_SLICE).agg(F.sum(amount).alias("total"))
     totals = dict(sums.collect())
-    offsets = accumulate((totals.get(n) or 0 for n in range(max(totals, default=0))), initial=0)
+    in_order = (totals.get(number) or 0 for number in range(max(totals, default=0) + 1))
+    *offsets, total = accumulate(in_order, initial=0)
     # One text that Spark folds into an array is far quicker to build than thousands of literals.
     listed = F.split(F.lit(",".join(map(str, offsets))), ",")
-    return F.get(listed.cast(ArrayType(sums.schema["total"].dataType)), _SLICE)
+    return F.get(listed.cast(ArrayType(sums.schema["total"].dataType)), _SLICE), total
+
+
+def number_and_count(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """All rows numbered from 1 in `order`, and how many they are."""
+    sliced = _sorted_slices(rows, order)
+    rows_before, count = _sums_before_slices(sliced, F.lit(1))
+    return sliced.select(*rows.columns, (rows_before + F.col(_PLACE)).alias(name)), count
 
 
 def number_rows(
     rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number all rows from 1 in `order`, without gaps and anew for each group of `by`."""
-    sliced = _sorted_slices(rows, [*by, *order])
-    if not by:
-        position = _sum_before_slice(sliced, F.lit(1)) + F.col(_PLACE)
-        return sliced.select(*rows.columns, position.alias(name))
+    if by:
+        return union_all(number_groups(rows, order, by, name))
+    return number_and_count(rows, order, name)[0]
+
+
+def number_groups(
+    rows: DataFrame,
+    order: Order,
+    by: Sequence[str],
+    name: str = "position",
+    sized_like: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The ordinary groups numbered by one window, and apart from them any hot ones.
+
+    The first part stays partitioned by its groups, so a join on those does not shuffle it again.
+    Hot groups are looked for in `sized_like`, if that is cheaper to read and its groups as large.
+    """
+    require_shared_folder(rows.sparkSession)
+    is_hot = hot_key_test(rows if sized_like is None else sized_like, by)
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint")
+    if is_hot is None:
+        return [rows.withColumn(name, position)]
 
     # A piece is one group's rows in one slice. Its last row's number is the group's rows so far.
+    # Hot groups are fewer than the slices, so there are at most twice as many pieces as slices.
+    sliced = _sorted_slices(rows.where(is_hot), [*by, *order])
     pieces = sliced.groupBy(*by, _SLICE).agg(
         F.count("*").alias("_size"), F.max(_PLACE).alias("_last")
     )
     rows_so_far = F.sum("_size").over(Window.partitionBy(*by).orderBy(_SLICE))
     shifts = pieces.select(*by, _SLICE, (rows_so_far - F.col("_last")).alias("_shift"))
-    numbered = sliced.join(measured(shifts), [*by, _SLICE])
-    return numbered.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
+    shifted = sliced.join(F.broadcast(shifts), [*by, _SLICE])
+    hot = shifted.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
+    return [rows.where(~is_hot).withColumn(name, position), hot]
 
 
 def rank_with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     """Add each row's `rank` in `order`, the `running_total` of `amount`, and its `grand_total`."""
     sliced = _sorted_slices(rows, order)
-    rows_before = _sum_before_slice(sliced, F.lit(1))
-    amount_before = _sum_before_slice(sliced, F.col(amount))
+    rows_before, _ = _sums_before_slices(sliced, F.lit(1))
+    amount_before, _ = _sums_before_slices(sliced, F.col(amount))
     so_far = Window.partitionBy(_SLICE).orderBy(_PLACE)
     amount_so_far = F.coalesce(F.sum(amount).over(so_far), F.lit(0))
     return sliced.select(

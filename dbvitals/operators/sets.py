@@ -22,3 +22,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in key))
     last = rows.groupBy(*key).agg(F.max_by(values, order).alias("_last"))
     return last.select(*key, "_last.*").select(rows.columns)
+
+
+def overlay(rows: DataFrame, layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """`rows` after each of `layers` in turn has added rows or replaced those with the same key."""
+    if not layers:
+        return rows
+    stacked = union_all(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
+    untouched = rows.join(stacked.select(*key), list(key), "left_anti").select(rows.columns)
+    return untouched.unionByName(last_per_key(stacked, key, "_layer").drop("_layer"))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dbvitals.sources.folders import require_shared_folder
 from dbvitals.sources.scratch import materialize
 
 # Hot keys are spotted in this share of the rows, and must be seen this often there to count.
@@ -23,13 +24,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """`rows` with a size that Spark can plan on: stored first unless they are known to be small.
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether narrow rows make no more than one partition of the size that Spark aims at.
 
-    Spark takes a filter or an aggregate to be as large as its input, and so would shuffle a whole
-    table to join it with a handful of rows.
+    Spark takes a filter to be as large as its input, so rows that seem large are counted.
     """
-    return rows if is_small(rows) else materialize(rows)
+    if is_small(rows):
+        return True
+    size = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes = rows.sparkSession._jvm.org.apache.spark.network.util.JavaUtils
+    return rows.count() * rows._jdf.schema().defaultSize() <= sizes.byteStringAsBytes(size)
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -59,6 +63,7 @@ def by_group_size(
     use windows over them. `hot` gets the groups that are too large for that, if there are any.
     Splitting reads the keys twice, so rows with a `costly_key` are stored for it.
     """
+    require_shared_folder(rows.sparkSession)
     is_hot = hot_key_test(rows, by)
     if is_hot is None:
         return ordinary(rows.repartition(*by).distinct())
@@ -75,7 +80,8 @@ def join_lookup(
 
     `how` is inner, left, left_semi or left_anti. A small lookup is left for Spark to broadcast.
     A few rows first narrow a large lookup to their keys, so that it is scanned but not shuffled.
-    When both sides are large, the join is salted.
+    When both sides may be large, hot keys are salted, and adaptive execution still broadcasts a
+    side that turns out small. Nothing is written in any case.
     """
     key = list(key)
     if is_small(lookup):
@@ -85,13 +91,6 @@ def join_lookup(
     return _salted_join(rows, lookup, key, how)
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """`join_lookup` with a computed side, such as an aggregate, whose size is not yet known."""
-    return join_lookup(rows, measured(summary), key, how)
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
     """Leave a hot key's rows as spread out as they come, and copy its lookup rows to each."""
     is_hot = hot_key_test(rows, key)
@@ -101,3 +100,19 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """`rows` with a size that Spark can plan on: stored first unless they are known to be small.
+
+    Spark takes a filter or an aggregate to be as large as its input, and so would shuffle a whole
+    table to join it with a handful of rows.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` with a computed side, such as an aggregate, whose size is not yet known."""
+    return join_lookup(rows, measured(summary), key, how)

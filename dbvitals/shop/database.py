@@ -8,15 +8,29 @@ from pyspark.sql import functions as F
 from dbvitals.operators.inserts import as_stored, insert_rows
 from dbvitals.operators.sets import union_all
 from dbvitals.session import concurrently
+from dbvitals.shop.layout import update_copies
 from dbvitals.shop.statistics import PROFILE, null_figures, profile_table, row_per_column
 from dbvitals.sources.folders import make_folder
-from dbvitals.sources.schemas import CUSTOMERS, DIAGNOSTIC_LOG, ORDERS, PRODUCTS, Tables, TableSpec
-from dbvitals.sources.stored import FIRST_WRITE, StoredTable
+from dbvitals.sources.schemas import (
+    CUSTOMERS,
+    DIAGNOSTIC_LOG,
+    ORDERS,
+    PRODUCTS,
+    ColumnSpec,
+    Tables,
+    TableSpec,
+)
+from dbvitals.sources.stored import FIRST_WRITE, StoredTable, no_rows
 
 # Parents come before the tables that refer to them.
 SHOP_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, DIAGNOSTIC_LOG)
 
 
+def traced(spec: TableSpec) -> TableSpec:
+    """A table with the staged row behind each loaded one, which other readers do not see."""
+    return spec.with_column(ColumnSpec("row_id", "bigint", nullable=True))
+
+
 class ShopDatabase:
     """The tables in `folder`. Once declared, SQL can read them as <name>.orders and so on."""
 
@@ -35,11 +49,22 @@ class ShopDatabase:
         table.start_with(as_stored(rows, spec))
         return table
 
+    def compact_orders(self) -> None:
+        """Rewrite the orders with their updates worked in, if there are any. No row changes."""
+        table = self.table(traced(ORDERS))
+        if table.updates():
+            earlier = table.state
+            table.compact()
+            update_copies(table, self.folder, earlier, no_rows(self.spark, ORDERS.schema))
+
     def declare(self, spec: TableSpec, name: str | None = None, location: str | None = None) -> str:
         """Enter a table, or a copy with its own `name` and `location`, in the catalog if absent.
 
-        Returns the qualified name, under which SQL then sees the table's present files.
+        Returns the qualified name, under which SQL then sees the table's present files. SQL knows
+        nothing of updates that lie beside those files, so they are worked in first.
         """
+        if spec is ORDERS and not location:
+            self.compact_orders()
         table = f"{self.name}.{name or spec.stored_name}"
         values = {
             "database": self.name,

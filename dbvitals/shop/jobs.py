@@ -2,7 +2,8 @@
 
 Jobs that write keep the shop database in `out_dir`. A table that is new there starts as a copy
 of the input's; the input itself is never changed. Lookups read the sorted copies in `copy_dir`
-instead of the orders, if it names the `out_dir` to which those were written.
+instead of the orders, if it names the `out_dir` to which those were written. Copies follow the
+orders stored beside them, or else the input's, and a lookup through an outdated copy is refused.
 """
 
 from datetime import datetime
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import DEFAULT_AS_OF
+from dbvitals.operators.sets import union_all
 from dbvitals.session import concurrently
 from dbvitals.shop import layout, loading, optimisation, orders, staging, statistics
 from dbvitals.shop.database import SHOP_TABLES, ShopDatabase
@@ -24,7 +26,7 @@ from dbvitals.shop.seed import (
     seed_database,
 )
 from dbvitals.sources.folders import output_folder
-from dbvitals.sources.readers import read_table, read_tables
+from dbvitals.sources.readers import read_table, read_tables, table_state
 from dbvitals.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TableSpec
 
 _SHOP = (ORDERS.name, CUSTOMERS.name, PRODUCTS.name)
@@ -34,12 +36,25 @@ def _database(spark: SparkSession, out_dir: str | None) -> ShopDatabase:
     return ShopDatabase(spark, output_folder(spark, out_dir))
 
 
+def _copied_state(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """The state of the orders that the copies in `folder` are to reflect."""
+    stored = ShopDatabase(spark, folder).table(ORDERS)
+    return stored.state if stored.labels() else table_state(spark, data_dir, ORDERS.name)
+
+
+def _orders_to_copy(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, str]:
+    """The orders that the copies in `folder` are to reflect, and their state."""
+    stored, state = ShopDatabase(spark, folder).table(ORDERS), _copied_state(spark, data_dir, folder)
+    return stored.read() if stored.labels() else read_table(spark, data_dir, ORDERS.name), state
+
+
 def _orders_of(
     spark: SparkSession, data_dir: str, customer_id: int, copy_dir: str | None
 ) -> DataFrame:
     """Orders that include a customer's: from the sorted copy in `copy_dir`, if that is given."""
     if copy_dir:
-        return layout.clustered_orders_copy(spark, copy_dir).of_customer(customer_id)
+        copy = layout.clustered_orders_copy(spark, copy_dir)
+        return copy.reflecting(_copied_state(spark, data_dir, copy_dir)).of_customer(customer_id)
     return read_table(spark, data_dir, ORDERS.name)
 
 
@@ -116,7 +131,8 @@ def active_order_backlog(
 ) -> DataFrame:
     """Sum up every customer's open orders."""
     if copy_dir:
-        shop_orders = layout.active_orders_copy(spark, copy_dir).read()
+        copy = layout.active_orders_copy(spark, copy_dir)
+        shop_orders = copy.reflecting(_copied_state(spark, data_dir, copy_dir)).read()
     else:
         shop_orders = read_table(spark, data_dir, ORDERS.name)
     return orders.active_order_backlog(shop_orders, read_table(spark, data_dir, CUSTOMERS.name))
@@ -301,7 +317,7 @@ def load_staged_orders(
 def merge_order_status(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge staged status changes into the stored orders and their active copy.
+    """Merge staged status changes into the stored orders and their sorted copies.
 
     Returns every order's status before and after, and whether the active copy now holds it.
     """
@@ -309,7 +325,6 @@ def merge_order_status(
     database = _database(spark, out_dir)
     table = database.adopt(ORDERS, inputs[ORDERS.name])
     active = layout.active_orders_copy(spark, database.folder)
-    active.create(table.read())
     winners = loading.merge_order_status(database, inputs["staged_rows"])
     return (
         inputs[ORDERS.name]
@@ -325,12 +340,10 @@ def write_clustered_orders(
     spark: SparkSession, data_dir: str, *, rebuild: bool = False, out_dir: str | None = None
 ) -> DataFrame:
     """Store all orders sorted by customer, date and status; an existing copy only on `rebuild`."""
-    shop_orders = read_table(spark, data_dir, ORDERS.name)
-    copy = layout.clustered_orders_copy(spark, output_folder(spark, out_dir))
-    if rebuild:
-        copy.rebuild(shop_orders)
-    else:
-        copy.create(shop_orders)
+    folder = output_folder(spark, out_dir)
+    copy = layout.clustered_orders_copy(spark, folder)
+    if rebuild or not copy.exists():
+        copy.rebuild(*_orders_to_copy(spark, data_dir, folder))
     return copy.read_with_places()
 
 
@@ -338,12 +351,44 @@ def write_active_orders(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store only the open orders, sorted by customer and date, in place of an earlier copy."""
-    shop_orders = read_table(spark, data_dir, ORDERS.name)
-    copy = layout.active_orders_copy(spark, output_folder(spark, out_dir))
-    copy.rebuild(shop_orders)
+    folder = output_folder(spark, out_dir)
+    copy = layout.active_orders_copy(spark, folder)
+    copy.rebuild(*_orders_to_copy(spark, data_dir, folder))
     return copy.read_with_places()
 
 
+def maintain_order_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Build both sorted copies, then load orders and merge statuses while the copies follow.
+
+    Returns what each copy holds after each of the three stages, by customer and status.
+    """
+    database = _database(spark, out_dir)
+    table = database.adopt(ORDERS, read_table(spark, data_dir, ORDERS.name))
+    copies = layout.order_copies(spark, database.folder)
+
+    def looked_up(stage: str) -> DataFrame:
+        return union_all(
+            orders.orders_by_customer_and_status(copy.reflecting(table.state).read()).select(
+                F.lit(stage).alias("stage"), F.lit(name).alias("layout"), "*"
+            )
+            for name, copy in copies.items()
+        )
+
+    behind = [copy for copy in copies.values() if copy.source != table.state]
+    concurrently(spark, lambda copy: copy.rebuild(table.read(), table.state), behind)
+    built = looked_up("built")
+    _load_staged(spark, data_dir, ORDERS, as_of, database.folder)
+    loaded = looked_up("loaded")
+    loading.merge_order_status(database, read_table(spark, data_dir, "staged_rows"))
+    return union_all([built, loaded, looked_up("merged")])
+
+
 def optimise_order_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -368,9 +413,27 @@ def optimise_order_history(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run a customer's order history before and after building both sorted copies."""
-    inputs = read_tables(spark, data_dir, *_SHOP, "index_stats")
+    inputs = read_tables(spark, data_dir, CUSTOMERS.name, PRODUCTS.name, "index_stats")
+    folder = output_folder(spark, out_dir)
     return optimisation.optimise_order_history(
-        **inputs, folder=output_folder(spark, out_dir), customer_id=customer_id, as_of=as_of
+        *_orders_to_copy(spark, data_dir, folder), *inputs.values(), folder, customer_id, as_of
+    )
+
+
+def lookup_rows_discarded(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    customer_id: int = LOOKUP_CUSTOMER,
+    status: str = LOOKUP_STATUS,
+    days: int = LOOKUP_DAYS,
+    as_of: datetime = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Measure the orders that a customer's lookups read in vain, before and after sorting."""
+    folder = output_folder(spark, out_dir)
+    return optimisation.lookup_rows_discarded(
+        *_orders_to_copy(spark, data_dir, folder), folder, customer_id, status, days, as_of
     )
 
 

@@ -1,23 +1,35 @@
 """Copies of the orders sorted by customer, which do for Parquet what an index does for a table.
 
 A lookup opens only the files whose range of customers includes its own, and Parquet's page
-statistics then skip most of each. Unlike an index, a copy must be rebuilt when the orders change.
+statistics then skip most of each. A copy records the state of the table that it reflects. Writes
+to the table patch it with just the rows that they changed, and an outdated copy refuses lookups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dbvitals.operators.sets import overlay
+from dbvitals.session import concurrently
 from dbvitals.shop.orders import is_active, orders_by_customer
-from dbvitals.sources.folders import VersionedFolder, exists, make_folder, publishing
+from dbvitals.sources.folders import (
+    VersionedFolder,
+    exists,
+    make_folder,
+    publishing,
+    read_note,
+    write_note,
+)
 from dbvitals.sources.readers import SourceError
 from dbvitals.sources.schemas import ORDERS
-from dbvitals.sources.stored import no_rows
+from dbvitals.sources.stored import MAX_UPDATES, StoredTable, no_rows
 
 # A page is the least that a lookup can read, so pages are a tenth of their usual length.
 _WRITE_OPTIONS = {"parquet.page.row.count.limit": "2000"}
 _RANGES = "file_name string, first_customer bigint, last_customer bigint"
+_SOURCE = "_source"
 
 
 class ClusteredOrders:
@@ -30,28 +42,35 @@ class ClusteredOrders:
         self._versions = VersionedFolder(spark, path)
         # With the id last, files can be cut anywhere, also within one busy customer's orders.
         self._order = [F.asc_nulls_last("customer_id"), *order, F.asc("order_id")]
-        self._only = only
+        self._only = F.lit(True) if only is None else only
 
     @property
     def location(self) -> str:
-        """The folder with the copy's Parquet files."""
+        """The folder with the copy's Parquet files, as they were when it was last built."""
         return f"{self._versions.current()}/rows"
 
+    @property
+    def source(self) -> str | None:
+        """The state of the table that the copy reflects."""
+        *_, newest = self._versions.current(), *self._patches().all()
+        return read_note(self.spark, newest, _SOURCE)
+
+    def _patches(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self._versions.current()}/patches")
+
     def exists(self) -> bool:
         """Whether the copy has been built and not dropped since."""
         return exists(self.spark, self.location)
 
-    def create(self, shop_orders: DataFrame) -> None:
+    def create(self, shop_orders: DataFrame, source: str) -> None:
         """Build the copy unless there is one."""
         if not self.exists():
-            self.rebuild(shop_orders)
+            self.rebuild(shop_orders, source)
 
-    def rebuild(self, shop_orders: DataFrame) -> None:
+    def rebuild(self, shop_orders: DataFrame, source: str) -> None:
         """Build the copy anew. Readers keep the earlier one until the new one is complete."""
-        orders = shop_orders if self._only is None else shop_orders.where(self._only)
-        ordered = orders.repartitionByRange(*self._order).sortWithinPartitions(*self._order)
         with publishing(self.spark, self._versions.next()) as draft:
-            ordered.write.options(**_WRITE_OPTIONS).parquet(f"{draft}/rows")
+            self._write(shop_orders.where(self._only), source, draft)
             written = self._read(f"{draft}/rows").select("_metadata.file_name", "customer_id")
             ranges = written.groupBy("file_name").agg(
                 F.min("customer_id").alias("first_customer"),
@@ -59,37 +78,77 @@ class ClusteredOrders:
             )
             ranges.write.parquet(f"{draft}/ranges")
 
+    def follow(self, table: StoredTable, earlier: str, changed: DataFrame | None) -> None:
+        """Catch up with a table in which `changed` are all new and altered rows since `earlier`.
+
+        A copy that was behind even then, or that has gathered many patches, is built anew.
+        """
+        state, source = table.state, self.source
+        if not self.exists() or source == state:
+            return
+        if changed is None or source != earlier or len(self._patches().all()) >= MAX_UPDATES:
+            self.rebuild(table.read(), state)
+            return
+        with publishing(self.spark, self._patches().next()) as draft:
+            self._write(changed, state, draft)
+
+    def _write(self, orders: DataFrame, source: str, folder: str) -> None:
+        ranged = orders.select(ORDERS.column_names).repartitionByRange(*self._order)
+        ordered = ranged.sortWithinPartitions(*self._order)
+        ordered.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/rows")
+        write_note(self.spark, f"{folder}/{_SOURCE}", source)
+
     def drop(self) -> None:
         """Retire the copy, if there is one, by following it with an empty version."""
         if self.exists():
             make_folder(self.spark, self._versions.next())
 
+    def reflecting(self, state: str) -> Self:
+        """The copy, provided that it reflects the table in this state."""
+        self._built_version()
+        if self.source != state:
+            raise SourceError(
+                f"the sorted copy at {self._versions.path} is outdated and must be rebuilt: "
+                f"it reflects {self.source}, but the orders are now {state}"
+            )
+        return self
+
     def _built_version(self) -> str:
         if not self.exists():
             raise SourceError(f"no sorted copy of the orders at {self._versions.path}")
         return self._versions.current()
 
     def _read(self, *paths: str) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, ORDERS.schema)
         return self.spark.read.schema(ORDERS.schema).parquet(*paths)
 
+    def _patched(self, read: Callable[..., DataFrame], *built: str) -> DataFrame:
+        patches = [read(f"{patch}/rows") for patch in self._patches().all()]
+        return overlay(read(*built), patches, ORDERS.key).where(self._only)
+
     def read(self) -> DataFrame:
         """The whole copy."""
-        return self._read(f"{self._built_version()}/rows")
+        return self._patched(self._read, f"{self._built_version()}/rows")
 
     def read_with_places(self) -> DataFrame:
         """The whole copy, with the `file_name` and `row_in_file` at which each order is stored."""
-        return self.read().select(
-            "*", "_metadata.file_name", F.col("_metadata.row_index").alias("row_in_file")
-        )
+        places = "_metadata.file_name", F.col("_metadata.row_index").alias("row_in_file")
+        built = f"{self._built_version()}/rows"
+        return self._patched(lambda path: self._read(path).select("*", *places), built)
 
     def of_customer(self, customer_id: int) -> DataFrame:
-        """One customer's orders, read from just the files that can hold them."""
+        """One customer's orders, read from just the files that can hold them.
+
+        No write moves an order to another customer, so patches are narrowed to the customer too.
+        """
         version = self._built_version()
         ranges = self.spark.read.schema(_RANGES).parquet(f"{version}/ranges")
         covers = F.lit(customer_id).between(F.col("first_customer"), F.col("last_customer"))
         files = [f"{version}/rows/{row.file_name}" for row in ranges.where(covers).collect()]
-        orders = self._read(*files) if files else no_rows(self.spark, ORDERS.schema)
-        return orders_by_customer(orders, customer_id)
+        return self._patched(
+            lambda *paths: orders_by_customer(self._read(*paths), customer_id), *files
+        )
 
 
 def clustered_orders_copy(spark: SparkSession, folder: str) -> ClusteredOrders:
@@ -102,3 +161,17 @@ def active_orders_copy(spark: SparkSession, folder: str) -> ClusteredOrders:
     """Only the open orders, by customer and date from the newest: the filtered index."""
     order = [F.desc_nulls_first("order_date")]
     return ClusteredOrders(spark, f"{folder}/active_orders", order, is_active())
+
+
+def order_copies(spark: SparkSession, folder: str) -> dict[str, ClusteredOrders]:
+    """Both copies of a folder by the name of their layout, whether or not they are built."""
+    return {
+        "clustered": clustered_orders_copy(spark, folder),
+        "active": active_orders_copy(spark, folder),
+    }
+
+
+def update_copies(table: StoredTable, folder: str, earlier: str, changed: DataFrame | None) -> None:
+    """Have each copy that is built in a folder `follow` a write to its orders."""
+    copies = order_copies(table.spark, folder).values()
+    concurrently(table.spark, lambda copy: copy.follow(table, earlier, changed), copies)

@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.operators import constraints
 from dbvitals.operators.inserts import as_stored, defaulted_columns, with_next_ids
-from dbvitals.operators.skew import join_lookup, join_summary, measured
-from dbvitals.shop.database import ShopDatabase
-from dbvitals.shop.layout import active_orders_copy
+from dbvitals.operators.sets import last_per_key
+from dbvitals.operators.skew import join_lookup
+from dbvitals.shop.database import ShopDatabase, traced
+from dbvitals.shop.layout import active_orders_copy, update_copies
 from dbvitals.shop.staging import STAGED_ROW, STATUS_TARGET, batch_violations, is_for, rows_for
-from dbvitals.sources.schemas import ORDER_STATUS, ORDERS, ColumnSpec, Tables, TableSpec
-from dbvitals.sources.scratch import materialize, scratch_scope
+from dbvitals.sources.schemas import ORDER_STATUS, ORDERS, Tables, TableSpec
+from dbvitals.sources.scratch import keep_result, materialize, scratch_scope
 from dbvitals.sources.stored import StoredTable
 
 VIOLATIONS = "batch_id bigint, row_id bigint, rule string, column_name string, value string"
 
-# Stored beside each loaded row, unseen by readers of the table, so that no row is loaded twice.
-_STAGED_ROW_ID = ColumnSpec("row_id", "bigint", nullable=True)
-
 
 def rejections(database: ShopDatabase, target: str) -> StoredTable:
     """The violations for which the last load of a target turned rows away."""
@@ -44,10 +42,11 @@ def load_staged(
     """Insert the staged batches of one table, each whole or not at all.
 
     A batch with one bad row is rejected, and `rejections` says why. Rows that an earlier load
-    inserted are passed over, so the same staging area can be loaded again as it grows.
+    inserted are passed over, so the same staging area can be loaded again as it grows. New orders
+    are added to the sorted copies too.
     """
-    traced = spec.with_column(_STAGED_ROW_ID)
-    table = database.table(traced)
+    table = database.table(traced(spec))
+    earlier, loaded = table.state, None
     rejected = rejections(database, spec.stored_name)
     with scratch_scope(database.spark):
         stored = table.read()
@@ -56,45 +55,53 @@ def load_staged(
         rejected.replace(batch_violations(rows, spec, stored, parents or {}))
 
         bad_batches = rejected.read().select("batch_id").distinct()
-        accepted = measured(join_summary(rows, bad_batches, ["batch_id"], "left_anti"))
-        wants_id = F.col(spec.id_column).isNull()
-        numbered = with_next_ids(
-            accepted.where(wants_id), spec.id_column, ["row_id"], after=[stored, accepted]
-        )
-        table.append(as_stored(accepted.where(~wants_id).unionByName(numbered), traced))
-
-
-def _checked_status_changes(staged_rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct status change, with `is_known` true if its order exists and else null."""
+        accepted = materialize(join_lookup(rows, bad_batches, ["batch_id"], "left_anti"))
+        if not accepted.isEmpty():
+            wants_id = F.col(spec.id_column).isNull()
+            numbered = with_next_ids(
+                accepted.where(wants_id), spec.id_column, ["row_id"], after=[stored, accepted]
+            )
+            complete = as_stored(accepted.where(~wants_id).unionByName(numbered), traced(spec))
+            loaded = table.read_writes([table.append(complete)])
+    if spec is ORDERS:
+        update_copies(table, database.folder, earlier, loaded)
+
+
+def _status_changes(staged_rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each distinct status change with the `stored` order that it is for, or null without one."""
     changes = staged_rows.where(is_for(STATUS_TARGET))
-    changes = measured(changes.select(*STAGED_ROW, "sent_at", "order_id", "status").distinct())
-    known = orders.select("order_id", F.lit(True).alias("is_known"))
+    changes = materialize(changes.select(*STAGED_ROW, "sent_at", "order_id", "status").distinct())
+    known = orders.select("order_id", F.struct("*").alias("stored"))
     return materialize(join_lookup(changes, known, ["order_id"], "left"))
 
 
 def merge_order_status(database: ShopDatabase, staged_rows: DataFrame) -> DataFrame:
-    """Give each stored order the status of its last valid change, and renew the active copy.
+    """Give each stored order the status of its last valid change, in the table and in its copies.
 
-    Invalid changes go to `rejections`. Returns `order_id`, `new_status` and `change_row_id` of
-    the changes that won. The active copy is derived from the merged table, so merging again
-    changes nothing and mends a run that stopped between the two writes.
+    Only the orders whose status changes are written, so merging again writes none, and mends the
+    copies if a run stopped before it reached them. Invalid changes go to `rejections`. Returns
+    `order_id`, `new_status` and `change_row_id` of the changes that won.
     """
-    traced = ORDERS.with_column(_STAGED_ROW_ID)
-    table = database.table(traced)
-    orders = table.read()
-    changes = _checked_status_changes(staged_rows, orders)
-    breaches = constraints.row_breaches(changes, [ORDER_STATUS], [constraints.DOMAIN])
-    breaches.append(constraints.Breach(constraints.FOREIGN_KEY, "order_id", F.isnull("is_known")))
-    invalid = constraints.list_violations(changes, breaches, STAGED_ROW)
-    rejections(database, STATUS_TARGET).replace(invalid)
-
-    valid = changes.where(~constraints.breaks_any(breaches).eqNullSafe(True)).groupBy("order_id")
-    last = valid.agg(F.max(F.struct("sent_at", "row_id", "status")).alias("won"))
-    winners = materialize(
-        last.selectExpr("order_id", "won.status AS new_status", "won.row_id AS change_row_id")
-    )
-    status = F.when(F.isnull("change_row_id"), F.col("status")).otherwise(F.col("new_status"))
-    merged = orders.join(winners, "order_id", "left").withColumn("status", status)
-    table.replace(as_stored(merged, traced))
-    active_orders_copy(database.spark, database.folder).rebuild(table.read())
-    return winners
+    table = database.table(traced(ORDERS))
+    earlier = table.state
+    active_orders_copy(database.spark, database.folder).create(table.read(), earlier)
+
+    def merge() -> DataFrame:
+        changes = _status_changes(staged_rows, table.read())
+        breaches = constraints.row_breaches(changes, [ORDER_STATUS], [constraints.DOMAIN])
+        breaches.append(constraints.Breach(constraints.FOREIGN_KEY, "order_id", F.isnull("stored")))
+        invalid = constraints.list_violations(changes, breaches, STAGED_ROW)
+        rejections(database, STATUS_TARGET).replace(invalid)
+
+        valid = changes.where(~constraints.breaks_any(breaches).eqNullSafe(True))
+        arrival = F.struct("sent_at", "row_id")
+        winners = materialize(last_per_key(valid.withColumn("at", arrival), ["order_id"], "at"))
+        effective = winners.where(~F.col("status").eqNullSafe(F.col("stored.status")))
+        altered = F.col("stored").withField("status", F.col("status")).alias("order")
+        changed = effective.select(altered).select("order.*")
+        if not changed.isEmpty():
+            table.update(changed)
+        update_copies(table, database.folder, earlier, changed)
+        return winners.selectExpr("order_id", "status AS new_status", "row_id AS change_row_id")
+
+    return keep_result(database.spark, merge)

@@ -1,74 +1,96 @@
-"""Before-and-after trials: time a customer's lookup on the plain orders and on a sorted copy."""
+"""Before-and-after trials: measure a customer's lookup on the plain orders and on a sorted copy."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import DEFAULT_AS_OF
+from dbvitals.session import configured
 from dbvitals.shop import orders
 from dbvitals.shop.database import ShopDatabase
 from dbvitals.shop.layout import active_orders_copy, clustered_orders_copy
-from dbvitals.sources.reports import paragraph, report_path, write_report
+from dbvitals.sources.reports import Report, paragraph
 from dbvitals.sources.schemas import ORDERS
-from dbvitals.sources.scratch import checkpoint, materialize
 from dbvitals.telemetry import indexes
 
 
-@dataclass(frozen=True)
-class Phase:
-    """The rows that one lookup gave, and what it cost in time and in orders read."""
+class Scan(NamedTuple):
+    """What a filtered scan of the orders returned, and what it had to read for that."""
 
-    name: str
-    rows: DataFrame
-    seconds: float
+    rows_returned: int
     rows_read: int
     files_opened: int
     bytes_opened: int
 
     def summary(self) -> str:
-        """The phase as a line of the report."""
+        """The figures as part of a report's line."""
         return (
-            f"{self.name}: {self.seconds * 1000:.0f} ms, {self.rows_read} orders read "
+            f"{self.rows_read} orders read, {self.rows_returned} returned and "
+            f"{self.rows_read - self.rows_returned} discarded by the filter, "
             f"from {self.files_opened} file(s) of {self.bytes_opened} bytes"
         )
 
 
+@dataclass(frozen=True)
+class Phase:
+    """The rows that one lookup gave, and what it cost in time and in orders read."""
+
+    name: str
+    rows: DataFrame
+    seconds: float
+    scan: Scan
+
+
+def measure_scan(matching: DataFrame) -> Scan:
+    """Run the very plan of a filter on the orders, and add up the metrics of its file scans."""
+    # An adaptive plan would hide its scans inside stages.
+    with configured(matching.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = matching.select("*")._jdf.queryExecution()
+        returned = execution.toRdd().count()
+    leaves = execution.executedPlan().collectLeaves()
+    metrics = [leaves.apply(number).metrics() for number in range(leaves.size())]
+    scans = [each for each in metrics if each.contains("numFiles")]
+    figures = ("numOutputRows", "numFiles", "filesSize")
+    return Scan(returned, *(sum(scan.apply(name).value() for scan in scans) for name in figures))
+
+
 def run_phase(
     name: str, fetch: Callable[[], DataFrame], finish: Callable[[DataFrame], DataFrame]
 ) -> Phase:
-    """Time a lookup. `fetch` is a filtered scan of orders, and `finish` makes the result of it."""
+    """Time a lookup. `fetch` is a filtered scan of orders, and `finish` makes the result of it.
+
+    The scan is measured in a run of its own first, so the time covers nothing but the lookup.
+    """
+    scan = measure_scan(fetch())
     started = time.perf_counter()
-    matching = fetch()
-    rows = materialize(finish(checkpoint(matching)))
+    rows = finish(fetch())
+    rows.write.save(format="noop", mode="append")
     seconds = time.perf_counter() - started
-    scan = matching._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
-    figures = ("numOutputRows", "numFiles", "filesSize")
-    read = (scan.apply(figure).value() if scan.contains(figure) else 0 for figure in figures)
-    return Phase(name, rows.select(F.lit(name).alias("phase"), "*"), seconds, *read)
-
-
-def _write_trial_report(
-    before: Phase, after: Phase, title: str, index_rows: DataFrame, details: str, path: str
-) -> None:
-    """Write what both phases cost, and under `title` a line with `details` for each index."""
-    opening = [
-        "ORDER LOOKUP BEFORE AND AFTER SORTING BY CUSTOMER",
-        before.summary(),
-        after.summary(),
+    return Phase(name, rows.select(F.lit(name).alias("phase"), "*"), seconds, scan)
+
+
+def _comparison(customer_id: int, before: Phase, after: Phase) -> list[str]:
+    return [
+        f"ORDER LOOKUP FOR CUSTOMER {customer_id}, BEFORE AND AFTER SORTING BY CUSTOMER",
+        *(f"{x.name}: {x.seconds * 1000:.0f} ms, {x.scan.summary()}" for x in (before, after)),
         f"gain: {before.seconds / after.seconds:.1f} times as fast, "
-        f"{before.rows_read - after.rows_read} fewer orders read",
-        title,
+        f"{before.scan.rows_read - after.scan.rows_read} fewer orders read",
     ]
-    head = index_rows.sparkSession.sql("SELECT ? AS text", ["\n".join(opening)])
+
+
+def _write_trial(report: Report, opening: Sequence[str], listed: DataFrame, details: str) -> None:
+    """Write the opening lines, and then a line with `details` for each listed index."""
+    head = report.spark.sql("SELECT ? AS text", ["\n".join(opening)])
     line = paragraph("  instance {instance_id}, {indexname}: " + details)
-    listing = index_rows.select("instance_id", "indexrelid", line.alias("text"))
+    listing = listed.select("instance_id", "indexrelid", line.alias("text"))
     # The opening has no instance, and so sorts first.
-    paragraphs = head.unionByName(listing, allowMissingColumns=True)
-    write_report(paragraphs, ["instance_id", "indexrelid"], path)
+    report.write(head.unionByName(listing, allowMissingColumns=True), ["instance_id", "indexrelid"])
 
 
 def optimise_order_lookup(
@@ -78,7 +100,7 @@ def optimise_order_lookup(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Try a customer's delivered orders on the stored table, then on a freshly sorted copy."""
-    plain = database.table(ORDERS).read()
+    table = database.table(ORDERS)
     copy = clustered_orders_copy(database.spark, database.folder)
 
     def phase(name: str, source: Callable[[], DataFrame]) -> Phase:
@@ -88,25 +110,24 @@ def optimise_order_lookup(
 
     copy.drop()
     database.analyze(ORDERS)
-    before = phase("before", lambda: plain)
+    before = phase("before", table.read)
 
-    copy.create(plain)
+    copy.create(table.read(), table.state)
     database.analyze(ORDERS, "clustered_orders", copy.location)
     after = phase("after", lambda: copy.of_customer(customer_id))
 
-    _write_trial_report(
-        before,
-        after,
-        title=f"Indexes named like {indexes.ORDER_INDEXES}:",
-        index_rows=indexes.indexes_matching(index_stats),
+    _write_trial(
+        Report(database.spark, database.folder, "optimisation", as_of),
+        [*_comparison(customer_id, before, after), f"Indexes named like {indexes.ORDER_INDEXES}:"],
+        indexes.indexes_matching(index_stats),
         details="{idx_scan} scans, {size}",
-        path=report_path(database.folder, "optimisation", as_of),
     )
     return before.rows.unionByName(after.rows)
 
 
 def optimise_order_history(
     shop_orders: DataFrame,
+    source: str,
     shop_customers: DataFrame,
     shop_products: DataFrame,
     index_stats: DataFrame,
@@ -114,13 +135,16 @@ def optimise_order_history(
     customer_id: int = orders.LOOKUP_CUSTOMER,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Try a customer's order history before and after sorting, and build the active copy too."""
+    """Try a customer's order history before and after sorting, and build the active copy too.
+
+    `source` is the state of the orders, which the copies record.
+    """
     spark = shop_orders.sparkSession
     copy = clustered_orders_copy(spark, folder)
 
-    def phase(name: str, source: Callable[[], DataFrame]) -> Phase:
+    def phase(name: str, read: Callable[[], DataFrame]) -> Phase:
         def fetch() -> DataFrame:
-            delivered = orders.orders_by_status(source(), customer_id)
+            delivered = orders.orders_by_status(read(), customer_id)
             return orders.placed_within(delivered, orders.LOOKUP_DAYS, as_of)
 
         def finish(matching: DataFrame) -> DataFrame:
@@ -129,16 +153,42 @@ def optimise_order_history(
         return run_phase(name, fetch, finish)
 
     before = phase("before", lambda: shop_orders)
-    copy.rebuild(shop_orders)
+    copy.rebuild(shop_orders, source)
     after = phase("after", lambda: copy.of_customer(customer_id))
-    active_orders_copy(spark, folder).rebuild(shop_orders)
+    active_orders_copy(spark, folder).rebuild(shop_orders, source)
 
-    _write_trial_report(
-        before,
-        after,
-        title=f"Counters of {indexes.ORDER_LOOKUP_INDEX}:",
-        index_rows=indexes.index_usage(index_stats),
+    _write_trial(
+        Report(spark, folder, "optimisation_history", as_of),
+        [*_comparison(customer_id, before, after), f"Counters of {indexes.ORDER_LOOKUP_INDEX}:"],
+        indexes.index_usage(index_stats),
         details="{idx_scan} scans, {idx_tup_read} entries read, {idx_tup_fetch} rows fetched",
-        path=report_path(folder, "optimisation_history", as_of),
     )
     return before.rows.unionByName(after.rows)
+
+
+def lookup_rows_discarded(
+    shop_orders: DataFrame,
+    source: str,
+    folder: str,
+    customer_id: int = orders.LOOKUP_CUSTOMER,
+    status: str = orders.LOOKUP_STATUS,
+    days: int = orders.LOOKUP_DAYS,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Measure and report the orders that both lookups read in vain, before and after sorting."""
+    spark = shop_orders.sparkSession
+    copy = clustered_orders_copy(spark, folder)
+    copy.rebuild(shop_orders, source)
+    stored = shop_orders.count()
+    lines, rows = [f"READS OF THE LOOKUPS FOR CUSTOMER {customer_id} IN {stored} ORDERS"], []
+    for phase, layout in (("before", shop_orders), ("after", copy.of_customer(customer_id))):
+        by_status = orders.orders_by_status(layout, customer_id, status)
+        lookups = {"status": by_status, "history": orders.placed_within(by_status, days, as_of)}
+        for lookup, matching in lookups.items():
+            scan = measure_scan(matching)
+            lines.append(f"{lookup}, {phase}: {scan.summary()}")
+            rows.append({"lookup": lookup, "phase": phase, "rows_stored": stored} | scan._asdict())
+    text = spark.sql("SELECT ? AS text", ["\n".join(lines)])
+    Report(spark, folder, "rows_discarded", as_of).write(text, ["text"])
+    figures = spark.createDataFrame(pa.Table.from_pylist(rows)).drop("files_opened", "bytes_opened")
+    return figures.withColumn("rows_discarded", F.col("rows_read") - F.col("rows_returned"))

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import DEFAULT_AS_OF, in_utc, instant
-from dbvitals.operators.ordering import number_rows
-from dbvitals.operators.skew import is_small, join_lookup, measured
+from dbvitals.operators.ordering import number_groups, number_rows
+from dbvitals.operators.sets import union_all
+from dbvitals.operators.skew import fits_one_task, join_lookup
+from dbvitals.sources.folders import require_shared_folder
 from dbvitals.sources.schemas import ACTIVE_STATUSES
 
 # The lookup that the shop runs most, and that the before-and-after jobs time.
@@ -16,6 +18,8 @@ LOOKUP_STATUS = "DELIVERED"
 LOOKUP_DAYS = 90
 
 _ORDER_COLUMNS = ("order_id", "order_date", "total_amount", "status")
+_PRODUCT_COLUMNS = ["product_id", "product_name"]
+_CUSTOMER_COLUMNS = ["customer_id", "full_name", "email"]
 HISTORY_COLUMNS = ("position", *_ORDER_COLUMNS, "full_name", "email", "product_name")
 
 
@@ -47,9 +51,10 @@ def placed_within(shop_orders: DataFrame, days: int, as_of: datetime) -> DataFra
     return recent.select("customer_id", "product_id", *_ORDER_COLUMNS)
 
 
-def _number_one_customer(rows: DataFrame, fits_one_task: bool) -> DataFrame:
+def _number_one_customer(rows: DataFrame, are_few: bool) -> DataFrame:
     """Most customers have a handful of orders, for which numbering in slices is a detour."""
-    if not fits_one_task:
+    require_shared_folder(rows.sparkSession)
+    if not are_few:
         return number_rows(rows, _newest_first())
     window = Window.partitionBy("customer_id").orderBy(*_newest_first())
     return rows.withColumn("position", F.row_number().over(window).cast("bigint"))
@@ -57,8 +62,8 @@ def _number_one_customer(rows: DataFrame, fits_one_task: bool) -> DataFrame:
 
 def newest_first(customer_orders: DataFrame) -> DataFrame:
     """One customer's orders with their `position`, from the newest; undated orders come first."""
-    orders = measured(customer_orders)
-    return _number_one_customer(orders, is_small(orders)).select("position", *orders.columns)
+    numbered = _number_one_customer(customer_orders, fits_one_task(customer_orders))
+    return numbered.select("position", *customer_orders.columns)
 
 
 def recent_orders_by_status(
@@ -68,20 +73,23 @@ def recent_orders_by_status(
     return newest_first(orders_by_status(shop_orders, customer_id, status))
 
 
-def _with_names(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    named = join_lookup(orders, products.select("product_id", "product_name"), ["product_id"])
-    buyers = customers.select("customer_id", "full_name", "email")
-    return join_lookup(named, buyers, ["customer_id"])
-
-
 def as_history(
     customer_orders: DataFrame, customers: DataFrame, products: DataFrame, customer_id: int
 ) -> DataFrame:
-    """Some of one customer's orders, numbered from the newest and with the names filled in."""
-    orders = measured(customer_orders)
-    customer = measured(customers.where(F.col("customer_id") == customer_id))
-    history = _with_names(orders, customer, products)
-    return _number_one_customer(history, is_small(orders)).select(*HISTORY_COLUMNS)
+    """Some of one customer's orders, numbered from the newest and with the names filled in.
+
+    The customer is one row, and orders that fit one task are sent to the products, so no large
+    table is shuffled. Only a customer with more orders than that has them stored and sliced.
+    """
+    are_few = fits_one_task(customer_orders)
+    names = products.select(_PRODUCT_COLUMNS)
+    if are_few:
+        named = names.join(F.broadcast(customer_orders), "product_id")
+    else:
+        named = join_lookup(customer_orders, names, ["product_id"])
+    customer = customers.where(F.col("customer_id") == customer_id).select(_CUSTOMER_COLUMNS)
+    history = named.join(F.broadcast(customer), "customer_id")
+    return _number_one_customer(history, are_few).select(*HISTORY_COLUMNS)
 
 
 def customer_order_history(
@@ -106,11 +114,27 @@ def all_customer_order_histories(
     days: int = LOOKUP_DAYS,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """`customer_order_history` for every customer at once."""
+    """`customer_order_history` for every customer at once.
+
+    Orders are numbered before the customers' names widen them, on the partitioning of that join.
+    """
     orders = placed_within(shop_orders.where(F.col("status") == status), days, as_of)
-    histories = _with_names(orders, shop_customers, shop_products)
-    numbered = number_rows(histories, _newest_first(), ["customer_id"])
-    return numbered.select("customer_id", *HISTORY_COLUMNS)
+    orders = orders.where(F.col("customer_id").isNotNull())
+    named = join_lookup(orders, shop_products.select(_PRODUCT_COLUMNS), ["product_id"])
+    buyers = shop_customers.select(_CUSTOMER_COLUMNS)
+    parts = number_groups(named, _newest_first(), ["customer_id"], sized_like=orders)
+    histories = union_all(part.join(buyers, "customer_id") for part in parts)
+    return histories.select("customer_id", *HISTORY_COLUMNS)
+
+
+def orders_by_customer_and_status(shop_orders: DataFrame) -> DataFrame:
+    """For each customer and status: how many `orders`, their total amount, and the newest one."""
+    by_recency = F.struct(-F.unix_micros("order_date"), "order_id")
+    return shop_orders.groupBy("customer_id", "status").agg(
+        F.count("*").alias("orders"),
+        F.sum("total_amount").cast("decimal(38,2)").alias("total_amount"),
+        F.min_by("order_id", by_recency).alias("newest_order_id"),
+    )
 
 
 def active_order_backlog(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFrame:

@@ -244,3 +244,20 @@ merged AS (
     FROM shop_orders o LEFT JOIN winners w USING (order_id))
 SELECT *, coalesce(status IN ('PENDING', 'PROCESSING'), false) AS is_active FROM merged
 """
+
+MAINTAIN_ORDER_LAYOUTS = f"""
+WITH loaded AS ({LOAD_STAGED_ORDERS}),
+winners AS (
+    FROM {staged("order_status")} WHERE status IS NULL OR status IN {STATUSES}
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sent_at DESC, row_id DESC) = 1),
+stages AS (
+    SELECT 'built' AS stage, * FROM shop_orders
+    UNION ALL SELECT 'loaded', * FROM loaded
+    UNION ALL SELECT 'merged', o.* REPLACE (if(w.row_id IS NULL, o.status, w.status) AS status)
+    FROM loaded o LEFT JOIN winners w ON o.order_id = w.order_id)
+SELECT stage, layout, customer_id, status, count(*) AS orders, sum(total_amount) AS total_amount,
+       first(order_id ORDER BY order_date DESC NULLS FIRST, order_id) AS newest_order_id
+FROM stages, (VALUES ('clustered'), ('active')) AS layouts(layout)
+WHERE layout = 'clustered' OR status IN ('PENDING', 'PROCESSING')
+GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from dbvitals.functions.times import DEFAULT_AS_OF
 from dbvitals.operators import constraints
 from dbvitals.operators.inserts import defaulted_columns, with_next_ids
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.skew import join_summary, measured
+from dbvitals.operators.skew import join_lookup
 from dbvitals.session import concurrently
 from dbvitals.sources.schemas import (
     CUSTOMERS,
@@ -22,6 +22,7 @@ from dbvitals.sources.schemas import (
     Tables,
     TableSpec,
 )
+from dbvitals.sources.scratch import materialize
 
 # The tables into which staged rows are inserted, and the target that changes an order's status.
 INSERT_TARGETS = (CUSTOMERS, PRODUCTS, ORDERS)
@@ -135,7 +136,7 @@ def batch_violations(
     found = [constraints.list_violations(rows, breaches, STAGED_ROW)]
     found += constraints.foreign_key_violations(rows, spec, parents, STAGED_ROW)
     for column in (column.name for column in spec.columns if column.unique):
-        colliding = join_summary(rows, _collisions(rows, stored, column), [column])
+        colliding = join_lookup(rows, _collisions(rows, stored, column), [column])
         late = colliding.where("stored_count > 0 OR row_id > first_row_id")
         found.append(late.select(*STAGED_ROW, *constraints.violation(constraints.UNIQUE, column)))
     return union_all(found)
@@ -145,7 +146,7 @@ def rejected_staged_batches(staged_rows: DataFrame, stored: Tables) -> DataFrame
     """The batches that a load would turn away: their size, their bad rows and the rules broken."""
 
     def rejected(spec: TableSpec) -> DataFrame:
-        rows = measured(rows_for(staged_rows, spec).distinct())
+        rows = materialize(rows_for(staged_rows, spec).distinct())
         violations = batch_violations(rows, spec, stored[spec.name], stored)
         faults = violations.groupBy("batch_id").agg(
             F.count_distinct("row_id").alias("bad_rows"),

@@ -4,13 +4,14 @@ import posixpath
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"v(\d+)")
+_GLOB_SYMBOL = re.compile(r"[*?\[\]{}\\]")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -47,19 +48,41 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def shared_folder(spark: SparkSession) -> str:
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few words to a new file. Spark's readers skip it if its name starts with _."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The text of the note in `folder` whose name matches a glob pattern, if there is one."""
+    file_system, location = locate(spark, _GLOB_SYMBOL.sub(r"\\\g<0>", folder) + f"/{pattern}")
+    found = file_system.globStatus(location)
+    if not found:
+        return None
+    with closing(file_system.open(found[0].getPath())) as stream:
+        return stream.readAllBytes().decode()
+
+
+def require_shared_folder(spark: SparkSession) -> str | None:
     """The folder that every executor can reach, which the cluster names in spark.checkpoint.dir.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. Work that needs the folder for some data
+    asks for it whatever the data, so that a small trial fails where the real run would.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dbvitals-"))
-    return context.getCheckpointDir()
+    return folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder, or a temporary one on a single machine that names none."""
+    if not require_shared_folder(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dbvitals-"))
+    return require_shared_folder(spark).rstrip("/")
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:

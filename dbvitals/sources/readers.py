@@ -4,11 +4,14 @@ A delivered table lies at <folder>/<name>.parquet, as one file or as a folder of
 that, the table that jobs have stored in the folder is read, so one job's output is another's input.
 """
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dbvitals.session import concurrently
-from dbvitals.sources.folders import exists, is_folder
+from dbvitals.sources.folders import exists, is_folder, locate
 from dbvitals.sources.schemas import TABLES, TableSpec
 from dbvitals.sources.stored import StoredTable
 
@@ -53,8 +56,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table. Columns beyond the declared ones are ignored."""
     spec = TABLES[name]
     path, is_stored = _checked_source(spark, folder, spec)
-    rows = spark.read.schema(spec.schema).parquet(path, recursiveFileLookup=is_stored)
-    return _as_declared(rows, spec)
+    if is_stored:
+        return StoredTable.of(spark, folder, spec).read()
+    return _as_declared(spark.read.schema(spec.schema).parquet(path), spec)
+
+
+def table_state(spark: SparkSession, folder: str, name: str) -> str:
+    """A text that changes whenever an input table does. No file is opened or listed one by one."""
+    file_system, location = locate(spark, f"{folder}/{name}.parquet")
+    address = file_system.makeQualified(location).toString()
+    if not file_system.exists(location):
+        return f"{address}, {StoredTable.of(spark, folder, TABLES[name]).state}"
+    content = file_system.getContentSummary(location)
+    modified = file_system.getFileStatus(location).getModificationTime()
+    return f"{address}, {content.getFileCount()} file(s), {content.getLength()} bytes, {modified}"
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the files behind `rows`: their names, their total size and the last one's time."""
+    files = sorted(rows.inputFiles())
+    if not files:
+        return f"memory-{rows.semanticHash()}"
+    file_system, last = locate(rows.sparkSession, unquote(files[-1]))
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    described = [*files, str(size), str(file_system.getFileStatus(last).getModificationTime())]
+    return hashlib.sha256("\n".join(described).encode()).hexdigest()
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:

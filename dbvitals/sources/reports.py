@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from dbvitals.functions.text import message, single_line
 from dbvitals.functions.times import run_stamp
-from dbvitals.sources.folders import exists, publishing
+from dbvitals.sources.folders import VersionedFolder, publishing, read_note, write_note
 
-
-def report_path(folder: str, kind: str, as_of: datetime) -> str:
-    """Where a run's report lies, such as <folder>/reports/diagnostic_20250701_000000."""
-    return f"{folder}/reports/{kind}_{run_stamp(as_of)}"
+_ORIGIN = "_origin"
 
 
 def paragraph(*templates: str, **values: Column) -> Column:
@@ -21,27 +18,54 @@ def paragraph(*templates: str, **values: Column) -> Column:
     return F.concat_ws("\n", *(single_line(message(template, **values)) for template in templates))
 
 
-def write_report(paragraphs: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the `text` of each row, of one line or several, in UTF-8 and sorted by `order`.
+class Report:
+    """A run's report, such as <folder>/reports/diagnostic_20250701_000000.
 
-    A report is the record of one run, so one that is already at `path` is left as it is.
+    Writing it again publishes a new version under the same name, and leaves the earlier ones.
     """
-    spark = paragraphs.sparkSession
-    if exists(spark, path):
-        return
-    ordered = paragraphs.repartitionByRange(*order).sortWithinPartitions(*order)
-    with publishing(spark, path) as draft:
-        ordered.select("text").write.mode("append").text(draft)
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` of a report, with a `place` that sorts the lines as they were written."""
-    file_name = F.col("_metadata.file_name")
-    place = F.struct(
-        F.regexp_extract(file_name, r"^part-(\d+)", 1).cast("int").alias("part"),
-        file_name,
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    text = spark.read.text(path, lineSep="\n")
-    return text.select(F.col("value").alias("line"), place.alias("place"))
+
+    def __init__(self, spark: SparkSession, folder: str, kind: str, as_of: datetime):
+        self.spark = spark
+        self._versions = VersionedFolder(spark, f"{folder}/reports/{kind}_{run_stamp(as_of)}")
+
+    @property
+    def location(self) -> str:
+        """The folder with the newest version's files."""
+        return self._versions.current()
+
+    def is_from(self, origin: str) -> bool:
+        """Whether the newest version was written with this `origin`."""
+        return read_note(self.spark, self.location, _ORIGIN) == origin
+
+    def write(
+        self,
+        paragraphs: DataFrame,
+        order: Sequence[str],
+        origin: str = "",
+        split_by: str | None = None,
+    ) -> None:
+        """Write the `text` of each row, of one line or several, in UTF-8 and sorted by `order`.
+
+        The one shuffle that sorts the rows also drops those that repeat a place in the order.
+        `origin` records what the report was made from. Each value of `split_by`, which must lead
+        the order, gets a folder of its own.
+        """
+        ranged = paragraphs.repartitionByRange(*order).dropDuplicates(list(order))
+        lines = ranged.sortWithinPartitions(*order).select("text", *[split_by] if split_by else [])
+        with publishing(self.spark, self._versions.next()) as draft:
+            lines.write.save(draft, "text", mode="append", partitionBy=split_by)
+            write_note(self.spark, f"{draft}/{_ORIGIN}", origin)
+
+    def read(self) -> DataFrame:
+        """Each `line`, with its `block` of a file and a `serial` that counts up by one within it.
+
+        Sorted by those two, the lines are as they were written.
+        """
+        file_name = F.col("_metadata.file_name")
+        part = F.substring_index(F.substring_index(file_name, "-", 2), "-", -1).cast("int")
+        block = F.struct(part.alias("part"), file_name, F.col("_metadata.file_block_start"))
+        return self.spark.read.text(self.location, lineSep="\n").select(
+            F.col("value").alias("line"),
+            block.alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+        )

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbvitals.sources.folders import locate, shared_folder, temporary_folder
+from dbvitals.sources.folders import locate, temporary_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,15 +46,6 @@ def _store(
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Spark's reliable checkpoint, which runs the very plan of `rows` and so fills its metrics."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is materialized in the block when it ends, for work that stores its own result."""

@@ -1,7 +1,8 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 A table is plain Parquet under <path>/<version>/<label>/. Each append publishes one labelled
-folder, and a replacement publishes a new version. A table has one writer at a time.
+folder, and a replacement publishes a new version. An update publishes just the changed rows under
+<version>/_updates/, which reading lays over the others. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,20 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbvitals.sources.folders import VersionedFolder, entries, exists, publishing
+from dbvitals.operators.sets import overlay
+from dbvitals.sources.folders import (
+    VersionedFolder,
+    entries,
+    exists,
+    publishing,
+    read_note,
+    write_note,
+)
 from dbvitals.sources.schemas import TableSpec
 
 FIRST_WRITE = "base"
+# After this many updates a table is rewritten, which keeps reading cheap.
+MAX_UPDATES = 16
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -22,27 +33,41 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class StoredTable:
-    """A table that can be appended to, replaced and read."""
+    """A table that can be appended to, replaced and read, and updated by its `key`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
+        self._key = key
         self._versions = VersionedFolder(spark, path)
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, spec: TableSpec) -> Self:
         """A declared table at its usual place in `folder`."""
-        return cls(spark, f"{folder}/{spec.stored_name}", spec.schema)
+        return cls(spark, f"{folder}/{spec.stored_name}", spec.schema, spec.key)
 
     @property
     def location(self) -> str:
-        """The folder that holds the table's present files, one level down."""
+        """The folder that holds the table's present files, one level down, but for its updates."""
         return self._versions.current()
 
+    @property
+    def state(self) -> str:
+        """A text that changes with every write."""
+        version = self.location.rpartition("/")[2]
+        return f"{version}, {len(self.labels())} write(s), {len(self.updates())} update(s)"
+
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table at present."""
         return entries(self.spark, self.location)
 
+    def updates(self) -> list[str]:
+        """The folders of the updates since the table was last rewritten, oldest first."""
+        return self._update_folders().all()
+
+    def _update_folders(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.location}/_updates")
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was ever completed."""
         return any(exists(self.spark, f"{version}/{label}") for version in self._versions.all())
@@ -52,24 +77,54 @@ class StoredTable:
         location = self.location
         if not exists(self.spark, location):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(location, recursiveFileLookup=True)
+        return overlay(self._read(location), list(map(self._read, self.updates())), self._key)
 
     def read_writes(self, labels: Sequence[str]) -> DataFrame:
         """Only the rows that were appended under these labels, since the last replacement."""
         location = self.location
-        return self.spark.read.schema(self.schema).parquet(*(f"{location}/{x}" for x in labels))
+        return self._read(*(f"{location}/{label}" for label in labels))
+
+    def _read(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give a table its first rows. A table that has been written to is left as it is."""
         if not self.labels():
             self.append(rows, FIRST_WRITE)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. An append whose label was used before is skipped, which makes retries safe."""
+    def append(
+        self, rows: DataFrame, label: str | None = None, greatest_id: int | None = None
+    ) -> str:
+        """Add rows, and return their label. A label used before is skipped, so retries are safe.
+
+        A caller that knows the `greatest_id` that the table will then have can leave it on record.
+        """
         if label and self.has(label):
-            return
-        with publishing(self.spark, f"{self.location}/{label or uuid4().hex}") as draft:
+            return label
+        label = label or uuid4().hex
+        with publishing(self.spark, f"{self.location}/{label}") as draft:
             rows.write.parquet(draft, mode="append")
+            if greatest_id is not None:
+                writes = len(self.labels()) + 1
+                write_note(self.spark, f"{draft}/_greatest_id_of_{writes}", str(greatest_id))
+        return label
+
+    def recorded_greatest_id(self) -> int | None:
+        """The `greatest_id` that the newest append left on record, if it did."""
+        note = read_note(self.spark, self.location, f"*/_greatest_id_of_{len(self.labels())}")
+        return None if note is None else int(note)
+
+    def update(self, rows: DataFrame) -> None:
+        """Let `rows`, one per key, take the place of the stored ones. Only they are written."""
+        with publishing(self.spark, self._update_folders().next()) as draft:
+            rows.write.parquet(draft, mode="append")
+        if len(self.updates()) >= MAX_UPDATES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table with its updates worked in, if it has any."""
+        if self.updates():
+            self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from this very table, its whole content."""

@@ -14,7 +14,7 @@ from dbvitals.shop.layout import active_orders_copy, clustered_orders_copy
 from dbvitals.sources.readers import SourceError
 from dbvitals.sources.schemas import CUSTOMERS, ORDERS
 from tests.comparison import assert_same_rows, run_sql, sql_for
-from tests.rows import NOW, ago, table, values
+from tests.rows import NOW, ago, deliver, report_text, table, values
 
 
 @pytest.fixture
@@ -95,6 +95,8 @@ def test_merging_statuses_twice_changes_nothing_more(spark, database):
     for _ in range(2):
         loading.merge_order_status(database, table(spark, "staged_rows", staged))
         assert values(stored.read(), "status", by="order_id") == [None, "PROCESSING", "PENDING"]
+    [update] = stored.updates()
+    assert values(spark.read.parquet(update), "order_id") == [1, 2] and stored.labels() == ["base"]
     assert set(values(stored.read(), "total_amount")) == {Decimal("9.99")}
     assert values(active_orders_copy(spark, database.folder).read(), "order_id") == [2, 3]
     invalid = loading.rejections(database, "order_status").read()
@@ -112,6 +114,8 @@ def test_a_merge_does_not_make_loaded_orders_load_again(spark, database):
     loading.load_staged(database, ORDERS, staged, parents)
     loading.merge_order_status(database, staged)
     loading.load_staged(database, ORDERS, staged, parents)
+    assert values(spark.table(database.declare(ORDERS)), "status") == ["SHIPPED"]
+    loading.load_staged(database, ORDERS, staged, parents)
     assert values(database.table(ORDERS).read(), "order_id", "status") == [(1, "SHIPPED")]
 
 
@@ -147,10 +151,10 @@ def test_lookups_give_the_same_rows_on_the_sorted_copies(cluster, odd_dir, tmp_p
 def test_a_copy_is_created_once_and_rebuilt_or_dropped_on_request(spark, tmp_path):
     first, second = (table(spark, "shop_orders", [{"customer_id": n}]) for n in (1, 2))
     copy = clustered_orders_copy(spark, str(tmp_path))
-    copy.create(first)
-    copy.create(second)
+    copy.create(first, "one state")
+    copy.create(second, "another")
     assert values(copy.read(), "customer_id") == [1]
-    copy.rebuild(second)
+    copy.rebuild(second, "another")
     assert values(copy.of_customer(2), "customer_id") == [2] and copy.of_customer(1).isEmpty()
     copy.drop()
     assert not copy.exists()
@@ -160,8 +164,7 @@ def test_a_copy_is_created_once_and_rebuilt_or_dropped_on_request(spark, tmp_pat
 
 def test_the_lookup_trial_reports_far_fewer_orders_read(spark, data_root, tmp_path):
     jobs.optimise_order_lookup(spark, str(data_root / "sf0.1"), out_dir=str(tmp_path))
-    parts = sorted((tmp_path / "reports" / "optimisation_20250701_000000").glob("part-*"))
-    text = "".join(part.read_text("utf-8") for part in parts)
+    text = report_text(tmp_path, "optimisation")
     before, after = map(int, re.findall(r"ms, (\d+) orders read", text))
     assert before > 10 * after > 0
     assert re.search(r"instance \d+, idx.orders.*: \d+ scans, \d+ \w+\n$", text)
@@ -170,3 +173,72 @@ def test_the_lookup_trial_reports_far_fewer_orders_read(spark, data_root, tmp_pa
 def test_the_lookup_trial_copes_with_an_unknown_customer(spark, database):
     database.adopt(ORDERS, table(spark, "shop_orders", [{"customer_id": 1}]))
     assert optimisation.optimise_order_lookup(database, table(spark, "index_stats")).isEmpty()
+
+
+@pytest.fixture
+def shop(tmp_path):
+    """Two customers with an order each; one more order and a delivery are staged."""
+    order = {"product_id": 1, "order_date": NOW}
+    amounts = {"quantity": 1, "unit_price": Decimal(2), "total_amount": Decimal(2)}
+    new = {"target_table": "orders", "order_id": 3, "customer_id": 7, "status": "PENDING"}
+    tables = {
+        "shop_orders": [
+            order | {"customer_id": 500, "status": "DELIVERED"},
+            order | {"customer_id": 7, "status": "PENDING"},
+        ],
+        "shop_customers": [{"customer_id": 500}, {"customer_id": 7}],
+        "shop_products": [{}],
+        "staged_rows": [
+            order | amounts | new,
+            {"target_table": "order_status", "order_id": 2, "status": "DELIVERED"},
+        ],
+        "index_stats": [{"indexrelname": "idx_orders_customer_date_status", "idx_scan": 3}],
+    }
+    for name, rows in tables.items():
+        deliver(tmp_path / "shop", name, rows)
+    return str(tmp_path / "shop")
+
+
+def test_the_copies_follow_loads_and_merges_without_being_rebuilt(spark, shop, tmp_path):
+    def looked_up():
+        rows = jobs.orders_by_customer(spark, shop, customer_id=7, copy_dir=out)
+        return values(rows, "order_id", "status")
+
+    out = str(tmp_path)
+    jobs.maintain_order_layouts(spark, shop, out_dir=out)
+    assert looked_up() == [(2, "DELIVERED"), (3, "PENDING")]
+    assert values(jobs.active_order_backlog(spark, shop, copy_dir=out), "oldest_order_id") == [3]
+    assert {path.name for path in tmp_path.glob("*orders/v*")} == {"v000001"}
+
+    database = ShopDatabase(spark, out)
+    database.table(ORDERS).append(table(spark, "shop_orders", [{"order_id": 9, "customer_id": 7}]))
+    with pytest.raises(SourceError, match="outdated"):
+        looked_up()
+    loading.merge_order_status(database, table(spark, "staged_rows"))
+    assert looked_up() == [(2, "DELIVERED"), (3, "PENDING"), (9, None)]
+
+
+def test_each_history_trial_reports_itself_and_builds_both_copies(spark, shop, tmp_path):
+    for customer_id, returned in ((500, 1), (7, 0)):
+        jobs.optimise_order_history(spark, shop, customer_id=customer_id, out_dir=str(tmp_path))
+        text = report_text(tmp_path, "optimisation_history")
+        assert f"CUSTOMER {customer_id}," in text and "date_status: 3 scans" in text
+        assert f"2 orders read, {returned} returned and {2 - returned} discarded" in text
+    assert values(active_orders_copy(spark, str(tmp_path)).read(), "order_id") == [2]
+
+    deliver(tmp_path / "shop", "shop_orders", [{"order_id": 9}])
+    with pytest.raises(SourceError, match="outdated"):
+        jobs.orders_by_status(spark, shop, copy_dir=str(tmp_path))
+
+
+def test_discarded_rows_are_measured_and_reported_for_each_run(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.1")
+    jobs.lookup_rows_discarded(spark, folder, customer_id=100, out_dir=str(tmp_path))
+    measured = jobs.lookup_rows_discarded(spark, folder, out_dir=str(tmp_path)).collect()
+    delivered = run_sql(sql_for(jobs.orders_by_status), folder).num_rows
+    text = report_text(tmp_path, "rows_discarded")
+    assert len(measured) == 4 and "CUSTOMER 500" in text
+    for lookup, phase, stored, returned, read, discarded in measured:
+        assert returned == delivered if lookup == "status" else 0 < returned < delivered
+        assert returned + discarded == read <= (stored if phase == "before" else stored / 2)
+        assert f"{lookup}, {phase}: {read} orders read, {returned} returned" in text

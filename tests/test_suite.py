@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from dbvitals.findings import checks, jobs, report
+from dbvitals.findings import checks, jobs, report, sql
+from dbvitals.findings.log import FindingsLog, findings_of
 from dbvitals.findings.suite import DiagnosticRun
 from dbvitals.operators.constraints import ConstraintError
+from dbvitals.session import configured
+from dbvitals.sources.readers import SourceError
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import NOW, ago, table, values
+from tests.rows import NOW, ago, deliver, report_text, table, values
 
 REPORT = """\
 [1/1] 1. SLOW QUERY ANALYSIS
@@ -26,44 +28,51 @@ REPORT = """\
 [1/2] Most scanned indexes:
 [1/2]   i on t: 0 scans, 16 kB
 [1/3] 3. CACHE HIT RATIO
-[1/3] Table hit ratio: 0.00%
-[1/3] Index hit ratio: 0.00%
-[1/3] Overall: 0.00% [CRITICAL], against a target of 99% or more
+[1/3] Table  Cache Hit Ratio : 0%
+[1/3] Index  Cache Hit Ratio : 0%
+[1/3] Overall Cache Hit      : 0.00% - Status: CRITICAL
+[1/3] Target: >= 99%
 [1/4] 4. TABLE BLOAT
-[1/4] t: 200 live and 50 dead rows, 25.00% bloat, size 0 bytes, last vacuum: Never
-[1/5] 5. QUERY PLANS
-[1/5] Plan 1: SELECT 1
-[1/5]     Seq Scan on t
-[1/5]       Filter: a
-[1/5]   [WARN] Sequential Scan detected on at least one node.
-[1/5] Plan 2: SELECT 2
-[1/5]   Capture failed: no entry
+[1/4] Table: t  Live: 200  Dead: 50  Bloat: 25.00%  Last Vacuum: Never
+[1/5] 5. QUERY PLAN - BEFORE INDEX
+[1/5] Query: SELECT 1
+[1/5] --- EXECUTION PLAN ---
+[1/5] Seq Scan on t
+[1/5]   Filter: a
+[1/5] --- INTERPRETATION ---
+[1/5] [WARN] Sequential Scan detected on at least one node.
+[1/5] Query: SELECT 2
+[1/5] --- EXECUTION PLAN ---
+[1/5] Failed to analyze query plan: no entry
 [1/6] 6. DIAGNOSTIC SUMMARY
 [1/6] CRITICAL | 2
 [1/6] WARN | 4
 [1/7] 7. CRITICAL AND WARN FINDINGS
 [1/7] query_plan_analysis_error | CRITICAL | Failed to analyze query plan: no entry | Validate"""
 
+ROWS = {
+    "statement_stats": [{"query_text": "SELECT a\nFROM t", "calls": 3, "total_exec_time": 1800}],
+    "table_stats": [{"relname": "t", "n_live_tup": 200, "n_dead_tup": 50}],
+    "index_stats": [{"relname": "t", "indexrelname": "i", "index_bytes": 16384}],
+    "table_catalog": [{"tablename": "t"}],
+    "query_plans": [
+        {"query_text": "SELECT 1", "plan_text": "Seq Scan on t\r\n  Filter: a"},
+        {"query_text": "SELECT 2", "error_text": "no\nentry"},
+    ],
+    "diagnostic_log": [{"log_id": 40, "instance_id": 2, "checked_at": ago(days=9)}],
+}
+
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    statement = {"query_text": "SELECT a\nFROM t", "calls": 3, "total_exec_time": 1800}
-    rows = {
-        "statement_stats": [statement],
-        "table_stats": [{"relname": "t", "n_live_tup": 200, "n_dead_tup": 50}],
-        "index_stats": [{"relname": "t", "indexrelname": "i", "index_bytes": 16384}],
-        "table_catalog": [{"tablename": "t"}],
-        "query_plans": [
-            {"query_text": "SELECT 1", "plan_text": "Seq Scan on t\r\n  Filter: a"},
-            {"query_text": "SELECT 2", "error_text": "no\nentry"},
-        ],
-        "diagnostic_log": [{"log_id": 40, "instance_id": 2, "checked_at": ago(days=9)}],
-    }
-    return {name: table(spark, name, content) for name, content in rows.items()}
+    return {name: table(spark, name, content) for name, content in ROWS.items()}
 
 
-def report_text(path):
-    return "".join(part.read_text("utf-8") for part in sorted(Path(path).glob("part-*")))
+@pytest.fixture
+def fleet(tmp_path):
+    for name, content in ROWS.items():
+        deliver(tmp_path / "fleet", name, content)
+    return str(tmp_path / "fleet")
 
 
 def test_a_failed_run_keeps_its_checks_and_a_restart_does_only_the_rest(spark, inputs, tmp_path):
@@ -84,29 +93,32 @@ def test_a_failed_run_keeps_its_checks_and_a_restart_does_only_the_rest(spark, i
     assert not (tmp_path / "reports").exists()
 
     done = [replace(check, analyse=pytest.fail) for check in checks.SUITE]
-    path = run([*done[:4], checks.PLAN_CHECK])
+    written = run([*done[:4], checks.PLAN_CHECK])
     names += ["query_plan_analysis", "query_plan_analysis_error"]
     assert logged() == list(enumerate(names, start=40))
-    assert path == f"{tmp_path}/reports/diagnostic_20250701_000000"
-    text = report_text(path)
+    path = written.location
+    assert path == f"{tmp_path}/reports/diagnostic_20250701_000000/v000001"
+    text = report_text(tmp_path, "diagnostic")
     assert text.startswith(REPORT)
     assert "[2/1] No slow statements found.\n" in text and "[2/6]  | 1\n" in text
 
-    assert run(done) == path and len(logged()) == len(names)
+    assert run(done).location == path and len(logged()) == len(names)
 
     later = run([checks.BLOAT_CHECK], NOW + timedelta(hours=1))
     assert logged()[-1] == (47, "table_bloat_t")
-    assert later.endswith("diagnostic_20250701_010000") and report_text(path) == text
+    assert "diagnostic_20250701_010000" in later.location
+    assert report_text(tmp_path, "diagnostic") == text
 
-    lines = values(report.report_lines(spark, path), "instance_id", "section", "ordinal", "line")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        lines = values(report.report_lines(written), "instance_id", "section", "ordinal", "line")
     assert "".join(f"[{i}/{section}] {line}\n" for i, section, _, line in lines) == text
 
 
 def test_a_single_check_reports_only_its_own_section(spark, inputs, tmp_path):
     run = DiagnosticRun(spark, {"statement_stats": inputs["statement_stats"]}, str(tmp_path))
-    assert run.commit_and_report(checks.slow_query_check(5, 100.0)).isEmpty()
+    assert run.run_alone(checks.slow_query_check(5, 100.0)).isEmpty()
     assert run.log.read().isEmpty()
-    assert report_text(tmp_path / "reports" / "slow_query_20250701_000000") == (
+    assert report_text(tmp_path, "slow_query") == (
         "[1/1] 1. SLOW QUERY ANALYSIS\n[1/1] No slow statements found.\n"
     )
 
@@ -119,10 +131,52 @@ def test_the_fleet_report_has_every_section_and_every_line_of_every_plan(spark,
     expected = f"SELECT instance_id, unnest(range(1, 8)) || '.' AS number FROM ({instances})"
     assert_same_rows(headings, run_sql(expected, odd_dir))
 
-    printed = lines.where("section = 5 AND line LIKE '    %'").select("instance_id", "line")
-    captured = r"""
-        SELECT instance_id,
-               '    ' || replace(unnest(regexp_split_to_array(plan_text, '\r?\n')), chr(13), ' ')
-                   AS line
-        FROM (SELECT DISTINCT * FROM query_plans WHERE error_text IS NULL)"""
-    assert_same_rows(printed, run_sql(captured, odd_dir))
+    of_the_lone_check = f"FROM ({sql.SINGLE_CHECK_REPORTS}) WHERE section = 5 AND ordinal > 0"
+    assert_same_rows(lines.where("section = 5 AND ordinal > 0"), run_sql(of_the_lone_check, odd_dir))
+
+
+def test_jobs_that_share_a_folder_each_get_their_own_report(spark, fleet, tmp_path):
+    def sections(job):
+        return sorted(set(values(job(spark, fleet, out_dir=str(tmp_path)), "section")))
+
+    jobs.detect_table_bloat(spark, fleet, out_dir=str(tmp_path))
+    assert sections(jobs.write_findings_report) == [6, 7]
+    assert sections(jobs.diagnostic_report_text) == [1, 2, 3, 4, 5, 6, 7]
+    assert sections(jobs.write_findings_report) == [6, 7]
+    assert report_text(tmp_path, "diagnostic") == (
+        "[2/6] 6. DIAGNOSTIC SUMMARY\n[2/6]  | 1\n[2/7] 7. CRITICAL AND WARN FINDINGS\n"
+    )
+
+    logged = jobs.full_diagnostic_run(spark, fleet, out_dir=str(tmp_path))
+    assert report_text(tmp_path, "diagnostic").startswith("[1/1] 1. SLOW QUERY ANALYSIS")
+    assert report_text(tmp_path, "bloat").startswith("[1/4] 4. TABLE BLOAT")
+    assert values(logged, "log_id", "check_name")[:4] == [
+        (42, "slow_query_1"),
+        (43, "unused_index"),
+        (44, "cache_hit_ratio"),
+        (45, "table_bloat_t"),
+    ]
+    assert FindingsLog(spark, str(tmp_path)).read().count() == 8
+
+
+def test_other_minimums_are_reported_anew_and_other_data_is_refused(spark, fleet, tmp_path):
+    def analyse(**options):
+        rows = jobs.analyse_slow_queries(spark, fleet, out_dir=str(tmp_path), **options).count()
+        return rows, report_text(tmp_path, "slow_query").splitlines()[-1]
+
+    assert analyse() == (0, "[1/1] No slow statements found.")
+    assert analyse(min_calls=3) == (1, "[1/1] Slow statements logged: 1")
+    assert analyse() == (0, "[1/1] No slow statements found.")
+    deliver(tmp_path / "fleet", "statement_stats", [{"query_id": 2, "calls": 9}])
+    with pytest.raises(SourceError, match="other data than the present statement_stats"):
+        analyse()
+
+
+def test_an_append_does_not_read_the_old_log(spark, inputs, tmp_path):
+    log = FindingsLog(spark, str(tmp_path), inputs["diagnostic_log"])
+    log.append(findings_of(inputs["diagnostic_log"]), ["instance_id"], NOW, "first")
+    # The old files are deliberately corrupted, so that reading any of them would fail.
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_bytes(b"unreadable")
+    log.append(findings_of(inputs["diagnostic_log"]), ["instance_id"], NOW, "second")
+    assert values(log.read_batches(["second"]), "log_id") == [42]
