@@ -1,4 +1,4 @@
-"""Text expressions: statement fingerprints, searches and message templates."""
+"""Text expressions: statement fingerprints, searches, message templates and pieces of SQL."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -15,6 +15,19 @@ _BARE_NUMBER = r"(?<![A-Za-z0-9_$])[0-9]+(?:\.[0-9]+)?"
 # The lookahead rules out most positions before either alternative is tried.
 _VALUE = rf"(?=['0123456789])(?:{_QUOTED_LITERAL}|{_BARE_NUMBER})"
 _IRREGULAR_SPACING = ("  ", "\n", "\t", "\r", "\f", "\v")
+# The reserved words of SQL, which can name a column only in quotes.
+_RESERVED = (
+    "all analyse analyze and any array as asc asymmetric authorization binary both case cast check "
+    "collate collation column concurrently constraint create cross current_catalog current_date "
+    "current_role current_schema current_time current_timestamp current_user default deferrable "
+    "desc distinct do else end except false fetch for foreign freeze from full grant group having "
+    "ilike in initially inner intersect into is isnull join lateral leading left like limit "
+    "localtime localtimestamp natural not notnull null offset on only or order outer overlaps "
+    "placing primary references returning right select session_user similar some symmetric "
+    "system_user table tablesample then to trailing true union unique user using variadic verbose "
+    "when where window with"
+).split()
+_PLAIN_NAME = rf"^(?!(?:{'|'.join(_RESERVED)})\z)[a-z_][a-z0-9_]*\z"
 
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
@@ -55,3 +68,23 @@ def message(template: str, **values: Column) -> Column:
         if name:
             pieces.append((values[name] if name in values else F.col(name)).cast("string"))
     return F.concat_ws("", *pieces)
+
+
+def _enclosed(text: Column, quote: str) -> Column:
+    return F.concat(F.lit(quote), F.replace(text, F.lit(quote), F.lit(2 * quote)), F.lit(quote))
+
+
+def identifier(name: Column) -> Column:
+    """A column's name as SQL, in double quotes where it needs them."""
+    return F.when(name.rlike(_PLAIN_NAME), name).otherwise(_enclosed(name, '"'))
+
+
+def qualified(*columns: str) -> Column:
+    """The quoted, dotted name that these columns make, leaving out a part that is null."""
+    return F.concat_ws(".", *(_enclosed(F.col(column), '"') for column in columns))
+
+
+def in_list(name: Column, values: Column) -> Column:
+    """The SQL condition that a column has one of some texts; null without a column."""
+    listed = F.array_join(F.transform(values, lambda value: _enclosed(value, "'")), ", ")
+    return F.concat(identifier(name), F.lit(" IN ("), listed, F.lit(")"))

@@ -1,190 +1,186 @@
 """Propose indexes from the filters and sorts with which slow statements scan whole tables.
 
-A proposal's key starts with the columns tested for equality. Then come those of the sort above
-the scan, so that the index returns rows in order, and last one column tested for a range.
-
-Tests that are the same in every execution make the index a filtered one instead. These are tests
-for null, and comparisons with a text, such as a status, that all of a statement's captures share.
+A proposal's key starts with the columns that must equal a number, which are mostly ids. Then come
+those of the sort above the scan, so that the index returns rows in order, and one column tested
+for a range. Columns that must equal a text, such as a status, tend to have few values: they come
+last, unless no number leads. A list of texts makes the index a filtered one, if a key is left.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.numbers import rounded
-from dbvitals.functions.text import message
+from dbvitals.functions.text import identifier, in_list, message, qualified
 from dbvitals.operators.ordering import number_rows
-from dbvitals.operators.skew import join_summary
 from dbvitals.operators.snapshots import INSTANCE, latest_snapshot
-from dbvitals.plans.filters import filtered_full_scans
+from dbvitals.plans.filters import LIST, NUMBER, RANGE, TEXT
 from dbvitals.plans.flags import readable_plans
 from dbvitals.plans.history import STATEMENT, newest_capture
-from dbvitals.sources.scratch import materialize
-from dbvitals.telemetry.indexes import APPLICATION_SCHEMA
+from dbvitals.plans.metrics import execution_ms
+from dbvitals.plans.scan_columns import full_scans
+from dbvitals.sources.schemas import Tables
+from dbvitals.sources.scratch import keep_result, materialize
+from dbvitals.telemetry.coverage import TABLE, covering, shape
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS, is_slow
 
-# A full scan is as good as an index on a table this small, or when it keeps more than this share.
-MIN_TABLE_ROWS = 1000
-MAX_KEPT_SHARE = 0.5
-# In fewer captures than this, a text may be the same by chance.
-MIN_CAPTURES_FOR_CONSTANT = 3
-
-_TABLE = ("instance_id", "tablename")
-_PROPOSAL = (*_TABLE, "predicate", "keys")
-
-
-def composite_index_advice(
-    query_plans: DataFrame,
-    statement_stats: DataFrame,
-    table_stats: DataFrame,
-    index_stats: DataFrame,
-    min_calls: int = MIN_CALLS,
-    min_avg_ms: float = MIN_AVG_MS,
-) -> DataFrame:
-    """Index proposals with their DDL, ranked within each instance by the time they should save.
-
-    Only each slow statement's last plan counts, so a statement that has been given its index since
-    asks for nothing. `est_saving_ms` is the part of the statements' cumulative time that their
-    scans spent on rows which they then discarded. `similar_index` is an existing index that is
-    named after the proposal's first column, and may only need extending.
-    """
-    slow = latest_snapshot(
-        statement_stats, ["query_id", "total_exec_time"], is_slow(min_calls, min_avg_ms)
-    )
-    plans = readable_plans(query_plans).select(*STATEMENT, "captured_at", "plan_id", "plan_text")
-    slow_plans = join_summary(plans, slow, STATEMENT)
-    scans = materialize(filtered_full_scans(slow_plans, [*STATEMENT, "total_exec_time"]))
-    wishes = materialize(_wished_indexes(_scans_of_last_plans(scans, plans)))
-
-    served = _fold_prefixes(wishes)
-    proposals = served.groupBy(*_PROPOSAL).agg(
-        F.count_distinct("query_id").alias("statements"),
-        F.sum("saving_ms").alias("est_saving_ms"),
-    )
-    proposals = materialize(join_summary(proposals, _indexable_tables(table_stats), _TABLE))
-
-    similar = _similar_indexes(proposals, index_stats)
-    described = proposals.withColumn("lead", _leading_column()).join(
-        similar, [*_TABLE, "lead"], "left"
-    )
-    order = [F.desc("est_saving_ms"), "tablename", "keys", "predicate"]
-    return number_rows(described, order, INSTANCE, "rank").select(
-        "instance_id",
-        "rank",
-        "schemaname",
-        "tablename",
-        F.array_join("keys", ", ").alias("key_columns"),
-        F.nullif("predicate", F.lit("")).alias("predicate"),
-        "statements",
-        "est_saving_ms",
-        "table_rows",
-        "similar_index",
-        _create_index_statement().alias("ddl"),
-    )
-
-
-def _is_text_equality(test: Column) -> Column:
-    return (test["operator"] == "=") & (test["text"] != "")
-
+SOURCES = (
+    "query_plans",
+    "slow_plans",
+    "plan_schemas",
+    "statement_stats",
+    "table_stats",
+    "index_stats",
+    "index_definitions",
+)
+DEFINITION = ("key_columns", "filter_column", "filter_values")
 
-def _scans_of_last_plans(scans: DataFrame, plans: DataFrame) -> DataFrame:
-    """The scans of each statement's last plan, and whether all its captures use `fixed_texts`."""
-    scanned = [*STATEMENT, "tablename"]
-    compared = scans.withColumn("texts", F.filter("tests", _is_text_equality))
-    is_fixed = F.min("texts") == F.max("texts")
-    is_fixed &= F.count_distinct("plan_id") >= MIN_CAPTURES_FOR_CONSTANT
-    habits = compared.groupBy(scanned).agg(is_fixed.alias("fixed_texts"))
-    last = plans.groupBy(*STATEMENT).agg(newest_capture()["plan_id"].alias("plan_id"))
-    return scans.join(last.select("plan_id"), "plan_id", "left_semi").join(habits, scanned)
 
+@dataclass(frozen=True)
+class AdviceSettings:
+    """Which statements are slow, and which proposals are marked as paying. None is left out.
 
-def _without_direction(key: Column) -> Column:
-    return F.regexp_replace(key, " DESC$", "")
-
-
-def _wished_indexes(scans: DataFrame) -> DataFrame:
-    """For each selective full scan, the `keys` and `predicate` of the index that would serve it."""
+    A full scan is as good as an index on a table with fewer than `min_table_rows`, or when it keeps
+    more than `max_kept_share` of the rows that it reads.
+    """
 
-    def is_fixed(test: Column) -> Column:
-        return test["operator"].ilike("IS %") | (F.col("fixed_texts") & _is_text_equality(test))
+    min_calls: int = MIN_CALLS
+    min_avg_ms: float = MIN_AVG_MS
+    min_table_rows: int = 1000
+    max_kept_share: float = 0.5
 
-    def tested_with(*operators: str) -> Column:
-        tests = F.filter("tests", lambda test: ~is_fixed(test) & test["operator"].isin(*operators))
-        return F.array_distinct(tests["name"])
 
-    def spelt_out(test: Column) -> Column:
-        return F.rtrim(F.concat_ws(" ", test["name"], F.upper(test["operator"]), test["text"]))
+def index_proposals(tables: Tables, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
+    """Every index that a slow full scan asks for, with the evidence for it and its DDL.
 
-    selective = scans.where((F.col("kept_share") <= MAX_KEPT_SHARE) & (F.size("tests") > 0))
-    equal = tested_with("=")
-    ordered = F.filter("sorted_by", lambda key: ~F.array_contains(equal, _without_direction(key)))
-    placed = F.concat(equal, ordered)
-    ranges = tested_with("<", "<=", ">", ">=")
-    unplaced_ranges = F.array_except(ranges, F.transform(placed, _without_direction))
-    keyed = selective.withColumn("keys", F.concat(placed, F.slice(unplaced_ranges, 1, 1)))
+    Evidence comes from all `slow_plans` and from each slow statement's last plan, so a statement
+    that has been given its index since asks for nothing. `est_saving_ms` is the part of their time
+    that the scans spent on rows which they then discarded. It and `kept_share` are null if no scan
+    was measured, and `schemaname` and `table_rows` where they are unknown. `covered_by` is an
+    existing index that could already serve, and `covering_scans` how often that is used.
 
-    # A filter with nothing but fixed tests still needs a key, and its first column will do.
-    keys = F.when(F.size("keys") > 0, F.col("keys")).otherwise(F.slice("tests.name", 1, 1))
-    predicate = F.array_join(F.transform(F.filter("tests", is_fixed), spelt_out), " AND ")
-    saving_ms = rounded(F.expr("total_exec_time * cost_share * (1 - kept_share)"), 2)
-    wishes = keyed.withColumns({"keys": keys, "predicate": predicate, "saving_ms": saving_ms})
-    return wishes.select("query_id", *_PROPOSAL, "saving_ms")
+    A proposal `pays` unless it is covered or the known figures say otherwise. Those that pay are
+    ranked first within their instance, each group by the time that it should save.
+    """
 
+    def assess() -> DataFrame:
+        proposals = materialize(_evidence(_wishes(tables, settings)))
+        sizes = latest_snapshot(tables["table_stats"], ["schemaname", "relname", "n_live_tup"])
+        sizes = sizes.groupBy(*TABLE).agg(F.max("n_live_tup").alias("table_rows"))
+        return _with_cover(proposals, tables).join(sizes, list(TABLE), "left")
 
-def _fold_prefixes(wishes: DataFrame) -> DataFrame:
-    """Replace each key by the longest wished key that begins with it, as that index serves both."""
-    keys = F.col("keys")
-    prefixes = F.transform(keys, lambda _, index: F.slice(keys, 1, index + 1))
-    # An index can be read backwards, so its first column serves in either direction.
-    prefixes = F.array_append(prefixes, F.array(_without_direction(keys[0])))
-    offers = wishes.select(
-        *_TABLE, "predicate", keys.alias("longer"), F.explode(prefixes).alias("keys")
+    assessed = keep_result(tables["query_plans"].sparkSession, assess)
+    is_futile = (F.col("table_rows") < settings.min_table_rows) | (
+        F.col("kept_share") > settings.max_kept_share
     )
-    longest = offers.groupBy(*_PROPOSAL).agg(
-        F.max_by("longer", F.struct(F.size("longer"), "longer")).alias("longer")
+    judged = assessed.withColumn("pays", F.isnull("covered_by") & ~is_futile.eqNullSafe(True))
+    order = [F.desc("pays"), F.desc_nulls_last("est_saving_ms"), *TABLE[1:], *DEFINITION]
+    ranked = number_rows(judged, order, INSTANCE, "rank").withColumns(
+        {
+            "index_columns": F.array_join("key_columns", ", "),
+            "predicate": in_list(F.col("filter_column"), F.col("filter_values")),
+        }
     )
-    return join_summary(wishes, longest, _PROPOSAL).withColumn("keys", F.col("longer"))
-
-
-def _indexable_tables(table_stats: DataFrame) -> DataFrame:
-    """The tables worth indexing. Plans name no schema: take the application's, else the largest."""
-    tables = latest_snapshot(
-        table_stats, ["relid", "schemaname", F.col("relname").alias("tablename"), "n_live_tup"]
+    return ranked.select(
+        "instance_id",
+        "rank",
+        *TABLE[1:],
+        "index_columns",
+        "predicate",
+        "pays",
+        "plans",
+        "scans",
+        "kept_share",
+        "est_saving_ms",
+        "table_rows",
+        "covered_by",
+        "covering_scans",
+        _create_index_statement().alias("ddl"),
+        *DEFINITION,
     )
-    preference = F.struct(F.col("schemaname") == APPLICATION_SCHEMA, "n_live_tup", "schemaname")
-    chosen = tables.groupBy(*_TABLE).agg(F.max(preference).alias("chosen"))
-    sized = chosen.selectExpr(*_TABLE, "chosen.schemaname", "chosen.n_live_tup AS table_rows")
-    return sized.where(F.col("table_rows") >= MIN_TABLE_ROWS)
-
 
-def _leading_column() -> Column:
-    return F.lower(F.replace(_without_direction(F.col("keys")[0]), F.lit('"')))
 
+def _slow_plans(tables: Tables, settings: AdviceSettings) -> DataFrame:
+    """The plans that count, each with the time that it stands for."""
+    slow_enough = is_slow(settings.min_calls, settings.min_avg_ms)
+    slow = latest_snapshot(tables["statement_stats"], ["query_id", "total_exec_time"], slow_enough)
+    captures = readable_plans(tables["query_plans"])
+    last = captures.groupBy(*STATEMENT).agg(newest_capture()["plan_id"].alias("plan_id"))
+    weights = last.join(slow, list(STATEMENT)).selectExpr("plan_id", "total_exec_time AS spent_ms")
+    logged = tables["slow_plans"].withColumn("spent_ms", execution_ms())
+    columns = ["plan_id", "instance_id", "plan_text", "spent_ms"]
+    return captures.join(weights, "plan_id").select(columns).union(logged.select(columns))
+
+
+def _wishes(tables: Tables, settings: AdviceSettings) -> DataFrame:
+    """Each full scan that filters or sorts, with the definition of the index that would serve it."""
+
+    def tested(kind: str) -> Column:
+        return F.filter("columns", lambda column: column["kind"] == kind)
+
+    def sort_key(column: Column) -> Column:
+        key = F.concat_ws(" ", column["column_name"], F.when(column["descending"], "DESC"))
+        return F.struct(column["sort_position"], key.alias("key"))
+
+    def unsorted(kind: str) -> Column:
+        return F.filter(tested(kind), lambda column: column["sort_position"].isNull())
+
+    def orders_rows(column: Column) -> Column:
+        is_constant = column["kind"].isin(NUMBER, TEXT).eqNullSafe(True)
+        return column["sort_position"].isNotNull() & ~is_constant
+
+    numbers, texts = tested(NUMBER)["column_name"], tested(TEXT)["column_name"]
+    in_order = F.sort_array(F.transform(F.filter("columns", orders_rows), sort_key))["key"]
+    middle = F.concat(in_order, F.slice(unsorted(RANGE)["column_name"], 1, 1))
+    keys = F.when(F.size(numbers) > 0, F.concat(numbers, middle, texts))
+    listed = F.get(tested(LIST), 0)
+    more_lists = F.array_except(unsorted(LIST)["column_name"], F.array(listed["column_name"]))
+    keys = F.concat(keys.otherwise(F.concat(texts, middle)), more_lists)
+
+    scans = full_scans(_slow_plans(tables, settings), ["instance_id", "spent_ms"])
+    asking = scans.where(F.size("columns") > 0).distinct().withColumn("keys", keys)
+    has_keys = F.size("keys") > 0
+    definition = {
+        "relname": F.col("relation"),
+        "key_columns": F.when(has_keys, F.col("keys")).otherwise(F.array(listed["column_name"])),
+        "filter_column": F.when(has_keys, listed["column_name"]),
+        "filter_values": F.when(has_keys, listed["elements"]),
+    }
+    schemas = tables["plan_schemas"].distinct()
+    return asking.withColumns(definition).join(schemas, ["plan_id", "node_no"], "left")
+
+
+def _evidence(wishes: DataFrame) -> DataFrame:
+    rows_read = F.col("rows_kept") + F.col("rows_removed")
+    wasted_ms = F.col("spent_ms") * F.col("cost_share") * F.try_divide("rows_removed", rows_read)
+    return wishes.groupBy(*TABLE, *DEFINITION).agg(
+        F.count_distinct("plan_id").alias("plans"),
+        F.count("*").alias("scans"),
+        F.try_divide(F.sum("rows_kept"), F.sum(rows_read)).alias("kept_share"),
+        F.sum(rounded(wasted_ms, 2)).alias("est_saving_ms"),
+    )
 
-def _similar_indexes(proposals: DataFrame, index_stats: DataFrame) -> DataFrame:
-    """For each table and `lead` column, an existing index that is named after that column.
 
-    The statistics do not list an index's columns. Its name mostly does, after the table's name,
-    so each run of words from there on is a guess at its first column.
-    """
-    existing = latest_snapshot(index_stats, [F.col("relname").alias("tablename"), "indexrelname"])
-    existing = join_summary(existing, proposals.select(*_TABLE).distinct(), _TABLE, "left_semi")
-    after_table = F.split_part(
-        F.lower("indexrelname"), F.concat(F.lower("tablename"), F.lit("_")), F.lit(-1)
-    )
-    words = F.split(after_table, "_")
-    guesses = F.transform(words, lambda _, index: F.array_join(F.slice(words, 1, index + 1), "_"))
-    named = existing.withColumn("lead", F.explode(guesses))
-    return named.groupBy(*_TABLE, "lead").agg(F.min("indexrelname").alias("similar_index"))
+def _with_cover(proposals: DataFrame, tables: Tables) -> DataFrame:
+    shaped = proposals.withColumn("shape", shape())
+    existing = tables["index_definitions"].where("is_valid").groupBy(shape().alias("shape"))
+    covers = covering(shaped, existing.agg(F.min("indexrelid").alias("covered_by")))
+    lowest = covers.groupBy("shape").agg(F.min("covered_by").alias("covered_by"))
+    usage = latest_snapshot(tables["index_stats"], ["indexrelid", "idx_scan"])
+    usage = usage.toDF("instance_id", "covered_by", "covering_scans")
+    covered = shaped.join(lowest, "shape", "left").drop("shape")
+    return covered.join(usage, ["instance_id", "covered_by"], "left")
 
 
 def _create_index_statement() -> Column:
-    def quoted(name: str) -> Column:
-        return F.replace(F.col(name), F.lit('"'), F.lit('""'))
+    def quoted(key: Column) -> Column:
+        name = identifier(F.regexp_replace(key, r" DESC\z", ""))
+        return F.concat_ws(" ", name, F.when(key.endswith(" DESC"), "DESC"))
 
     return message(
-        'CREATE INDEX CONCURRENTLY ON "{schema}"."{table}" ({keys}){where};',
-        schema=quoted("schemaname"),
-        table=quoted("tablename"),
-        keys=F.array_join("keys", ", "),
-        where=F.when(F.col("predicate") != "", message(" WHERE {predicate}")),
+        "CREATE INDEX CONCURRENTLY ON {table} ({keys}){where};",
+        table=qualified("schemaname", "relname"),
+        keys=F.array_join(F.transform("key_columns", quoted), ", "),
+        where=F.concat(F.lit(" WHERE "), F.col("predicate")),
     )

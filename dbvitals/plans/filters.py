@@ -1,78 +1,144 @@
-"""What each full scan is asked for: the columns that its filter tests, and the order it must give.
+"""The conditions in the text of a plan's filter that an index could serve.
 
-Only tests on plain columns are picked up. One on an expression, such as lower(name), is not.
+These are the parts that are joined by AND, outside any OR or NOT, and that compare a plain column
+with a value. Casts and parentheses make no difference.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dbvitals.functions.text import first_match
-from dbvitals.plans.nodes import Node, node_texts
-from dbvitals.plans.scans import is_full_scan
-
-_TEXT = r"(?:'[^']*+')++"
-# A column as plans print it, perhaps after a table's alias. Group 1 is its name.
-_COLUMN = r'(?:\w+\.)?([\p{L}_][\p{L}\w$]*|"[^"]+")'
-# The start of a test on a column, such as "(a.status " or "((status)::text ".
-_TESTED = rf"(?<![\w(])\(+{_COLUMN}(?:\)::[a-z ]+?)? "
-_SORT_KEY = rf"(?i)^{_COLUMN}( DESC)?\z"
-
-
-def _detail(text: Column, label: str) -> Column:
-    return first_match(text, rf"(?i)\n *{label}: ([^\r\n]*)")
-
-
-def _tests(condition: Column) -> Column:
-    """The tests of a filter as structs of `name`, `operator` and any quoted `text` after it."""
-    # Quoted text is matched as an alternative, so that nothing inside it is taken for a test.
-    pattern = rf"(?i){_TESTED}(=|[<>]=?|IS (?:NOT )?NULL)(?=[ )])(?: ({_TEXT}))?|{_TEXT}"
-    groups = (F.regexp_extract_all(condition, F.lit(pattern), number) for number in (1, 2, 3))
-    found = F.arrays_zip(*groups).cast("array<struct<name string, operator string, text string>>")
-    return F.sort_array(F.filter(found, lambda test: test["name"] != ""))
-
-
-def _plain_sort_keys(sort_key: Column) -> Column:
-    """The columns of a sort, such as 'created_at DESC'; none if it sorts by an expression."""
-
-    def plain(key: Column) -> Column:
-        direction = F.upper(F.regexp_extract(key, _SORT_KEY, 2))
-        return F.concat(F.regexp_extract(key, _SORT_KEY, 1), direction)
-
-    keys = F.split(sort_key, ", ")
-    all_plain = F.forall(keys, lambda key: key.rlike(_SORT_KEY))
-    return F.when(all_plain, F.transform(keys, plain)).otherwise(F.array())
-
-
-def filtered_full_scans(plans: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row for each full scan whose filter is made of tests that must all hold.
-
-    Beside `plan_id`, `node_no` and `keep` it has the scan's `tablename`, its `tests`, the columns
-    that its output is `sorted_by`, the `kept_share` of the rows that it read, and its `cost_share`
-    of the plan.
-    """
-    texts = F.col("texts")
-
-    def describe(text: Column, index: Column) -> Column:
-        scan, top = Node(text), Node(texts[0])
-        # A sort has one child, so it comes just before the scan, or before the scan's Gather.
-        gathered = Node(F.get(texts, index - 1)).node_type.ilike("Gather")
-        sort = F.get(texts, index - F.when(gathered, 2).otherwise(1))
-        rows_read = scan.actual_rows.cast("double") + scan.rows_removed
-        fields = F.struct(
-            (index + 1).alias("node_no"),
-            scan.relation.alias("tablename"),
-            _detail(text, "Filter").alias("condition"),
-            _detail(sort, "Sort Key").alias("sort_key"),
-            F.try_divide(scan.actual_rows, rows_read).alias("kept_share"),
-            F.least(F.try_divide(scan.total_cost, top.total_cost), F.lit(1.0)).alias("cost_share"),
+# The kinds of condition, from the one that narrows a search most.
+NUMBER, TEXT, LIST, RANGE = KINDS = ("number", "text", "list", "range")
+
+NAME = r'(?:(?:"[^"]*+")++|[\p{L}_][\p{L}\p{N}_$]*+)'
+_LITERAL = r"(?:'[^']*+')++"
+_CAST = (
+    rf"::{NAME}(?:\.{NAME})?(?: varying| precision)?(?:\([0-9, ]++\))?"
+    r"(?: with(?:out)? time zone)?(?:\[\])*+"
+)
+_DIGITS = r"[0-9]++(?:\.[0-9]*+)?(?:e[+-]?[0-9]++)?"
+# A function's name and its opening parenthesis are one token, which sets it apart from a column.
+_TOKEN = (
+    rf"(?i){_LITERAL}|{_CAST}|(?:AND|OR|NOT|ANY|ALL)(?![\p{{L}}\p{{N}}_$])|\$?{_DIGITS}"
+    rf"|{NAME}(?:\.{NAME})*+\(?|[<>=!~@&|]++|\S"
+)
+_CONSTANT_WORD = r"(?:ANY|ARRAY|TRUE|FALSE|NULL|INTERVAL|CURRENT_\w+|LOCALTIME(?:STAMP)?)\z"
+_COLUMN = rf"(?i)^(?!{_CONSTANT_WORD})(?:{NAME}\.)*+({NAME})\z"
+_NUMERAL = rf"(?i)^'?[+-]?{_DIGITS}'?\z"
+_ELEMENT = r'"(?:[^"\\]++|\\.)*+"|[^,\s](?:[^,]*[^,\s])?'
+
+_SPANS = "array<struct<first: int, last: int>>"
+# An open group: where its present part began, the conjuncts of its finished parts, those of a
+# group that is so far all of the present part, and whether it has an OR.
+_GROUP = f"struct<first: int, found: {_SPANS}, inner: {_SPANS}, has_or: boolean>"
+
+
+def unquoted(name: Column) -> Column:
+    """An identifier without its double quotes."""
+    return F.replace(F.regexp_replace(name, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
+def tokens_of(condition: Column) -> Column:
+    """The tokens of a filter but for its casts, within one more pair of parentheses."""
+    tokens = F.regexp_extract_all(F.concat(F.lit("("), condition, F.lit(")")), F.lit(_TOKEN), 0)
+    return F.filter(tokens, lambda token: ~token.startswith("::"))
+
+
+def conditions_of(tokens: Column) -> Column:
+    """Each usable condition's `column_name`, `kind` and sorted `elements`; none if unbalanced."""
+
+    def bare_tokens(span: Column) -> Column:
+        part = F.slice(tokens, span["first"] + 1, span["last"] - span["first"] + 1)
+        return F.filter(part, lambda token: ~token.isin("(", ")", "[", "]", ","))
+
+    parts = F.transform(_conjuncts(tokens), bare_tokens)
+    found = F.filter(F.transform(parts, _comparison), lambda each: each["kind"].isNotNull())
+    return F.when(_is_balanced(tokens), found).otherwise(F.array())
+
+
+def _opens(token: Column) -> Column:
+    return token.endswith("(") | (token == "[")
+
+
+def _closes(token: Column) -> Column:
+    return token.isin(")", "]")
+
+
+def _is_balanced(tokens: Column) -> Column:
+    """Whether every quote is closed, and the outermost parenthesis by the last token only."""
+
+    def step(depth: Column, token: Column) -> Column:
+        change = F.when(_opens(token), 1).when(_closes(token), -1).otherwise(0)
+        return F.when((depth > 0) & ~token.isin("'", '"'), depth + change)
+
+    return F.aggregate(F.slice(tokens, 2, F.size(tokens)), F.lit(1), step) == 0
+
+
+def _conjuncts(tokens: Column) -> Column:
+    """The first and last token of each part that must hold, from one pass with a stack of groups."""
+
+    def group(first: Column, found: Column, inner: Column, has_or: Column) -> Column:
+        return F.array(F.struct(first, found, inner, has_or).cast(_GROUP))
+
+    def opened(first: Column) -> Column:
+        return group(first, F.array(), F.lit(None), F.lit(False))
+
+    def step(stack: Column, place: Column) -> Column:
+        token, top, outer = tokens[place], stack[0], F.get(stack, 1)
+        span = F.array(F.struct(top["first"], place - 1)).cast(_SPANS)
+        found = F.concat(top["found"], F.coalesce(top["inner"], span))
+        is_or = F.upper(token) == "OR"
+        next_part = group(place + 1, found, F.lit(None), top["has_or"] | is_or)
+        # While a group is open, an empty `inner` marks that it began the part around it.
+        began_part = F.when((token == "(") & (top["first"] == place), F.array())
+        extended = group(top["first"], top["found"], began_part, top["has_or"])
+        inner = F.when(top["has_or"], outer["inner"]).when(outer["inner"].isNotNull(), found)
+        closed = group(outer["first"], outer["found"], inner, outer["has_or"])
+        below, further_below = (F.slice(stack, start, F.size(stack)) for start in (2, 3))
+        return (
+            F.when(_opens(token), F.concat(opened(place + 1), extended, below))
+            .when(_closes(token), F.concat(closed, further_below))
+            .when(is_or | (F.upper(token) == "AND"), F.concat(next_part, below))
+            .otherwise(F.concat(extended, below))
         )
-        return F.when(is_full_scan(scan.node_type), fields)
-
-    trees = plans.withColumn("texts", node_texts(F.col("plan_text")))
-    scans = trees.select("plan_id", *keep, F.inline(F.array_compact(F.transform(texts, describe))))
-    has_alternatives = F.regexp_replace("condition", _TEXT, "").rlike(r"(?i) OR |NOT \(")
-    conjunctive = scans.where(~has_alternatives).distinct()
-    parsed = {"tests": _tests(F.col("condition")), "sorted_by": _plain_sort_keys(F.col("sort_key"))}
-    return conjunctive.withColumns(parsed).drop("condition", "sort_key")
+
+    places = F.sequence(F.lit(0), F.size(tokens) - 1)
+    return F.aggregate(places, opened(F.lit(0)), step, lambda stack: stack[0]["inner"])
+
+
+def _comparison(part: Column) -> Column:
+    column, operator, value = F.get(part, 0), F.get(part, 1), F.slice(part, 3, F.size(part))
+    has_column = F.exists(value, lambda token: token.rlike(_COLUMN))
+    is_any, elements = F.upper(F.get(part, 2)) == "ANY", _elements(F.slice(part, 4, F.size(part)))
+    only_numerals = F.forall(elements, lambda element: element.rlike(_NUMERAL))
+    kind = (
+        F.when(~column.rlike(_COLUMN) | has_column | (F.size(part) < 3), None)
+        .when(operator.isin("<", "<=", ">", ">="), RANGE)
+        .when(operator != "=", None)
+        .when(is_any, F.when(only_numerals, NUMBER).when(~only_numerals, LIST))
+        .when(F.array_join(value, "").rlike(_NUMERAL), NUMBER)
+        .otherwise(TEXT)
+    )
+    return F.struct(
+        unquoted(F.regexp_extract(column, _COLUMN, 1)).alias("column_name"),
+        kind.alias("kind"),
+        F.sort_array(F.array_distinct(elements)).alias("elements"),
+    )
+
+
+def _elements(listed: Column) -> Column:
+    """The values in the tokens of '{a,"b c"}' or of ARRAY['a', 'b c']; null for anything else."""
+
+    def text_of(literal: Column) -> Column:
+        return F.replace(F.regexp_replace(literal, r"^'|'\z", ""), F.lit("''"), F.lit("'"))
+
+    def unescaped(element: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(element, r'^"|"\z', ""), r"\\(.)", "$1")
+
+    first, rest = F.get(listed, 0), F.slice(listed, 2, F.size(listed))
+    inside = F.regexp_replace(text_of(first), r"^\{|\}\z", "")
+    braced = F.transform(F.regexp_extract_all(inside, F.lit(_ELEMENT), 0), unescaped)
+    is_array = (F.upper(first) == "ARRAY") & F.forall(rest, lambda token: token.rlike("^['0-9]"))
+    return F.when(first.startswith("'{") & (F.size(listed) == 1), braced).when(
+        is_array, F.transform(rest, text_of)
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.ordering import with_previous
-from dbvitals.operators.skew import join_lookup, measured
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import latest_snapshot
 from dbvitals.plans.flags import access_path, plan_flags, readable_plans
 from dbvitals.plans.metrics import execution_ms
@@ -72,7 +72,7 @@ def slow_queries_with_plans(
 ) -> DataFrame:
     """Every slow statement with the last plan captured up to the time of its snapshot, if any."""
     columns = ["query_id", mean_ms().alias("avg_ms"), F.col("captured_at").alias("snapshot_at")]
-    slow = measured(latest_snapshot(statement_stats, columns, is_slow(min_calls, min_avg_ms)))
+    slow = latest_snapshot(statement_stats, columns, is_slow(min_calls, min_avg_ms))
     captures = plan_flags(readable_plans(query_plans)).select(
         *STATEMENT, "captured_at", "plan_id", access_path().alias("access_path")
     )

@@ -1,9 +1,15 @@
 """Plan jobs. Each reads its tables from `data_dir` and returns its result."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dbvitals.plans import advice, flags, history, metrics, nodes, scans
+from dbvitals.functions.times import DEFAULT_AS_OF
+from dbvitals.plans import advice, flags, history, maintenance, metrics, nodes, scan_columns, scans
+from dbvitals.plans.advice import AdviceSettings
+from dbvitals.sources.folders import output_folder
 from dbvitals.sources.readers import read_table, read_tables
+from dbvitals.sources.reports import Report
 
 
 def plan_interpretation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,40 @@ def slow_queries_with_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.slow_queries_with_plans(**tables)
 
 
-def composite_index_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose composite and filtered indexes for the full scans of slow statements."""
-    sources = ("query_plans", "statement_stats", "table_stats", "index_stats")
-    return advice.composite_index_advice(**read_tables(spark, data_dir, *sources))
+def plan_scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the columns by which each full scan is filtered and sorted."""
+    tables = read_tables(spark, data_dir, "query_plans", "slow_plans")
+    return scan_columns.plan_scan_columns(**tables)
+
+
+def composite_index_advice(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_calls: int = AdviceSettings.min_calls,
+    min_avg_ms: float = AdviceSettings.min_avg_ms,
+    min_table_rows: int = AdviceSettings.min_table_rows,
+    max_kept_share: float = AdviceSettings.max_kept_share,
+) -> DataFrame:
+    """Propose composite and filtered indexes for the full scans of slow statements.
+
+    Every proposal is returned. It is marked as one that `pays` unless an index already covers it,
+    its table has fewer than `min_table_rows`, or its scans keep more than `max_kept_share`.
+    """
+    settings = AdviceSettings(min_calls, min_avg_ms, min_table_rows, max_kept_share)
+    tables = read_tables(spark, data_dir, *advice.SOURCES)
+    return advice.index_proposals(tables, settings).drop(*advice.DEFINITION)
+
+
+def fleet_maintenance_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write each instance's script of indexes to create and to drop, and tables to vacuum."""
+    plan = maintenance.maintenance_plan(read_tables(spark, data_dir, *advice.SOURCES))
+    scripts = Report(spark, output_folder(spark, out_dir), "maintenance", as_of)
+    maintenance.write_scripts(plan, scripts)
+    return plan

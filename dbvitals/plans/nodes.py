@@ -89,6 +89,11 @@ class Node:
         """What the node works on: a table, or an index in the case of a bitmap index scan."""
         return self._word_after("on")
 
+    @property
+    def alias(self) -> Column:
+        """The name by which the rest of the plan refers to the node's table, if it has its own."""
+        return self._word_after("on +[^ ]+")
+
     @property
     def total_cost(self) -> Column:
         """The planner's cost of the node and all below it."""
@@ -172,8 +177,8 @@ def node_rows(query_plans: DataFrame, keep: Sequence[str], fields: Sequence[str]
 
 def plan_nodes(query_plans: DataFrame) -> DataFrame:
     """One row per node of every plan, with its parent, estimates and measurements."""
-    plans = readable_plans(query_plans).select("plan_id", "plan_text").distinct()
-    trees = plans.withColumn("text", node_lines(F.col("plan_text")))
+    lines = node_lines(F.col("plan_text")).alias("text")
+    trees = readable_plans(query_plans).select("plan_id", lines).distinct()
     trees = trees.withColumn("parent_no", parent_numbers(F.col("text")))
     nodes = trees.select(
         "plan_id", F.posexplode(F.arrays_zip("text", "parent_no")).alias("index", "node")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dbvitals.functions.numbers import wide
 from dbvitals.operators.graphs import connected_components
 from dbvitals.operators.ordering import number_rows
-from dbvitals.operators.skew import join_summary, measured
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import INSTANCE
 from dbvitals.plans.flags import readable_plans
 from dbvitals.plans.nodes import Node, node_lines, node_rows
@@ -91,8 +91,8 @@ def table_join_groups(query_plans: DataFrame) -> DataFrame:
         "instance_id", "neighbour", F.explode_outer("tables").alias("node")
     )
     components = connected_components(edges.where(F.col("node").isNotNull()), INSTANCE)
-    members = measured(components.toDF(*_TABLE, "group_name"))
+    members = components.toDF(*_TABLE, "group_name")
 
     group = ["instance_id", "group_name"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("group_size"))
-    return join_summary(members, sizes, group).select(*_TABLE, "group_name", "group_size")
+    return join_lookup(members, sizes, group).select(*_TABLE, "group_name", "group_size")

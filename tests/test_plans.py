@@ -1,17 +1,7 @@
-"""Plan trees and index advice. The plans are made up for the tests."""
+"""Plan trees. The plans are made up for the tests."""
 
-from decimal import Decimal
-
-from dbvitals.plans import jobs
-from dbvitals.plans.advice import composite_index_advice
 from dbvitals.plans.nodes import plan_critical_path, plan_nodes
-from tests.rows import ago, table, values
-
-
-def node(depth, label, ms="1.0", loops=1, rows=10):
-    arrow = " " * (6 * depth - 4) + "->  " if depth else ""
-    measured = f"(actual time=0.0..{ms} rows={rows} loops={loops})" if ms else "(never executed)"
-    return f"{arrow}{label}  (cost=0.00..50.00 rows=3 width=8) {measured}"
+from tests.rows import node, table, values
 
 
 def plan(spark, *lines):
@@ -51,83 +41,3 @@ def test_critical_path_has_no_limit_on_depth_or_width(spark):
     wide = [node(300, f"Seq Scan on slice_{n}", ms=str(n + 1)) for n in range(2000)]
     found = plan_critical_path(plan(spark, *deep, *wide))
     assert values(found, "path_length", "leaf_relation") == [(301, "slice_1999")]
-
-
-def scan(name, condition, sort_key=None, removed=990):
-    lines = [node(0, "Sort"), f"  Sort Key: {sort_key}"] if sort_key else []
-    lines.append(node(1 if sort_key else 0, f"Seq Scan on {name} o"))
-    return "\n".join([*lines, f"    Filter: {condition}", f"    Rows Removed by Filter: {removed}"])
-
-
-def advise(spark, captures, index_names=()):
-    """Advice for statements of 1000 ms in all, on the large table t and the small table tiny."""
-    plans = [{"query_id": n} | capture for n, capture in enumerate(captures, start=1)]
-    tables = [{"relname": "t", "n_live_tup": 10**6}, {"relname": "tiny", "n_live_tup": 50}]
-    return composite_index_advice(
-        table(spark, "query_plans", plans),
-        table(spark, "statement_stats", [{"calls": 5, "total_exec_time": 1000}] * len(plans)),
-        table(spark, "table_stats", tables),
-        table(spark, "index_stats", [{"relname": "t", "indexrelname": n} for n in index_names]),
-    )
-
-
-def test_advice_orders_equality_then_sort_then_range_and_folds_prefixes(spark):
-    texts = [
-        scan("t", "((amount > 5) AND ((o.status)::text = '(b = 1)'::text))", "o.placed DESC"),
-        scan("t", "(status = ANY ('{A,B}'::text[]))"),
-        scan("t", "((closed is null) and (owner_id = 7))"),
-    ]
-    advice = advise(spark, [{"plan_text": text} for text in texts], ["idx_t_owner_id", "t_pkey"])
-    assert values(advice, "key_columns", "statements", "est_saving_ms", by="rank") == [
-        ("status, placed DESC, amount", 2, Decimal(1980)),
-        ("owner_id", 1, Decimal(990)),
-    ]
-    assert values(advice, "similar_index", "ddl", by="rank")[1] == (
-        "idx_t_owner_id",
-        'CREATE INDEX CONCURRENTLY ON "public"."t" (owner_id) WHERE closed IS NULL;',
-    )
-
-
-def test_a_text_that_never_varies_makes_a_filtered_index(spark):
-    def captures(query_id, column, statuses):
-        tests = (f"(({column} = {n}) AND (status = '{s}'::text))" for n, s in enumerate(statuses))
-        return [{"query_id": query_id, "plan_text": scan("t", text)} for text in tests]
-
-    fixed = captures(1, "a", ["NEW OR OPEN"] * 3)
-    varying = captures(2, "b", ["OPEN", "DONE", "OPEN"])
-    rare = captures(3, "c", ["OPEN"] * 2)
-    assert values(advise(spark, fixed + varying + rare), "key_columns", "predicate") == [
-        ("a", "status = 'NEW OR OPEN'"),
-        ("b, status", None),
-        ("c, status", None),
-    ]
-
-
-def test_no_advice_where_an_index_would_not_help(spark):
-    captures = [
-        {"plan_text": scan("t", "(a = 1)", removed=5)},
-        {"plan_text": scan("tiny", "(a = 1)")},
-        {"plan_text": scan("t", "((a = 1) OR (b = 2))")},
-        {"plan_text": scan("t", "(lower((a)::text) = 'x'::text)")},
-        {"plan_text": scan("t", "(a = 1)"), "query_id": 99},
-        {"plan_text": scan("t", "(fixed_since = 1)"), "query_id": 6, "captured_at": ago(days=1)},
-        {"plan_text": node(0, "Index Scan using i on t"), "query_id": 6},
-    ]
-    assert advise(spark, captures).isEmpty()
-
-
-def test_advice_from_damaged_and_repeated_captures(cluster):
-    whole = scan("t", "((a = 1) AND (b > 2))")
-    texts = [whole.lower(), whole.replace("\n", "\r\n"), whole[:-45], whole[:20], "", None]
-    captures = [{"plan_id": n, "query_id": n, "plan_text": t} for n, t in enumerate(texts, start=1)]
-    assert values(advise(cluster, captures * 2), "key_columns", "statements", "est_saving_ms") == [
-        ("a, b", 2, Decimal(1980))
-    ]
-
-
-def test_advice_on_the_sample_tables_is_ranked_by_saving(spark, data_dir):
-    advice = jobs.composite_index_advice(spark, data_dir).toPandas()
-    assert advice.key_columns.str.contains(",").any() and advice.predicate.notna().any()
-    for _, proposals in advice.sort_values("rank").groupby("instance_id"):
-        assert list(proposals["rank"]) == list(range(1, len(proposals) + 1))
-        assert proposals.est_saving_ms.is_monotonic_decreasing and proposals.ddl.is_unique
