@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.times import DEFAULT_AS_OF, MICROS_PER_DAY, in_utc, instant
-from dbvitals.operators.skew import join_summary
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import INSTANCE, latest_times
 
 
@@ -29,7 +29,7 @@ def fit_read_cost(query_log: DataFrame, min_executions: int = 30) -> DataFrame:
     lines = ends.selectExpr(
         "instance_id", "origin", "tip.hit - origin.hit AS run", "tip.read - origin.read AS rise"
     )
-    placed = join_summary(usable, lines, INSTANCE).selectExpr(
+    placed = join_lookup(usable, lines, INSTANCE).selectExpr(
         *usable.columns,
         "run",
         "rise",
@@ -89,7 +89,7 @@ def forecast_table_growth(
         F.regr_intercept("total_bytes", day).alias("intercept"),
     )
     latest = latest_times(table_stats).withColumnRenamed("captured_at", "latest_at")
-    dated = join_summary(lines.where(F.col("snapshots") >= min_snapshots), latest, INSTANCE)
+    dated = join_lookup(lines.where(F.col("snapshots") >= min_snapshots), latest, INSTANCE)
     return dated.where("captured_at = latest_at").selectExpr(
         *table,
         "relname",

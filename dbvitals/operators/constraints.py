@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.skew import is_small, join_lookup, measured
+from dbvitals.operators.skew import is_small, join_lookup
 from dbvitals.sources.schemas import ColumnSpec, Tables, TableSpec
 
 NOT_NULL = "not_null"
@@ -103,8 +103,7 @@ def key_collisions(
     values = given.groupBy(column).agg(F.count("*").alias("new_count"), *aggregates)
     candidates = stored.select(column)
     if not is_small(candidates):
-        values = measured(values)
-        candidates = candidates.join(values, column, "left_semi")
+        candidates = candidates.join(given.select(column).distinct(), column, "left_semi")
     taken = candidates.groupBy(column).agg(F.count("*").alias("stored_count"))
     counted = values.join(taken, column, "left").fillna({"stored_count": 0})
     return counted.where("new_count + stored_count > 1")
@@ -127,10 +126,11 @@ def foreign_key_violations(
 def refuse_violations(violations: Sequence[DataFrame], table: str) -> None:
     """Raise a ConstraintError that sums up the violations by rule and column, if there are any."""
     found = union_all(violations)
+    if found.isEmpty():
+        return
     summary = found.groupBy("column_name", "rule").agg(F.count("*"), F.min("value"))
     problems = [
         f"{column} breaks {rule} {cases} time(s)" + (f", such as {value!r:.80}" if value else "")
         for column, rule, cases, value in summary.collect()
     ]
-    if problems:
-        raise ConstraintError(f"nothing written to {table}: {'; '.join(sorted(problems))}")
+    raise ConstraintError(f"nothing written to {table}: {'; '.join(sorted(problems))}")

@@ -100,19 +100,3 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """`rows` with a size that Spark can plan on: stored first unless they are known to be small.
-
-    Spark takes a filter or an aggregate to be as large as its input, and so would shuffle a whole
-    table to join it with a handful of rows.
-    """
-    return rows if is_small(rows) else materialize(rows)
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """`join_lookup` with a computed side, such as an aggregate, whose size is not yet known."""
-    return join_lookup(rows, measured(summary), key, how)

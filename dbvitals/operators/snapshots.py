@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.ordering import with_previous
-from dbvitals.operators.skew import join_summary
 
 INSTANCE = ("instance_id",)
 
@@ -23,11 +22,11 @@ def latest_snapshot(
 
     The newest time is taken over all of an instance's rows, whatever `where` then keeps.
     `columns` must include the id of the object that a row describes. Filter and projection come
-    before the removal of repeats, so that only what the caller needs is shuffled.
+    before the removal of repeats, so that only what the caller needs is shuffled. Adaptive
+    execution broadcasts the newest times if they are few, and else splits a large instance.
     """
     candidates = stats if where is None else stats.where(where)
-    key = ["instance_id", "captured_at"]
-    current = join_summary(candidates, latest_times(stats), key, "left_semi")
+    current = candidates.join(latest_times(stats), ["instance_id", "captured_at"], "left_semi")
     return current.select("instance_id", *columns).distinct()
 
 

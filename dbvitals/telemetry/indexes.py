@@ -7,7 +7,7 @@ from dbvitals.functions.grading import CRITICAL, FINDING_COLUMNS, WARN, finding_
 from dbvitals.functions.numbers import size_label
 from dbvitals.functions.text import message
 from dbvitals.operators.ordering import number_rows, top_k
-from dbvitals.operators.skew import join_lookup, join_summary
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import INSTANCE, latest_snapshot, latest_times
 
 # Primary keys are known by name alone. In this LIKE pattern the underscore is any one character.
@@ -185,7 +185,7 @@ def fleet_droppable_indexes(index_stats: DataFrame) -> DataFrame:
         F.max("captured_at").alias("last_seen_at"),
         F.max_by("index_bytes", "captured_at").alias("index_bytes"),
     )
-    dated = join_summary(indexes, latest_times(index_stats), INSTANCE)
+    dated = join_lookup(indexes, latest_times(index_stats), INSTANCE)
     is_current = F.col("last_seen_at") == F.col("captured_at")
     definitions = dated.groupBy(*definition).agg(
         F.count_distinct(F.when(is_current, F.col("instance_id"))).alias("instances"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.operators import constraints
 from dbvitals.operators.sets import union_all
-from dbvitals.operators.skew import join_summary
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import INSTANCE, latest_times
 from dbvitals.session import concurrently
 from dbvitals.sources.schemas import TABLES, Tables, TableSpec
@@ -50,7 +50,7 @@ def _store(table: StoredTable, spec: TableSpec, export: DataFrame) -> None:
             table.append(unseen.select(spec.column_names))
     else:
         senders = export.select(*INSTANCE).distinct()
-        others = join_summary(table.read(), senders, INSTANCE, "left_anti")
+        others = join_lookup(table.read(), senders, INSTANCE, "left_anti")
         table.replace(delivered.unionByName(others))
 
 
@@ -110,7 +110,7 @@ class CurrentTableStats:
         instances = latest_times(rows).withColumnRenamed("captured_at", "latest_at")
         is_dropped = (F.col("captured_at") < F.col("latest_at")).alias("is_dropped")
         with scratch_scope(self._table.spark):
-            merged = join_summary(newest, instances, INSTANCE)
+            merged = join_lookup(newest, instances, INSTANCE)
             self._table.replace(merged.select(*columns, is_dropped))
 
     def backfill(self, table_stats: DataFrame) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.graphs import follow_links
-from dbvitals.operators.skew import join_summary
+from dbvitals.operators.skew import join_lookup
 from dbvitals.operators.snapshots import INSTANCE
 
 _ROOT = ("instance_id", "root_exec_id")
@@ -25,13 +25,13 @@ def lock_wait_roots(query_log: DataFrame) -> DataFrame:
     logged = query_log.selectExpr(
         "instance_id", "exec_id AS root_exec_id", "query_text AS root_query_text", "true AS logged"
     )
-    roots = join_summary(logged, chains.select(*_ROOT).distinct(), _ROOT, "left_semi").distinct()
+    roots = join_lookup(logged, chains.select(*_ROOT).distinct(), _ROOT, "left_semi").distinct()
     outcome = (
         F.when(F.col("root_exec_id").isNull(), "deadlock")
         .when(F.col("logged"), "resolved")
         .otherwise("missing")
     )
-    return join_summary(chains, roots, _ROOT, "left").select(
+    return join_lookup(chains, roots, _ROOT, "left").select(
         "exec_id",
         "instance_id",
         outcome.alias("outcome"),

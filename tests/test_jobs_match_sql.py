@@ -13,6 +13,7 @@ STATED = [name for name, job in JOBS.items() if sql_for(job)]
 ROWS_WITHOUT_INPUT = {
     "approx_column_distinct": 20,
     "approx_order_histogram": 101,
+    "lookup_rows_discarded": 4,
     "seed_shop_database": 27,
 }
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|collect_list|collect_set"
@@ -32,13 +33,25 @@ ALWAYS_ON_ODD_TABLES = (
     "plan_metrics",
     "plan_nodes",
     "plan_sort_spills",
+    "redundant_indexes",
     "repeated_statement_bursts",
     "run_diagnostics",
+    "single_check_reports",
 )
-ON_ODD_TABLES = [
-    pytest.param(name, marks=() if name in ALWAYS_ON_ODD_TABLES else pytest.mark.thorough)
-    for name in STATED
-]
+ALWAYS_ON_DIRTY_SAMPLES = ("active_order_backlog", "rollup_statements", "unused_indexes")
+ALWAYS_ON_EMPTY_TABLES = (
+    "approx_column_distinct",
+    "approx_order_histogram",
+    "check_cache_hit_ratio",
+    "customer_order_history",
+    "lookup_rows_discarded",
+    "plan_scan_columns",
+    "stream_slow_query_windows",
+)
+
+
+def cases(names, always):
+    return [pytest.param(x, marks=() if x in always else pytest.mark.thorough) for x in names]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -50,15 +63,22 @@ def test_on_the_sample_tables(spark, data_dir, name):
     assert not re.search(UNSCALABLE, physical_plan(result))
 
 
-@pytest.mark.parametrize("name", ON_ODD_TABLES)
+@pytest.mark.parametrize("name", cases(STATED, ALWAYS_ON_ODD_TABLES))
 def test_on_odd_tables_treated_as_large(cluster, odd_dir, name):
     expected = run_sql(sql_for(JOBS[name]), odd_dir)
     assert expected.num_rows > 0
     assert_same_rows(JOBS[name](cluster, odd_dir), expected)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", cases(STATED, ALWAYS_ON_DIRTY_SAMPLES))
+def test_on_samples_with_nulls_and_repeats(spark, data_root, name):
+    folder = data_root / "odd"
+    if not folder.is_dir():
+        pytest.skip("the samples come without their dirty copy")
+    assert_same_rows(JOBS[name](spark, str(folder)), run_sql(sql_for(JOBS[name]), str(folder)))
+
+
+@pytest.mark.parametrize("name", cases(JOBS, ALWAYS_ON_EMPTY_TABLES))
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in STATED:

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from dbvitals.cli import all_jobs
-from tests.sessions import physical_plan
+from dbvitals.session import configured
+from tests.comparison import assert_same_rows, run_sql, sql_for
+from tests.sessions import physical_plan, scratch_folders
 
 
 def plan_of(spark, data_dir, name):
@@ -43,3 +45,41 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, name):
 )
 def test_number_of_shuffles(spark, data_dir, name, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(spark, data_dir, name), re.M)) == shuffles
+
+
+@pytest.mark.parametrize(
+    "name", ["customer_order_history", "recent_orders_by_status", "index_usage", "check_unique"]
+)
+def test_lookups_in_large_tables_write_nothing(cluster, data_dir, name):
+    before = scratch_folders(cluster)
+    assert all_jobs()[name](cluster, data_dir).count() > 0
+    assert scratch_folders(cluster) == before
+
+
+def test_a_customer_too_large_for_one_task_is_numbered_in_slices(cluster, odd_dir):
+    job = all_jobs()["customer_order_history"]
+    with configured(cluster, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        history = job(cluster, odd_dir)
+    assert "Window" not in physical_plan(history)
+    assert_same_rows(history, run_sql(sql_for(job), odd_dir))
+
+
+def test_ordinary_groups_are_numbered_by_one_window_on_the_partitions_of_the_join(cluster, data_dir):
+    before = scratch_folders(cluster)
+    with configured(cluster, {"spark.sql.shuffle.partitions": "2"}):
+        plan = plan_of(cluster, data_dir, "all_customer_order_histories")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    assert [steps.count(step) for step in ("Window", "SortMergeJoin", "Exchange")] == [1, 2, 4]
+    assert scratch_folders(cluster) == before
+
+
+@pytest.mark.parametrize("name", ["lock_wait_roots", "table_join_groups"])
+def test_graph_jobs_leave_only_their_result(spark, data_dir, name):
+    before = scratch_folders(spark)
+    all_jobs()[name](spark, data_dir)
+    assert len(scratch_folders(spark) - before) == 1
+
+
+@pytest.mark.parametrize("name", ["approx_column_distinct", "approx_order_histogram"])
+def test_sketches_are_made_at_the_full_parallelism_of_the_scan(spark, data_dir, name):
+    assert "Coalesce" not in plan_of(spark, data_dir, name)
