@@ -5,7 +5,7 @@ A job's options are its function's keyword arguments.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import get_args
 
@@ -60,11 +60,11 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
     parser = argparse.ArgumentParser(prog="dbvitals", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder with the input tables, <name>.parquet")
@@ -75,11 +75,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, out of `jobs` if those are given."""
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
-    job = all_jobs()[arguments.job]
+    job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     try:
         result = job(build_session(), arguments.data_dir, **options)
