@@ -23,7 +23,7 @@ from dbvitals.operators.snapshots import INSTANCE
 from dbvitals.plans.flags import has_failed
 from dbvitals.session import concurrently
 from dbvitals.sources.folders import output_folder
-from dbvitals.sources.readers import read_table, read_tables
+from dbvitals.sources.readers import fingerprint, read_table, read_tables
 from dbvitals.sources.reports import Report
 from dbvitals.sources.scratch import materialize, scratch_scope
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS
@@ -198,7 +198,8 @@ def append_findings(
         findings = materialize(findings_of(failures, "plan_id"))
         for hour in range(hourly_runs):
             checked_at = as_of + timedelta(hours=hour)
-            log.append(findings, ["plan_id"], checked_at, f"{run_stamp(checked_at)}-failed-plans")
+            label = f"{run_stamp(checked_at)}-failed-plans-{fingerprint(tables['query_plans'])}"
+            log.append(findings, ["plan_id"], checked_at, label)
     return log.read()
 
 

@@ -73,14 +73,14 @@ def table_state(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """A digest of the files behind `rows`: their names, their total size and the last one's time."""
+    """A digest of the files behind `rows`: their names and size, and the last one's time."""
     files = sorted(rows.inputFiles())
     if not files:
         return f"memory-{rows.semanticHash()}"
     file_system, last = locate(rows.sparkSession, unquote(files[-1]))
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     described = [*files, str(size), str(file_system.getFileStatus(last).getModificationTime())]
-    return hashlib.sha256("\n".join(described).encode()).hexdigest()
+    return hashlib.sha256("\n".join(described).encode()).hexdigest()[:16]
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
