@@ -127,7 +127,8 @@ def plan_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) ->
     def remark_line(remark: Column) -> Column:
         return message("[{level}] {text}", level=remark["level"], text=remark["message"])
 
-    remarked = F.concat_ws("\n", F.lit("--- INTERPRETATION ---"), F.transform(remarks(), remark_line))
+    listed = F.transform(remarks(), remark_line)
+    remarked = F.concat_ws("\n", F.lit("--- INTERPRETATION ---"), listed)
     verdict = F.when(F.isnull("has_seqscan"), paragraph("{finding}")).otherwise(remarked)
     return plans.unionByName(_placed(results, PLANS, [0, "plan_id", 0], verdict))
 

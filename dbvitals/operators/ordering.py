@@ -37,7 +37,7 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def _sums_before_slices(sliced: DataFrame, amount: Column) -> tuple[Column, int | Decimal]:
-    """`amount` summed over all slices before a row's own, and over all. Collects a sum per slice."""
+    """`amount` summed over the slices before a row's, and over all. Collects a sum per slice."""
     sums = sliced.groupBy(_SLICE).agg(F.sum(amount).alias("total"))
     totals = dict(sums.collect())
     in_order = (totals.get(number) or 0 for number in range(max(totals, default=0) + 1))

@@ -114,7 +114,7 @@ def _slow_plans(tables: Tables, settings: AdviceSettings) -> DataFrame:
 
 
 def _wishes(tables: Tables, settings: AdviceSettings) -> DataFrame:
-    """Each full scan that filters or sorts, with the definition of the index that would serve it."""
+    """Each full scan that filters or sorts, with the definition of an index to serve it."""
 
     def tested(kind: str) -> Column:
         return F.filter("columns", lambda column: column["kind"] == kind)

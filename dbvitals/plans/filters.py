@@ -75,7 +75,7 @@ def _is_balanced(tokens: Column) -> Column:
 
 
 def _conjuncts(tokens: Column) -> Column:
-    """The first and last token of each part that must hold, from one pass with a stack of groups."""
+    """The first and last token of each part that must hold, found with a stack of groups."""
 
     def group(first: Column, found: Column, inner: Column, has_or: Column) -> Column:
         return F.array(F.struct(first, found, inner, has_or).cast(_GROUP))

@@ -1,4 +1,4 @@
-"""Turn the diagnosis into each instance's script of indexes to create and drop and tables to vacuum."""
+"""Each instance's script of indexes to create, indexes to drop and tables to vacuum."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""What each full scan is asked for: the columns that its filter tests, and the order it must give."""
+"""What each full scan is asked for: the columns that it filters by, and the order it must give."""
 
 from collections.abc import Sequence
 

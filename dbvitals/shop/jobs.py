@@ -44,7 +44,8 @@ def _copied_state(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def _orders_to_copy(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, str]:
     """The orders that the copies in `folder` are to reflect, and their state."""
-    stored, state = ShopDatabase(spark, folder).table(ORDERS), _copied_state(spark, data_dir, folder)
+    state = _copied_state(spark, data_dir, folder)
+    stored = ShopDatabase(spark, folder).table(ORDERS)
     return stored.read() if stored.labels() else read_table(spark, data_dir, ORDERS.name), state
 
 

@@ -95,7 +95,7 @@ class PlanSpeedups(StreamJob):
 
 
 def _join_by_work(sought: DataFrame, seekers: DataFrame, pairs_per_task: int) -> DataFrame:
-    """Join, with each key salted by the number of pairs that it will make rather than by its rows."""
+    """Join, with each key salted by the pairs that it will make rather than by its rows."""
     counts = [side.groupBy(_MEETING).count() for side in (sought, seekers)]
     sizes = counts[0].toDF(*_MEETING, "sought").join(counts[1].toDF(*_MEETING, "seekers"), _MEETING)
     tasks = F.ceil(F.col("sought").cast("double") * F.col("seekers") / pairs_per_task)

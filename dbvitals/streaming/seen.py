@@ -21,7 +21,7 @@ def _merged(bitmaps: DataFrame) -> DataFrame:
 
 
 class SeenIds:
-    """A set of the values of `column`. Each `block` of 64 consecutive ids has one word of `bits`."""
+    """A set of the values of `column`. Each `block` of 64 ids has one word of `bits`."""
 
     def __init__(self, spark: SparkSession, path: str, column: str, compact_every: int = 32):
         self._bitmaps = StoredTable(spark, path, "block bigint, bits bigint")

@@ -41,11 +41,12 @@ def covering(shapes: DataFrame, candidates: DataFrame) -> DataFrame:
     wider = F.col("wider")
     prefixes = F.transform(wider["keys"], lambda _, last: F.slice(wider["keys"], 1, last + 1))
     singly = F.array_append(F.transform(wider["held"], lambda value: F.array(value)), F.array())
+    offered = wider.withField("keys", F.col("prefix")).withField("held", F.col("value"))
     offers = (
         candidates.withColumnRenamed("shape", "wider")
         .withColumn("prefix", F.explode(prefixes))
         .withColumn("value", F.explode(singly))
-        .withColumn("meets", wider.withField("keys", F.col("prefix")).withField("held", F.col("value")))
+        .withColumn("meets", offered)
     )
     asked = F.col("shape").withField("held", F.slice("shape.held", 1, 1))
     met = shapes.select("shape").distinct().withColumn("meets", asked).join(offers, "meets")
@@ -61,18 +62,21 @@ def superseded(indexes: DataFrame, key: str) -> DataFrame:
     `is_duplicate` tells whether the two cover each other.
     """
     shaped = indexes.withColumn("shape", shape())
-    firsts = F.min(key).alias("first"), F.min(F.when(F.col("is_unique"), F.col(key))).alias("unique")
-    valid = shaped.where("is_valid").groupBy("shape").agg(*firsts)
-    narrower = covering(valid, valid.select("shape")).where("shape != wider").groupBy("shape").count()
+    first_unique = F.min(F.when(F.col("is_unique"), F.col(key))).alias("unique")
+    valid = shaped.where("is_valid").groupBy("shape").agg(F.min(key).alias("first"), first_unique)
+    wider_ones = covering(valid, valid.select("shape")).where("shape != wider").groupBy("shape")
     keeper = F.coalesce("unique", F.when(F.col("count").isNull(), F.col("first"))).alias("kept")
-    keepers = valid.join(narrower, "shape", "left").select("shape", keeper).dropna(subset="kept")
+    keepers = valid.join(wider_ones.count(), "shape", "left").select("shape", keeper)
     lowest = (
-        covering(shaped, keepers)
+        covering(shaped, keepers.dropna(subset="kept"))
         .groupBy("shape")
         .agg(F.min("kept").alias("kept"), F.expr("min_by(shape = wider, kept) AS alike"))
     )
-    replaceable = shaped.join(lowest, "shape").where(~F.col("is_unique") & (F.col("kept") != F.col(key)))
-    return replaceable.select(*indexes.columns, "kept", F.expr("alike AND is_valid AS is_duplicate"))
+    return (
+        shaped.join(lowest, "shape")
+        .where(~F.col("is_unique") & (F.col("kept") != F.col(key)))
+        .select(*indexes.columns, "kept", F.expr("alike AND is_valid AS is_duplicate"))
+    )
 
 
 def redundant_indexes(index_definitions: DataFrame, index_stats: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ LIKE_A_CLUSTER = {
 
 def scratch_folders(spark: SparkSession) -> set[Path]:
     """The stored intermediate results that are in the shared folder now."""
-    return {mark.parent for mark in Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/_SUCCESS")}
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {mark.parent for mark in shared.glob("*/*/_SUCCESS")}
 
 
 def physical_plan(rows: DataFrame) -> str:

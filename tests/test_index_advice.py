@@ -45,23 +45,24 @@ def columns_of(spark, texts, *columns):
 
 def test_only_comparisons_that_must_hold_count(spark):
     cases = {
-        "((a = 7) AND ((b = 1) OR ((c = 2) AND (d = 3))))": [("a", "number")],
-        "((a = -7.5) and ((b > 1) AND (o.c = $1)))": [("a", "number"), ("b", "range"), ("c", "text")],
-        "((NOT ((a = 1) AND (b = 2))) AND (c = '5'::numeric(10,2)))": [("c", "number")],
-        "a = 1 AND b = 'x) AND (c = 2 OR d''e'": [("a", "number"), ("b", "text")],
-        '((("Tier")::character varying = \'x\') AND ("Tier" > 1))': [("Tier", "text")],
-        "((a < '2025-01-01'::timestamp with time zone) AND (b = true))": [("a", "range"), ("b", "text")],
-        "((a = ANY ('{1, 2}'::bigint[])) AND (b = ANY (ARRAY['x'::text])))": [("a", "number"), ("b", "list")],
-        "((a = b) AND (lower(c) = 'x') AND (d <> 1) AND (e IS NULL) AND (f > (g + 1)))": [],
-        "(((a + 1) = 2) AND (1 = b) AND coalesce((c = 1), true) AND (d = ALL ('{1}')))": [],
-        "(a = 1) AND (b = 2) OR (c = 3)": [],
-        "((a = 1) AND (b = 2)": [],
-        "(a = 1)) AND ((b = 2)": [],
-        "(a = 1) AND (b = 'cut)": [],
-        "": [],
+        "((a = 7) AND ((b = 1) OR ((c = 2) AND (d = 3))))": "a number",
+        "((a = -7.5) and ((b > 1) AND (o.c = $1)))": "a number, b range, c text",
+        "((NOT ((a = 1) AND (b = 2))) AND (c = '5'::numeric(10,2)))": "c number",
+        "a = 1 AND b = 'x) AND (c = 2 OR d''e'": "a number, b text",
+        '((("Tier")::character varying = \'x\') AND ("Tier" > 1))': "Tier text",
+        "((a < '2025-01-01'::timestamp with time zone) AND (b = true))": "a range, b text",
+        "((a = ANY ('{1, 2}'::bigint[])) AND (b = ANY (ARRAY['x'::text])))": "a number, b list",
+        "((a = b) AND (lower(c) = 'x') AND (d <> 1) AND (e IS NULL) AND (f > (g + 1)))": "",
+        "(((a + 1) = 2) AND (1 = b) AND coalesce((c = 1), true) AND (d = ALL ('{1}')))": "",
+        "(a = 1) AND (b = 2) OR (c = 3)": "",
+        "((a = 1) AND (b = 2)": "",
+        "(a = 1)) AND ((b = 2)": "",
+        "(a = 1) AND (b = 'cut)": "",
+        "": "",
     }
     found = columns_of(spark, [scan("t", text) for text in cases], "column_name", "kind")
-    assert dict(zip(cases, found, strict=True)) == cases
+    listed = (", ".join(map(" ".join, columns)) for columns in found)
+    assert dict(zip(cases, listed, strict=True)) == cases
 
 
 def test_a_list_becomes_sql_with_its_distinct_elements_in_order(spark):
@@ -81,11 +82,12 @@ def sources(captures, **more):
     """Each capture is a statement of 1000 ms in all, on a large table unless on `tiny`."""
     plans = [{"query_id": n} | capture for n, capture in enumerate(captures, start=1)]
     nodes = [{"plan_id": n, "node_no": k} for n in range(1, 20) for k in range(1, 9)]
+    sizes = [{"relname": "t", "n_live_tup": 10**6}, {"relname": "tiny", "n_live_tup": 50}]
     return dict.fromkeys(SOURCES, ()) | {
         "query_plans": plans,
         "plan_schemas": nodes,
         "statement_stats": [{"calls": 5, "total_exec_time": 1000}] * len(plans),
-        "table_stats": [{"relname": "t", "n_live_tup": 10**6}, {"relname": "tiny", "n_live_tup": 50}],
+        "table_stats": sizes,
         **more,
     }
 

@@ -64,7 +64,7 @@ def test_a_customer_too_large_for_one_task_is_numbered_in_slices(cluster, odd_di
     assert_same_rows(history, run_sql(sql_for(job), odd_dir))
 
 
-def test_ordinary_groups_are_numbered_by_one_window_on_the_partitions_of_the_join(cluster, data_dir):
+def test_ordinary_groups_are_numbered_by_one_window_without_another_shuffle(cluster, data_dir):
     before = scratch_folders(cluster)
     with configured(cluster, {"spark.sql.shuffle.partitions": "2"}):
         plan = plan_of(cluster, data_dir, "all_customer_order_histories")

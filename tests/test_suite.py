@@ -132,7 +132,8 @@ def test_the_fleet_report_has_every_section_and_every_line_of_every_plan(spark,
     assert_same_rows(headings, run_sql(expected, odd_dir))
 
     of_the_lone_check = f"FROM ({sql.SINGLE_CHECK_REPORTS}) WHERE section = 5 AND ordinal > 0"
-    assert_same_rows(lines.where("section = 5 AND ordinal > 0"), run_sql(of_the_lone_check, odd_dir))
+    printed = lines.where("section = 5 AND ordinal > 0")
+    assert_same_rows(printed, run_sql(of_the_lone_check, odd_dir))
 
 
 def test_jobs_that_share_a_folder_each_get_their_own_report(spark, fleet, tmp_path):

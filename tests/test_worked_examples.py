@@ -252,7 +252,9 @@ def test_compare_plans(run):
         (1, "after", "Index Scan\nExecution Time: 0.5 ms"),
         (2, "before", "Seq Scan"),
     )
-    assert run("compare_plans", query_plans=plans) == [(1, 1, 2, 3, "seq", "index", 16.0, 0.5, 32.0)]
+    assert run("compare_plans", query_plans=plans) == [
+        (1, 1, 2, 3, "seq", "index", 16.0, 0.5, 32.0)
+    ]
 
 
 def test_analyze_tables(run):
