@@ -15,7 +15,8 @@ import xxhash
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (script|style|title|textarea|template|noscript|iframe|svg)(?=[\s>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))
+      | (script|style|title|textarea|template|noscript|iframe|svg)(?=[\s>])
+        (?:[^>]*/>|.*?(?:</\1\s*>|\Z))
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | [!?][^>]*+>?
     )""",
@@ -23,7 +24,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<!\S)(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])(?<!:hidden)(?<!: hidden)|display\s*:\s*none""")
+_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""")
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 
 # Elements by the part they play: running text, boxes around it, and what is never an article.
@@ -33,7 +34,9 @@ _FLOW = HEADINGS | set(
     "tr ul".split()
 )
 _FURNITURE = frozenset("aside button dialog footer header menu nav select".split())
-_BOXES = _FURNITURE | set("article body center details div fieldset form main section summary td".split())
+_BOXES = _FURNITURE | set(
+    "article body center details div fieldset form main section summary td".split()
+)
 # The open elements that a tag ends without being told to.
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th")}
 _ENDS |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), **dict.fromkeys(HEADINGS, HEADINGS)}
@@ -70,7 +73,8 @@ class Role:
             return
         self.token, self.depth = _token(f"<{tag} {label}>", parent.token), parent.depth + 1
         self.box = parent.box if tag in _FLOW else self
-        words = {word for before, word in pairwise(["", *label.split()]) if before not in _QUALIFIERS}
+        in_context = pairwise(["", *label.split()])
+        words = {word for before, word in in_context if before not in _QUALIFIERS}
         declared = tag == "article" or "article body" in label
         self.article = self if declared else parent.article
         # The headline in an article's own header belongs to the article.
@@ -177,7 +181,8 @@ class PageReader:
         text, unlinked = " ".join("".join(self._pieces).split()), "".join(self._unlinked)
         self._pieces, self._unlinked = [], []
         if text:
-            prose = min(len(unlinked), len(text)) if _LETTER_OR_DIGIT.search(unlinked) else 0
+            only_links = _LETTER_OR_DIGIT.search(text) and not _LETTER_OR_DIGIT.search(unlinked)
+            prose = 0 if only_links else min(len(unlinked), len(text))
             block = Block(self._role, _token(text, self._role.token), text, prose)
             self._page.blocks.append(block)
             self._page.tokens.append(block.token)

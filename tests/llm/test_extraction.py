@@ -1,4 +1,4 @@
-"""Articles come back exactly from the pages that were printed around them. All pages are made up."""
+"""Articles come back exactly from the pages printed around them. All pages are made up."""
 
 from html import escape
 from random import Random
@@ -37,7 +37,7 @@ SMALL_PRINT = paragraphs(words(80) for _ in range(4))
 
 def obscure_page(title, lines):
     """Nothing in the markup tells what is what, and the fixed small print is the longest text."""
-    replies = "".join(f'<div class="k"><p>{words(30)}</p></div>' for _ in range(RANDOM.randrange(9)))
+    replies = "".join(f'<div class="k"><p>{words(30)}</div>' for _ in range(RANDOM.randrange(9)))
     return f"""<body class="p{RANDOM.random()}"><div class="q">{SMALL_PRINT}</div>
         <div class="w"><h1>{title}</h1><div class="e">{paragraphs(lines)}<p>Thanks for reading.</p>
         <ul><li><a href="/a">{words(4)}</a><li><a href="/b">{words(4)}</a></ul></div></div>
@@ -46,7 +46,8 @@ def obscure_page(title, lines):
 
 def extracted(spark, rows):
     urls, pages = (pa.array([row[at] for row in rows], pa.string()) for at in (0, 1))
-    frame = with_clashes(spark, page_id=pa.array(range(len(rows)), pa.int64()), url=urls, html=pages)
+    ids = pa.array(range(len(rows)), pa.int64())
+    frame = with_clashes(spark, page_id=ids, url=urls, html=pages)
     return values(extract_main_text(frame.withColumnRenamed("hits", "text")), "text", by="page_id")
 
 
@@ -79,15 +80,16 @@ def test_classes_must_be_ordered_and_nested():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<P>a <b>b</b>c\n\t d<br>e<p>f &amp;lt; &#x263A;&nbsp;g</div></p>", "a bc d e\nf &lt; ☺ g"),
+        ("<P>a <b>b</b>c\n\t d<br>e<p>f &amp;lt; &#x263A;&nbsp;g</div>", "a bc d e\nf &lt; ☺ g"),
         ('<p title="a > b">1 < 2<!-- <p>no --></p><style>p {}</style><p hidden>no', "1 < 2"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f", "a\nb\nc\nd\ne\nf"),
         ("<form><div><p>all of the page is in a form</div></form>", "all of the page is in a form"),
         ("<nav>menu</nav><article></article><div class=ad>advert</div>", ""),
+        ('<ul title="a hidden cost"><li>* * *</ul><p style="display: none">no', "* * *"),
         ("plain text <script>never closed", "plain text"),
         ("<div>" * 5000 + "deep" + '<a href="' * 5000, "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_malformed_and_unusual_markup(page, text):
     assert alone(page) == text
@@ -97,5 +99,6 @@ def test_odd_rows_and_empty_tables(spark):
     copies = [("//copies.test", f"<div class=ad>{n}</div><article><p>the same") for n in range(9)]
     rows = [("//a.test", None), ("//a.test", ""), (None, "<p>no host"), ("no url", "<p>no host")]
     rows += [("//a.test", f"<p>{LONG_TEXT}")] * 2
-    assert extracted(spark, rows + copies) == ["", "", *["no host"] * 2, *[LONG_TEXT] * 2, *["the same"] * 9]
+    expected = ["", "", "no host", "no host", LONG_TEXT, LONG_TEXT]
+    assert extracted(spark, rows + copies) == expected + ["the same"] * 9
     assert extracted(spark, []) == []
