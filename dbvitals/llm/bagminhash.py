@@ -97,7 +97,8 @@ def _run_processes(
     alive, clock, drawn = np.arange(len(seeds)), np.zeros(len(seeds), np.int64), 0
     while len(alive):
         count = min(max(_POINTS_PER_STEP // len(alive), 1), 64)
-        random = mix(np.arange(drawn, drawn + count, dtype=np.uint64)[:, None] * GOLDEN + seeds[alive])
+        numbers = np.arange(drawn, drawn + count, dtype=np.uint64)
+        random = mix(numbers[:, None] * GOLDEN + seeds[alive])
         uniform = ((random >> 11).view(np.int64) + 0.5) / float(1 << 53)
         times = clock + np.cumsum((-np.log(uniform) * mean_wait[alive]).astype(np.int64), axis=0)
         in_time = times < horizon[alive]

@@ -139,10 +139,11 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, settings: LeakSettings) -> D
     counts = materialize(_word_counts(texts, _filter_of(members, "word")))
     total = counts.agg(F.sum("count")).first()[0] or 0
     bits = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 0.5))
-    weighed = join_lookup(members, counts, ["word"], "left").groupBy("wording", "item_place", "seed")
+    weighed = join_lookup(members, counts, ["word"], "left")
     stretch = Window.partitionBy("wording", F.floor(F.col("item_place") / settings.seed_spacing))
     return (
-        weighed.agg(F.round(F.sum(bits), 6).alias("bits"))
+        weighed.groupBy("wording", "item_place", "seed")
+        .agg(F.round(F.sum(bits), 6).alias("bits"))
         .withColumn("rarity", F.row_number().over(stretch.orderBy(F.desc("bits"), "item_place")))
         .where((F.col("bits") >= settings.seed_bits) | (F.col("rarity") == 1))
         .select("seed", "wording", "item_place")
@@ -201,8 +202,8 @@ def _align_pairs(batch: pa.RecordBatch, settings: LeakSettings) -> list[tuple]:
 def _passages(diagonals: list[int], item_words: int) -> list[tuple[int, int]]:
     """The stretches of a document that hold every alignment through one of the seeds.
 
-    Each diagonal is where the item would begin, were it copied exactly. An alignment with a positive
-    score has fewer gaps than its matches can pay for.
+    Each diagonal is where the item would begin, were it copied exactly. An alignment with a
+    positive score has fewer gaps than its matches can pay for.
     """
     slack = item_words * MATCH // -GAP
     starts = np.sort(diagonals)

@@ -135,7 +135,8 @@ def _name_mentions(text: str) -> Iterator[Mention]:
         title = next(iter(person.captures("title")), None)
         for given in person.captures("given"):
             gender = GENDER_OF_NAME.get(given.lower()) or GENDER_OF_TITLE[title]
-            kinds.setdefault(given.lower(), "family_name" if gender == "unknown" else f"{gender}_name")
+            kind = "family_name" if gender == "unknown" else f"{gender}_name"
+            kinds.setdefault(given.lower(), kind)
         family = _family_value(person["family"].lower())
         kinds.setdefault(family, f"{GENDER_OF_NAME.get(family, 'family')}_name")
     for word in _CAPITALISED.finditer(text) if kinds else ():

@@ -1,19 +1,19 @@
-"""Extract the main text of web pages by deducing each host's template (Arasu and Garcia-Molina, 2003).
+"""Extract the main text of web pages by deducing each host's template.
 
-Tokens that a template prints together occur equally often on every page of a host. So tokens are
-grouped by their vectors of occurrences into equivalence classes. A class is part of the template if
-it is frequent, has markup, keeps its order, and nests within the gaps of stronger classes. What is
-left in the gaps are the slots, and the article is the slot with most prose across the host.
+Tokens that a template prints together occur equally often on every page of a host (Arasu and
+Garcia-Molina, 2003). So tokens are grouped by their vectors of occurrences into equivalence
+classes. A class is part of the template if it is frequent, has markup, keeps its order, and nests
+within the gaps of stronger classes. What is left in the gaps are the slots, and the article is the
+slot with most prose across the host.
 
 An occurrence vector is never built: a sum of hashes stands for it, so a host of any size is reduced
 by partial aggregation. Only a template, which is about as large as a few pages, goes back to them.
 """
 
 from bisect import bisect
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -57,7 +57,9 @@ class Entry(NamedTuple):
 Template = Mapping[int, Entry]
 
 
-def extract_main_text(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, settings: TemplateSettings = TemplateSettings()
+) -> DataFrame:
     """Every row of `pages` (`url`, `html`) with the `text` of its article, one block to a line.
 
     Character references are decoded, and white space within a block becomes one space. A null or
@@ -115,7 +117,9 @@ def _with_slots(valid: DataFrame, skeletons: DataFrame, settings: TemplateSettin
     texts = join_lookup(skeletons.select("host", F.inline("texts")), boxes, ["host", "box"])
     texts = join_lookup(texts, valid, key, "left")
     token = F.when(F.col("support").isNotNull(), F.col("token")).alias("token")
-    summed = texts.groupBy("host", "box", token, "support", "declared").agg(F.sum("prose").alias("prose"))
+    prose = F.sum("prose").alias("prose")
+    summed = texts.groupBy("host", "box", token, "support", "declared").agg(prose)
+
     varies, box = F.col("token").isNull(), Window.partitionBy("host", "box")
     varying = F.sum(F.when(varies, F.col("prose")).otherwise(0))
     repeated = F.sum("prose").over(box) - varying.over(box)
@@ -127,7 +131,7 @@ def _with_slots(valid: DataFrame, skeletons: DataFrame, settings: TemplateSettin
     judged = materialize(summed.withColumn("fixed", ~varies & fixed))
 
     in_slots = judged.where("NOT fixed")
-    slots = in_slots.groupBy("host", F.col("box").alias("token")).agg(F.sum("prose").alias("prose"))
+    slots = in_slots.groupBy("host", F.col("box").alias("token")).agg(prose)
     tokens = valid.join(in_slots, key, "left_anti").join(slots, key, "left")
     return tokens.withColumn("prose", F.coalesce("prose", F.lit(0)) / F.col("occurrences"))
 
@@ -148,8 +152,10 @@ def _templates_of(batch: pa.RecordBatch) -> Iterator[Template]:
 
 def _skeletons(batch: pa.RecordBatch) -> Columns:
     def texts(page: Page) -> list[tuple]:
-        blocks = page.blocks
-        return [(token, role.box.token, role.article is role.box, n) for role, token, _, n in blocks]
+        return [
+            (token, role.box.token, role.article is role.box, prose)
+            for role, token, _, prose in page.blocks
+        ]
 
     pages = list(map(PageReader().read, batch["html"].to_pylist()))
     return {
@@ -204,13 +210,14 @@ def nested_classes(tokens: list[int], candidates: Template) -> Iterator[tuple[in
         has_markup = any(token & 1 for token in order)
         if not has_markup or listed != order * (len(own) // len(order)):
             continue
-        if all(bisect(placed, one[0]) == bisect(placed, one[-1]) for one in batched(own, len(order))):
+        spans = zip(own[:: len(order)], own[len(order) - 1 :: len(order)], strict=True)
+        if all(bisect(placed, first) == bisect(placed, last) for first, last in spans):
             placed = sorted(placed + own)
             yield key[1], hash(tuple(order))
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The blocks in the main slot, without the furniture, fixed text and link lists nested there."""
+    """The blocks in the main slot, without the furniture, fixed text and link lists in it."""
     main = _main_slot(page, template)
     if main is None:
         return ""

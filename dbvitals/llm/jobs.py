@@ -131,7 +131,7 @@ def mixture_shards(
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """The `k` nearest embeddings of each one whose id is divisible by 100, by distance (`score`)."""
+    """The `k` nearest to each embedding whose id is divisible by 100; `score` is the distance."""
     vectors = read(spark, data_dir, "embeddings")
     found = neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k)
     return found.withColumnRenamed("distance", "score")

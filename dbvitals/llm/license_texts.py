@@ -55,7 +55,8 @@ _PASSAGES = {
     "modification, are permitted provided that the following conditions are met",
     "BSD-3-Clause": "nor the names of its contributors may be used to endorse or promote products "
     "derived from this software without specific prior written permission.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
+    "v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }

@@ -166,7 +166,8 @@ def scan_licenses(
                 found[match.text].append(match)
         rows = [(doc_id, [], []) for doc_id in batch["doc_id"].to_pylist()]
         for text, matches in found.items():
-            _, firsts, lasts, names, shares, _ = map(list, zip(*_best_matches(matches), strict=True))
+            best = _best_matches(matches)
+            _, firsts, lasts, names, shares, _ = map(list, zip(*best, strict=True))
             spans = zip(*words.character_spans(text, firsts, lasts), strict=True)
             listed = list(zip(names, shares, *spans, strict=True))
             rows[text] = (rows[text][0], sorted(set(names)), listed)

@@ -94,8 +94,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     draw, tie = uniform("row.doc_id", "row.piece"), F.xxhash64(F.to_json("row"))
     ranked = rank_evenly(stored, F.col("length"), draw, [tie])
-    placed = ranked.join(F.broadcast(runs), "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.selectExpr(
+    placed = ranked.join(F.broadcast(runs), "length")
+    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
@@ -105,12 +105,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id` with its `ids`, and its pieces' `doc_ids` and `offsets`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -18,8 +18,7 @@ class Script(NamedTuple):
 
     def invent(self, ending: str, syllables: int, dice: random.Random) -> str:
         """A pronounceable name in lower case."""
-        letters = (dice.choice(self.consonants) + dice.choice(self.vowels) for _ in range(syllables))
-        return "".join(letters) + ending
+        return "".join(map(dice.choice, [self.consonants, self.vowels] * syllables)) + ending
 
 
 def _listed(names: str) -> tuple[str, ...]:
@@ -30,10 +29,10 @@ def _listed(names: str) -> tuple[str, ...]:
 SCRIPTS = {
     "LATIN": Script(
         _listed(
-            "aisha alice amanda anna barbara camille carmen charlotte chloé claudia elena elizabeth "
-            "emily emma fatima giulia hannah isabel jane jennifer jessica julia laura linda lisa "
-            "lucía maria maría marie mary monika nathalie olivia patricia priya sabine sarah sofia "
-            "sophie susan ursula"
+            "aisha alice amanda anna barbara camille carmen charlotte chloé claudia elena "
+            "elizabeth emily emma fatima giulia hannah isabel jane jennifer jessica julia laura "
+            "linda lisa lucía maria maría marie mary monika nathalie olivia patricia priya sabine "
+            "sarah sofia sophie susan ursula"
         ),
         _listed(
             "ahmed alejandro andreas andrew antonio carlos charles christopher daniel david "
@@ -41,17 +40,29 @@ SCRIPTS = {
             "luis matthew michael miguel mohammed nicolas paul peter philippe pierre rahul richard "
             "robert stefan thomas william wolfgang"
         ),
-        *("bdfgklmnprstv", "aeiou", "lia", "nus", "ren"),
+        consonants="bdfgklmnprstv",
+        vowels="aeiou",
+        female_ending="lia",
+        male_ending="nus",
+        family_ending="ren",
     ),
     "CYRILLIC": Script(
         _listed("анастасия анна екатерина елена ирина мария наталья ольга светлана татьяна"),
         _listed("александр алексей андрей владимир дмитрий иван михаил николай павел сергей"),
-        *("бвгдзклмнпрст", "аеиоу", "на", "слав", "нов"),
+        consonants="бвгдзклмнпрст",
+        vowels="аеиоу",
+        female_ending="на",
+        male_ending="слав",
+        family_ending="нов",
     ),
     "GREEK": Script(
         _listed("αικατερίνη βασιλική γεωργία ελένη μαρία σοφία"),
         _listed("γεώργιος γιάννης δημήτριος κωνσταντίνος νίκος παναγιώτης"),
-        *("βγδκλμνπρτ", "αειο", "νία", "ρος", "κης"),
+        consonants="βγδκλμνπρτ",
+        vowels="αειο",
+        female_ending="νία",
+        male_ending="ρος",
+        family_ending="κης",
     ),
 }
 

@@ -12,6 +12,7 @@ import numpy as np
 
 # Up to this many customers Stirling numbers are tabulated; beyond, their saddle point is used.
 TABULATED = 256
+_CELLS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,9 @@ def reseat(dishes: Dishes, prior: PitmanYor, random: np.random.Generator) -> np.
         if width > TABULATED:
             tables[own] = _draw_crowded(dishes.take(own), prior, random)
             continue
-        for part in np.array_split(own, (len(own) * width >> 18) + 1):
-            tables[part] = _draw_exactly(dishes.take(part), prior, stirling[:, 1 : width + 1], random)
+        possible = stirling[:, 1 : width + 1]
+        for part in np.array_split(own, len(own) * width // _CELLS_AT_ONCE + 1):
+            tables[part] = _draw_exactly(dishes.take(part), prior, possible, random)
     return tables
 
 
@@ -110,7 +112,8 @@ def _draw_crowded(dishes: Dishes, prior: PitmanYor, random: np.random.Generator)
     low, high = np.full(len(weight), -700.0), np.zeros(len(weight))
     for _ in range(60):
         log_s = (low + high) / 2
-        too_low = -weight * np.expm1(log_s) > dishes.customers * np.exp((1 - prior.discount) * log_s)
+        scaled_customers = dishes.customers * np.exp((1 - prior.discount) * log_s)
+        too_low = -weight * np.expm1(log_s) > scaled_customers
         low, high = np.where(too_low, log_s, low), np.where(too_low, high, log_s)
     expected = -weight * np.expm1(prior.discount * high) / prior.discount
     return 1 + random.binomial(dishes.customers - 1, np.minimum(expected / dishes.customers, 1))

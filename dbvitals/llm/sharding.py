@@ -42,6 +42,6 @@ def interleave_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new Parquet folder per shard, whose files hold the slots in the order of their names."""
+    """Write a new Parquet folder per shard, whose files, taken by name, hold the slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

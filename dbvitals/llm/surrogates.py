@@ -71,7 +71,8 @@ def settle_collisions(entities: DataFrame, key: str) -> DataFrame:
     pending = materialize(entities.select(_ENTITY).distinct())
     taken, settled = [pending.withColumnRenamed("value", "surrogate")], []
     for attempt in range(MAX_ATTEMPTS):
-        free = _drawn(pending, attempt, key).join(union_all(taken), ["kind", "surrogate"], "left_anti")
+        drawn = _drawn(pending, attempt, key)
+        free = drawn.join(union_all(taken), ["kind", "surrogate"], "left_anti")
         winners = materialize(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
         settled.append(winners.withColumn("attempt", F.lit(attempt)))
         taken.append(winners.drop("value"))

@@ -140,7 +140,7 @@ class ChanceLaw(NamedTuple):
         return cls((len(scores) + 1) / (words + 1) * math.exp(decay * least), decay)
 
     def surprise(self, scores: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Minus the log of the number of such segments to expect in clean texts of these lengths."""
+        """Minus the log of how many such segments to expect in clean texts of these lengths."""
         return self.decay * scores - np.log(self.rate * words)
 
     def evidence(self, scores: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -168,8 +168,9 @@ class ToxicityModel:
         significant = np.flatnonzero(expected <= max_expected)
         for text in np.unique(found.text[significant]):
             own = significant[found.text[significant] == text]
-            spans = zip(*words.character_spans(text, found.first[own], found.last[own]), strict=True)
-            passages[text] = list(zip(*spans, found.score[own], expected[own], strict=True))
+            spans = words.character_spans(text, found.first[own], found.last[own])
+            for span, at in zip(spans, own, strict=True):
+                passages[text].append((*span, found.score[at], expected[at]))
         return {"score": _logistic(self.intercept + self.slope * evidence), "passages": passages}
 
 
@@ -180,7 +181,7 @@ def fit_toxicity(
 
     Chance and calibration are measured on each fold with the lexicon of the other folds. Copies and
     most near copies count once. A null label is no label, and conflicting labels count as toxic.
-    Without examples of both classes every text gets the same score, which is near 0 if none is toxic.
+    Without examples of both classes all texts get one score, which is near 0 if none is toxic.
     """
     with scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, settings.max_examples)
@@ -194,7 +195,8 @@ def fit_toxicity(
     scores = trials["scores"].combine_chunks()
     text, scores = owners(scores.value_lengths().to_numpy()), scores.flatten().to_numpy()
     law = ChanceLaw.fit(scores[toxic[text] == 0], words[toxic == 0].sum(), settings.min_odds)
-    return ToxicityModel(lexicons[FOLDS], law, *_calibrate(law.evidence(scores, text, words), toxic))
+    intercept, slope = _calibrate(law.evidence(scores, text, words), toxic)
+    return ToxicityModel(lexicons[FOLDS], law, intercept, slope)
 
 
 def toxicity_of(text: Column, model: ToxicityModel, max_expected: float = 0.01) -> Column:

@@ -55,7 +55,8 @@ def test_crowded_dishes_continue_where_the_exact_draws_end(parent):
 
 def test_counts_are_exact_and_scores_do_not_depend_on_the_chunks(spark):
     random = Random(1)
-    rows = [(n, " ".join(prose(random, n)).title() + " the end" * 30) for n in range(200)] + ODD_ROWS
+    rows = [(n, " ".join(prose(random, n)).title() + " the end" * 30) for n in range(200)]
+    rows += ODD_ROWS
     tokens = [
         (doc_id, [*re.findall(rb"\S+", (text or "").encode().lower()), None])
         for doc_id, text in rows

@@ -1,6 +1,5 @@
 """Licence notices are found wherever they stand, and only they."""
 
-import re
 from itertools import pairwise
 from random import Random
 
@@ -34,7 +33,8 @@ def test_edited_notices_match_exactly_if_brute_force_containment_says_so(spark):
         texts.append([*prose(random, random.randrange(700)), *edited, *prose(random, 50)])
 
     def contained(text):
-        shares = (len(set(pairwise(own)) & set(pairwise(text))) / (len(own) - 1) for own in wordings)
+        shingles = set(pairwise(text))
+        shares = (len(shingles & set(pairwise(own))) / (len(own) - 1) for own in wordings)
         return [str(number) for number, share in enumerate(shares) if share >= 0.8]
 
     templates = [Template(str(number), " ".join(own)) for number, own in enumerate(wordings)]

@@ -26,7 +26,8 @@ def recall(found, vectors):
         distances = np.linalg.norm(vectors - vectors[query], axis=1)
         distances[query] = np.inf
         own = {row[1]: row[2] for row in found if row[0] == query}
-        assert len(own) == 10 and list(own.values()) == pytest.approx(distances[list(own)], abs=1e-12)
+        assert len(own) == 10
+        assert list(own.values()) == pytest.approx(distances[list(own)], abs=1e-12)
         hits += [nearest in own for nearest in np.argsort(distances, kind="stable")[:10]]
     return np.mean(hits)
 
@@ -52,7 +53,8 @@ def test_blocks_are_merged_across_scales_and_a_crowd_of_equal_vectors(cluster):
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
     rows = embeddings(cluster, list(enumerate(vectors.tolist())))
-    found = nearest_neighbours(rows, rows.where("vec_id < 250"), 10, CollisionSettings(block_rows=100))
+    queries = rows.where("vec_id < 250")
+    found = nearest_neighbours(rows, queries, 10, CollisionSettings(block_rows=100))
     assert recall(values(found, "query_id", "vec_id", "distance"), vectors) >= 0.97
     assert values(found.where("query_id = 3"), "vec_id", by="rank") == [0, *range(6, 31, 3)]
 

@@ -19,7 +19,8 @@ from dbvitals.llm import jobs, packing, tokenizing
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.rows import values
 
-PIECES_OF_TEXT = [*"aé1.'s😀Àĕ\0\x1c\x85\xa0 　 \t\n    ", "'ll", "<|endoftext|>"]
+PIECES_OF_TEXT = [*"aé1.'s😀Àĕ\0\x1c\x85\xa0\u2003\u3000\u1680\t\n    ", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(PIECES_OF_TEXT), max_size=30).map("".join)
 
 
 def tokenizer_file(name=jobs.TOKENIZER):
@@ -27,8 +28,9 @@ def tokenizer_file(name=jobs.TOKENIZER):
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer.from_file(str(tokenizer_file()))
+def ids_of():
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "word_bpe_49k.json"])
@@ -38,7 +40,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch
     plain, encoder = Tokenizer.from_str(definition), tokenizing.TextEncoder(definition)
 
     @settings(deadline=None, max_examples=400)
-    @given(st.lists(st.lists(st.sampled_from(PIECES_OF_TEXT), max_size=30).map("".join), max_size=5))
+    @given(st.lists(TEXTS, max_size=5))
     def compare(texts):
         expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode(pa.array(texts, pa.string()))
@@ -52,7 +54,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, monkeypatch
 def test_no_subset_is_fuller_than_the_chosen_one(lengths, room):
     sums = (sum(each) for size in range(len(lengths) + 1) for each in combinations(lengths, size))
     chosen = packing.fullest_combination(Counter(lengths), room)
-    assert chosen <= Counter(lengths) and sum(chosen.elements()) == max(x for x in sums if x <= room)
+    assert chosen <= Counter(lengths)
+    assert sum(chosen.elements()) == max(x for x in sums if x <= room)
 
 
 def test_the_plan_stays_small_for_any_number_of_pieces_and_beats_first_fit():
@@ -65,7 +68,7 @@ def test_the_plan_stays_small_for_any_number_of_pieces_and_beats_first_fit():
     assert used == Counter(available) and len(plan) < 3 * 256
 
 
-def test_sequences_of_odd_rows_give_back_every_document(cluster, tokenizer):
+def test_sequences_of_odd_rows_give_back_every_document(cluster, ids_of):
     random = Random(2)
     rows = [(n, " ".join(prose(random, n % 60)) if n % 3 else "a hot length") for n in range(600)]
     rows += [*ODD_ROWS, (600, " a" * 63), (601, " a" * 64)]
@@ -80,7 +83,7 @@ def test_sequences_of_odd_rows_give_back_every_document(cluster, tokenizer):
         assert length == 64 or piece == 0
         restored[doc_id] += np.frombuffer(sequences[sequence], "<u4", length, 4 * offset).tolist()
     for doc_id, text in rows:
-        expected[doc_id] += [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        expected[doc_id] += ids_of(text)
     del expected[None]
     assert restored == expected and sum(map(len, sequences)) == 4 * sum(map(len, expected.values()))
 
@@ -91,9 +94,9 @@ def test_no_pieces_and_pieces_that_cannot_fit(spark):
         packing.pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), 8)
 
 
-def test_the_manifest_of_the_sample_table_wastes_next_to_nothing(spark, data_dir, tokenizer):
+def test_the_manifest_of_the_sample_table_wastes_next_to_nothing(spark, data_dir, ids_of):
     stored = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
-    ids = {x["doc_id"]: [*tokenizer.encode(x["text"], add_special_tokens=False).ids, 2] for x in stored}
+    ids = {row["doc_id"]: ids_of(row["text"]) for row in stored}
     sequences = defaultdict(list)
     for row in jobs.packed_sequences(spark, data_dir).orderBy("offset").collect():
         own = np.array(ids[row.doc_id][row.start : row.start + row.length], "<u4")

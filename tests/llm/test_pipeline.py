@@ -30,7 +30,8 @@ def test_only_clean_distinct_documents_are_packed_and_with_surrogates(spark, tmp
     planted = [(300, texts[0]), (301, f"{texts[1]} more"), (302, f"{texts[238]} {item[:200]}")]
     private = (303, f"{texts[239]} jo@example.com")
     labels = [(doc_id, int(doc_id >= 200)) for doc_id in range(230)]
-    write_tables(spark, tmp_path, [*clean, *toxic, *planted, private, *ODD_ROWS], labels, [(1, item)])
+    rows = [*clean, *toxic, *planted, private, *ODD_ROWS]
+    write_tables(spark, tmp_path, rows, labels, [(1, item)])
 
     before = scratch_folders(spark)
     packed = corpus_pipeline.run(spark, str(tmp_path))

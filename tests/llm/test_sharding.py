@@ -28,7 +28,8 @@ def test_every_shard_and_every_prefix_matches_the_mixture(cluster):
             assert all(abs(counts[x] - length * n / len(sources)) < 2.5 for x, n in sizes.items())
 
     def order(frame, seed):
-        return [row[2] for row in values(interleave_shards(frame, 12, seed=seed), "shard", "slot", "doc_id")]
+        sharded = interleave_shards(frame, 12, seed=seed)
+        return [row[2] for row in values(sharded, "shard", "slot", "doc_id")]
 
     assert order(rows.orderBy("source"), 0) == [row[3] for row in placed] != order(rows, 1)
 

@@ -80,6 +80,7 @@ def test_without_examples_nothing_is_toxic(spark):
 def test_held_out_accuracy_on_the_sample_tables(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = jobs.toxicity_scores(spark, folder).where("held_out")
-    outcomes = values(scores.join(jobs.read(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    labelled = scores.join(jobs.read(spark, folder, "labels"), "doc_id")
+    outcomes = values(labelled, "toxic", "predicted")
     caught = outcomes.count((1, 1))
     assert caught > 9 * outcomes.count((1, 0)) and caught > 19 * outcomes.count((0, 1))
