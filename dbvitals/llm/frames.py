@@ -1,7 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -13,11 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dbvitals.operators.skew import shuffle_partitions
+from dbvitals.session import configured
 from dbvitals.sources.scratch import keep_result
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 BATCH_BYTES = 1 << 20
+MAX_BROADCAST_ROWS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -82,20 +83,20 @@ def _even_slices(
 
 
 def in_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Run a computation of several stored steps, and keep nothing on disk but its result."""
-    with _prompt_shuffle_cleanup(spark):
+    """Run a computation of several stored steps, and keep nothing on disk but its result.
+
+    Spark frees each step's shuffle files as soon as the step's output is safely stored.
+    """
+    with configured(spark, {_SHUFFLE_CLEANUP: "true"}):
         return keep_result(spark, compute)
 
 
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle files as soon as the step's output is safely stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Stored rows of a few numbers, to be broadcast if they are counted and found to be few enough.
+
+    That spares the other side of a join its shuffle. More rows are joined the ordinary way.
+    """
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
 def uniform(*values: Column | str) -> Column:

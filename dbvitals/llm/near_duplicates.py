@@ -12,25 +12,25 @@ none is left untried.
 
 import heapq
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbvitals.llm.arrays import bounds_of, mix, run_sums
 from dbvitals.llm.bagminhash import Bags, signatures
-from dbvitals.llm.frames import Columns, in_steps, map_batches, texts_of
+from dbvitals.llm.frames import Columns, broadcast_if_few, in_steps, map_batches, texts_of
 from dbvitals.operators.graphs import connected_components
-from dbvitals.operators.ordering import top_k
-from dbvitals.operators.skew import join_lookup
-from dbvitals.sources.scratch import keep_result, materialize
+from dbvitals.sources.scratch import materialize
 
 _SKETCH = "doc_id bigint, bag binary, size bigint, buckets array<bigint>, parity binary"
+_PAIR = "doc_id bigint, other bigint"
+_PLACES = "array<struct<asks: boolean, row: bigint, column: bigint>>"
 _PARITY_BITS_PER_SHINGLE = 4
 _QUOTA_GROWTH = 8
 
@@ -41,7 +41,8 @@ class NearSettings:
 
     With the default bands, a pair at the threshold shares no bucket once in 16,000 times, and one
     with a similarity of 0.85 once in four million. A tile compares about `tile_rows` texts with as
-    many others, and a text tries `first_quota` partners in the first pass over the tiles.
+    many others, and a text tries `first_quota` partners in the first pass over the tiles. A task
+    contracts about `links_per_task` links.
     """
 
     threshold: float = 0.8
@@ -50,6 +51,7 @@ class NearSettings:
     rows_per_band: int = 6
     tile_rows: int = 512
     first_quota: int = 4
+    links_per_task: int = 200_000
 
 
 class _Member(NamedTuple):
@@ -78,7 +80,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
         alike = [F.any_value(name).alias(name) for name in ("size", "buckets", "parity")]
         originals = materialize(sketches.groupBy("bag").agg(F.min("doc_id").alias("doc_id"), *alike))
         classes = _with_class(originals.select("bag", "doc_id"), _link(originals, texts, settings))
-        copies = join_lookup(sketches.select("doc_id", "bag"), classes.drop("doc_id"), ["bag"])
+        copies = sketches.select("doc_id", "bag").join(classes.drop("doc_id"), "bag")
         return copies.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
     return in_steps(docs.sparkSession, classify)
@@ -112,39 +114,49 @@ def _sketch(batch: pa.RecordBatch, settings: NearSettings) -> Columns:
 
 def _link(originals: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
     """The `class_id` of each distinct text that is linked to another."""
-    spark = originals.sparkSession
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
     shared = materialize(buckets.where("n > 1").drop("n"))
-    members = materialize(entries.join(shared, "bucket"))
+    members = materialize(entries.join(broadcast_if_few(shared), "bucket"))
 
     votes = members.where("doc_id != other").groupBy("doc_id", "other").count().where("count > 1")
     likeliest = F.max_by("other", F.struct("count", -F.col("other"))).alias("other")
-    pairs = tried = materialize(votes.groupBy("doc_id").agg(likeliest))
-    links = keep_result(spark, lambda: _verified(pairs, texts, settings))
-    classes = _classes(links)
+    pairs = materialize(votes.groupBy("doc_id").agg(likeliest))
+    classes = _classes(_verified(pairs, texts, settings), settings)
 
     quota, unfinished = settings.first_quota, True
     while unfinished:
-        members = keep_result(spark, lambda: _in_open_buckets(members, classes))
-        ranked = materialize(_likely_partners(members, originals, quota + 1, settings))
-        unfinished = not ranked.where(F.col("rank") > quota).isEmpty()
-        within_quota = ranked.where(F.col("rank") <= quota).select("doc_id", "other")
-        pairs = materialize(within_quota.join(tried, ["doc_id", "other"], "left_anti"))
-        if not pairs.isEmpty():
-            links = keep_result(spark, lambda: _verified(pairs, texts, settings))
-            classes = _classes(links.union(classes))
-        tried, quota = tried.union(pairs), quota * _QUOTA_GROWTH
+        members = _in_open_buckets(members, classes)
+        pairs = materialize(_likely_partners(members, originals, quota, settings))
+        most_partners = pairs.agg(F.max("rank")).first()[0]
+        if most_partners:
+            classes = _classes(_verified(pairs, texts, settings).union(classes), settings)
+        quota, unfinished = quota * _QUOTA_GROWTH, most_partners == quota
     return classes
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    edges = links.toDF("node", "neighbour")
-    return connected_components(edges, by=[]).toDF("doc_id", "class_id")
+def _classes(links: DataFrame, settings: NearSettings) -> DataFrame:
+    """The connected groups. Each task first contracts its share of the links into stars."""
+    parts = links.count() // settings.links_per_task + 1
+    shares = links.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("part")
+    stars = materialize(shares.applyInArrow(_contract, "node bigint, neighbour bigint"))
+    return (stars if parts == 1 else connected_components(stars, by=[])).toDF("doc_id", "class_id")
+
+
+def _contract(links: pa.Table) -> pa.Table:
+    """Each node of some links with the least that they connect it to, by hooking and jumping."""
+    nodes, ends = np.unique([links["doc_id"], links["other"]], return_inverse=True)
+    least = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+        ends = least[ends]
+    return pa.table({"node": nodes, "neighbour": nodes[least]})
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    known = rows.join(classes, "doc_id", "left")
+    known = rows.join(broadcast_if_few(classes), "doc_id", "left")
     return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
@@ -160,10 +172,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: NearSettings) -> Dat
             similar.append(shared / max(len(one) + len(other) - shared, 1) >= settings.threshold)
         return {name: batch[name].filter(similar) for name in ("doc_id", "other")}
 
-    wanted = materialize(pairs.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct())
-    needed = materialize(texts.join(wanted, "doc_id", "left_semi"))
-    both = join_lookup(pairs, needed.toDF("other", "other_text"), ["other"]).join(needed, "doc_id")
-    return map_batches(both, verify, "doc_id bigint, other bigint", ["text", "other_text"])
+    def text_of(side: str) -> Column:
+        return F.min(F.when(F.col("wanted") == F.col(side), F.col("text")))
+
+    requests = pairs.select("doc_id", "other", F.explode(F.array("doc_id", "other")).alias("wanted"))
+    fetched = texts.toDF("wanted", "text").join(broadcast_if_few(requests), "wanted")
+    both = fetched.repartition("doc_id", "other").groupBy("doc_id", "other")
+    both = both.agg(text_of("doc_id").alias("text"), text_of("other").alias("other_text"))
+    return materialize(map_batches(both, verify, _PAIR, ["text", "other_text"]))
 
 
 def _in_open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -179,7 +195,7 @@ def _in_open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    in_open = labelled.join(materialize(buckets.where("outsiders > 0")), "bucket")
+    in_open = labelled.join(broadcast_if_few(materialize(buckets.where("outsiders > 0"))), "bucket")
     return in_open.withColumn("outsider", F.col("class_id") != F.col("largest"))
 
 
@@ -194,25 +210,23 @@ def _likely_partners(
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), blocks(count))
 
-    def each_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    def in_each_block(count: str, tile: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), blocks(count) - 1), tile).cast(_PLACES)
 
     def search(batch: pa.RecordBatch) -> list[tuple]:
         tiles = (tile.as_py() for tile in batch["tile"])
         return [pair for tile in tiles for pair in _search_tile(tile, most, settings.threshold)]
 
+    asking = in_each_block("members", lambda n: F.struct(F.lit(True), own_block("outsiders"), n))
+    asked = in_each_block("outsiders", lambda n: F.struct(F.lit(False), n, own_block("members")))
+    places = F.when(F.col("outsider"), F.concat(asking, asked)).otherwise(asked)
     sketched = members.join(originals.select("doc_id", "size", "parity"), "doc_id")
-    askers = sketched.where("outsider").withColumns(
-        {"asks": F.lit(True), "row": own_block("outsiders"), "column": each_block("members")}
-    )
-    partners = sketched.withColumns(
-        {"asks": F.lit(False), "row": each_block("outsiders"), "column": own_block("members")}
-    )
+    tiles = sketched.select("*", F.inline(places)).groupBy("bucket", "row", "column")
     member = F.struct("asks", "size", "doc_id", "class_id", "outsider", "parity")
-    tiles = askers.unionByName(partners).groupBy("bucket", "row", "column")
     tiles = tiles.agg(F.collect_list(member).alias("tile")).select("tile")
-    found = map_batches(tiles, search, "doc_id bigint, other bigint, bound double", sized_by=[])
-    return top_k(found.distinct(), most, [F.desc("bound"), "other"], by=["doc_id"])
+    found = map_batches(tiles, search, f"{_PAIR}, bound double", sized_by=[])
+    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("bound"), "other"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= most).distinct()
 
 
 def _search_tile(tile: list[dict], most: int, threshold: float) -> Iterator[tuple[int, int, float]]:
