@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 other tables. All but the last return the columns they were given. Null and empty texts pass through
-like any other, rows without an id are dropped, and no documents give no sequences.
+like any other. Rows without an id cannot be screened, so the filters drop them. Repeated rows share
+one fate until the second stage keeps one of them, and no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.llm import jobs
 from dbvitals.llm.decontamination import find_leaks
-from dbvitals.llm.frames import in_steps
+from dbvitals.llm.frames import broadcast_if_few, in_steps
 from dbvitals.llm.near_duplicates import near_duplicate_classes
 from dbvitals.llm.surrogates import replace_entities
 from dbvitals.llm.toxicity import fit_toxicity, toxicity_of
@@ -26,15 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates: the one with the least id."""
     firsts = near_duplicate_classes(docs).where("doc_id = class_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").select("doc_id", F.struct(docs["*"]).alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    kept = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
     return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents into which no benchmark item has leaked."""
     leaks = find_leaks(docs, jobs.read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
+    clean = docs.join(broadcast_if_few(leaks.select("doc_id")), "doc_id", "left_anti")
+    return clean.where(F.col("doc_id").isNotNull()).to(docs.schema)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
