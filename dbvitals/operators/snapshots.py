@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.ordering import with_previous
+from dbvitals.sources.scratch import materialize
 
 INSTANCE = ("instance_id",)
 
@@ -24,12 +25,21 @@ def latest_snapshot(
     `columns` must include the id of the object that a row describes. Filter and projection come
     before the removal of repeats, so that only what the caller needs is shuffled. Adaptive
     execution broadcasts the newest times if they are few, and else splits a large instance.
+    Statistics without times, such as a `stored_snapshot`, are taken to be one snapshot already.
     """
     candidates = stats if where is None else stats.where(where)
+    if "captured_at" not in stats.columns:
+        return candidates.select("instance_id", *columns)
     current = candidates.join(latest_times(stats), ["instance_id", "captured_at"], "left_semi")
     return current.select("instance_id", *columns).distinct()
 
 
+def stored_snapshot(stats: DataFrame) -> DataFrame:
+    """The newest snapshot, worked out once for several analyses to read in place of `stats`."""
+    columns = [name for name in stats.columns if name not in ("instance_id", "captured_at")]
+    return materialize(latest_snapshot(stats, columns))
+
+
 def counter_increases(stats: DataFrame, by: Sequence[str], counters: Sequence[str]) -> DataFrame:
     """How far each object's cumulative counters rose since its previous snapshot.
 
