@@ -1,5 +1,6 @@
 """Scan columns, index advice and the maintenance plan. The plans are made up for the tests."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,7 @@ from dbvitals.plans import jobs
 from dbvitals.plans.advice import SOURCES, index_proposals
 from dbvitals.plans.scan_columns import plan_scan_columns
 from dbvitals.sources.readers import SourceError
+from tests.comparison import run_sql
 from tests.rows import ago, deliver, node, report_text, table, values
 
 OPEN = "((status)::text = ANY ('{PROCESSING,PENDING}'::text[]))"
@@ -78,6 +80,38 @@ def test_a_scan_takes_the_nearest_sort_by_its_own_plain_columns(spark):
     assert first == [("a", 2, False), ("b", 1, True)] and not any(others)
 
 
+def conjuncts(condition):
+    """The ANDed parts of a fully parenthesised filter whose literals are masked, by recursion."""
+    inside, depth, outline = condition[1:-1], 0, ""
+    for character in inside:
+        depth += (character == "(") - (character == ")")
+        outline += "_" if depth else character.upper()
+    if " OR " in outline or outline.startswith("NOT "):
+        return []
+    if " AND " not in outline:
+        return [condition]
+    spans = (part.span() for part in re.finditer(r"_+\)", outline))
+    return [found for start, end in spans for found in conjuncts(inside[start:end])]
+
+
+def test_the_filtered_columns_of_the_sample_plans_match_a_reading_line_by_line(spark, data_dir):
+    plans = """SELECT plan_id, plan_text FROM query_plans WHERE error_text IS NULL
+               UNION SELECT plan_id, plan_text FROM slow_plans"""
+    comparison = r"""\(+"?(\w+)"?(?:\)::text)? (?:=|[<>]=?) (?:[0-9']|\(?now|(?i:any))"""
+    expected = set()
+    for plan in run_sql(plans, data_dir).to_pylist():
+        pieces = re.split(r"(.*\(cost=.* width=\d+\))", plan["plan_text"] or "")
+        for node_no, (head, details) in enumerate(zip(pieces[1::2], pieces[2::2]), start=1):
+            line = re.search(r"(?im)^ *Filter: (.*?)\r?$", details)
+            text = re.sub("('[^']*')+", "''", line[1]) if line else ""
+            is_whole = text.count("(") == text.count(")") and text.count("'") % 2 == 0
+            if "seq scan" in head.lower() and is_whole:
+                tests = filter(None, (re.match(comparison, part) for part in conjuncts(text)))
+                expected |= {(plan["plan_id"], node_no, test[1]) for test in tests}
+    found = jobs.plan_scan_columns(spark, data_dir).where("kind IS NOT NULL")
+    assert values(found, "plan_id", "node_no", "column_name") == sorted(expected)
+
+
 def sources(captures, **more):
     """Each capture is a statement of 1000 ms in all, on a large table unless on `tiny`."""
     plans = [{"query_id": n} | capture for n, capture in enumerate(captures, start=1)]
