@@ -48,21 +48,9 @@ def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is `contaminated`, with the benchmark items and passages that leak."""
-    docs = read(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(docs, read(spark, data_dir, "benchmark"))
-    passage = F.struct("item_id", "start", "end", "score", "similarity")
-    listed = leaks.groupBy("doc_id").agg(
-        F.max("similarity").alias("similarity"),
-        F.array_sort(F.collect_list(passage)).alias("passages"),
-    )
-    ids = docs.select("doc_id").dropna()
-    return ids.join(listed, "doc_id", "left").select(
-        "doc_id",
-        F.col("passages").isNotNull().alias("contaminated"),
-        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
-        F.coalesce("passages", F.array()).alias("passages"),
-    )
+    """One row for each document and benchmark item that has leaked into it, with the passage."""
+    docs, benchmark = (read(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
