@@ -129,8 +129,8 @@ def plan_paragraphs(results: DataFrame, inputs: Tables, instances: DataFrame) ->
 
     listed = F.transform(remarks(), remark_line)
     remarked = F.concat_ws("\n", F.lit("--- INTERPRETATION ---"), listed)
-    verdict = F.when(F.isnull("has_seqscan"), paragraph("{finding}")).otherwise(remarked)
-    return plans.unionByName(_placed(results, PLANS, [0, "plan_id", 0], verdict))
+    closing = F.when(F.isnull("has_seqscan"), paragraph("{finding}")).otherwise(remarked)
+    return plans.unionByName(_placed(results, PLANS, [0, "plan_id", 0], closing))
 
 
 def log_sections(diagnostic_log: DataFrame) -> dict[int, DataFrame]:
