@@ -36,6 +36,7 @@ from dbvitals.llm.parcels import (
     Inbox,
     StoredParcels,
     joined,
+    map_parcels,
     parcel,
     regroup,
     stretches,
@@ -86,9 +87,9 @@ def score_documents(
 ) -> DataFrame:
     """Score every document with the model of those for which `learn_from` is true.
 
-    Tokens are the runs between ASCII white space, with A to Z lowered, and one end. Returns `doc_id`,
-    whether it was `learnt`, its `n_tokens`, the `n_known` of them that occur in training, the
-    corpus's `train_tokens`, the log10 probability of the text under an add-half unigram model
+    Tokens are the runs between ASCII white space, with A to Z lowered, and one end. Returns
+    `doc_id`, whether it was `learnt`, its `n_tokens`, the `n_known` of them that occur in training,
+    the corpus's `train_tokens`, the log10 probability of the text under an add-half unigram model
     (`base_score`) and under this one (`score`), and the `perplexity` of the latter.
 
     A null or empty text is the end token alone. A repeated row is learnt and scored each time, a
@@ -103,44 +104,62 @@ def score_documents(
         chunks = map_batches(texts, _encode, PARCEL, batch_bytes=settings.chunk_bytes)
         corpus = StoredParcels(chunks.withColumn("part", F.monotonically_increasing_id()))
         shards = corpus.amount("chunk") // settings.shard_tokens + 1
-        sent = regroup(partial(_send_pairs, shards), corpus.on("chunk"))
-        word_shards = shards // _PAIR_SHARDS_PER_WORD_SHARD + 1
-        pairs = StoredParcels(regroup(partial(_merge_pairs, word_shards), sent))
-        words = StoredParcels(regroup(_merge_words, pairs.on("words")))
-        tokens, vocabulary = pairs.amount("dishes"), words.amount("vocabulary")
-
-        predicted = keep_result(
-            docs.sparkSession, lambda: _sample(pairs, words, vocabulary, settings)
-        )
-        answers = regroup(_answer_chunks, predicted, pairs.on("route"))
+        model = _Model(corpus.on("chunk"), shards, settings)
+        answers = keep_result(docs.sparkSession, model.answers)
+        sizes = shards, model.tokens, model.root.vocabulary
         by_chunk = corpus.on("chunk").unionByName(answers).groupBy("part")
-        scores = by_chunk.applyInArrow(
-            lambda rows: _score_chunk(unpack(rows), shards, tokens, vocabulary), _SCORES
-        )
+        scores = by_chunk.applyInArrow(lambda rows: _score_chunk(unpack(rows), *sizes), _SCORES)
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
     return in_steps(docs.sparkSession, score)
 
 
-def _sample(
-    pairs: StoredParcels, words: StoredParcels, vocabulary: int, settings: ModelSettings
-) -> DataFrame:
-    """Run the sweeps, each stored, and average their predictions. Sweep 0 seats everyone first."""
-    dishes, routes = pairs.on("dishes"), words.on("route")
-    root, for_contexts, for_root = _Root(0, 0, vocabulary), [], []
-    roots, samples = {}, []
-    for sweep in range(1 + settings.burn_in + settings.samples):
-        step = partial(_reseat_contexts, settings, sweep, root)
-        below = StoredParcels(regroup(step, dishes, *for_contexts))
-        step = partial(_reseat_root, settings, sweep, root)
-        above = StoredParcels(regroup(step, routes, below.on("tables"), *for_root))
-        root = _Root(below.amount("seating"), above.amount("seating"), vocabulary)
-        for_contexts, for_root = [below.on("seating"), above.on("totals")], [above.on("seating")]
-        if sweep > settings.burn_in:
-            roots[sweep] = root
-            numbered = F.concat("topic", F.lit(f" {sweep}"))
-            samples += [each.withColumn("topic", numbered) for each in for_contexts]
-    return regroup(partial(_average, settings, roots), dishes, words.on("counts"), *samples)
+class _Model:
+    """The steps from chunks to the answers for them. Only a few totals leave the executors."""
+
+    def __init__(self, chunks: DataFrame, shards: int, settings: ModelSettings):
+        self.chunks, self.shards, self.settings = chunks, shards, settings
+        self.spark = chunks.sparkSession
+        self.tokens, self.root, self.sweeps = 0, _Root(0, 0, 0), 0
+
+    def answers(self) -> DataFrame:
+        """For each chunk, the cost of each of its pairs and the count of each of its words."""
+        sent = map_parcels(partial(_send_pairs, self.shards), self.chunks)
+        word_shards = self.shards // _PAIR_SHARDS_PER_WORD_SHARD + 1
+        self.pairs = StoredParcels(regroup(partial(_merge_pairs, word_shards), sent))
+        self.words = StoredParcels(regroup(_merge_words, self.pairs.on("words")))
+        self.tokens = self.pairs.amount("dishes")
+        self.root = _Root(0, 0, self.words.amount("vocabulary"))
+        predicted = keep_result(self.spark, self._predictions)
+        return regroup(_answer_chunks, predicted, self.pairs.on("route"))
+
+    def _predictions(self) -> DataFrame:
+        state, roots, samples = keep_result(self.spark, self._burn_in), {}, []
+        for number in range(self.settings.samples):
+            state = self._sweep(state)
+            roots[number] = self.root
+            numbered = F.concat("topic", F.lit(f" {number}"))
+            samples.append(state.where("topic != 'root'").withColumn("topic", numbered))
+        fixed = self.pairs.on("dishes"), self.words.on("counts")
+        return regroup(partial(_average, self.settings, roots), *fixed, *samples)
+
+    def _burn_in(self) -> DataFrame:
+        """The state after the sweep that first seats everyone, and those that are discarded."""
+        state = self.chunks.limit(0)
+        for _ in range(1 + self.settings.burn_in):
+            state = self._sweep(state)
+        return state
+
+    def _sweep(self, state: DataFrame) -> DataFrame:
+        """Reseat the contexts' restaurants and then the root. Both steps are stored."""
+        given = self.settings, self.sweeps, self.root
+        inputs = self.pairs.on("dishes"), state.where("topic != 'root'")
+        below = StoredParcels(regroup(partial(_reseat_contexts, *given), *inputs))
+        inputs = self.words.on("route"), below.on("tables"), state.where("topic = 'root'")
+        above = StoredParcels(regroup(partial(_reseat_root, *given), *inputs))
+        self.root = _Root(below.amount("seating"), above.amount("root"), self.root.vocabulary)
+        self.sweeps += 1
+        return below.on("seating").unionByName(above.on("totals", "root"))
 
 
 def _encode(batch: pa.RecordBatch) -> list[tuple]:
@@ -203,8 +222,8 @@ def _merge_pairs(word_shards: int, part: int, inbox: Inbox) -> Iterator[tuple]:
     """
     sent = inbox["pairs"]
     words, ranks = _distinct([each.words for each in sent])
-    codes = [own[each.context] << 32 | own[each.word] for each, own in zip(sent, ranks, strict=True)]
-    codes, routes = _distinct(codes)
+    ranked = zip(sent, ranks, strict=True)
+    codes, routes = _distinct([own[each.context] << 32 | own[each.word] for each, own in ranked])
     context, word = codes >> 32, codes & _LOW_HALF
     customers = _sums(np.concatenate(routes), joined(sent, "customers"))
     word_shard = (words >> 32) * word_shards >> 32
@@ -259,10 +278,11 @@ def _reseat_root(
     if sweep == 0:
         tables = settings.root.first_seating(customers)
     else:
-        before = joined(inbox["seating"], "tables")
+        before = joined(inbox["root"], "tables")
         seated = Dishes(customers, before, root.tables, 1 / (root.vocabulary + 1), np.inf)
-        tables = reseat(seated, settings.root, np.random.default_rng([settings.seed, sweep, part, 2]))
-    yield parcel("seating", part, part, tables.sum(), tables=tables)
+        random = np.random.default_rng([settings.seed, sweep, part, 2])
+        tables = reseat(seated, settings.root, random)
+    yield parcel("root", part, part, tables.sum(), tables=tables)
     for route in inbox["route"]:
         yield parcel(
             "totals",

@@ -44,7 +44,19 @@ def regroup(work: Callable[[int, Inbox], Iterable[tuple]], *parcels: DataFrame)
     return union_all(parcels).groupBy("part").applyInArrow(run, PARCEL)
 
 
-def unpack(rows: pa.Table) -> Inbox:
+def map_parcels(work: Callable[[int, Inbox], Iterable[tuple]], parcels: DataFrame) -> DataFrame:
+    """`regroup` for parts that have one parcel each, which need no shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, part in enumerate(batch["part"].to_pylist()):
+                made = list(work(part, unpack(batch.slice(number, 1))))
+                yield pa.RecordBatch.from_struct_array(pa.array(made, _FIELDS))
+
+    return parcels.mapInArrow(run, PARCEL)
+
+
+def unpack(rows: pa.Table | pa.RecordBatch) -> Inbox:
     """Each parcel as its `sender` and its arrays."""
     inbox = defaultdict(list)
     for row in rows.sort_by("sender").to_pylist():
