@@ -143,23 +143,34 @@ class Node:
 def parent_numbers(texts: Column) -> Column:
     """For each node text, the number of the nearest earlier node that is indented less.
 
-    One pass over the nodes keeps the chain of ancestors that are still open.
+    One pass over the nodes keeps the chain of ancestors that are still open. Appending to an array
+    copies it, so parents are gathered in short stretches, and those are then put together.
     """
+    length = F.sqrt(F.size(texts)).cast("int") + 16
 
-    def visit(walk: Column, indent: Column) -> Column:
-        ancestors = F.filter(walk["open"], lambda ancestor: ancestor["indent"] < indent)
-        this = F.struct((F.size(walk["parents"]) + 1).alias("number"), indent.alias("indent"))
+    def walked(ancestors: Column, parents: Column) -> Column:
+        return F.struct(ancestors, parents).cast(
+            "struct<open: array<struct<number: int, indent: int>>, parents: array<int>>"
+        )
+
+    def visit(walk: Column, node: Column) -> Column:
+        ancestors = F.filter(walk["open"], lambda ancestor: ancestor["indent"] < node["indent"])
         parent = F.try_element_at(ancestors, F.lit(-1))["number"]
-        return F.struct(
-            F.array_append(ancestors, this).alias("open"),
-            F.array_append(walk["parents"], parent).alias("parents"),
+        return walked(F.array_append(ancestors, node), F.array_append(walk["parents"], parent))
+
+    def visit_stretch(walk: Column, first: Column) -> Column:
+        def describe(text: Column, index: Column) -> Column:
+            return F.struct((first + index).alias("number"), Node(text).indent.alias("indent"))
+
+        return F.aggregate(
+            F.transform(F.slice(texts, first, length), describe),
+            walked(walk["open"], F.array()),
+            visit,
+            lambda own: walked(own["open"], F.concat(walk["parents"], own["parents"])),
         )
 
-    start = F.struct(F.array(), F.array()).cast(
-        "struct<open: array<struct<number: int, indent: int>>, parents: array<int>>"
-    )
-    indents = F.transform(texts, lambda text: Node(text).indent)
-    return F.aggregate(indents, start, visit, lambda walk: walk["parents"])
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(texts), F.lit(1)), length)
+    return F.aggregate(firsts, walked(F.array(), F.array()), visit_stretch)["parents"]
 
 
 def node_rows(query_plans: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
