@@ -1,8 +1,11 @@
-"""Session settings for tests, and a look at how Spark plans a query and what it stores."""
+"""Settings and lost tasks for tests, and a look at how Spark plans a query and what it stores."""
 
-from contextlib import redirect_stdout
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,27 @@ LIKE_A_CLUSTER = {
 }
 
 
+@contextmanager
+def killing_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Keep killing one of the newest tasks during a block, and list those that were hit."""
+    context = spark.sparkContext._jsc.sc()
+    random, finished, killed = Random(0), threading.Event(), []
+
+    def kill_tasks() -> None:
+        while not finished.wait(random.uniform(0, 0.15)):
+            task_id = context.taskScheduler().newTaskId() - random.randrange(1, 8)
+            if context.killTaskAttempt(task_id, True, "test of task loss"):
+                killed.append(task_id)
+
+    killer = threading.Thread(target=kill_tasks)
+    killer.start()
+    try:
+        yield killed
+    finally:
+        finished.set()
+        killer.join()
+
+
 def scratch_folders(spark: SparkSession) -> set[Path]:
     """The stored intermediate results that are in the shared folder now."""
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

@@ -1,36 +1,16 @@
 """Results stay whole and exact while running tasks are killed and started again."""
 
-import threading
-from random import Random
-
 import pytest
 
 from dbvitals.cli import all_jobs
 from tests.comparison import assert_same_rows, run_sql, sql_for
-
-
-@pytest.fixture
-def killed_tasks(cluster):
-    """Keeps killing one of the newest tasks during the test, and lists those that it hit."""
-    context = cluster.sparkContext._jsc.sc()
-    random, finished, killed = Random(0), threading.Event(), []
-
-    def kill_tasks():
-        while not finished.wait(random.uniform(0, 0.15)):
-            task_id = context.taskScheduler().newTaskId() - random.randrange(1, 8)
-            if context.killTaskAttempt(task_id, True, "test of task loss"):
-                killed.append(task_id)
-
-    killer = threading.Thread(target=kill_tasks)
-    killer.start()
-    yield killed
-    finished.set()
-    killer.join()
+from tests.sessions import killing_tasks
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", ["full_diagnostic_run", "load_staged_orders", "lock_wait_roots"])
-def test_jobs_survive_lost_tasks(cluster, odd_dir, killed_tasks, name):
+def test_jobs_survive_lost_tasks(cluster, odd_dir, name):
     job = all_jobs()[name]
-    assert_same_rows(job(cluster, odd_dir), run_sql(sql_for(job), odd_dir))
-    assert killed_tasks
+    with killing_tasks(cluster) as killed:
+        assert_same_rows(job(cluster, odd_dir), run_sql(sql_for(job), odd_dir))
+    assert killed
