@@ -9,7 +9,7 @@ from dbvitals.llm import jobs
 from dbvitals.llm.surrogates import draw_surrogate
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.rows import values
-from tests.sessions import scratch_folders
+from tests.sessions import killing_tasks, scratch_folders
 
 
 def write_tables(spark, folder, rows, labels, items):
@@ -50,7 +50,16 @@ def test_rewritten_texts_keep_their_columns_and_a_true_length(spark):
     assert replaced.dtypes == docs.dtypes and length == len(text) > 10 and nothing == (None, None)
 
 
-@pytest.mark.thorough
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("job", [corpus_pipeline.run, jobs.perplexity_scores])
+def test_results_are_the_same_when_tasks_are_lost(spark, data_dir, job):
+    undisturbed = job(spark, data_dir)
+    expected = values(undisturbed, *undisturbed.columns)
+    with killing_tasks(spark) as killed:
+        assert values(job(spark, data_dir), *undisturbed.columns) == expected
+    assert killed
