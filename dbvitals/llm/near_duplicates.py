@@ -32,6 +32,7 @@ _SKETCH = "doc_id bigint, bag binary, size bigint, buckets array<bigint>, parity
 _PAIR = "doc_id bigint, other bigint"
 _PLACES = "array<struct<asks: boolean, row: bigint, column: bigint>>"
 _PARITY_BITS_PER_SHINGLE = 4
+_PAIRS_PER_LOT = 64
 _QUOTA_GROWTH = 8
 
 
@@ -78,7 +79,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
         texts = texts_of(docs)
         sketches = materialize(map_batches(texts, lambda batch: _sketch(batch, settings), _SKETCH))
         alike = [F.any_value(name).alias(name) for name in ("size", "buckets", "parity")]
-        originals = materialize(sketches.groupBy("bag").agg(F.min("doc_id").alias("doc_id"), *alike))
+        first = F.min("doc_id").alias("doc_id")
+        originals = materialize(sketches.groupBy("bag").agg(first, *alike))
         classes = _with_class(originals.select("bag", "doc_id"), _link(originals, texts, settings))
         copies = sketches.select("doc_id", "bag").join(classes.drop("doc_id"), "bag")
         return copies.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
@@ -121,8 +123,7 @@ def _link(originals: DataFrame, texts: DataFrame, settings: NearSettings) -> Dat
 
     votes = members.where("doc_id != other").groupBy("doc_id", "other").count().where("count > 1")
     likeliest = F.max_by("other", F.struct("count", -F.col("other"))).alias("other")
-    pairs = materialize(votes.groupBy("doc_id").agg(likeliest))
-    classes = _classes(_verified(pairs, texts, settings), settings)
+    classes = _classes(_verified(votes.groupBy("doc_id").agg(likeliest), texts, settings), settings)
 
     quota, unfinished = settings.first_quota, True
     while unfinished:
@@ -161,25 +162,31 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The pairs of `doc_id` and `other` whose exact similarity reaches the threshold."""
+    """The pairs of `doc_id` and `other` whose exact similarity reaches the threshold.
 
-    def verify(batch: pa.RecordBatch) -> Columns:
-        sides = (Bags.of(batch[name], settings.shingle_words) for name in ("text", "other_text"))
-        sets = (np.split(bags.members(), np.cumsum(bags.sizes)[:-1]) for bags in sides)
-        similar = []
-        for one, other in zip(*sets, strict=True):
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            similar.append(shared / max(len(one) + len(other) - shared, 1) >= settings.threshold)
-        return {name: batch[name].filter(similar) for name in ("doc_id", "other")}
-
-    def text_of(side: str) -> Column:
-        return F.min(F.when(F.col("wanted") == F.col(side), F.col("text")))
+    Pairs are verified in small lots, each of which fetches a text once however many of its pairs
+    have it. So the leader of a huge group is neither sent with every pair nor met in one task.
+    """
 
-    requests = pairs.select("doc_id", "other", F.explode(F.array("doc_id", "other")).alias("wanted"))
-    fetched = texts.toDF("wanted", "text").join(broadcast_if_few(requests), "wanted")
-    both = fetched.repartition("doc_id", "other").groupBy("doc_id", "other")
-    both = both.agg(text_of("doc_id").alias("text"), text_of("other").alias("other_text"))
-    return materialize(map_batches(both, verify, _PAIR, ["text", "other_text"]))
+    def verify(lot: pa.Table) -> pa.Table:
+        bags = Bags.of(lot["text"].combine_chunks(), settings.shingle_words)
+        sets = np.split(bags.members(), np.cumsum(bags.sizes)[:-1])
+        ids = lot["doc_id"].to_pylist()
+        set_of, links = dict(zip(ids, sets, strict=True)), []
+        for doc_id, own, others in zip(ids, sets, lot["others"].to_pylist(), strict=True):
+            for other in others:
+                shared = len(np.intersect1d(own, set_of[other], assume_unique=True))
+                if shared / max(len(own) + len(set_of[other]) - shared, 1) >= settings.threshold:
+                    links.append((doc_id, other))
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "other"])
+
+    ordered = pairs.sortWithinPartitions("other", "doc_id")
+    lots = ordered.withColumn("lot", F.expr(f"monotonically_increasing_id() div {_PAIRS_PER_LOT}"))
+    needs = "inline(array(struct(doc_id, other), struct(other AS doc_id, NULL AS other)))"
+    requests = lots.selectExpr("lot", needs).groupBy("lot", "doc_id")
+    requests = materialize(requests.agg(F.collect_list("other").alias("others")))
+    fetched = texts.join(broadcast_if_few(requests), "doc_id")
+    return materialize(fetched.groupBy("lot").applyInArrow(verify, _PAIR))
 
 
 def _in_open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -258,4 +265,5 @@ def _search_tile(tile: list[dict], most: int, threshold: float) -> Iterator[tupl
 def _member(row: dict) -> _Member:
     bits, parity = 8 * len(row["parity"]), int.from_bytes(row["parity"], "little")
     halved = (parity >> bits // 2) ^ (parity & ((1 << bits // 2) - 1))
-    return _Member(row["size"], row["doc_id"], row["class_id"], row["outsider"], bits, parity, halved)
+    known = row["size"], row["doc_id"], row["class_id"], row["outsider"]
+    return _Member(*known, bits, parity, halved)
