@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +19,10 @@ from dbvitals.sources.scratch import keep_result
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 BATCH_BYTES = 1 << 20
+TRANSFER_BYTES = 4_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TRANSFER = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *more: Column, key: str = "doc_id") -> DataFrame:
@@ -82,12 +85,20 @@ def _even_slices(
         yield batch.slice(first, end - first)
 
 
-def in_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Run a computation of several stored steps, and keep nothing on disk but its result.
+def frugally(spark: SparkSession, transfer_bytes: int = TRANSFER_BYTES) -> AbstractContextManager:
+    """Settings for a block of stored steps that keep their use of disk and memory low.
 
-    Spark frees each step's shuffle files as soon as the step's output is safely stored.
+    Spark frees a step's shuffle files as soon as its output is safely stored, and hands rows to
+    Python `transfer_bytes` at a time, since both sides hold them outside the executor's heap.
     """
-    with configured(spark, {_SHUFFLE_CLEANUP: "true"}):
+    return configured(spark, {_SHUFFLE_CLEANUP: "true", _TRANSFER: str(transfer_bytes)})
+
+
+def in_steps(
+    spark: SparkSession, compute: Callable[[], DataFrame], transfer_bytes: int = TRANSFER_BYTES
+) -> DataFrame:
+    """Run a computation of several stored steps, and keep nothing on disk but its result."""
+    with frugally(spark, transfer_bytes):
         return keep_result(spark, compute)
 
 

@@ -111,7 +111,7 @@ def score_documents(
         scores = by_chunk.applyInArrow(lambda rows: _score_chunk(unpack(rows), *sizes), _SCORES)
         return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
-    return in_steps(docs.sparkSession, score)
+    return in_steps(docs.sparkSession, score, transfer_bytes=6 * settings.chunk_bytes)
 
 
 class _Model:

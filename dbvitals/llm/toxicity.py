@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.llm.arrays import HashFilter, mix, owners
-from dbvitals.llm.frames import Columns, batched_column, map_batches, texts_of
+from dbvitals.llm.frames import Columns, batched_column, frugally, map_batches, texts_of
 from dbvitals.llm.words import Words, plain_words
 from dbvitals.sources.scratch import materialize, scratch_scope
 
@@ -183,7 +183,7 @@ def fit_toxicity(
     most near copies count once. A null label is no label, and conflicting labels count as toxic.
     Without examples of both classes all texts get one score, which is near 0 if none is toxic.
     """
-    with scratch_scope(docs.sparkSession):
+    with frugally(docs.sparkSession), scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, settings.max_examples)
         terms, counts, totals = _count_terms(examples, settings)
         lexicons = [
