@@ -6,12 +6,12 @@ like any other. Rows without an id cannot be screened, so the filters drop them.
 one fate until the second stage keeps one of them, and no documents give no sequences.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbvitals.llm import jobs
 from dbvitals.llm.decontamination import find_leaks
-from dbvitals.llm.frames import broadcast_if_few, in_steps
+from dbvitals.llm.frames import in_steps, one_row_per_id, without_ids
 from dbvitals.llm.near_duplicates import near_duplicate_classes
 from dbvitals.llm.surrogates import replace_entities
 from dbvitals.llm.toxicity import fit_toxicity, toxicity_of
@@ -26,17 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates: the one with the least id."""
-    firsts = near_duplicate_classes(docs).where("doc_id = class_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    copies = near_duplicate_classes(docs).where("doc_id != class_id")
+    return one_row_per_id(without_ids(docs, copies))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents into which no benchmark item has leaked."""
-    leaks = find_leaks(docs, jobs.read(spark, sf_dir, "benchmark"))
-    clean = docs.join(broadcast_if_few(leaks.select("doc_id")), "doc_id", "left_anti")
-    return clean.where(F.col("doc_id").isNotNull()).to(docs.schema)
+    return without_ids(docs, find_leaks(docs, jobs.read(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

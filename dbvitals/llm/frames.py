@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from dbvitals.operators.skew import shuffle_partitions
 from dbvitals.session import configured
-from dbvitals.sources.scratch import keep_result
+from dbvitals.sources.scratch import keep_result, materialize
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -110,6 +110,29 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that have a `doc_id`, unless it is among the stored `ids`."""
+    kept = docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", "left_anti")
+    return kept.where(F.col("doc_id").isNotNull()).to(docs.schema)
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row for each `doc_id` that is not null, chosen by a hash of its content.
+
+    Repeats are found from the ids alone. Only their rows are ranked, and without any no text is
+    shuffled.
+    """
+    counts = docs.groupBy("doc_id").count()
+    repeated = materialize(counts.where("count > 1").select("doc_id").dropna())
+    if repeated.isEmpty():
+        return docs.where(F.col("doc_id").isNotNull())
+    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+    rivals = wrapped.join(broadcast_if_few(repeated), "doc_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row"))))
+    chosen = rivals.withColumn("place", place).where("place = 1").select("row.*")
+    return without_ids(docs, repeated).union(chosen)
+
+
 def uniform(*values: Column | str) -> Column:
     """A number from 0 up to 1 that depends on nothing but `values`."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

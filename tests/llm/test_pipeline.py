@@ -9,7 +9,7 @@ from dbvitals.llm import jobs
 from dbvitals.llm.surrogates import draw_surrogate
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.rows import values
-from tests.sessions import killing_tasks, scratch_folders
+from tests.sessions import killing_tasks, physical_plan, scratch_folders
 
 
 def write_tables(spark, folder, rows, labels, items):
@@ -43,6 +43,14 @@ def test_only_clean_distinct_documents_are_packed_and_with_surrogates(spark, tmp
     assert values(packed, *packed.columns) == values(expected, *packed.columns)
 
 
+def test_copies_go_without_a_shuffle_of_the_texts(spark, tmp_path):
+    documents(spark, [(1, "a b c"), (2, "A B C"), (3, "d e f")]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [1, 3]
+
+
 def test_rewritten_texts_keep_their_columns_and_a_true_length(spark):
     docs = documents(spark, [(1, "at 1.2.3.4"), (2, None)]).selectExpr("*", "0L AS n_chars")
     replaced = corpus_pipeline.replace_personal_data(spark, docs, "unused")
