@@ -179,9 +179,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
-    Chance and calibration are measured on each fold with the lexicon of the other folds. Copies and
-    most near copies count once. A null label is no label, and conflicting labels count as toxic.
-    Without examples of both classes all texts get one score, which is near 0 if none is toxic.
+    Chance and calibration are measured on each fold with the lexicon of the other folds. Repeated
+    rows, copies and most near copies count once. A null label is no label, and conflicting labels
+    count as toxic. Without examples of both classes all texts get one score, which is near 0 if
+    none is toxic.
     """
     with frugally(docs.sparkSession), scratch_scope(docs.sparkSession):
         examples = _examples(docs, labels, settings.max_examples)
@@ -210,7 +211,10 @@ def toxicity_of(text: Column, model: ToxicityModel, max_expected: float = 0.01)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """The `text`, `toxic` and `fold` of at most `most` documents, which bounds both broadcasts."""
+    """The `text`, `toxic` and `fold` of at most `most` documents, which bounds both broadcasts.
+
+    Their texts are stored, so that the corpus is scanned once however often the fit reads them.
+    """
     drawn = materialize(
         labels.where(F.col("toxic").isNotNull())
         .groupBy("doc_id")
@@ -218,13 +222,12 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
-    texts = texts_of(docs)
-    labelled = texts.join(F.broadcast(drawn), "doc_id")
+    labelled = materialize(texts_of(docs).join(F.broadcast(drawn), "doc_id").distinct())
     families = map_batches(labelled, _families, "doc_id bigint, toxic int, family bigint")
     one_of_each = F.min(F.struct(F.xxhash64("doc_id"), "doc_id", "toxic")).alias("one")
     chosen = families.groupBy("family").agg(one_of_each)
     folded = chosen.select("one.doc_id", "one.toxic", F.pmod("family", F.lit(FOLDS)).alias("fold"))
-    return texts.join(F.broadcast(materialize(folded)), "doc_id")
+    return labelled.drop("toxic").join(F.broadcast(materialize(folded)), "doc_id")
 
 
 def _families(batch: pa.RecordBatch) -> Columns:

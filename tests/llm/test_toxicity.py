@@ -71,6 +71,16 @@ def test_clean_and_odd_rows_get_the_lowest_score(spark, model):
     assert found[7] == (min(score for score, _ in found), [])
 
 
+def test_a_repeated_row_does_not_make_its_other_words_toxic(spark):
+    random = Random(3)
+    rows = [(n, " ".join(prose(random, 100) + INSULTS * (n < 40))) for n in range(300)]
+    rows += [(-1, "zorkwit hovelmoss")] * 150
+    marks = labels(spark, [(doc_id, int(doc_id < 40)) for doc_id, _ in rows])
+    learnt = fit_toxicity(documents(spark, rows), marks)
+    [(insult, _), (bystander, _)] = judged(spark, learnt, [(1, "zorkwit"), (2, "hovelmoss " * 5)])
+    assert bystander < min(insult, jobs.TOXIC_FROM)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = fit_toxicity(documents(spark), labels(spark, []))
     [(score, passages)] = judged(spark, untrained, [(1, "zorkwit")])
