@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.llm.arrays import bounds_of, owners, ranges
-from dbvitals.llm.frames import Columns, map_batches, rank_evenly, texts_of, uniform
+from dbvitals.llm.frames import Columns, frugally, map_batches, rank_evenly, texts_of, uniform
 from dbvitals.llm.tokenizing import TextEncoder
 from dbvitals.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
         raise ValueError("capacity must be at least 1")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
     cutter = _Cutter(definition, capacity, end_id)
-    return map_batches(texts_of(docs), cutter, _PIECES, batch_bytes=2 << 20)
+    return map_batches(texts_of(docs), cutter, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -85,7 +85,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     get a place of their own, and no pieces give no rows.
     """
     kept = pieces.drop("sequence_id", "offset")
-    stored = materialize(kept.select(F.struct("*").alias("row"), "length"))
+    with frugally(pieces.sparkSession):
+        stored = materialize(kept.select(F.struct("*").alias("row"), "length"))
     available = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in available):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
