@@ -1,5 +1,5 @@
 """Checks and counters that keep stored tables up to date as files arrive.
 
 No stream has a watermark: a row counts however late it comes, and only once however often. The
-price is state that keeps one key for each row seen, which is why it is held in RocksDB.
+price is a memory of all rows seen. It lies in stored tables, mostly as a few bits for each id.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dbvitals.sources.scratch import materialize, scratch_scope
+from dbvitals.streaming.seen import SeenIds
 
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +48,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Spark does incrementally, with state."""
+        """The part of the work that Spark does on the stream itself, with or without state."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -78,3 +79,25 @@ class StreamJob(ABC):
         # State advances only when a batch is computed in full, so that happens once in any case.
         with scratch_scope(self.spark):
             self.store(materialize(batch, self.spark), batch_no)
+
+
+class OncePerId(StreamJob):
+    """A stream that takes each value of `id_column` once, however late its row is sent again.
+
+    A batch's results are published before its ids are marked as seen, so a batch that is offered
+    again either finds its ids unseen or its work done.
+    """
+
+    id_column: str
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = SeenIds(spark, f"{self.path}/seen", self.id_column)
+
+    @abstractmethod
+    def store_unseen(self, unseen: DataFrame, batch_no: int) -> None:
+        """Bring the stored tables up to date with the rows of a batch that are new."""
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self.store_unseen(self._seen.unseen(batch), batch_no)
+        self._seen.add(batch, self.label(batch_no))

@@ -28,6 +28,7 @@ class BloatAlerts(StreamJob):
     A snapshot that comes in order is compared with its table's newest grade. Only for a late one
     is the table's history read, because it changes what the following snapshot is compared with.
     That one's row is then overwritten; a row with two equal grades stands for an alert withdrawn.
+    A snapshot that is sent again is found among those same stored grades, and passed over.
     """
 
     name = "bloat_alerts"
@@ -43,22 +44,22 @@ class BloatAlerts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         sizeable = stream.where(F.col("n_live_tup") > MIN_LIVE_ROWS)
         readings = sizeable.select(*_SNAPSHOT, "relname", bloat_percent().alias("bloat_pct"))
-        unseen = readings.dropDuplicates(_SNAPSHOT)
-        return unseen.withColumn("severity", grade_bloat(F.col("bloat_pct")))
+        return readings.withColumn("severity", grade_bloat(F.col("bloat_pct")))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # The alerts are written first, while the other two tables still hold earlier batches only.
-        earlier = self._earlier_grades(batch).withColumn("is_new", F.lit(False))
-        grades = batch.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        earlier = materialize(self._earlier_grades(batch)).withColumn("is_new", F.lit(False))
+        unseen = materialize(batch.dropDuplicates(_SNAPSHOT).join(earlier, _SNAPSHOT, "left_anti"))
+        grades = unseen.withColumn("is_new", F.lit(True)).unionByName(earlier)
         steps = with_previous(grades, _TABLE, ["captured_at"], ["severity", "is_new"])
         steps = steps.withColumn("previous_severity", F.coalesce("previous.severity", F.lit(OK)))
         changed = steps.where(f"if(is_new, {_IS_ALERT}, previous.is_new)")
         self._alerts.upsert(changed.drop("previous", "is_new"), batch_no)
-        self._history.append(batch, self.label(batch_no))
+        self._history.append(unseen, self.label(batch_no))
         self._newest.upsert(last_per_key(grades.drop("is_new"), _TABLE, "captured_at"), batch_no)
 
     def _earlier_grades(self, batch: DataFrame) -> DataFrame:
-        """The stored grades that may lie next to one of the batch's."""
+        """The stored grades that may equal or lie next to one of the batch's."""
         arrivals = batch.groupBy(_TABLE).agg(F.min("captured_at").alias("first_arrival"))
         known = materialize(self._newest.read().join(arrivals, _TABLE))
         newest = known.select(batch.columns)

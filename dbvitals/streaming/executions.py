@@ -9,20 +9,16 @@ from dbvitals.functions.grading import grade_latency
 from dbvitals.functions.numbers import quotient, rounded
 from dbvitals.functions.times import utc_hour
 from dbvitals.sources.scratch import materialize
-from dbvitals.streaming.base import StreamJob
-from dbvitals.streaming.seen import SeenIds
+from dbvitals.streaming.base import OncePerId
 from dbvitals.streaming.upserts import KeyedTable
 from dbvitals.telemetry import executions
 from dbvitals.telemetry.statements import MIN_AVG_MS, MIN_CALLS
 
 
-class ExecutionTotals(StreamJob):
-    """Sums and maxima by `key`, in which each execution counts once however late it is repeated.
-
-    All state lies in stored tables. A batch's totals are published before its ids are marked as
-    seen, so a batch that is offered again either finds its ids unseen or its totals done.
-    """
+class ExecutionTotals(OncePerId):
+    """Stored sums and maxima by `key`, in which each execution counts once."""
 
+    id_column = "exec_id"
     key: tuple[str, ...]
     schema: str
     sums: tuple[str, ...]
@@ -31,7 +27,6 @@ class ExecutionTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._totals = KeyedTable(spark, f"{self.path}/totals", self.schema, self.key)
-        self._seen = SeenIds(spark, f"{self.path}/seen", "exec_id")
 
     @abstractmethod
     def figures(self) -> list[Column]:
@@ -41,8 +36,8 @@ class ExecutionTotals(StreamJob):
         """The totals with whatever else is stored about them."""
         return totals
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        added = materialize(self._seen.unseen(batch).groupBy(*self.key).agg(*self.figures()))
+    def store_unseen(self, unseen: DataFrame, batch_no: int) -> None:
+        added = materialize(unseen.groupBy(*self.key).agg(*self.figures()))
         stored = self._totals.read()
         earlier = stored.select(added.columns).join(added, list(self.key), "left_semi")
         types = dict(stored.dtypes)
@@ -55,7 +50,6 @@ class ExecutionTotals(StreamJob):
             )
         )
         self._totals.upsert(self.graded(totals), batch_no)
-        self._seen.add(batch, self.label(batch_no))
 
     def result(self) -> DataFrame:
         return self._totals.read()

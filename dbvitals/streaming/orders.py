@@ -10,7 +10,7 @@ from dbvitals.shop.staging import rows_for
 from dbvitals.sources.schemas import ORDERS, STAGED_ROWS, Tables
 from dbvitals.sources.scratch import materialize
 from dbvitals.sources.stored import StoredTable
-from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.base import OncePerId
 
 _ROW = ("row_id",)
 _STAGED_ORDER = ", ".join(
@@ -20,13 +20,14 @@ _STAGED_ORDER = ", ".join(
 )
 
 
-class OrderIntake(StreamJob):
+class OrderIntake(OncePerId):
     """Passes valid staged orders on to `accepted`, and the rest with their reasons to `rejected`.
 
     Each order is checked alone, against the orders, customers and products in `shop`.
     """
 
     name = "order_intake"
+    id_column = "row_id"
 
     def __init__(self, spark: SparkSession, folder: str, shop: Tables):
         super().__init__(spark, folder)
@@ -37,9 +38,10 @@ class OrderIntake(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return rows_for(stream, ORDERS).dropDuplicates(list(_ROW))
+        return rows_for(stream, ORDERS)
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
+    def store_unseen(self, unseen: DataFrame, batch_no: int) -> None:
+        batch = materialize(unseen)
         reasons = materialize(self._reasons(batch))
         self.accepted.append(batch.join(reasons, "row_id", "left_anti"), self.label(batch_no))
         self.rejected.append(batch.join(reasons, "row_id"), self.label(batch_no))

@@ -13,17 +13,18 @@ from dbvitals.plans.metrics import execution_ms
 from dbvitals.sources.schemas import DIAGNOSTIC_LOG, ColumnSpec
 from dbvitals.sources.scratch import materialize
 from dbvitals.sources.stored import StoredTable
-from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.base import OncePerId
 
 # The findings log with the plan behind each streamed finding, a column that other readers ignore.
 _TRACED_LOG = DIAGNOSTIC_LOG.with_column(ColumnSpec("plan_id", "bigint", nullable=True))
 _MEETING = [*STATEMENT, "phase", "day"]
 
 
-class PlanFindings(StreamJob):
+class PlanFindings(OncePerId):
     """Logs each full scan and failed capture in the folder's findings log, dated at its capture."""
 
     name = "plan_findings"
+    id_column = "plan_id"
 
     def __init__(self, spark: SparkSession, folder: str, earlier_log: DataFrame | None = None):
         super().__init__(spark, folder)
@@ -34,9 +35,10 @@ class PlanFindings(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         graded = flags.plan_findings(flags.plan_flags(stream))
         dated = graded.withColumnRenamed("captured_at", "checked_at")
-        return findings_of(dated, "plan_id", "checked_at").dropDuplicates(["plan_id"])
+        return findings_of(dated, "plan_id", "checked_at")
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
+    def store_unseen(self, unseen: DataFrame, batch_no: int) -> None:
+        batch = materialize(unseen)
         if batch.isEmpty():
             return
         insert_rows(self._log, _TRACED_LOG, batch, order=["plan_id"], label=self.label(batch_no))
@@ -46,7 +48,7 @@ class PlanFindings(StreamJob):
         return streamed.select("plan_id", *DIAGNOSTIC_LOG.column_names)
 
 
-class PlanSpeedups(StreamJob):
+class PlanSpeedups(OncePerId):
     """Pairs each 'before' capture with the statement's 'after' captures of the next 24 hours.
 
     Either side may arrive first and at any time, so captures are kept in a stored table. A pair is
@@ -54,6 +56,7 @@ class PlanSpeedups(StreamJob):
     """
 
     name = "plan_speedups"
+    id_column = "plan_id"
 
     def __init__(self, spark: SparkSession, folder: str, pairs_per_task: int = 100_000):
         super().__init__(spark, folder)
@@ -75,9 +78,10 @@ class PlanSpeedups(StreamJob):
         captures = flags.readable_plans(stream).where(F.col("phase").isin(BEFORE, AFTER))
         micros = F.unix_micros("captured_at").alias("micros")
         timed = captures.select("plan_id", *STATEMENT, "phase", micros, execution_ms().alias("ms"))
-        return timed.where(F.col("ms").isNotNull()).dropDuplicates(["plan_id"])
+        return timed.where(F.col("ms").isNotNull())
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
+    def store_unseen(self, unseen: DataFrame, batch_no: int) -> None:
+        batch = materialize(unseen)
         first, last = batch.agg(F.min("micros"), F.max("micros")).first()
         if first is None:
             return

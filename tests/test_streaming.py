@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order of arrival, and through stops and crashes."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,9 @@ from dbvitals.findings.log import FindingsLog, findings_of
 from dbvitals.sources.readers import read_stream
 from dbvitals.streaming import jobs
 from dbvitals.streaming.base import StreamJob
+from dbvitals.streaming.bloat import BloatAlerts
 from dbvitals.streaming.executions import SlowQueryWindows
+from dbvitals.streaming.findings import SeverityCounts
 from dbvitals.streaming.plans import PlanSpeedups
 from dbvitals.streaming.seen import SeenIds
 from tests.comparison import assert_same_rows, run_sql, sql_for
@@ -57,6 +60,47 @@ def test_late_and_repeated_rows_across_a_crash(spark, odd_dir, tmp_path, monkeyp
         assert values(result, "log_id") == sorted(expected["log_id"].to_pylist())
         result, expected = result.drop("log_id"), expected.drop_columns("log_id")
     assert_same_rows(result, expected)
+    assert any(Path(out_dir).glob("*/checkpoint/state")) == (job is jobs.stream_severity_counts)
+
+
+def crash(*_):
+    raise OSError("lost before the last write")
+
+
+def test_a_crash_before_ids_are_marked_as_seen_repeats_no_pair(spark, tmp_path, monkeypatch):
+    captures = [
+        {"plan_id": number, "phase": phase, "plan_text": "Execution Time: 1 ms"}
+        for number, phase in enumerate(["before", "after", "after"], 1)
+    ]
+    deliver(tmp_path, "query_plans", captures[:2])
+    job = PlanSpeedups(spark, str(tmp_path / "out"))
+    stream = read_stream(spark, str(tmp_path), "query_plans")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(SeenIds, "add", crash)
+        job.catch_up(stream)
+    deliver(tmp_path, "query_plans", captures)
+    assert values(job.catch_up(stream), "before_plan_id", "after_plan_id") == [(1, 2), (1, 3)]
+
+
+def test_snapshots_sent_again_after_a_half_written_batch_alert_once(spark, tmp_path, monkeypatch):
+    dead_rows = [0, 300, 600, 600, 0]
+    job = BloatAlerts(spark, str(tmp_path / "out"))
+
+    def send(*days):
+        snapshots = [
+            {"captured_at": NOW + timedelta(day), "n_live_tup": 1000, "n_dead_tup": dead_rows[day]}
+            for day in days
+        ]
+        same_table = {"instance_id": 1, "relid": 1, "relname": "carts"}
+        deliver(tmp_path, "table_stats", [same_table | each for each in snapshots])
+        return job.catch_up(read_stream(spark, str(tmp_path), "table_stats"))
+
+    send(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(job._newest, "upsert", crash)
+        send(0, 1, 2)
+    alerts = values(send(2, 3, 4, 4), "previous_severity", "severity", by="captured_at")
+    assert alerts == [("OK", "WARN"), ("WARN", "CRITICAL"), ("CRITICAL", "OK")]
 
 
 def test_a_running_stream_withdraws_an_hour_that_late_rows_make_fast(spark, tmp_path):
@@ -74,9 +118,9 @@ def test_a_running_stream_withdraws_an_hour_that_late_rows_make_fast(spark, tmp_
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
-    deliver(tmp_path, "query_plans", [{}])
-    job = PlanSpeedups(spark, str(tmp_path / "out"))
-    query = job.start(read_stream(spark, str(tmp_path), "query_plans"))
+    deliver(tmp_path, "diagnostic_log", [{}])
+    job = SeverityCounts(spark, str(tmp_path / "out"))
+    query = job.start(read_stream(spark, str(tmp_path), "diagnostic_log"))
     query.awaitTermination()
     assert "rocksdb" in str(query.recentProgress[0]).lower()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
