@@ -263,7 +263,7 @@ def _count_terms(
 
     schema = ", ".join(f"{name} bigint" for name in ["term", *cells])
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in cells]
-    partial = map_batches(examples, count, schema, batch_bytes=4 << 20)
+    partial = map_batches(examples, count, schema)
     counted = materialize(partial.groupBy("term").agg(*sums))
     totals = np.array(counted.agg(*sums).first()).reshape(FOLDS, 2) / 2
 
