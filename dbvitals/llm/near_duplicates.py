@@ -120,6 +120,7 @@ def _link(originals: DataFrame, texts: DataFrame, settings: NearSettings) -> Dat
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
     shared = materialize(buckets.where("n > 1").drop("n"))
     members = materialize(entries.join(broadcast_if_few(shared), "bucket"))
+    texts = _texts_to_verify(texts, members)
 
     votes = members.where("doc_id != other").groupBy("doc_id", "other").count().where("count > 1")
     likeliest = F.max_by("other", F.struct("count", -F.col("other"))).alias("other")
@@ -136,6 +137,15 @@ def _link(originals: DataFrame, texts: DataFrame, settings: NearSettings) -> Dat
     return classes
 
 
+def _texts_to_verify(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts that share a bucket, stored so that no pass over them joins the whole corpus.
+
+    Repeated rows are folded here, or they would all meet in the task that verifies their pair.
+    """
+    ids = materialize(members.select("doc_id").distinct())
+    return materialize(texts.join(broadcast_if_few(ids), "doc_id", "left_semi").distinct())
+
+
 def _classes(links: DataFrame, settings: NearSettings) -> DataFrame:
     """The connected groups. Each task first contracts its share of the links into stars."""
     parts = links.count() // settings.links_per_task + 1
