@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from dbvitals.operators import ordering
 from dbvitals.operators.graphs import connected_components, follow_links
 from dbvitals.operators.medians import with_median_and_mad
-from dbvitals.operators.skew import hot_key_test, join_lookup
+from dbvitals.operators.skew import by_group_size, hot_key_test, join_lookup
+from dbvitals.session import configured
 from dbvitals.sources.scratch import materialize
+from dbvitals.telemetry.executions import repeated_statement_bursts
 from tests.rows import values
 from tests.sessions import physical_plan
 
+TASK_BYTES = 250_000
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+}
+
 
 def frame(spark, rows, *columns):
     return spark.createDataFrame(pa.table(dict(zip(columns, map(list, zip(*rows))))))
@@ -89,6 +97,43 @@ def test_collapse_runs(cluster, events):
     assert values(runs, "id", "n") == sorted((run[0][1], len(run)) for run in expected)
 
 
+@pytest.mark.parametrize(
+    ("count", "width", "group"),
+    [(40_000, 100, "id div 4"), (4000, 1000, "id div 4"), (40_000, 200, "id % 3 div 2 * id")],
+    ids=["many rows", "long rows", "beside a hot group"],
+)
+def test_ordinary_groups_get_as_many_tasks_as_their_size_needs(cluster, count, width, group):
+    def with_task(groups):
+        return groups.withColumn("task", F.spark_partition_id())
+
+    def without_task(groups):
+        return groups.withColumn("task", F.lit(None))
+
+    rows = cluster.range(count).selectExpr("id", f"{group} AS g", f"lpad(id, {width}) AS text")
+    with configured(cluster, SMALL_TASKS):
+        sizes = Counter(values(by_group_size(rows, ["g"], with_task, without_task), "task"))
+    assert sizes.total() == count
+    assert max(size for task, size in sizes.items() if task is not None) * width < 2 * TASK_BYTES
+
+
+def test_bursts_stay_whole_in_a_log_that_outgrows_the_shuffle_partitions(cluster):
+    # The statements are made up for the test: each session sends one 12 times, then another 8.
+    log = cluster.range(20_000).selectExpr(
+        "id AS exec_id",
+        "1L AS instance_id",
+        "id div 20 AS session_id",
+        "timestamp_seconds(id) AS started_at",
+        "if(id % 20 < 12, 'SELECT ' || id, 'COMMIT') AS query_text",
+        "0.5D AS exec_ms",
+    )
+    with configured(cluster, SMALL_TASKS):
+        bursts = repeated_statement_bursts(log.union(log.where("exec_id % 7 = 0")))
+        bursts = bursts.withColumn("task", F.spark_partition_id())
+        found = values(bursts, "first_exec_id", "calls", "total_ms", "task")
+    assert [row[:3] for row in found] == [(first, 12, 6.0) for first in range(0, 20_000, 20)]
+    assert len({row[3] for row in found}) >= 8
+
+
 def test_median_and_deviation(cluster, events):
     random = Random(2)
     events = [(group, row_id, int(random.expovariate(0.01))) for group, row_id, _ in events]
