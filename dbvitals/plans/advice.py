@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dbvitals.functions.numbers import rounded
 from dbvitals.functions.text import identifier, in_list, message, qualified
+from dbvitals.operators.joins import shuffled_join
 from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.snapshots import INSTANCE, latest_snapshot
 from dbvitals.plans.filters import LIST, NUMBER, RANGE, TEXT
@@ -68,7 +69,7 @@ def index_proposals(tables: Tables, settings: AdviceSettings = AdviceSettings())
         proposals = materialize(_evidence(_wishes(tables, settings)))
         sizes = latest_snapshot(tables["table_stats"], ["schemaname", "relname", "n_live_tup"])
         sizes = sizes.groupBy(*TABLE).agg(F.max("n_live_tup").alias("table_rows"))
-        return _with_cover(proposals, tables).join(sizes, list(TABLE), "left")
+        return shuffled_join(_with_cover(proposals, tables), sizes, list(TABLE), "left")
 
     assessed = keep_result(tables["query_plans"].sparkSession, assess)
     is_futile = (F.col("table_rows") < settings.min_table_rows) | (
@@ -107,10 +108,11 @@ def _slow_plans(tables: Tables, settings: AdviceSettings) -> DataFrame:
     slow = latest_snapshot(tables["statement_stats"], ["query_id", "total_exec_time"], slow_enough)
     captures = readable_plans(tables["query_plans"])
     last = captures.groupBy(*STATEMENT).agg(newest_capture()["plan_id"].alias("plan_id"))
-    weights = last.join(slow, list(STATEMENT)).selectExpr("plan_id", "total_exec_time AS spent_ms")
+    weights = shuffled_join(last, slow, list(STATEMENT))
+    weights = weights.selectExpr("plan_id", "total_exec_time AS spent_ms")
     logged = tables["slow_plans"].withColumn("spent_ms", execution_ms())
     columns = ["plan_id", "instance_id", "plan_text", "spent_ms"]
-    return captures.join(weights, "plan_id").select(columns).union(logged.select(columns))
+    return shuffled_join(captures, weights, "plan_id").select(columns).union(logged.select(columns))
 
 
 def _wishes(tables: Tables, settings: AdviceSettings) -> DataFrame:
@@ -148,7 +150,7 @@ def _wishes(tables: Tables, settings: AdviceSettings) -> DataFrame:
         "filter_values": F.when(has_keys, listed["elements"]),
     }
     schemas = tables["plan_schemas"].distinct()
-    return asking.withColumns(definition).join(schemas, ["plan_id", "node_no"], "left")
+    return shuffled_join(asking.withColumns(definition), schemas, ["plan_id", "node_no"], "left")
 
 
 def _evidence(wishes: DataFrame) -> DataFrame:
@@ -169,8 +171,8 @@ def _with_cover(proposals: DataFrame, tables: Tables) -> DataFrame:
     lowest = covers.groupBy("shape").agg(F.min("covered_by").alias("covered_by"))
     usage = latest_snapshot(tables["index_stats"], ["indexrelid", "idx_scan"])
     usage = usage.toDF("instance_id", "covered_by", "covering_scans")
-    covered = shaped.join(lowest, "shape", "left").drop("shape")
-    return covered.join(usage, ["instance_id", "covered_by"], "left")
+    covered = shuffled_join(shaped, lowest, "shape", "left").drop("shape")
+    return shuffled_join(covered, usage, ["instance_id", "covered_by"], "left")
 
 
 def _create_index_statement() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.functions.text import message, qualified
+from dbvitals.operators.joins import shuffled_join
 from dbvitals.operators.ordering import number_rows
 from dbvitals.operators.snapshots import INSTANCE
 from dbvitals.plans.advice import AdviceSettings, index_proposals
@@ -66,7 +67,8 @@ def _action(name: str, place: str, statement: Column) -> list[Column | str]:
 def _creates(proposals: DataFrame) -> DataFrame:
     wanted = proposals.where("schemaname IS NOT NULL AND covered_by IS NULL")
     as_indexes = wanted.withColumns({"is_unique": F.lit(False), "is_valid": F.lit(True)})
-    needed = wanted.join(superseded(as_indexes, "rank"), ["instance_id", "rank"], "left_anti")
+    needless = superseded(as_indexes, "rank")
+    needed = shuffled_join(wanted, needless, ["instance_id", "rank"], "left_anti")
     return needed.select(*_action("create", "rank", F.col("ddl")), "index_columns", "predicate")
 
 
@@ -76,11 +78,11 @@ def _drops(
     suspects = redundant.select(_INDEX).union(unused.select(_INDEX))
     kept = redundant.select("instance_id", "kept").toDF(*_INDEX)
     relied_on = kept.union(proposals.select("instance_id", "covered_by")).distinct()
-    droppable = definitions.where("NOT is_unique").join(suspects, _INDEX, "left_semi")
+    droppable = shuffled_join(definitions.where("NOT is_unique"), suspects, _INDEX, "left_semi")
     statement = message(
         "DROP INDEX CONCURRENTLY IF EXISTS {name};", name=qualified("schemaname", "indexrelname")
     )
-    return droppable.join(relied_on, _INDEX, "left_anti").select(
+    return shuffled_join(droppable, relied_on, _INDEX, "left_anti").select(
         *_action("drop", "indexrelid", statement), F.col("indexrelid").alias("object_id")
     )
 

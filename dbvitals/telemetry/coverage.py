@@ -11,6 +11,7 @@ compared, so a table with thousands of equal indexes costs no more than one with
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dbvitals.operators.joins import shuffled_join
 from dbvitals.operators.snapshots import latest_snapshot
 
 TABLE = ("instance_id", "schemaname", "relname")
@@ -49,7 +50,8 @@ def covering(shapes: DataFrame, candidates: DataFrame) -> DataFrame:
         .withColumn("meets", offered)
     )
     asked = F.col("shape").withField("held", F.slice("shape.held", 1, 1))
-    met = shapes.select("shape").distinct().withColumn("meets", asked).join(offers, "meets")
+    requests = shapes.select("shape").distinct().withColumn("meets", asked)
+    met = shuffled_join(requests, offers, "meets")
     holds_all = F.size(F.array_except("shape.held", "wider.held")) == 0
     return met.where(holds_all).drop("meets", "prefix", "value")
 
@@ -66,14 +68,14 @@ def superseded(indexes: DataFrame, key: str) -> DataFrame:
     valid = shaped.where("is_valid").groupBy("shape").agg(F.min(key).alias("first"), first_unique)
     wider_ones = covering(valid, valid.select("shape")).where("shape != wider").groupBy("shape")
     keeper = F.coalesce("unique", F.when(F.col("count").isNull(), F.col("first"))).alias("kept")
-    keepers = valid.join(wider_ones.count(), "shape", "left").select("shape", keeper)
+    keepers = shuffled_join(valid, wider_ones.count(), "shape", "left").select("shape", keeper)
     lowest = (
         covering(shaped, keepers.dropna(subset="kept"))
         .groupBy("shape")
         .agg(F.min("kept").alias("kept"), F.expr("min_by(shape = wider, kept) AS alike"))
     )
     return (
-        shaped.join(lowest, "shape")
+        shuffled_join(shaped, lowest, "shape")
         .where(~F.col("is_unique") & (F.col("kept") != F.col(key)))
         .select(*indexes.columns, "kept", F.expr("alike AND is_valid AS is_duplicate"))
     )

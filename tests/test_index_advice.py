@@ -7,8 +7,10 @@ import pytest
 
 from dbvitals.plans import jobs
 from dbvitals.plans.advice import SOURCES, index_proposals
+from dbvitals.plans.maintenance import maintenance_plan
 from dbvitals.plans.scan_columns import plan_scan_columns
-from dbvitals.sources.readers import SourceError
+from dbvitals.sources import scratch
+from dbvitals.sources.readers import SourceError, read_tables
 from tests.comparison import run_sql
 from tests.rows import ago, deliver, node, report_text, table, values
 
@@ -223,3 +225,24 @@ def test_the_maintenance_plan_drops_only_what_nothing_relies_on(spark, tmp_path)
         'DROP INDEX CONCURRENTLY IF EXISTS "public"."unused";',
         'VACUUM ANALYZE "public"."t";',
     ]
+
+
+def test_the_maintenance_plan_broadcasts_only_snapshot_times(spark, tmp_path, monkeypatch):
+    tables = sources(
+        [{"plan_text": scan("t", "(a = 1)")}],
+        index_stats=[{"idx_scan": 0}],
+        index_definitions=[{"relname": "t", "key_columns": ["b"], "is_valid": True}],
+    )
+    for name, rows in tables.items():
+        deliver(tmp_path, name, rows)
+    explained, store = [], scratch._store
+
+    def explain_and_store(rows, *arguments):
+        explained.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_store", explain_and_store)
+    plan = maintenance_plan(read_tables(spark, str(tmp_path), *SOURCES))
+    assert values(plan, "position", "action") == [(1, "create"), (2, "drop")]
+    steps = re.sub(r"#\d+L?", "", "\n".join(explained))
+    assert set(re.findall(r"Broadcast\w+Join \[?([^]]*)", steps)) == {"instance_id, captured_at"}
