redundant_indexes: compare only indexes that overlap another

Symptom: The query shuffled about six times the bytes of its input tables.
Evidence: On the large input (0.013 GB), 67 of 81 MB were index shapes on their way through two cover joins, though only 13,246 of 108,397 definitions share a table, filter column and first key with another index.
Fix: Pick those definitions with one merge semi join, store them once under spark.checkpoint.dir (which a cluster must now set for this job too) and compare only them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 273 s, shuffle 0.84 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 145 -> 137 MB; at 6 GB of input CPU 940 -> 550 s, shuffle 4.99 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.38 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 478 -> 152 MB; with hot keys, at 1 GB of input CPU 410 -> 325 s, shuffle 0.82 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 145 -> 137 MB.

@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from dbvitals.operators.joins import shuffled_join
 from dbvitals.operators.snapshots import latest_snapshot
+from dbvitals.sources.scratch import materialize
 
 TABLE = ("instance_id", "schemaname", "relname")
 _DESCENDING = " DESC"
 
 
+def _key_name(key: Column) -> Column:
+    return F.regexp_replace(key, rf"{_DESCENDING}\z", "")
+
+
 def shape() -> Column:
     """An index's table, keys and filter, with its first key ascending and its values as a set."""
     is_reversed = F.get("key_columns", 0).endswith(_DESCENDING)
 
     def turned(key: Column) -> Column:
         descends = key.endswith(_DESCENDING) != is_reversed
-        name = F.regexp_replace(key, rf"{_DESCENDING}\z", "")
-        return F.struct(name.alias("name"), descends.alias("descends"))
+        return F.struct(_key_name(key).alias("name"), descends.alias("descends"))
 
     values = F.sort_array(F.array_distinct("filter_values"))
     held = F.coalesce(F.when(F.col("filter_column").isNotNull(), values), F.array())
@@ -81,10 +85,27 @@ def superseded(indexes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def overlapping(indexes: DataFrame, key: str) -> DataFrame:
+    """The indexes that share table, filter column and first key column with one of another `key`.
+
+    No others can cover or be covered. Such a family is known by its hash, and a collision only
+    lets more indexes through.
+    """
+    family = F.xxhash64(*TABLE, "filter_column", _key_name(F.get("key_columns", 0)))
+    members = indexes.withColumn("family", family)
+    # Grouped by the join's key alone, this would run in the join's stage, where adaptive execution
+    # could no longer split a very large family.
+    families = members.groupBy("instance_id", "family")
+    shared = families.agg((F.min(key) < F.max(key)).alias("is_shared")).where("is_shared")
+    return shuffled_join(members, shared, "family", "left_semi").drop("family")
+
+
 def redundant_indexes(index_definitions: DataFrame, index_stats: DataFrame) -> DataFrame:
     """The indexes that duplicate another or that a wider one covers, with their size and scans."""
     usage = latest_snapshot(index_stats, ["indexrelid", "index_bytes", "idx_scan"])
-    redundant = superseded(index_definitions.distinct(), "indexrelid")
+    # The comparison reads its indexes several times, so they are picked once and stored.
+    compared = materialize(overlapping(index_definitions, "indexrelid"))
+    redundant = superseded(compared.distinct(), "indexrelid")
     return redundant.join(usage, ["instance_id", "indexrelid"], "left").selectExpr(
         "instance_id",
         "indexrelid",
