redundant_indexes: drop old statistics before they are shuffled

Symptom: The whole history of index statistics was shuffled, though only each instance's newest snapshot is used.
Evidence: On the large input (0.013 GB), that shuffle took 709,883 rows and 10 of the query's 32 MB, and 108,248 rows were kept.
Fix: Filter the scan by one cutoff time per hashed group of instances, a broadcast of at most 16,384 rows at any fleet size; the exact join on the newest time still follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 273 s, shuffle 0.84 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 145 -> 137 MB; at 6 GB of input CPU 940 -> 550 s, shuffle 4.99 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.38 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 478 -> 152 MB; with hot keys, at 1 GB of input CPU 410 -> 325 s, shuffle 0.82 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 145 -> 137 MB.

@@ -9,6 +9,8 @@ from dbvitals.operators.ordering import with_previous
 from dbvitals.sources.scratch import materialize
 
 INSTANCE = ("instance_id",)
+# The most rows that `may_be_latest` broadcasts, each a number and a time, however large the fleet.
+MAX_CUTOFFS = 16_384
 
 
 def latest_times(stats: DataFrame) -> DataFrame:
@@ -16,6 +18,29 @@ def latest_times(stats: DataFrame) -> DataFrame:
     return stats.groupBy("instance_id").agg(F.max("captured_at").alias("captured_at"))
 
 
+def may_be_latest(stats: DataFrame) -> Column:
+    """A `where` for `latest_snapshot` that drops most older snapshots before they are shuffled.
+
+    Instances are hashed into a fixed number of groups. A group's cutoff is the earliest of its
+    instances' newest times, so no row before it is in a newest snapshot. An instance that lags
+    behind lets more of its group's rows pass; no result depends on that.
+    """
+    if "captured_at" not in stats.columns:
+        return F.lit(True)
+
+    def group_of(instance: Column) -> Column:
+        return F.pmod(F.xxhash64(instance), F.lit(MAX_CUTOFFS))
+
+    cutoffs = (
+        latest_times(stats.where("instance_id IS NOT NULL"))
+        .groupBy(group_of(F.col("instance_id")).alias("group"))
+        .agg(F.min("captured_at").alias("cutoff"))
+    )
+    is_own = F.col("group") == group_of(F.col("instance_id").outer())
+    is_reached = F.col("cutoff") <= F.col("captured_at").outer()
+    return F.broadcast(cutoffs).where(is_own & is_reached).exists()
+
+
 def latest_snapshot(
     stats: DataFrame, columns: Sequence[Column | str], where: Column | None = None
 ) -> DataFrame:

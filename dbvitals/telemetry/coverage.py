@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbvitals.operators.joins import shuffled_join
-from dbvitals.operators.snapshots import latest_snapshot
+from dbvitals.operators.snapshots import latest_snapshot, may_be_latest
 from dbvitals.sources.scratch import materialize
 
 TABLE = ("instance_id", "schemaname", "relname")
@@ -102,7 +102,8 @@ def overlapping(indexes: DataFrame, key: str) -> DataFrame:
 
 def redundant_indexes(index_definitions: DataFrame, index_stats: DataFrame) -> DataFrame:
     """The indexes that duplicate another or that a wider one covers, with their size and scans."""
-    usage = latest_snapshot(index_stats, ["indexrelid", "index_bytes", "idx_scan"])
+    columns = ["indexrelid", "index_bytes", "idx_scan"]
+    usage = latest_snapshot(index_stats, columns, may_be_latest(index_stats))
     # The comparison reads its indexes several times, so they are picked once and stored.
     compared = materialize(overlapping(index_definitions, "indexrelid"))
     redundant = superseded(compared.distinct(), "indexrelid")

@@ -1,7 +1,13 @@
 """Redundant indexes: what reaches the shuffles, and odd rows. All are made up for the tests."""
 
+import re
+
+import pytest
+
+from dbvitals.operators import snapshots
 from dbvitals.telemetry import coverage, jobs
-from tests.rows import deliver, values
+from tests.rows import ago, deliver, table, values
+from tests.sessions import physical_plan
 
 
 def index(indexrelid, *keys, **more):
@@ -64,3 +70,37 @@ def test_definitions_with_nulls_repeated_ids_or_no_keys(cluster, tmp_path):
 def test_a_catalog_that_is_empty_or_has_no_overlap_gives_no_rows(spark, tmp_path):
     assert not redundant(spark, tmp_path, []).collect()
     assert not redundant(spark, tmp_path, [index(1, "a"), index(2, "b")]).collect()
+
+
+def test_old_snapshots_are_dropped_before_the_statistics_are_shuffled(cluster, tmp_path):
+    stats = [{"indexrelid": 2, "captured_at": ago(days=n), "idx_scan": n} for n in (3, 1, 1, 2)]
+    stats.append({"indexrelid": 3, "captured_at": ago(days=2)})
+    found = redundant(cluster, tmp_path, [index(n, "a") for n in (1, 2, 3)], stats)
+    plan = physical_plan(found)
+    assert re.search(r"Exchange \(\d+\)\W+BroadcastHashJoin LeftSemi", plan)
+    assert len(re.findall(r"^\(\d+\) BroadcastExchange", plan, re.M)) == 1
+    assert values(found, "indexrelid", "idx_scan") == [(2, 1), (3, None)]
+
+
+@pytest.mark.parametrize(
+    ("cutoffs", "passing"), [(snapshots.MAX_CUTOFFS, [0, 1, 1, 4]), (1, [0, 1, 1, 2, 4])]
+)
+def test_cutoffs_keep_every_newest_snapshot_whole(cluster, monkeypatch, cutoffs, passing):
+    rows = [
+        *((1, ago(days=1), scans) for scans in (0, 1, 1)),
+        *((1, ago(days=2), 2), (1, ago(days=9), 3)),
+        *((2, ago(days=5), 4), (2, ago(days=6), 5), (2, None, 6)),
+        *((3, None, 7), (None, ago(days=20), 8)),
+    ]
+    columns = ("instance_id", "captured_at", "idx_scan")
+    stats = table(cluster, "index_stats", (dict(zip(columns, row), indexrelid=1) for row in rows))
+    monkeypatch.setattr(snapshots, "MAX_CUTOFFS", cutoffs)
+    is_recent = snapshots.may_be_latest(stats)
+    assert values(stats.where(is_recent), "idx_scan") == passing
+    latest = snapshots.latest_snapshot(stats, ["indexrelid", "idx_scan"], is_recent)
+    assert values(latest, "idx_scan") == [0, 1, 4]
+
+
+def test_statistics_without_times_all_count_as_latest(spark):
+    stats = table(spark, "index_stats", [{}, {}]).drop("captured_at")
+    assert values(stats.where(snapshots.may_be_latest(stats)), "indexrelid") == [1, 2]
